@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy kernels travel with their tasks, so executors need no copy of this package.
+# For that to stay light, a kernel refers to arrays and plain functions only, never to a model object.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
