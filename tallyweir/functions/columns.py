@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once per row, also where an array function loops over it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a non-null value to ``[low, high]``."""
     return F.greatest(F.lit(low), F.least(F.lit(high), value))

@@ -1,24 +1,34 @@
-"""Ordered keyword rules, compiled into column expressions.
+"""Ordered keyword rules as column expressions.
 
 A rule matches a text if its pattern is found anywhere in the upper-cased text. The rules are
 configuration and do not grow with the ledger, so applying them needs neither a join nor a shuffle.
+
+Running hundreds of regular expressions on every row would cost more than all other cleaning together.
+So each rule is reduced to plain keywords, of which a matching text must contain one, and its pattern
+only runs where a keyword is found. In a long list the keywords are looked up, not tried in turn.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import ColumnLike, first_case
+from tallyweir.functions.columns import ColumnLike, bind, constant_array
+
+_SNIPPET_BYTES = 3
+_SLOT_MASK = 4095
+_MOST_KEYWORDS_TO_SCAN = 48
 
-_REGEX_SYNTAX = re.compile(r"[\\|()\[\]{}.*+?^$]")
-_ESCAPE_CLASS_OR_END = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$")
+_PLAIN_ALTERNATIVES = re.compile(r"[^\\()\[\]{}.*+?^$]*")
+_ESCAPE_OR_CLASS = r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]"
+_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
 
 
 class Rule(NamedTuple):
@@ -28,6 +38,14 @@ class Rule(NamedTuple):
     outcome: str
 
 
+class _Keyword(NamedTuple):
+    """A text that makes a rule match, or, if there is a pattern, that makes the pattern worth running."""
+
+    rule: int
+    text: str
+    pattern: str | None = None
+
+
 @dataclass(frozen=True)
 class RuleSet:
     """The rules for one purpose, in their order of precedence."""
@@ -44,24 +62,37 @@ class RuleSet:
 
     def matches(self, text: ColumnLike) -> Column:
         """Whether any rule matches."""
-        return _on_upper_case(text, lambda upper: _any_found(upper, [rule.pattern for rule in self.rules]))
+        return F.size(self._matching_rules(text)) > 0
 
     def first_outcome(self, text: ColumnLike, default: str | None = None) -> Column:
         """The outcome of the earliest matching rule, else ``default``."""
-        return _on_upper_case(text, lambda upper: first_case(self._cases(upper), default)).cast("string")
+        return F.coalesce(self._outcome_of(F.array_min(self._matching_rules(text))), F.lit(default))
 
     def last_outcome(self, text: ColumnLike) -> Column:
         """The outcome of the latest matching rule, else null."""
-        return RuleSet(self.rules[::-1]).first_outcome(text)
+        return self._outcome_of(F.array_max(self._matching_rules(text)))
 
     def all_outcomes(self, text: ColumnLike) -> Column:
         """The distinct outcomes of the matching rules, ordered by their earliest match."""
-        found = _on_upper_case(text, lambda upper: F.array(*[F.when(*case) for case in self._cases(upper)]))
-        return F.array_distinct(F.array_compact(found.cast("array<string>")))
+        return F.array_distinct(F.transform(F.sort_array(self._matching_rules(text)), self._outcome_of))
+
+    def _outcome_of(self, rule: Column) -> Column:
+        return constant_array((outcome for _, outcome in self.rules), "string")[rule]
+
+    def _matching_rules(self, text: ColumnLike) -> Column:
+        """The positions of the rules that match, in no particular order."""
+        keywords = _keywords([rule.pattern for rule in self.rules])
+        owners = constant_array((keyword.rule for keyword in keywords), "int")
+        texts = constant_array((keyword.text for keyword in keywords), "string")
+        patterns = constant_array((keyword.pattern for keyword in keywords), "string")
+
+        def found_in(upper: Column) -> Column:
+            def is_found(number: Column) -> Column:
+                return upper.contains(texts[number]) & (patterns[number].isNull() | F.rlike(upper, patterns[number]))
+
+            return F.filter(_candidates(upper, keywords), is_found)
 
-    def _cases(self, upper: Column) -> Iterable[tuple[Column, str]]:
-        for outcome, run in groupby(self.rules, key=lambda rule: rule.outcome):
-            yield _any_found(upper, [rule.pattern for rule in run]), outcome
+        return F.transform(bind(F.upper(text), found_in), lambda number: owners[number])
 
 
 class RuleBook:
@@ -75,26 +106,59 @@ class RuleBook:
         return RuleSet([Rule(text, outcome) for _, name, outcome, text in self._rows if name in rule_sets])
 
 
-def _on_upper_case(text: ColumnLike, build: Callable[[Column], Column]) -> Column:
-    """Bind the upper-cased text to a lambda variable.
+def required_texts(pattern: str) -> list[str]:
+    """Plain texts that every match of a pattern contains; just the empty text if none is certain."""
+    if re.search(r"\\[^\Wsdwb]|\{|\(\?(?!:)", pattern):
+        return [""]
+    outline = re.sub(_ESCAPE_OR_CLASS, ".", pattern)
+    while _INNERMOST_GROUP.search(outline):
+        outline = _INNERMOST_GROUP.sub(".", outline)
+    if "|" in outline:
+        return [""]
+    return [text for text in re.split(r"(?s).[*?]+|[.+*?^$]", outline) if text] or [""]
 
-    A plain column would be inlined, and so upper-cased again, once per rule wherever the optimizer
-    pushes a filter on the result down.
-    """
-    return F.transform(F.array(F.upper(text)), build)[0]
 
+def _as_java(pattern: str) -> str:
+    """Make ``$`` mean the very end of the text, and let ``.`` stop at line feeds only."""
+    return "(?d)" + re.sub(rf"{_ESCAPE_OR_CLASS}|\$", lambda token: r"\z" if token[0] == "$" else token[0], pattern)
 
-def _any_found(text: Column, patterns: Sequence[str]) -> Column:
-    """The disjunction of the patterns, built as a balanced tree so that long lists stay shallow."""
-    if len(patterns) > 1:
-        middle = len(patterns) // 2
-        return _any_found(text, patterns[:middle]) | _any_found(text, patterns[middle:])
-    if not patterns:
-        return F.lit(False)
-    pattern = patterns[0]
-    return text.rlike(_as_java(pattern)) if _REGEX_SYNTAX.search(pattern) else text.contains(pattern)
 
+def _keywords(patterns: Sequence[str]) -> list[_Keyword]:
+    """The keywords of each rule. A real pattern gets the required text that fewest other rules share."""
+    sharing = Counter(text for pattern in patterns for text in required_texts(pattern))
+    keywords = []
+    for rule, pattern in enumerate(patterns):
+        if _PLAIN_ALTERNATIVES.fullmatch(pattern):
+            keywords += [_Keyword(rule, text) for text in pattern.split("|")]
+        else:
+            text = min(required_texts(pattern), key=lambda text: (sharing[text], -len(text)))
+            keywords.append(_Keyword(rule, text, _as_java(pattern)))
+    return keywords
 
-def _as_java(pattern: str) -> str:
-    """Make ``$`` mean the very end of the text, and let ``.`` stop at line feeds only."""
-    return "(?d)" + _ESCAPE_CLASS_OR_END.sub(lambda token: r"\z" if token[0] == "$" else token[0], pattern)
+
+def _candidates(upper: Column, keywords: Sequence[_Keyword]) -> Column:
+    """The numbers of the keywords worth trying: all of a short list, else those that share a snippet with the text.
+
+    The text is sampled at every second byte, so a keyword is filed under its first two snippets.
+    """
+    if len(keywords) <= _MOST_KEYWORDS_TO_SCAN:
+        return constant_array(range(len(keywords)), "int")
+    too_short, by_slot = [], defaultdict(list)
+    for number, keyword in enumerate(keywords):
+        encoded = keyword.text.encode()
+        if len(encoded) <= _SNIPPET_BYTES:
+            too_short.append(number)
+        else:
+            for start in (0, 1):
+                by_slot[zlib.crc32(encoded[start : start + _SNIPPET_BYTES]) & _SLOT_MASK].append(number)
+    table = constant_array((by_slot[slot] for slot in range(_SLOT_MASK + 1)), "array<int>")
+
+    def filed_under_snippets(text: Column) -> Column:
+        def filed_at(start: Column) -> Column:
+            return table[F.crc32(F.substring(text, start, _SNIPPET_BYTES)).bitwiseAND(_SLOT_MASK)]
+
+        starts = F.sequence(F.lit(1), F.length(text) + 1, F.lit(2))
+        return F.flatten(F.transform(F.filter(starts, lambda start: F.size(filed_at(start)) > 0), filed_at))
+
+    found = bind(upper.cast("binary"), filed_under_snippets)
+    return F.array_union(constant_array(too_short, "int"), found)

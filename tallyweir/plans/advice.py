@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweir.jobs import quality
 from tallyweir.models import forecasting
 from tallyweir.operators import advisor, guardrails, ledger, questions, review, spending, standing
-from tallyweir.plans.books import Books
+from tallyweir.plans.books import WIDE_COLUMNS, Books
 from tallyweir.search import dense, documents, encoders, index
 from tallyweir.search.documents import COLLECTIONS
 from tallyweir.search.index import DEFAULT_HITS, SearchIndex
@@ -23,40 +22,38 @@ def _documents(books: Books) -> dict[str, DataFrame]:
     return documents.by_collection(books.stored_categorized, books.table("anomaly_labels"))
 
 
-def _index(
-    books: Books, output_dir: str | None, collections: Sequence[str] = COLLECTIONS, force: bool = False
-) -> SearchIndex:
+def _index(books: Books, output_dir: str | None, force: bool = False) -> SearchIndex:
     """The index in ``output_dir``. The ledger is only read if one of the collections still has to be built."""
     search_index = SearchIndex(Warehouse(books.spark, output_dir))
-    if force or not all(map(search_index.size, collections)):
-        search_index.build({name: rows for name, rows in _documents(books).items() if name in collections}, force)
+    if force or not all(map(search_index.size, COLLECTIONS)):
+        search_index.build(_documents(books), force)
     return search_index
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put transactions, monthly and category totals and flagged debits into searchable sentences."""
-    return documents.combined(_documents(Books(spark, data_dir)))
+    return documents.combined(_documents(Books(spark, data_dir, keep=WIDE_COLUMNS)))
 
 
 def build_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
 ) -> DataFrame:
     """Store the sentences with their term vectors as three collections, and list the vectors' entries."""
-    search_index = _index(Books(spark, data_dir), output_dir, force=force)
+    search_index = _index(Books(spark, data_dir, keep=WIDE_COLUMNS), output_dir, force=force)
     key = ["collection", "account_id", "doc_key"]
     return search_index.vocabulary().entries(search_index.read_all(), key).select(*key, "dimension", "term", "weight")
 
 
 def search_index_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the index up to date and report the size of each collection."""
-    return _index(Books(spark, data_dir), output_dir).status()
+    return _index(Books(spark, data_dir, keep=WIDE_COLUMNS), output_dir).status()
 
 
 def embed_documents_neural(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Store a dense vector per sentence, from the ONNX model in ``model_dir`` or, lacking one, from term weights."""
-    collections = _documents(Books(spark, data_dir))
+    collections = _documents(Books(spark, data_dir, keep=WIDE_COLUMNS))
     sentences = documents.combined(collections)
     make_encoder = partial(encoders.OnnxSentenceEncoder, model_dir)
     if model_dir and encoders.can_load(make_encoder):
@@ -70,15 +67,17 @@ def search_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hits: int = DEFAULT_HITS
 ) -> DataFrame:
     """Find for every customer question the most similar transactions of that customer."""
-    books = Books(spark, data_dir)
-    return _index(books, output_dir, ["transactions"]).search_transactions(books.questions, hits)
+    books, search_index = Books(spark, data_dir, keep=["description"]), SearchIndex(Warehouse(spark, output_dir))
+    if not search_index.size("transactions"):
+        search_index.build({"transactions": documents.transaction_documents(books.stored_categorized)})
+    return search_index.search_transactions(books.questions, hits)
 
 
 def search_all_collections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hits: int = DEFAULT_HITS
 ) -> DataFrame:
     """Find for every question the best transactions, summaries and flagged debits, as numbered lines."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, keep=WIDE_COLUMNS)
     return _index(books, output_dir).search(books.questions, hits)
 
 
@@ -117,14 +116,14 @@ def _account_figures(books: Books) -> DataFrame:
 
 def build_advisor_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather for every question the account's figures on its subjects and the chat that led up to it."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, keep=["tx_id"])
     gathered = advisor.with_context(_questions_in_context(books), _account_figures(books))
     return gathered.select("message_id", "chat_id", "account_id", "blocks", "history_block", "context_text")
 
 
 def answer_advisor_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every question in its language, from the account's figures, related records and the chat so far."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, keep=WIDE_COLUMNS)
     related = index.context_blocks(_index(books, output_dir).search(books.questions).where(F.col("score") > 0))
     return advisor.answer(_questions_in_context(books), _account_figures(books), related, books.rules)
 

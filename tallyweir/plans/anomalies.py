@@ -90,7 +90,7 @@ def train_supervised_anomaly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
 ) -> DataFrame:
     """Learn from reviewed debits what a real anomaly looks like, and score every debit."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, keep=["tx_id"])
     rows, sheet = books.stored_categorized, books.table("anomaly_labels")
     examples = review.flagged_debits(rows, sheet), review.safe_negatives(rows, sheet)
     return anomalies.train_supervised(books.stored_debit_features, *examples, Warehouse(spark, output_dir), quick)
@@ -98,6 +98,5 @@ def train_supervised_anomaly(
 
 def investigate_flagged_debits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each account's ten largest flagged debits their context and a verdict, and store a report per account."""
-    books = Books(spark, data_dir)
-    rows = books.stored_columns("tx_id", "date_operation", "year_month", "tx_type", "debit")
-    return anomalies.investigate(rows, books.table("anomaly_labels"), Warehouse(spark, output_dir))
+    books = Books(spark, data_dir, keep=["tx_id"])
+    return anomalies.investigate(books.stored_categorized, books.table("anomaly_labels"), Warehouse(spark, output_dir))

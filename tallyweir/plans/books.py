@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,17 @@ from tallyweir.sources.scratch import materialize
 from tallyweir.sources.tables import read_table
 
 MAX_RULES = 20_000
+WIDE_COLUMNS = ("description", "tx_id")
 
 
 class Books:
     """Every view is built when first asked for. A ``stored_`` view is computed once, for use many times."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, keep: Collection[str] = ()) -> None:
+        """Stored views leave out the wide columns ``description`` and ``tx_id`` unless ``keep`` names them."""
         self.spark = spark
         self.data_dir = data_dir
+        self._left_out = [name for name in WIDE_COLUMNS if name not in keep]
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """An input table; see ``read_table``."""
@@ -42,7 +46,7 @@ class Books:
     @cached_property
     def cleaned_amounts(self) -> DataFrame:
         """``cleaned`` for queries that need no text, and so can aggregate straight from the scan."""
-        return ledger.clean(self.table("bank_transactions")).drop("description", "tx_id")
+        return ledger.clean(self.table("bank_transactions")).drop(*WIDE_COLUMNS)
 
     @cached_property
     def categorized(self) -> DataFrame:
@@ -50,7 +54,7 @@ class Books:
 
     @cached_property
     def stored_categorized(self) -> DataFrame:
-        return materialize(self.categorized, "categorized")
+        return materialize(self.categorized.drop(*self._left_out), "categorized")
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -99,9 +103,5 @@ class Books:
     def questions(self) -> DataFrame:
         return questions.distinct_questions(self.table("advisor_messages"))
 
-    def stored_columns(self, *columns: str) -> DataFrame:
-        """A narrow ``stored_categorized``: the two ids, the category and the given columns."""
-        return materialize(self.categorized.select("entry_id", "account_id", "category", *columns), "categorized")
-
     def _categorize(self, cleaned: DataFrame) -> DataFrame:
         return categories.categorize(cleaned, self.rules, self.table("category_corrections"))

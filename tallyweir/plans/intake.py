@@ -76,7 +76,7 @@ def validate_ledger(
 
 def validate_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the feature table that break each of its rules."""
-    return validation.feature_failures(Books(spark, data_dir).features)
+    return validation.feature_failures(Books(spark, data_dir, keep=["description"]).features)
 
 
 def fingerprint_statement_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
