@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import is_filled, trim
-from tallyweir.operators.categories import latest_corrections
 from tallyweir.operators.skew import attach
 
 MIN_CATEGORY_ROWS = 5
@@ -42,9 +41,11 @@ def coverage(
 ) -> DataFrame:
     """Per account, the labels and corrections on file and the number of transactions they fix."""
     mark = F.col("is_anomaly")
+    corrected_id = F.when(is_filled("correct_category"), F.col("tx_id")).alias("tx_id")
+    corrected = corrections.select("account_id", corrected_id).distinct()
     events = [
         anomaly_labels.select("account_id", (mark == "1").alias("positive"), (mark == "0").alias("negative")),
-        latest_corrections(corrections).select("account_id", F.lit(True).alias("correction")),
+        corrected.select("account_id", F.col("tx_id").isNotNull().alias("correction")),
         categorized.select("account_id", (F.col("corrected_by") != "none").alias("fixed")),
     ]
     return (

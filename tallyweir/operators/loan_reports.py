@@ -37,6 +37,28 @@ FINDINGS = {
     "cash_ratio": Finding("Cash makes up %.1f%% of outlay", 100, "Pay by card, so that spending can be traced"),
     "transfer_ratio": Finding("Transfers make up %.1f%% of outlay", 100, "Keep transfers below a fifth of outlay"),
 }
+# How a report names the inputs of the risk models.
+INPUT_WORDING = {
+    "dscr": "Cover of fixed obligations",
+    "savings_rate": "Share of income left over",
+    "essential_ratio": "Share of essentials",
+    "discretionary_ratio": "Share of extras",
+    "cash_ratio": "Share of cash",
+    "transfer_ratio": "Share of transfers",
+    "avg_tx_amount": "Mean debit",
+    "max_tx_amount": "Largest debit",
+    "tx_count": "Number of transactions",
+    "debt_payments": "Fixed obligations",
+    "savings_net": "Net flow into savings",
+    "avg_3m_income": "Usual income",
+    "avg_3m_spend": "Usual outlay",
+    "expense_volatility": "Variation of outlay",
+    "income_stability": "Variation of income",
+    "overdraft_freq": "Share of months in deficit",
+    "savings_drawdown_freq": "Share of months drawing on savings",
+    "spend_trend": "Monthly change in outlay",
+    "savings_buffer_ratio": "Months of outlay held in savings",
+}
 CLOSINGS = {
     APPROVE: "The account supports a loan on the usual terms.",
     CONDITIONAL: "The loan can be granted after three more months in which any points of section 4 are met.",
@@ -70,7 +92,8 @@ def _bullets(signals: str, with_advice: bool) -> Column:
 
 def write_reports(decisions: DataFrame) -> DataFrame:
     """One report per decision, with the ``given_figures`` that an audit compares it with."""
-    inputs = F.zip_with("top_features", "top_values", lambda name, value: F.format_string("- %.2f in %s", value, name))
+    wording = F.map_from_arrays(constant_array(INPUT_WORDING, "string"), constant_array(INPUT_WORDING.values(), "string"))
+    inputs = F.zip_with("top_features", "top_values", lambda name, x: F.format_string("- %s: %.2f", wording[name], x))
     sections = [
         F.format_string(
             "The month %s is rated %s and the profile is %s. The average income is EUR%.0f and the average spend "
@@ -85,8 +108,7 @@ def write_reports(decisions: DataFrame) -> DataFrame:
         ),
         F.format_string(
             "Set against the account's own history, the models see low risk at %.1f%%, medium risk at %.1f%% and "
-            "high risk at %.1f%%. Their main inputs stand at:\n%s\nThese inputs weigh most over the whole "
-            "portfolio; they are listed from the most to the least important, with this account's own values.",
+            "high risk at %.1f%%. The inputs that weigh most stand at:\n%s",
             "low_risk_pct",
             "medium_risk_pct",
             "high_risk_pct",
