@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tallyweir.functions.dates import months_later
 from tallyweir.models import forecasting
 from tallyweir.models.classifier import importance_table
 from tallyweir.models.forecasting import Examples, Forecaster
-from tallyweir.models.learners import Boosting, Forest, Ridge, sized, training_table
+from tallyweir.models.learners import Boosting, Forest, Ridge, ValueLearners, training_table
 from tallyweir.models.metrics import regression_errors
 from tallyweir.operators.ledger import ACCOUNT_MONTH, table_fingerprint
 from tallyweir.sources.model_store import ModelStore
@@ -41,9 +41,9 @@ def _backtest(models: Mapping[str, Forecaster], examples: Examples) -> DataFrame
     return months.select(*ACCOUNT_MONTH, "recency_rank", F.col("label").alias("actual"), BASELINE, *models)
 
 
-def _store_errors(backtest: DataFrame, warehouse: Warehouse) -> dict[str, float]:
+def _store_errors(backtest: DataFrame, models: Iterable[str], warehouse: Warehouse) -> dict[str, float]:
     """Store the errors of every model and the baseline, marking the model with the lowest MAE; return the MAEs."""
-    predictions = backtest.unpivot("actual", [BASELINE, *LEARNERS], "model", "predicted")
+    predictions = backtest.unpivot("actual", [BASELINE, *models], "model", "predicted")
     errors = sorted(predictions.groupBy("model").agg(*regression_errors("actual", "predicted")).collect())
     _, best = min((row["mae"], row["model"]) for row in errors if row["model"] != BASELINE)
     schema = "model string, mae double, rmse double, r2 double, mape double, is_best boolean"
@@ -52,14 +52,14 @@ def _store_errors(backtest: DataFrame, warehouse: Warehouse) -> dict[str, float]
     return {f"{row['model']}_mae": row["mae"] for row in errors}
 
 
-def forecast(examples: Examples, warehouse: Warehouse, quick: bool = False) -> DataFrame:
+def forecast(examples: Examples, warehouse: Warehouse, learners: ValueLearners = LEARNERS) -> DataFrame:
     """Fit four regressors for all accounts, backtest them, and replace each account's forecast."""
     if examples.train.isEmpty():
         log.warning("no account has enough months to train on; there are no forecasts")
-        columns = ["account_id bigint", "forecast_month string", *(f"{name} double" for name in (*LEARNERS, "ensemble"))]
-        return warehouse.write(FORECASTS, small_table(warehouse.spark, [], ", ".join(columns)))
+        amounts = ", ".join(f"{name} double" for name in (*learners, "ensemble"))
+        nothing = small_table(warehouse.spark, [], f"account_id bigint, forecast_month string, {amounts}")
+        return warehouse.write(FORECASTS, nothing)
 
-    learners = sized(LEARNERS, quick)
     selected = forecasting.selected_positions(warehouse.write("forecast_inputs", examples.ranking()))
     positions = {name: forecasting.input_positions(learner, examples, selected) for name, learner in learners.items()}
     train = training_table(examples.train, ACCOUNT_MONTH)
@@ -76,7 +76,7 @@ def forecast(examples: Examples, warehouse: Warehouse, quick: bool = False) -> D
     backtest = warehouse.write_all(tables)["forecast_backtest"]
     artifacts = {name: model.to_artifact(examples.names) for name, model in models.items()}
     data_hash = table_fingerprint(train.select("label", "inputs"))
-    ModelStore(warehouse).save("cashflow_models", artifacts, data_hash, _store_errors(backtest, warehouse))
+    ModelStore(warehouse).save("cashflow_models", artifacts, data_hash, _store_errors(backtest, models, warehouse))
 
     # An account's latest month is always a test month, so its predictions are already in the backtest.
     forecasts = backtest.where(F.col("recency_rank") == 1).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.errors import NotEnoughData
@@ -12,17 +12,18 @@ from tallyweir.functions.money import sum_euros
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import ledger, savings, statements, validation
 from tallyweir.operators.ledger import MOVEMENT_COLUMNS
-from tallyweir.operators.skew import attach, with_serial_number
+from tallyweir.operators.skew import attach, collect_at_most, with_serial_number
 from tallyweir.operators.statements import FILE_KEY, LINE_KEY, POSITION_KEY
 from tallyweir.sources.scratch import materialize
 from tallyweir.sources.tables import small_table
-from tallyweir.sources.warehouse import Warehouse, partition_values
+from tallyweir.sources.warehouse import Warehouse
 
 TRANSACTIONS = "transactions"
 SAVINGS_MOVEMENTS = "savings_movements"
 MERGED_LEDGER = "ledger"
 BATCHED_LEDGER = "ledger_batches"
 SAVINGS_LEDGER_NAME = "Livret A"
+MAX_LOAD_YEARS = 10_000
 
 _BATCH_LOG = (
     "load_year int, existed_before boolean, batch_rows bigint, table_rows bigint, table_accounts bigint, "
@@ -132,11 +133,10 @@ def append_by_load_year(rows: DataFrame, warehouse: Warehouse, if_exists: str =
     load_year = utc_year("loaded_at")
     left_over = BATCHED_LEDGER in warehouse.tables()
     log = []
-    for year in sorted(partition_values(rows.select(load_year.alias("year")), "year")):
+    for year, batch_rows in sorted(collect_at_most(rows.groupBy(load_year).count(), MAX_LOAD_YEARS, "load years")):
         mode = if_exists if left_over and not log else "append"
         continues = mode == "append" and warehouse.exists(BATCHED_LEDGER)
-        written = Observation()
-        table = warehouse.write(BATCHED_LEDGER, rows.where(load_year == year).observe(written, F.count("*")), mode)
+        table = warehouse.write(BATCHED_LEDGER, rows.where(load_year == year), mode)
         state = table.agg(F.count("*"), F.count_distinct("account_id"), sum_euros("debit")).collect()[0]
-        log.append((year, continues, *written.get.values(), *state))
+        log.append((year, continues, batch_rows, *state))
     return warehouse.write("ledger_batch_log", small_table(warehouse.spark, log, _BATCH_LOG))

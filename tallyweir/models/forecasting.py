@@ -16,7 +16,7 @@ from tallyweir.concurrency import run_together
 from tallyweir.functions.columns import constant_array, first_case
 from tallyweir.functions.dates import month_start
 from tallyweir.functions.money import cents, sum_euros
-from tallyweir.models.learners import Ridge, ValueLearner, with_size
+from tallyweir.models.learners import Ridge, ValueLearner, ValueLearners, with_size
 from tallyweir.models.metrics import regression_errors
 from tallyweir.operators.credit import account_history, recency
 from tallyweir.operators.ledger import ACCOUNT_MONTH, is_debit
@@ -184,9 +184,7 @@ def expanding_folds(months: Sequence[str], folds: int = TIME_FOLDS) -> list[tupl
     return [(months[start], months[start + length - 1]) for start in starts]
 
 
-def walk_forward(
-    learners: Mapping[str, ValueLearner], positions: Mapping[str, Sequence[int]], train: DataFrame
-) -> DataFrame:
+def walk_forward(learners: ValueLearners, positions: Mapping[str, Sequence[int]], train: DataFrame) -> DataFrame:
     """Mean and deviation of each model's MAE over periods that it predicts from all months before them."""
     month = F.col("year_month")
     periods = expanding_folds(sorted(row[0] for row in train.select(month).distinct().collect()))

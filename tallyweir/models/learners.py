@@ -119,9 +119,11 @@ class Ridge:
 
 ClassLearner = Logistic | Forest | Boosting
 ValueLearner = Ridge | Forest | Boosting
+ClassLearners = Mapping[str, ClassLearner]
+ValueLearners = Mapping[str, ValueLearner]
 
 
-def sized(learners: Mapping[str, ClassLearner | ValueLearner], quick: bool) -> dict:
+def sized(learners: ClassLearners | ValueLearners, quick: bool) -> dict:
     """The learners as they are, or cut down for a quick run."""
     return {name: learner.quick() if quick else learner for name, learner in learners.items()}
 

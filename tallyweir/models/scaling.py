@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.skew import at_random
+from tallyweir.operators.skew import random_rows
 
 
 @dataclass(frozen=True)
@@ -60,5 +60,5 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def sample_points(points: DataFrame, row_id: str, size: int, seed: int) -> np.ndarray:
     """At most ``size`` values of the column ``point``, drawn repeatably, as a matrix."""
-    drawn = points.orderBy(*at_random(seed, row_id).columns).select("point").limit(size).collect()
+    drawn = random_rows(points, row_id, size, seed).collect()
     return np.array([row["point"] for row in drawn])

@@ -9,6 +9,7 @@ from tallyweir.functions.columns import clip, random_key
 from tallyweir.functions.dates import months_later
 from tallyweir.functions.statistics import standard_normal
 from tallyweir.operators.credit import SPEND_RATIOS
+from tallyweir.operators.skew import spread_by
 
 MEASURES = (
     "income", "spend", "overdraft", "dscr", "savings_rate", "overdraft_freq", "expense_volatility",
@@ -49,7 +50,8 @@ def synthetic_months(profile: DataFrame, count: int = 200, noise_share: float =
         return value + noise_share * F.col("deviations")[index] * standard_normal(seed, "account_id", "step", index)
 
     return (
-        accounts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        spread_by(accounts, "account_id")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(count))))
         .withColumn("source", source)
         .withColumn("values", F.transform("source.values", perturb))
         .select(

@@ -36,11 +36,10 @@ def is_movement() -> Column:
 
 def transaction_id(date: ColumnLike, description: ColumnLike, amount: ColumnLike) -> Column:
     """The id under which label sheets know a transaction; it survives a reload, and twins share it."""
-    identity = F.concat(
-        as_column(date).cast("string"),
-        F.lit(" 00:00:00|"),
+    identity = F.concat_ws(
+        "|",
+        F.concat(as_column(date).cast("string"), F.lit(" 00:00:00")),
         F.substring(description, 1, 60),
-        F.lit("|"),
         F.abs(amount).try_cast("decimal(38,2)").cast("string"),
     )
     return F.md5(identity).substr(1, 12)

@@ -40,6 +40,15 @@ def payer_summary(valid: DataFrame, rules: RuleBook) -> DataFrame:
     return totals.withColumn("income_share", counted / F.sum(counted).over(Window.partitionBy("account_id")))
 
 
+def monthly_by_payer(valid: DataFrame, rules: RuleBook) -> DataFrame:
+    """What each payer paid into each account, month by month."""
+    return (
+        _credits_with_payer(valid, rules)
+        .groupBy("account_id", year_month("date_operation").alias("year_month"), "payer")
+        .agg(sum_euros("credit").alias("total_credit"), F.count("*").alias("payment_count"))
+    )
+
+
 def employer_credits(valid: DataFrame, rules: RuleBook) -> DataFrame:
     """The credits whose payer is an employer."""
     credits = _credits_with_payer(valid, rules).withColumnRenamed("payer", "employer")

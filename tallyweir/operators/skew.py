@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.errors import SizeLimitError
-from tallyweir.functions.columns import ColumnLike, constant_array, random_key
+from tallyweir.functions.columns import ColumnLike, constant_array, random_fraction, random_key
 from tallyweir.sources.scratch import materialize
 
 _ID_BLOCK_BITS = 22
@@ -24,6 +24,7 @@ _RANDOM_BLOCK_BITS = 16
 _ROW_IN_PARTITION_BITS = 33
 _BRACKET_ERROR = 0.001
 _BRACKET_BLOCKS = 4096
+_MOST_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -173,6 +174,20 @@ def table_quantile(rows: DataFrame, value: str, fraction: float) -> float:
     return exact_quantile(bracketed, [], value, order, fraction).collect()[0]["quantile"]
 
 
+def random_rows(rows: DataFrame, row_id: str, count: int, seed: int) -> DataFrame:
+    """At most ``count`` rows of a stored table, drawn repeatably; a generous filter first leaves few to sort."""
+    draw = random_fraction(seed, row_id)
+    return rows.where(draw * rows.count() <= 2 * count + 50).orderBy(draw, row_id).limit(count)
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` for a step that makes much work of few bytes, whose tasks Spark would otherwise merge."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(configured, _MOST_TASKS_PER_CORE * cores)), *keys)
+
+
 def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
     """How many tasks to deal work into: all cores if each gets enough, and more if each gets too much."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))

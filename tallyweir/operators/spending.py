@@ -46,7 +46,8 @@ def daily_trend(cleaned: DataFrame) -> DataFrame:
     """Spend per calendar day between an account's first and last debit, with its 30-day mean."""
     days = cleaned.where(is_debit()).groupBy("account_id", "date_operation").agg(sum_cents("debit").alias("spent"))
     next_debit_day = F.lead("date_operation").over(Window.partitionBy("account_id").orderBy("date_operation"))
-    gaps = days.withColumn("gap_end", F.coalesce(F.date_sub(next_debit_day, 1), "date_operation"))
+    gap_end = F.coalesce(F.date_sub(next_debit_day, 1), "date_operation")
+    gaps = skew.spread_by(days, "account_id").withColumn("gap_end", gap_end)
     calendar = gaps.withColumn("spend_date", F.explode(F.sequence("date_operation", "gap_end")))
     spent = F.when(F.col("spend_date") == F.col("date_operation"), F.col("spent")).otherwise(0)
     by_day = Window.partitionBy("account_id").orderBy("spend_date")

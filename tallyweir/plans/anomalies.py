@@ -86,17 +86,22 @@ def sample_safe_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.safe_negatives(books.categorized, books.table("anomaly_labels"))
 
 
-def train_supervised_anomaly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
-) -> DataFrame:
+def train_supervised_anomaly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from reviewed debits what a real anomaly looks like, and score every debit."""
     books = Books(spark, data_dir, keep=["tx_id"])
     rows, sheet = books.stored_categorized, books.table("anomaly_labels")
     examples = review.flagged_debits(rows, sheet), review.safe_negatives(rows, sheet)
-    return anomalies.train_supervised(books.stored_debit_features, *examples, Warehouse(spark, output_dir), quick)
+    return anomalies.train_supervised(books.stored_debit_features, *examples, Warehouse(spark, output_dir))
 
 
 def investigate_flagged_debits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each account's ten largest flagged debits their context and a verdict, and store a report per account."""
     books = Books(spark, data_dir, keep=["tx_id"])
     return anomalies.investigate(books.stored_categorized, books.table("anomaly_labels"), Warehouse(spark, output_dir))
+
+
+def investigation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Investigate the flagged debits and tell per account how many were looked into and escalated."""
+    warehouse = Warehouse(spark, output_dir)
+    investigate_flagged_debits(spark, data_dir, warehouse.root)
+    return warehouse.read("investigation_report")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import forecast
 from tallyweir.models import forecasting
+from tallyweir.models.learners import sized
 from tallyweir.operators.ledger import ACCOUNT_MONTH
 from tallyweir.plans.books import Books
 from tallyweir.sources.warehouse import Warehouse
@@ -36,4 +37,5 @@ def forecast_cashflow(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
 ) -> DataFrame:
     """Train and backtest four regressors, and forecast each account's spend for its next month."""
-    return forecast.forecast(Books(spark, data_dir).forecast_examples, Warehouse(spark, output_dir), quick)
+    examples = Books(spark, data_dir).forecast_examples
+    return forecast.forecast(examples, Warehouse(spark, output_dir), sized(forecast.LEARNERS, quick))

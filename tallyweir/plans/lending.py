@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import credit_models
+from tallyweir.models.learners import sized
 from tallyweir.operators import augmentation, credit, ledger, loan_reports, loans, standing
 from tallyweir.operators.ledger import ACCOUNT_MONTH
 from tallyweir.plans.books import Books
@@ -75,11 +76,13 @@ def train_credit_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
 ) -> DataFrame:
     """Store the credit profiles, and train and test three risk classifiers and their weighted vote."""
-    return credit_models.train(Books(spark, data_dir).profile, Warehouse(spark, output_dir), quick)
+    learners = sized(credit_models.LEARNERS, quick)
+    return credit_models.train(Books(spark, data_dir).profile, Warehouse(spark, output_dir), learners)
 
 
 def _decisions(spark: SparkSession, data_dir: str, warehouse: Warehouse, quick: bool) -> DataFrame:
-    return credit_models.decide_loans(materialize(Books(spark, data_dir).profile, "profile"), warehouse, quick)
+    profile = materialize(Books(spark, data_dir).profile, "profile")
+    return credit_models.decide_loans(profile, warehouse, sized(credit_models.LEARNERS, quick))
 
 
 def prepare_loan_decisions(

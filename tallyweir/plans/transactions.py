@@ -119,6 +119,12 @@ def payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.payer_summary(books.valid, books.rules)
 
 
+def monthly_income_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each account month's incoming money by payer, to show how its sources change over time."""
+    books = Books(spark, data_dir)
+    return payers.monthly_by_payer(books.valid, books.rules)
+
+
 def salary_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every payment from an employer, with monthly and overall salary totals."""
     books = Books(spark, data_dir)

@@ -21,7 +21,7 @@ from tallyweir.functions.columns import constant_array, random_fraction
 from tallyweir.models.learners import training_table
 from tallyweir.models.scaling import as_lists, as_matrix
 from tallyweir.models.splits import SEED
-from tallyweir.operators.skew import at_random, top_per_group
+from tallyweir.operators.skew import random_rows, top_per_group
 from tallyweir.sources.scratch import materialize
 from tallyweir.sources.tables import small_table
 
@@ -77,15 +77,15 @@ def _closest_cells(centroids: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def closest(batch: pa.Array) -> pa.Array:
         steps = np.array_split(as_matrix(batch), math.ceil(len(batch) / _ROWS_PER_STEP))
-        cells = [np.argpartition(-(step @ centroids.T), count - 1, axis=1)[:, :count].astype(np.int32) for step in steps]
-        return as_lists(np.vstack(cells))
+        ordered = (np.argpartition(-(step @ centroids.T), count - 1, axis=1) for step in steps)
+        return as_lists(np.vstack([cells[:, :count].astype(np.int32) for cells in ordered]))
 
     return closest("point")
 
 
 def _cells_to_visit(filed: DataFrame, centroids: np.ndarray, count: int, recall: float, seed: int) -> int:
     """The number of closest cells that hold the share ``recall`` of the true neighbours of sampled queries."""
-    sample = filed.orderBy(*at_random(seed + 1, "vec_id").columns).limit(_CALIBRATION_QUERIES).toArrow()
+    sample = random_rows(filed, "vec_id", _CALIBRATION_QUERIES, seed + 1).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,11 +136,8 @@ def _candidate_pairs(vectors: DataFrame, count: int, recall: float, seed: int) -
     visiting_rows = _rows_per_cell(visiting, len(centroids))
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        if not len(queries) or not len(candidates):
-            return no_pairs
-        return _best_pairs(queries, candidates, count)
+        return _best_pairs(queries, candidates, count) if len(queries) and len(candidates) else pa.table({})
 
-    no_pairs = small_table(vectors.sparkSession, [], _PAIR_SCHEMA).toArrow()
     tile = ["cell", "query_slice", "match_slice"]
     query_tiles = _in_tiles(visiting, "query_slice", visiting_rows, "match_slice", filed_rows).groupBy(*tile)
     match_tiles = _in_tiles(filed, "match_slice", filed_rows, "query_slice", visiting_rows).groupBy(*tile)

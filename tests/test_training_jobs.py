@@ -1,6 +1,7 @@
 """The training jobs beat their baselines on held-out rows, and store what they promise."""
 
 import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,15 @@ import pytest
 from tallyweir.errors import NotEnoughData
 from tallyweir.jobs import anomalies, category_models, credit_models, forecast
 from tallyweir.models.forecasting import Examples
+from tallyweir.models.learners import sized
 from tallyweir.operators import guardrails, loan_reports, review
 from tallyweir.plans.books import Books
 from tallyweir.plans.classification import score_with_saved_model
 from tallyweir.sources.model_store import ModelStore
 from tallyweir.sources.tables import small_table
 
+quick = partial(sized, quick=True)
+
 
 def weighted_f1(truth: pd.Series, predicted: pd.Series | str) -> float:
     predicted = pd.Series(predicted, index=truth.index)
@@ -29,7 +33,8 @@ def majority_f1(truth: pd.Series) -> float:
 
 
 def test_numeric_category_models(books, warehouse):
-    rows = category_models.train_numeric(books.stored_features, books.table("manual_labels"), warehouse, quick=True)
+    learners = quick(category_models.NUMERIC_LEARNERS)
+    rows = category_models.train_numeric(books.stored_features, books.table("manual_labels"), warehouse, learners)
     tested = rows.toPandas().query("split == 'test'")
     scores = {name: weighted_f1(group["category"], group["predicted"]) for name, group in tested.groupby("model")}
     assert set(tested.loc[tested["is_best"], "model"]) == {max(scores, key=scores.get)}
@@ -43,7 +48,8 @@ def test_numeric_category_models(books, warehouse):
 
 
 def test_text_category_models(books, warehouse):
-    rows = category_models.train_with_text(books.stored_features, warehouse, quick=True).toPandas()
+    learners = quick(category_models.TEXT_LEARNERS)
+    rows = category_models.train_with_text(books.stored_features, warehouse, learners).toPandas()
     best = rows[rows["is_best"]]
     assert len(rows) == 4 * len(best) and weighted_f1(best["category"], best["predicted"]) >= 0.5
     assert (warehouse.read("text_strongest_terms").toPandas().groupby("category").size() == 6).all()
@@ -51,7 +57,8 @@ def test_text_category_models(books, warehouse):
 
 
 def test_retraining_on_corrections(books, warehouse):
-    rows = category_models.retrain_on_corrections(books.stored_features, warehouse, quick=True).toPandas()
+    learners = quick(category_models.RETRAIN_LEARNERS)
+    rows = category_models.retrain_on_corrections(books.stored_features, warehouse, learners).toPandas()
     sizes = books.stored_features.groupBy("account_id").count().toPandas()["count"]
     summary = warehouse.read("retrain_summary").first()
     assert len(rows) == summary["test_rows"] == (sizes - sizes * 8 // 10).sum()
@@ -70,7 +77,7 @@ def test_a_saved_model_scores_like_the_original(spark, data_dir, books):
 
 
 def test_credit_vote_is_the_weighted_mean_and_beats_the_majority(books, warehouse):
-    rows = credit_models.train(books.stored_profile, warehouse, quick=True).toPandas()
+    rows = credit_models.train(books.stored_profile, warehouse, quick(credit_models.LEARNERS)).toPandas()
     rows = rows.set_index(["model", "account_id", "year_month"]).sort_index()
     chances, voted = rows[["p_low", "p_medium", "p_high"]], rows.loc["ensemble"]
     assert np.allclose(chances.sum(axis=1), 1)
@@ -81,7 +88,7 @@ def test_credit_vote_is_the_weighted_mean_and_beats_the_majority(books, warehous
 
 
 def test_loan_reports_follow_their_decision_and_pass_the_audit(books, warehouse):
-    decisions = credit_models.decide_loans(books.stored_profile, warehouse, quick=True)
+    decisions = credit_models.decide_loans(books.stored_profile, warehouse, quick(credit_models.LEARNERS))
     for row in decisions.collect():
         shares = [row[f"{level}_risk_pct"] for level in credit_models.RISK_LABELS]
         assert sum(shares) == pytest.approx(100, abs=0.2) and row["confidence"] == max(shares)
@@ -102,7 +109,7 @@ def test_only_low_risk_may_be_approved_and_the_score_sets_the_tone(spark):
 def test_forecasts_follow_each_accounts_level(spark, warehouse):
     # The smallest data set has too few accounts with a long history to learn from.
     examples = Books(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").forecast_examples
-    rows = forecast.forecast(examples, warehouse, quick=True).toPandas()
+    rows = forecast.forecast(examples, warehouse, quick(forecast.LEARNERS)).toPandas()
     rows = rows.merge(examples.rows.where("recency_rank = 1").toPandas(), on="account_id", how="outer")
     level = rows["inputs"].str[examples.names.index("spend_roll6_mean")]
     assert rows["ensemble"].rank().corr(level.rank()) >= 0.6
@@ -119,7 +126,8 @@ def test_supervised_anomalies_rank_reviewed_debits_well(books, warehouse):
         anomalies.train_supervised(books.stored_debit_features, books.flagged.limit(9), negatives, warehouse)
     assert warehouse.tables() == []
 
-    rows = anomalies.train_supervised(books.stored_debit_features, books.flagged, negatives, warehouse, quick=True)
+    learner = anomalies.SUPERVISED_LEARNER.quick()
+    rows = anomalies.train_supervised(books.stored_debit_features, books.flagged, negatives, warehouse, learner)
     scores = rows.toPandas().groupby("label")["supervised_score"]
     assert rows.count() == books.stored_debit_features.count()
     assert np.greater.outer(scores.get_group(1).to_numpy(), scores.get_group(0).to_numpy()).mean() >= 0.75
