@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tallyweir.errors import SizeLimitError
 from tallyweir.functions.columns import ColumnLike, constant_array, random_fraction, random_key
@@ -142,6 +143,37 @@ def top_per_group(
     return numbered.where(F.col(rank) <= count)
 
 
+@dataclass(frozen=True)
+class Side:
+    """One side of ``in_tiles``: its rows, a column that tells them apart, and how many a tile may hold."""
+
+    rows: DataFrame
+    row_id: str
+    rows_per_tile: int
+
+
+def in_tiles(left: Side, right: Side, key: str) -> PandasCogroupedOps:
+    """Cogroup two tables so that rows with the same key meet exactly once, in groups of bounded size.
+
+    A key's rows are dealt into as many slices as they need, and a tile is one slice of each side. A
+    small key is a single tile, so none of its rows is repeated.
+    """
+    left_slices, right_slices = (
+        side.rows.groupBy(key).agg(F.ceil(F.count("*") / side.rows_per_tile).alias(f"{name}s"))
+        for side, name in ((left, "_left_slice"), (right, "_right_slice"))
+    )
+    slices = left_slices.join(right_slices, key)
+    tile = [key, "_left_slice", "_right_slice"]
+
+    def grouped(side: Side, own: str, other: str) -> GroupedData:
+        sliced = attach(side.rows, slices, [key]).withColumn(own, F.pmod(F.xxhash64(side.row_id), f"{own}s"))
+        repeated = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        # Fresh column identities keep Spark from taking the two sides for an ambiguous self-join.
+        return repeated.toDF(*repeated.columns).groupBy(*tile)
+
+    return grouped(left, "_left_slice", "_right_slice").cogroup(grouped(right, "_right_slice", "_left_slice"))
+
+
 def exact_quantile(
     rows: DataFrame, keys: Sequence[str], value: str, order: Ordering, fraction: float
 ) -> DataFrame:

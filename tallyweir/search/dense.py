@@ -17,11 +17,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import constant_array, random_fraction
+from tallyweir.functions.columns import random_fraction
 from tallyweir.models.learners import training_table
 from tallyweir.models.scaling import as_lists, as_matrix
 from tallyweir.models.splits import SEED
-from tallyweir.operators.skew import random_rows, top_per_group
+from tallyweir.operators.skew import Side, in_tiles, random_rows, top_per_group
 from tallyweir.sources.scratch import materialize
 from tallyweir.sources.tables import small_table
 
@@ -97,22 +97,10 @@ def _cells_to_visit(filed: DataFrame, centroids: np.ndarray, count: int, recall:
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
-
-
-def _in_tiles(rows: DataFrame, own: str, own_rows: np.ndarray, other: str, other_rows: np.ndarray) -> DataFrame:
-    """Deal a cell's rows into slices, and repeat them for each slice of the other side."""
-    own_slices, other_slices = (
-        constant_array(np.ceil(counts / TILE_ROWS).astype(int).tolist(), "int")[F.col("cell")]
-        for counts in (own_rows, other_rows)
-    )
-    return (
-        rows.where(other_slices > 0)
-        .withColumn(own, F.pmod(F.hash("vec_id"), own_slices))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), other_slices - 1)))
-    )
+def _cells_to_fill(filed: DataFrame, cells: int, count: int) -> int:
+    """The number of cells in which a query finds ``count`` other vectors even if it meets the emptiest ones."""
+    sizes = dict(filed.groupBy("cell").count().collect())
+    return int(np.searchsorted(np.cumsum(sorted(sizes.get(cell, 0) for cell in range(cells))), count + 1)) + 1
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -127,21 +115,15 @@ def _candidate_pairs(vectors: DataFrame, count: int, recall: float, seed: int) -
         return small_table(vectors.sparkSession, [], _PAIR_SCHEMA)
     centroids = _centroids(corpus, size, seed)
     filed = materialize(corpus.withColumn("cell", _closest_cells(centroids, 1)[0]), "cells")
-    filed_rows = _rows_per_cell(filed, len(centroids))
-    # Even a query that meets the emptiest cells must find enough other vectors in them.
-    to_fill = int(np.searchsorted(np.sort(filed_rows).cumsum(), count + 1)) + 1
-    visits = min(len(centroids), max(to_fill, _cells_to_visit(filed, centroids, count, recall, seed)))
-    routed = materialize(vectors.withColumn("cells", _closest_cells(centroids, visits)), "visits")
+    visits = max(_cells_to_fill(filed, len(centroids), count), _cells_to_visit(filed, centroids, count, recall, seed))
+    routed = materialize(vectors.withColumn("cells", _closest_cells(centroids, min(visits, len(centroids)))), "visits")
     visiting = routed.select("vec_id", "point", F.explode("cells").alias("cell"))
-    visiting_rows = _rows_per_cell(visiting, len(centroids))
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _best_pairs(queries, candidates, count) if len(queries) and len(candidates) else pa.table({})
 
-    tile = ["cell", "query_slice", "match_slice"]
-    query_tiles = _in_tiles(visiting, "query_slice", visiting_rows, "match_slice", filed_rows).groupBy(*tile)
-    match_tiles = _in_tiles(filed, "match_slice", filed_rows, "query_slice", visiting_rows).groupBy(*tile)
-    return query_tiles.cogroup(match_tiles).applyInArrow(search, _PAIR_SCHEMA)
+    tiles = in_tiles(Side(visiting, "vec_id", TILE_ROWS), Side(filed, "vec_id", TILE_ROWS), key="cell")
+    return tiles.applyInArrow(search, _PAIR_SCHEMA)
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = 8, recall: float = 0.96, seed: int = SEED) -> DataFrame:

@@ -1,99 +1,92 @@
-"""Exact top-k cosine search over sparse vectors, without pairing every question with every document.
+"""Exact top-k cosine search over sparse vectors, within each account.
 
-Three reductions keep a large account affordable, and none of them can lose a hit:
-
-* Equal questions are searched once, and of documents with equal vectors only the first k can win.
-* A question only meets documents that share a term with it; the first k documents of the collection
-  stand by to fill places at score 0.
-* The k-th highest weight of a term proves a score that k documents reach. A document can only reach
-  that score too if one of its weights is high enough, so lower weights are never joined (in the
-  spirit of MaxScore, Turtle and Flood 1995).
+Equal questions of an account are searched once. The account's documents are dealt into shards of
+bounded size, and each shard is indexed by term inside its task, so a question only touches the
+documents that share a term with it. Only a shard's k best hits per question leave the task, never
+the pairs, and a large account is spread over as many tasks as it has shards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.skew import attach, top_per_group
+from tallyweir.operators.skew import Side, attach, in_tiles, top_per_group
 from tallyweir.sources.scratch import materialize
 
 SCORE_DECIMALS = 6
-
-_WEIGHT_BANDS = 32
-_ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
-_SHELF = ("account_id", "collection")
-_TERM = (*_SHELF, "dimension")
-_QUERY = ("account_id", "query")
-_DOCUMENT = ("collection", "doc_key", "doc_text", "dimensions", "weights")
-
-
-def _band(weight: str) -> Column:
-    return F.floor(F.col(weight) * _WEIGHT_BANDS)
-
-
-def _postings(documents: DataFrame, query_terms: DataFrame, count: int) -> DataFrame:
-    """One row per document and term that its account asks about."""
-    entries = documents.select("*", F.inline(F.arrays_zip("dimensions", "weights")).alias("dimension", "weight"))
-    asked_about = query_terms.select("account_id", "dimension").distinct()
-    wanted = attach(entries, asked_about, ["account_id", "dimension"], "left_semi")
-    return top_per_group(wanted, [*_TERM, "dimensions", "weights"], ["doc_key"], count).drop("rank")
-
-
-def _probes(query_terms: DataFrame, postings: DataFrame, count: int) -> DataFrame:
-    """Per query and term, the ``least_weight`` that a contender needs and each ``band`` from there up.
-
-    A document whose every weight is below a share s of that term's highest scores below s times the
-    ceiling, so s is the proven score over the ceiling.
-    """
-    leaders = (
-        top_per_group(postings.select(*_TERM, "weight"), _TERM, [F.desc("weight")], count)
-        .groupBy(*_TERM)
-        .agg(F.max("weight").alias("highest"), F.when(F.count("*") == count, F.min("weight")).otherwise(0).alias("kth"))
-    )
-    search = Window.partitionBy(*_QUERY, "collection")
-    proven = F.max(F.col("query_weight") * F.col("kth")).over(search) - _ROUNDING_SLACK
-    ceiling = F.sum(F.col("query_weight") * F.col("highest")).over(search)
-    return (
-        attach(query_terms, leaders, ["account_id", "dimension"])
-        .withColumn("least_weight", F.col("highest") * F.greatest(proven, F.lit(0.0)) / ceiling)
-        .withColumn("band", F.explode(F.sequence(_band("least_weight"), _band("highest"))))
-        .select(*_TERM, "band", "query", "least_weight")
-    )
-
-
-def _cosine() -> Column:
-    def add_term(total: Column, term: Column) -> Column:
-        weight = F.get("weights", F.array_position("dimensions", term["dimensions"]).cast("int") - 1)
-        return total + term["weights"] * F.coalesce(weight, F.lit(0.0))
-
-    return F.round(F.aggregate("query", F.lit(0.0), add_term), SCORE_DECIMALS)
+DOCUMENTS_PER_TILE = 50_000
+QUERIES_PER_TILE = 10_000
+
+
+def _postings(documents: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per dimension, the positions of the documents that have it and their weights."""
+    vectors = documents["dimensions"].combine_chunks()
+    dimensions = vectors.flatten().to_numpy()
+    order = np.argsort(dimensions, kind="stable")
+    owners = vectors.value_parent_indices().to_numpy()[order]
+    weights = documents["weights"].combine_chunks().flatten().to_numpy()[order]
+    present, starts, lengths = np.unique(dimensions[order], return_index=True, return_counts=True)
+    spans = map(slice, starts.tolist(), (starts + lengths).tolist())
+    return {dimension: (owners[span], weights[span]) for dimension, span in zip(present.tolist(), spans)}
+
+
+def _hits(queries: list[dict], documents: pa.Table, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per query, the positions and rounded scores of the best documents, ties to the earlier one."""
+    postings, scores = _postings(documents), np.zeros(len(documents))
+    stand_ins = np.arange(min(count, len(documents)))
+    for query in queries:
+        shared = [term for term in query["terms"] if term["dimensions"] in postings]
+        lists = [stand_ins]
+        for term in shared:
+            owners, weights = postings[term["dimensions"]]
+            scores[owners] += term["weights"] * weights
+            lists.append(owners)
+        touched = np.concatenate(lists)
+        found = scores[touched]
+        # A document is listed at most once per list, so this many entries hold enough distinct ones.
+        enough = min(count * len(lists), len(touched))
+        bar = np.partition(found, -enough)[-enough] - 2 * 10.0**-SCORE_DECIMALS
+        contenders = np.unique(touched[found >= bar])
+        rounded = scores[contenders].round(SCORE_DECIMALS)
+        best = np.lexsort((contenders, -rounded))[:count]
+        yield contenders[best], rounded[best]
+        scores[touched] = 0
 
 
 def best_matches(questions: DataFrame, documents: DataFrame, count: int) -> DataFrame:
     """Per question and collection, the ``count`` best documents of the asking account, ties by ``doc_key``.
 
-    Both sides carry unit vectors as ``dimensions`` and ``weights``; ``documents`` is read twice.
+    Both sides carry unit vectors as ``dimensions`` and ``weights``; ``documents`` should be a stored
+    table. Documents that score 0 rank too.
     """
-    vector = F.arrays_zip("dimensions", "weights").alias("query")
-    asked = materialize(questions.select("message_id", "account_id", vector), "questions")
-    queries = asked.select(*_QUERY).distinct()
-    query_terms = queries.select(*_QUERY, F.inline("query").alias("dimension", "query_weight"))
-    documents = documents.select("account_id", *_DOCUMENT)
-
-    postings = materialize(_postings(documents, query_terms, count), "postings").withColumn("band", _band("weight"))
-    contenders = attach(postings, _probes(query_terms, postings, count), [*_TERM, "band"])
-    contenders = contenders.where(F.col("weight") >= F.col("least_weight"))
-    stand_ins = attach(queries, top_per_group(documents, _SHELF, ["doc_key"], count), ["account_id"])
 
-    # A document can arrive through several terms; a dense rank counts it once.
-    rank = F.dense_rank().over(Window.partitionBy(*_QUERY, "collection").orderBy(F.desc("score"), "doc_key"))
-    best = (
-        contenders.select(*_QUERY, *_DOCUMENT)
-        .union(stand_ins.select(*_QUERY, *_DOCUMENT))
-        .select(*_QUERY, "collection", "doc_key", "doc_text", _cosine().alias("score"))
-        .withColumn("hit_rank", rank)
-        .where(F.col("hit_rank") <= count)
-        .distinct()
+    def search_tile(queries: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(queries) or not len(shard):
+            return pa.table({})
+        asked, found = queries.select(["terms"]).to_pylist(), []
+        for collection in shard["collection"].unique():
+            shelf = shard.filter(pc.equal(shard["collection"], collection)).sort_by("doc_key")
+            positions, scores = map(np.concatenate, zip(*_hits(asked, shelf, count)))
+            query_ids = np.repeat(queries["query_id"].to_numpy(), min(count, len(shelf)))
+            hits = shelf.select(shown).take(positions)
+            found.append(hits.append_column("query_id", pa.array(query_ids)).append_column("score", pa.array(scores)))
+        return pa.concat_tables(found)
+
+    same_query, shown = ["account_id", "terms"], ["collection", "doc_key", "doc_text"]
+    terms = F.arrays_zip("dimensions", "weights").alias("terms")
+    vectors = materialize(questions.select("message_id", "account_id", terms), "questions")
+    distinct = vectors.groupBy(*same_query).agg(F.min("message_id").alias("query_id"))
+    tiles = in_tiles(
+        Side(distinct, "query_id", QUERIES_PER_TILE),
+        Side(documents.select("account_id", *shown, "dimensions", "weights"), "doc_key", DOCUMENTS_PER_TILE),
+        key="account_id",
     )
-    return attach(asked, best, _QUERY).drop("query")
+    offered = tiles.applyInArrow(search_tile, f"{documents.select(*shown).schema.toDDL()}, query_id long, score double")
+    best = top_per_group(offered, ["query_id", "collection"], [F.desc("score"), "doc_key"], count, "hit_rank")
+    return attach(attach(vectors, distinct, same_query), best, ["query_id"]).drop("terms", "query_id")

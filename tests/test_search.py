@@ -1,4 +1,4 @@
-"""Pruned and approximate searches against brute force, and the life cycle of the index."""
+"""Exact and approximate searches against brute force, and the life cycle of the index."""
 
 from functools import partial
 
@@ -8,9 +8,8 @@ import pytest
 from tallyweir.operators import similar_amounts
 from tallyweir.operators.ledger import clean
 from tallyweir.plans.advice import embed_documents_neural
-from tallyweir.search import dense, documents, encoders
+from tallyweir.search import dense, documents, encoders, ranking
 from tallyweir.search.index import SearchIndex
-from tallyweir.search.ranking import best_matches
 from tallyweir.sources.tables import small_table
 from tests.builders import entry, table
 from tests.tiny_model import write_tiny_model
@@ -25,14 +24,16 @@ def test_similar_amounts_equal_brute_force_from_cents_to_millions(spark):
     assert [(row["entry_id"], row["similar_count"], row["match_entry_id"]) for row in sorted(found)] == expected
 
 
-def test_pruned_sparse_search_loses_no_hit(spark):
+def test_sparse_search_in_many_tiles_loses_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "DOCUMENTS_PER_TILE", 100)
+    monkeypatch.setattr(ranking, "QUERIES_PER_TILE", 2)
     chance = np.random.default_rng(1)
     vectors = chance.integers(1, 4, (560, 9)) * (chance.random((560, 9)) < np.geomspace(0.6, 0.005, 9))
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
     rows = [(n, 1, "c", "", np.flatnonzero(v).tolist(), v[v > 0].tolist()) for n, v in enumerate(vectors)]
     schema = "{} bigint, account_id int, collection string, doc_text string, dimensions array<int>, weights array<double>"
     questions = small_table(spark, rows[500:], schema.format("message_id"))
-    found = best_matches(questions, small_table(spark, rows[:500], schema.format("doc_key")), 4)
+    found = ranking.best_matches(questions, small_table(spark, rows[:500], schema.format("doc_key")), 4)
     expected = np.argsort(-(vectors[500:] @ vectors[:500].T).round(6), axis=1, kind="stable")[:, :4]
     assert found.toPandas().sort_values(["message_id", "hit_rank"])["doc_key"].tolist() == expected.ravel().tolist()
 
