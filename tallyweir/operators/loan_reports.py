@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import first_case
+from tallyweir.functions.columns import constant_array, first_case
 from tallyweir.operators.guardrails import METRIC_KEYWORDS, REPORT_HEADERS
 
 APPROVE, CONDITIONAL, DECLINE = "APPROVE", "CONDITIONAL APPROVAL", "DECLINE"
@@ -92,7 +92,7 @@ def _bullets(signals: str, with_advice: bool) -> Column:
 
 def write_reports(decisions: DataFrame) -> DataFrame:
     """One report per decision, with the ``given_figures`` that an audit compares it with."""
-    wording = F.map_from_arrays(constant_array(INPUT_WORDING, "string"), constant_array(INPUT_WORDING.values(), "string"))
+    wording = F.create_map(*[F.lit(text) for pair in INPUT_WORDING.items() for text in pair])
     inputs = F.zip_with("top_features", "top_values", lambda name, x: F.format_string("- %s: %.2f", wording[name], x))
     sections = [
         F.format_string(
@@ -118,7 +118,7 @@ def write_reports(decisions: DataFrame) -> DataFrame:
         _bullets("risk_signals", with_advice=True),
         first_case([(F.col("recommendation") == name, f"{name}. {text}") for name, text in CLOSINGS.items()]),
     ]
-    heading = F.format_string("Account : %d\nMonth : %s\nOutcome : %s", "account_id", "analysis_month", "recommendation")
+    heading = F.format_string("Account : %d\nMonth : %s", "account_id", "analysis_month")
     titled = [F.concat(F.lit(f"{header}\n"), body) for header, body in zip(REPORT_HEADERS, sections, strict=True)]
     return decisions.withColumn("recommendation", _recommendation()).select(
         "account_id",

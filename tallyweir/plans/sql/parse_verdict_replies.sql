@@ -6,7 +6,8 @@ WITH replies AS (
             WHEN contains(text, '"name"') AND contains(text, '"arguments"') THEN 'tool_call' ELSE 'keywords' END
             AS parsed_as,
         parsed_as <> 'json'
-            OR upper(j['step']) IN ('FLAG_FOR_AUDIT', 'REVIEW', 'MONITOR') AND regexp_matches(j['why'], '\p{Nd}') AS is_valid
+            OR upper(j['step']) IN ('FLAG_FOR_AUDIT', 'REVIEW', 'MONITOR') AND regexp_matches(j['why'], '\p{Nd}')
+            AS is_valid
     FROM verdict_replies
 )
 SELECT reply_id, account_id, tx_id, parsed_as,

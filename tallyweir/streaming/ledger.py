@@ -103,6 +103,7 @@ def start_rolling_spend(feed: Feed, warehouse: Warehouse, drop_redelivered: bool
             revised = _revised_days(changed, warehouse.read_for_update(DAYS))
         else:
             revised = features.with_rolling_spend(changed)
-        warehouse.upsert(DAYS, revised.withColumn("year_month", year_month("date_operation")), ACCOUNT_DAY, "year_month")
+        revised = revised.withColumn("year_month", year_month("date_operation"))
+        warehouse.upsert(DAYS, revised, ACCOUNT_DAY, "year_month")
 
     return feeds.start(DAYS, days, feed, warehouse, apply_batch, "update")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import statements
 from tallyweir.operators.skew import attach
-from tallyweir.operators.statements import FILE_KEY, PAGE_KEY, text_layout_files
+from tallyweir.operators.statements import FILE_KEY, PAGE_KEY, statement_period, text_layout_files
 from tallyweir.sources.warehouse import Warehouse, partition_values
 from tallyweir.streaming import feeds
 from tallyweir.streaming.feeds import Feed
@@ -33,7 +33,7 @@ def start_intake(feed: Feed, rules: RuleBook, warehouse: Warehouse) -> Streaming
         revealed_files = attach(known, text_layout_files(arrived), FILE_KEY, "left_semi")
         parsed = statements.parse_text_pages(extended_pages.unionByName(revealed_files), rules)
         movements = attach(parsed, text_layout_files(known), FILE_KEY)
-        warehouse.upsert(MOVEMENTS, movements.withColumn("period", statements.statement_period()), PAGE_KEY, "period")
+        warehouse.upsert(MOVEMENTS, movements.withColumn("period", statement_period()), PAGE_KEY, "period")
 
-    lines = feed.read(warehouse.spark).where(statements.is_checking())
-    return feeds.start(MOVEMENTS, lines.withColumn("period", statements.statement_period()), feed, warehouse, apply_batch)
+    lines = feed.read(warehouse.spark).where(statements.is_checking()).withColumn("period", statement_period())
+    return feeds.start(MOVEMENTS, lines, feed, warehouse, apply_batch)

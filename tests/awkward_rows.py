@@ -76,10 +76,11 @@ LINES = [
     *page("livret_20250831-1.pdf", 5000, ["first line of a far page"], "savings"),
     *page("livret_120250831-1.pdf", 1, SAVINGS_PAGE, "savings"),
 ]
+PACKED_TEXTS = "A\nSOLDE AU\n01/02/2022\nB\n\nC\nD"
 GRID_ROWS = [
     None,
     ["01/02", "too short", "01/02"],
-    ["01/02\n02/02\n03/02", "A\nSOLDE AU\n01/02/2022\nB\n\nC\nD", "31/02", None, "1,00\n0,00", "2,50\n\xa0\n1\xa0000,00"],
+    ["01/02\n02/02\n03/02", PACKED_TEXTS, "31/02", None, "1,00\n0,00", "2,50\n\xa0\n1\xa0000,00"],
     ["04/02\n05/02", "only one text", "", ""],
 ]
 

@@ -18,11 +18,13 @@ def contexts(spark, data_dir):
 
 
 def test_history_is_the_six_messages_before(books, contexts):
-    log = sorted(set(books.table("advisor_messages").select("message_id", "chat_id", "speaker", "message_body").collect()))
+    messages = books.table("advisor_messages").select("message_id", "chat_id", "speaker", "message_body")
+    log = sorted(set(messages.collect()))
     names = {"user": "Utilisateur", "assistant": "Conseiller"}
     assert len(contexts) == books.questions.count()
     for asked, row in contexts.items():
-        lines = [f"{names[who]}: {body or ''}" for number, chat, who, body in log if chat == row["chat_id"] and number < asked]
+        earlier = [(who, body) for number, chat, who, body in log if chat == row["chat_id"] and number < asked]
+        lines = [f"{names[who]}: {body or ''}" for who, body in earlier]
         assert row["history_block"] == ("\n".join(lines[-6:]) or "Aucun historique.")
 
 

@@ -69,7 +69,13 @@ def test_hashed_draws_are_standard_normal(spark):
 
 @pytest.mark.parametrize(
     ("pattern", "expected"),
-    [("^AB?C+ (D|E)F$", ["A", "C", " ", "F"]), ("A|B.", [""]), ("[|(]XY*", ["X"]), (r"A\.B", ["A", "B"]), ("A{0}", [""])],
+    [
+        ("^AB?C+ (D|E)F$", ["A", "C", " ", "F"]),
+        ("A|B.", [""]),
+        ("[|(]XY*", ["X"]),
+        (r"A\.B", ["A", "B"]),
+        ("A{0}", [""]),
+    ],
 )
 def test_required_texts(pattern, expected):
     assert required_texts(pattern) == expected
@@ -88,6 +94,7 @@ def test_random_rules_match_as_regular_expressions_do(spark, rule_count):
 
 
 def test_rule_order_decides(spark):
-    rules = RuleBook([(2, "set", "SALARY", "VIREMENT"), (1, "set", "RENT", "LOYER"), (0, "other", "X", ".")]).select("set")
+    book = RuleBook([(2, "set", "SALARY", "VIREMENT"), (1, "set", "RENT", "LOYER"), (0, "other", "X", ".")])
+    rules = book.select("set")
     check(spark, lambda value: rules.first_outcome(value, "OTHER"), {"virement loyer": "RENT", "x": "OTHER"})
     check(spark, rules.last_outcome, {"virement loyer": "SALARY", "x": None, None: None})

@@ -90,7 +90,7 @@ def test_fingerprints_follow_content_and_nothing_else(spark, warehouse):
 
 
 def test_drift_status_is_json_and_keeps_the_run_status(spark, warehouse):
-    rows = [entry(100 * month + n, f"2025-0{month}-01", "A", -(n + 1.0) * 100**month) for month in (1, 2) for n in range(9)]
+    rows = [entry(n, "2025-01-01" if n < 10 else "2025-02-01", "A", -float(n)) for n in range(1, 19)]
     warehouse.update_document("run_status", {"overall": "success"})
     quality.check_drift(table(spark, "bank_transactions", rows), warehouse)
     status = json.loads("".join(path.read_text() for path in Path(warehouse.path("drift_status")).glob("part-*.json")))
@@ -100,7 +100,7 @@ def test_drift_status_is_json_and_keeps_the_run_status(spark, warehouse):
 
 def test_an_audited_report_is_stored_with_one_warning_per_misquote(spark, warehouse):
     # A report that is made up for the test.
-    report = {"report_id": 1, "account_id": 1, "report_text": "Credit score 95.", "given_figures": {"credit_score": 60.0}}
+    report = {"report_id": 1, "report_text": "Credit score 95.", "given_figures": {"credit_score": 60.0}}
     quality.audit_reports(table(spark, "loan_reports", [report]), warehouse)
     text, warning = warehouse.read("audited_reports").first()["audited_text"].split("\n")
     assert text == "Credit score 95." and "95.00" in warning and "60.00" in warning

@@ -31,7 +31,7 @@ def test_classifiers_learn_and_predict_the_same_after_loading(spark, warehouse,
     classifier = Classifier.fit(learner, rows.where("id < 200"), "band")
     predicted = classifier.predict(rows.where("id >= 200"), ["id", "band"]).toArrow()
     assert np.mean([row["band"] == row["predicted"] for row in predicted.to_pylist()]) > 0.9
-    assert [sum(dict(chances).values()) for chances in predicted["probabilities"].to_pylist()] == pytest.approx([1] * 100)
+    assert np.allclose([sum(dict(chances).values()) for chances in predicted["probabilities"].to_pylist()], 1)
     store = ModelStore(warehouse)
     store.save("bands", {"model": classifier.to_artifact(["x"])}, "0" * 16, {})
     loaded = Classifier.from_artifact(store.load("bands")["model"])
@@ -57,14 +57,16 @@ def test_ridge_backtest_equals_the_closed_form(books):
     months = examples.rows.toPandas().sort_values(["account_id", "year_month"])
     inputs, spend, test = np.vstack(months["inputs"])[:, selected], months["label"].to_numpy(), months["is_test"]
     scaled = (inputs - inputs[~test].mean(axis=0)) / inputs[~test].std(axis=0)
-    weights = np.linalg.solve(scaled[~test].T @ scaled[~test] + 10 * np.eye(len(selected)), scaled[~test].T @ spend[~test])
+    train = scaled[~test]
+    weights = np.linalg.solve(train.T @ train + 10 * np.eye(len(selected)), train.T @ spend[~test])
     predicted = [row["predicted"] for row in sorted(forecasting.ridge_backtest(examples).collect())]
     assert predicted == pytest.approx(scaled[test] @ weights + spend[~test].mean(), rel=1e-9)
 
 
 def test_constant_and_perfect_inputs_get_the_extreme_scores(spark):
     rows = [(False, float(n), [7.0, 0.3 * n + 1, float(n % 2)]) for n in range(5)]
-    examples = Examples(["flat", "line", "zigzag"], small_table(spark, rows, "is_test boolean, label double, inputs array<double>"))
+    months = small_table(spark, rows, "is_test boolean, label double, inputs array<double>")
+    examples = Examples(["flat", "line", "zigzag"], months)
     scores = {row["feature"]: row["f_score"] for row in examples.ranking().collect()}
     assert scores == pytest.approx({"flat": 0, "line": np.inf, "zigzag": 0})
 

@@ -17,7 +17,8 @@ from tests.tiny_model import write_tiny_model
 
 def test_similar_amounts_equal_brute_force_from_cents_to_millions(spark):
     sizes = np.random.default_rng(0).lognormal(7, 4, 400).astype(np.int64)
-    debits = clean(table(spark, "bank_transactions", [entry(n, "2025-01-01", "A", -int(c) / 100) for n, c in enumerate(sizes)]))
+    rows = [entry(number, "2025-01-01", "A", -size / 100) for number, size in enumerate(sizes.tolist())]
+    debits = clean(table(spark, "bank_transactions", rows))
     found = similar_amounts.similar_history(debits, debits, tolerance_pct=40, shown=2).collect()
     matches = [np.flatnonzero((100 * sizes >= 60 * size) & (100 * sizes <= 140 * size)) for size in sizes]
     expected = [(probe, len(others), other) for probe, others in enumerate(matches) for other in others[:2]]
@@ -31,7 +32,7 @@ def test_sparse_search_in_many_tiles_loses_no_hit(spark, monkeypatch):
     vectors = chance.integers(1, 4, (560, 9)) * (chance.random((560, 9)) < np.geomspace(0.6, 0.005, 9))
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
     rows = [(n, 1, "c", "", np.flatnonzero(v).tolist(), v[v > 0].tolist()) for n, v in enumerate(vectors)]
-    schema = "{} bigint, account_id int, collection string, doc_text string, dimensions array<int>, weights array<double>"
+    schema = "{} long, account_id int, collection string, doc_text string, dimensions array<int>, weights array<double>"
     questions = small_table(spark, rows[500:], schema.format("message_id"))
     found = ranking.best_matches(questions, small_table(spark, rows[:500], schema.format("doc_key")), 4)
     expected = np.argsort(-(vectors[500:] @ vectors[:500].T).round(6), axis=1, kind="stable")[:, :4]
@@ -39,7 +40,8 @@ def test_sparse_search_in_many_tiles_loses_no_hit(spark, monkeypatch):
 
 
 def test_a_filled_collection_is_only_rebuilt_by_force(books, warehouse):
-    collections = documents.by_collection(books.stored_categorized.where("account_id = 1"), books.table("anomaly_labels"))
+    one_account = books.stored_categorized.where("account_id = 1")
+    collections = documents.by_collection(one_account, books.table("anomaly_labels"))
     index = SearchIndex(warehouse)
     assert index.build({"transactions": collections["transactions"].limit(2)}) == ["transactions"]
     assert [row["indexed"] for row in index.status().collect()] == [True, False, False]

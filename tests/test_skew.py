@@ -34,7 +34,8 @@ def test_running_sums_equal_a_plain_window(spark):
         F.sum("value").over(account.orderBy("day", "entry_id")).alias("sum"),
         F.sum("value").over(account).alias("sum_total"),
     )
-    summed = skew.with_running_sums(rows, ["account_id"], skew.by_date_and_id("day", "entry_id"), {"sum": F.col("value")})
+    order = skew.by_date_and_id("day", "entry_id")
+    summed = skew.with_running_sums(rows, ["account_id"], order, {"sum": F.col("value")})
     assert_same_rows(summed.select(*expected.columns), expected)
 
 

@@ -70,9 +70,12 @@ def test_scores_from_statements_survive_a_stop(spark, books, data_dir, warehouse
     scores = runs.statements_to_credit_scores(spark, data_dir, warehouse.root)
 
     database = open_tables(data_dir)
-    for name, query in (("bank_transactions", "load_checking_statements"), ("savings_movements", "load_savings_statements")):
-        database.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT row_number() OVER () AS entry_id, * FROM ({sql.statement(query)})")
-    both = f"({sql.statement('credit_months')}) JOIN ({sql.statement('monthly_credit_scores')}) USING (account_id, year_month)"
+    stand_ins = {"bank_transactions": "load_checking_statements", "savings_movements": "load_savings_statements"}
+    for name, query in stand_ins.items():
+        numbered = f"SELECT row_number() OVER () AS entry_id, * FROM ({sql.statement(query)})"
+        database.sql(f"CREATE OR REPLACE VIEW {name} AS {numbered}")
+    months, labels = sql.statement("credit_months"), sql.statement("monthly_credit_scores")
+    both = f"({months}) JOIN ({labels}) USING (account_id, year_month)"
     assert_same_rows(scores, database.sql(f"SELECT {', '.join(scores.columns)} FROM {both}").to_arrow_table())
 
 

@@ -71,7 +71,8 @@ def test_retraining_on_corrections(books, warehouse):
 def test_a_saved_model_scores_like_the_original(spark, data_dir, books):
     rows = score_with_saved_model(spark, data_dir).toPandas()
     assert len(rows) == books.stored_features.count()
-    assert (rows["predicted"] == rows["predicted_before"]).all() and (rows["confidence"] == rows["confidence_before"]).all()
+    assert (rows["predicted"] == rows["predicted_before"]).all()
+    assert (rows["confidence"] == rows["confidence_before"]).all()
     assert rows["data_hash"].str.fullmatch("[0-9a-f]{16}").all()
     assert weighted_f1(rows["category"], rows["predicted"]) > majority_f1(rows["category"])
 
@@ -81,7 +82,8 @@ def test_credit_vote_is_the_weighted_mean_and_beats_the_majority(books, warehous
     rows = rows.set_index(["model", "account_id", "year_month"]).sort_index()
     chances, voted = rows[["p_low", "p_medium", "p_high"]], rows.loc["ensemble"]
     assert np.allclose(chances.sum(axis=1), 1)
-    assert np.allclose(5 * chances.loc["ensemble"], chances.loc["logistic"] + 2 * (chances.loc["forest"] + chances.loc["boosted"]))
+    weighted = chances.loc["logistic"] + 2 * chances.loc["forest"] + 2 * chances.loc["boosted"]
+    assert np.allclose(chances.loc["ensemble"], weighted / 5)
     months = books.stored_profile.groupBy("account_id").count().toPandas()["count"]
     assert len(voted) == (months // 5).clip(1, 6).sum()
     assert weighted_f1(voted["credit_label"], voted["predicted"]) > majority_f1(voted["credit_label"])
@@ -101,7 +103,8 @@ def test_loan_reports_follow_their_decision_and_pass_the_audit(books, warehouse)
 
 def test_only_low_risk_may_be_approved_and_the_score_sets_the_tone(spark):
     cases = [("HIGH_RISK", 39), ("MEDIUM_RISK", 40), ("LOW_RISK", 69), ("LOW_RISK", 70)]
-    rows = small_table(spark, cases, "ensemble_label string, credit_score int").withColumns(loan_reports.decision_limits())
+    rows = small_table(spark, cases, "ensemble_label string, credit_score int")
+    rows = rows.withColumns(loan_reports.decision_limits())
     limits = [("APPROVE" in row["allowed_outcomes"], row["profile_tone"]) for row in rows.collect()]
     assert limits == [(False, "weak"), (False, "neutral"), (True, "neutral"), (True, "strong")]
 

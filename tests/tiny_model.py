@@ -12,12 +12,15 @@ def _varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)
 
 
+def _field(number: int, value: int | bytes) -> bytes:
+    if isinstance(value, int):
+        return _varint(8 * number) + _varint(value)
+    return _varint(8 * number + 2) + _varint(len(value)) + value
+
+
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
     """A protocol buffer message from (field number, value) pairs."""
-    return b"".join(
-        _varint(8 * number) + _varint(value) if isinstance(value, int) else _varint(8 * number + 2) + _varint(len(value)) + value
-        for number, value in fields
-    )
+    return b"".join(_field(number, value) for number, value in fields)
 
 
 def _tensor_slot(name: bytes, element_type: int) -> bytes:
