@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,11 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def run_together(actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
-    """Run the actions in threads that inherit the caller's job group, and return their results."""
+    """Run the actions in threads that inherit the caller's job group and scratch scope; return their results."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(run)) for key, run in actions.items()}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
         return {key: future.result() for key, future in futures.items()}

@@ -3,5 +3,3 @@
 Each detector takes ``points``: one row per debit with ``entry_id``, ``account_id`` and the array
 ``point`` of its standardised inputs. Lower scores are more unusual, and about 5% of all rows are flagged.
 """
-
-FLAGGED_SHARE = 0.05

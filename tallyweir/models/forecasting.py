@@ -116,10 +116,12 @@ class Examples:
         )
         candidates = small_table(self.rows.sparkSession, enumerate(self.names), "index int, feature string")
         wanted = F.least(F.lit(MAX_SELECTED), F.greatest(F.lit(MIN_SELECTED), F.floor(F.col("months") / 2)))
+        # Ranking on ten digits lets equal scores tie although their last bits differ.
+        strongest_first = Window.orderBy(F.round(F.log1p("f_score"), 10).desc(), "feature")
         return (
             candidates.join(scores, "index", "left")
             .fillna(0)
-            .withColumn("feature_rank", F.row_number().over(Window.orderBy(F.desc("f_score"), "feature")))
+            .withColumn("feature_rank", F.row_number().over(strongest_first))
             .withColumn("selected", F.col("feature_rank") <= wanted)
         )
 

@@ -19,7 +19,7 @@ from tallyweir.errors import SizeLimitError
 from tallyweir.functions.columns import ColumnLike, constant_array, random_fraction, random_key
 from tallyweir.sources.scratch import materialize
 
-_ID_BLOCK_BITS = 22
+_ID_BLOCK_BITS = 20
 _CENTS_BLOCK_BITS = 18
 _RANDOM_BLOCK_BITS = 16
 _ROW_IN_PARTITION_BITS = 33
@@ -40,7 +40,7 @@ class Ordering:
 
 
 def by_id(row_id: str) -> Ordering:
-    """Order by a unique id; a block is a run of about four million ids."""
+    """Order by a unique id; a block is a run of about a million ids."""
     return Ordering([row_id], [F.shiftright(row_id, _ID_BLOCK_BITS)])
 
 

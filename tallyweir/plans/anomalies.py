@@ -27,13 +27,15 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the 5% of debits that random splits cut off from the others most easily."""
     points = _points(spark, data_dir)
-    return IsolationForest.fit(points).score(points)
+    _, scores = IsolationForest.fit(points).calibrate(points)
+    return scores
 
 
 def one_class_boundary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the 5% of debits that lie outside a boundary learned around the others."""
     points = _points(spark, data_dir)
-    return Boundary.fit(points).score(points)
+    _, scores = Boundary.fit(points).calibrate(points)
+    return scores.drop(Boundary.measure)
 
 
 def local_outlier_factors(spark: SparkSession, data_dir: str) -> DataFrame:

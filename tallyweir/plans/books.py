@@ -11,8 +11,10 @@ from tallyweir.functions.rules import RuleBook
 from tallyweir.models.forecasting import Examples
 from tallyweir.operators import categories, credit, features, ledger, questions, review, savings, validation
 from tallyweir.operators.skew import collect_at_most
+from tallyweir.sources import files
+from tallyweir.sources.label_sheets import SHEETS, read_sheet
 from tallyweir.sources.scratch import materialize
-from tallyweir.sources.tables import read_table
+from tallyweir.sources.tables import read_table, table_path
 
 MAX_RULES = 20_000
 WIDE_COLUMNS = ("description", "tx_id")
@@ -28,7 +30,9 @@ class Books:
         self._left_out = [name for name in WIDE_COLUMNS if name not in keep]
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """An input table; see ``read_table``."""
+        """An input table; see ``read_table``. A label sheet may also be a CSV file, or missing."""
+        if name in SHEETS and not files.exists(self.spark, table_path(self.data_dir, name)):
+            return read_sheet(self.spark, self.data_dir, name)
         return read_table(self.spark, self.data_dir, name, spread)
 
     @cached_property

@@ -15,6 +15,6 @@ WITH candidates AS (
 SELECT feature,
     CASE WHEN n < 3 OR r2 IS NULL OR isnan(r2) THEN 0 WHEN r2 >= 1 THEN 'inf'::DOUBLE ELSE r2 * (n - 2) / (1 - r2) END
         AS f_score,
-    row_number() OVER (ORDER BY f_score DESC, feature)::INT AS feature_rank,
+    row_number() OVER (ORDER BY round(ln(1 + f_score), 10) DESC, feature)::INT AS feature_rank,
     feature_rank <= least(10, greatest(5, n // 2)) AS selected
 FROM fits

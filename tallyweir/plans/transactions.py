@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.functions.text import strip_codes
 from tallyweir.jobs import feature_tables
-from tallyweir.operators import categories, labels, ledger, payers, spending
+from tallyweir.operators import categories, labels, ledger, payers, spending, validation
 from tallyweir.operators.spending import TransactionFilter
 from tallyweir.plans.books import Books
+from tallyweir.sources.tables import read_as_stored
 from tallyweir.sources.warehouse import Warehouse
 
 LARGE_TRANSFERS = TransactionFilter(category="TRANSFER", min_amount=50, period=(date(2024, 1, 1), date(2025, 12, 31)))
@@ -34,6 +35,7 @@ def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_transaction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every transaction with its calendar, amount, rolling and monthly features."""
+    validation.require_columns(read_as_stored(spark, data_dir, "bank_transactions"))
     books = Books(spark, data_dir)
     rows, corrections = books.table("bank_transactions", spread=True), books.table("category_corrections")
     return feature_tables.build(rows, books.rules, corrections, Warehouse(spark, output_dir))

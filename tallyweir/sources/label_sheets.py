@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.sources import files
-from tallyweir.sources.tables import SCHEMAS
+from tallyweir.sources.tables import SCHEMAS, small_table
 
 SHEETS = ("anomaly_labels", "category_corrections", "manual_labels")
 
@@ -36,6 +36,6 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     path = f"{folder}/{sheet}.csv"
     if not files.exists(spark, path):
         log.warning("no label sheet at %s; going on without its labels", path)
-        return spark.createDataFrame([], SCHEMAS[sheet])
+        return small_table(spark, [], SCHEMAS[sheet])
     reader = spark.read.schema(SCHEMAS[sheet]).options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(path)

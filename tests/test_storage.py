@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyweir.errors import SchemaError, UnknownModel
+from tallyweir.plans.books import Books
 from tallyweir.sources import label_sheets, scratch
 from tallyweir.sources.model_store import Artifact, ModelStore
 from tallyweir.sources.tables import small_table
@@ -94,12 +95,12 @@ def test_label_sheets_survive_csv(spark, tmp_path):
 
 def test_a_hand_written_sheet_reads_empty_fields_as_null(spark, tmp_path):
     (tmp_path / "manual_labels.csv").write_bytes(b'sheet_row,account_id,description,category\r\n1,2,"",\r\n2,2,A,B\r\n')
-    rows = label_sheets.read_sheet(spark, str(tmp_path), "manual_labels").collect()
+    rows = Books(spark, str(tmp_path)).table("manual_labels").collect()
     assert list(map(tuple, rows)) == [(1, 2, None, None), (2, 2, "A", "B")]
 
 
 def test_a_missing_sheet_is_empty_with_a_warning(spark, tmp_path, caplog):
-    assert label_sheets.read_sheet(spark, str(tmp_path), "manual_labels").isEmpty()
+    assert Books(spark, str(tmp_path)).table("manual_labels").isEmpty()
     assert "no label sheet" in caplog.text
 
 
