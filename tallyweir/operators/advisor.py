@@ -149,7 +149,7 @@ def with_context(questions: DataFrame, figures: DataFrame) -> DataFrame:
         return first_case([(block == name, text) for name, text in texts.items()], OVERVIEW.text())
 
     return (
-        attach(questions, figures, ["account_id"], "left")
+        attach(questions, figures, ["account_id"])
         .withColumn("blocks", F.array_distinct(F.transform("intents", block_of)))
         .withColumn("context_text", F.array_join(F.transform("blocks", paragraph), "\n\n"))
     )

@@ -50,7 +50,7 @@ def synthetic_months(profile: DataFrame, count: int = 200, noise_share: float =
         return value + noise_share * F.col("deviations")[index] * standard_normal(seed, "account_id", "step", index)
 
     return (
-        spread_by(accounts, "account_id")
+        spread_by(accounts, F.xxhash64("account_id"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(count))))
         .withColumn("source", source)
         .withColumn("values", F.transform("source.values", perturb))

@@ -48,7 +48,7 @@ def categorize(cleaned: DataFrame, rules: RuleBook, corrections: DataFrame) -> D
     by_rules = categorize_by_rules(cleaned, rules)
     by_hand = F.col("hand_category").isNotNull()
     return (
-        attach(by_rules, latest_corrections(corrections), LABEL_KEY, "left")
+        attach(by_rules, latest_corrections(corrections), LABEL_KEY)
         .withColumn("category", F.coalesce("hand_category", "category"))
         .withColumn("corrected_by", F.when(by_hand, "hand").otherwise(F.col("corrected_by")))
         .select(*by_rules.columns)

@@ -81,7 +81,7 @@ def hand_label_pairs(manual_labels: DataFrame, categorized: DataFrame) -> DataFr
         .agg(F.min_by("category", "sheet_row").alias("true_category"))
     )
     return (
-        attach(categorized, truth, key)
+        attach(categorized, truth, key, "inner")
         .groupBy(*key, "true_category")
         .agg(F.min(F.struct("date_operation", "entry_id", "rule_category")).alias("earliest"))
         .select("earliest.entry_id", "true_category", "earliest.rule_category")

@@ -139,7 +139,7 @@ def complete_from_ledger(
     known = salaries.join(charges, "account_id", "full").join(savings, "account_id", "full")
     stand_ins = {"net_salary": "ledger_salary", "fixed_charges": "ledger_fixed_charges", "deposit": "ledger_savings"}
     return (
-        attach(requests, known, ["account_id"], "left")
+        attach(requests, known, ["account_id"])
         .fillna(0.0, list(stand_ins.values()))
         .withColumns({field: F.coalesce(field, figure) for field, figure in stand_ins.items()})
     )

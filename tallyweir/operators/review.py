@@ -37,13 +37,13 @@ def _decisions(anomaly_labels: DataFrame) -> DataFrame:
 
 def flagged_debits(transactions: DataFrame, anomaly_labels: DataFrame) -> DataFrame:
     """The debits that are on the review sheet, decided or not, with ``label`` and ``note``."""
-    return skew.attach(transactions.where(is_debit()), _decisions(anomaly_labels), LABEL_KEY)
+    return skew.attach(transactions.where(is_debit()), _decisions(anomaly_labels), LABEL_KEY, "inner")
 
 
 def debits_with_flag(transactions: DataFrame, anomaly_labels: DataFrame) -> DataFrame:
     """All debits, with ``is_flagged`` telling which of them are on the review sheet."""
     sheet = anomaly_labels.select(*LABEL_KEY).distinct().withColumn("is_flagged", F.lit(True))
-    return skew.attach(transactions.where(is_debit()), sheet, LABEL_KEY, "left").fillna({"is_flagged": False})
+    return skew.attach(transactions.where(is_debit()), sheet, LABEL_KEY).fillna({"is_flagged": False})
 
 
 def category_totals(flagged: DataFrame) -> DataFrame:

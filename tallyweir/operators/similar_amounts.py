@@ -74,7 +74,7 @@ def _cells_of_ranges(probes: DataFrame, tolerance_pct: int) -> DataFrame:
 def count_similar(probes: DataFrame, transactions: DataFrame, tolerance_pct: int = TOLERANCE_PCT) -> DataFrame:
     """Per probe, the ``similar_count`` of its account's debits within the tolerance, if there are any."""
     counts = _cells_of_debits(transactions, tolerance_pct).groupBy(*_CELL).count()
-    covered = skew.attach(_cells_of_ranges(probes, tolerance_pct), counts, _CELL)
+    covered = skew.attach(_cells_of_ranges(probes, tolerance_pct), counts, _CELL, "inner")
     return covered.groupBy("entry_id").agg(F.sum("count").alias("similar_count"))
 
 
@@ -89,7 +89,7 @@ def similar_history(
     match_columns = {"entry_id": "match_entry_id", "date_operation": "match_date", "debit": "match_debit"}
     matches = _cells_of_debits(transactions, tolerance_pct).withColumnsRenamed(match_columns)
     leaders = skew.top_per_group(matches, _CELL, earliest, shown)
-    candidates = skew.attach(_cells_of_ranges(probes, tolerance_pct), leaders, _CELL)
+    candidates = skew.attach(_cells_of_ranges(probes, tolerance_pct), leaders, _CELL, "inner")
     return (
         skew.top_per_group(candidates, ["entry_id"], earliest, shown, "match_rank")
         .join(count_similar(probes, transactions, tolerance_pct), "entry_id")

@@ -66,13 +66,14 @@ def at_random(seed: int, *identity: str) -> Ordering:
     return Ordering([key, *identity], [F.shiftright(key, 64 - _RANDOM_BLOCK_BITS)])
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` to ``rows`` so that adaptive execution can always split a hot key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. Joining rows to their own aggregate breaks the first condition
     and grouping afterwards breaks the second. An extra join key that nothing else is partitioned by
-    restores both. A lookup that Spark measures as small is still broadcast.
+    restores both. A lookup that Spark measures as small is still broadcast; in the default left join
+    the rows never are, so they keep their parallelism.
     """
     route = F.xxhash64(*keys)
     routed = rows.withColumn("_route", route)
@@ -104,7 +105,7 @@ def with_running_sums(
     up_to_row = block.rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.col(f"_before_{name}") + F.sum(value).over(up_to_row) for name, value in values.items()}
     helpers = [*blocks, *[f"_before_{name}" for name in values]]
-    return blocked.join(starts, block_keys).withColumns(sums).drop(*helpers)
+    return blocked.join(starts, block_keys, "left").withColumns(sums).drop(*helpers)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
@@ -166,7 +167,7 @@ def in_tiles(left: Side, right: Side, key: str) -> PandasCogroupedOps:
     tile = [key, "_left_slice", "_right_slice"]
 
     def grouped(side: Side, own: str, other: str) -> GroupedData:
-        sliced = attach(side.rows, slices, [key]).withColumn(own, F.pmod(F.xxhash64(side.row_id), f"{own}s"))
+        sliced = attach(side.rows, slices, [key], "inner").withColumn(own, F.pmod(F.xxhash64(side.row_id), f"{own}s"))
         repeated = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         # Fresh column identities keep Spark from taking the two sides for an ambiguous self-join.
         return repeated.toDF(*repeated.columns).groupBy(*tile)
@@ -212,7 +213,7 @@ def random_rows(rows: DataFrame, row_id: str, count: int, seed: int) -> DataFram
     return rows.where(draw * rows.count() <= 2 * count + 50).orderBy(draw, row_id).limit(count)
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Shuffle by ``keys`` for a step that makes much work of few bytes, whose tasks Spark would otherwise merge."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -158,5 +158,5 @@ def affordability(messages: DataFrame, rolling_months: DataFrame) -> DataFrame:
     asked = (F.col("speaker") == "user") & F.col("monthly_cost").isNotNull()
     costs = messages.where(asked).select("message_id", "account_id", "monthly_cost").distinct()
     budgets = rolling_months.withColumn("recency", recency()).groupBy("account_id").agg(*_smoothed_figures())
-    with_budget = attach(costs, budgets, ["account_id"], "left").select(*costs.columns, "avg_income", "avg_net")
+    with_budget = attach(costs, budgets, ["account_id"]).select(*costs.columns, "avg_income", "avg_net")
     return with_budget.withColumns(cost_columns(F.col("avg_income"), F.col("avg_net")))

@@ -156,7 +156,7 @@ def _with_sides(movements: DataFrame, rules: RuleBook) -> DataFrame:
 def parse_text(lines: DataFrame, rules: RuleBook) -> DataFrame:
     """The movements of all checking files that have the text layout."""
     movements = parse_text_pages(lines.where(is_checking()), rules)
-    return attach(movements, text_layout_files(lines), FILE_KEY)
+    return attach(movements, text_layout_files(lines), FILE_KEY, "left_semi")
 
 
 def _cell_entries(cell: int, shape: str) -> Column:
@@ -172,7 +172,7 @@ def parse_grid(lines: DataFrame, grids: DataFrame) -> DataFrame:
     """
     rows = grids.where(F.size("cells") >= 4).select(*PAGE_KEY, "row_no", "cells").distinct()
     items = (
-        attach(rows, grid_layout_files(lines, grids), FILE_KEY)
+        attach(rows, grid_layout_files(lines, grids), FILE_KEY, "left_semi")
         .select(
             *PAGE_KEY,
             "row_no",

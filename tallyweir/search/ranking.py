@@ -89,4 +89,4 @@ def best_matches(questions: DataFrame, documents: DataFrame, count: int) -> Data
     )
     offered = tiles.applyInArrow(search_tile, f"{documents.select(*shown).schema.toDDL()}, query_id long, score double")
     best = top_per_group(offered, ["query_id", "collection"], [F.desc("score"), "doc_key"], count, "hit_rank")
-    return attach(attach(vectors, distinct, same_query), best, ["query_id"]).drop("terms", "query_id")
+    return attach(attach(vectors, distinct, same_query), best, ["query_id"], "inner").drop("terms", "query_id")

@@ -48,7 +48,7 @@ def start_upserts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         stored = warehouse.read_for_update(CATEGORIZED).where(F.col("bucket").isin(touched))
         wins = F.col("correction_no").isNull() | (F.col("new_no") > F.col("correction_no"))
         changes = {"category": F.col("hand_category"), "corrected_by": F.lit("hand"), "correction_no": F.col("new_no")}
-        corrected = attach(stored, latest, LABEL_KEY).where(wins).withColumns(changes)
+        corrected = attach(stored, latest, LABEL_KEY, "inner").where(wins).withColumns(changes)
         warehouse.upsert(CATEGORIZED, corrected.select(*stored.columns), ["entry_id"], "bucket")
 
     return feeds.start(CATEGORIZED, feed.read(warehouse.spark), feed, warehouse, apply_batch)

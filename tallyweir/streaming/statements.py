@@ -32,7 +32,7 @@ def start_intake(feed: Feed, rules: RuleBook, warehouse: Warehouse) -> Streaming
         extended_pages = attach(known, arrived.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
         revealed_files = attach(known, text_layout_files(arrived), FILE_KEY, "left_semi")
         parsed = statements.parse_text_pages(extended_pages.unionByName(revealed_files), rules)
-        movements = attach(parsed, text_layout_files(known), FILE_KEY)
+        movements = attach(parsed, text_layout_files(known), FILE_KEY, "left_semi")
         warehouse.upsert(MOVEMENTS, movements.withColumn("period", statement_period()), PAGE_KEY, "period")
 
     lines = feed.read(warehouse.spark).where(statements.is_checking()).withColumn("period", statement_period())
