@@ -11,8 +11,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyweir.jobs.stages import RUN_STATUS, outcome_table
-from tallyweir.plans import advice, anomalies, classification, forecasts, intake, lending, runs, savings, streams
-from tallyweir.plans import transactions
+from tallyweir.plans import (
+    advice,
+    anomalies,
+    classification,
+    forecasts,
+    intake,
+    lending,
+    runs,
+    savings,
+    streams,
+    transactions,
+)
 from tallyweir.plans.books import Books
 from tallyweir.session import build_session
 from tallyweir.sources.model_store import ModelStore

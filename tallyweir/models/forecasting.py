@@ -96,10 +96,12 @@ class Examples:
 
     @property
     def train(self) -> DataFrame:
+        """All but each account's last eight months."""
         return self.rows.where(~F.col("is_test"))
 
     @property
     def test(self) -> DataFrame:
+        """Each account's last eight months."""
         return self.rows.where("is_test")
 
     def ranking(self) -> DataFrame:

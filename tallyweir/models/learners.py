@@ -1,4 +1,8 @@
-"""The kinds of MLlib model that the jobs train, their sizes, and the table that they are trained from."""
+"""The kinds of MLlib model that the jobs train, their sizes, and the table that they are trained from.
+
+A learner holds settings only. ``classifier`` and ``regressor`` turn them into an MLlib estimator, and
+``quick`` gives the same learner at the sizes of a quick run.
+"""
 
 from __future__ import annotations
 

@@ -133,7 +133,7 @@ def investigate(categorized: DataFrame, anomaly_labels: DataFrame, per_account:
         .join(usual, ["account_id", "category_upper"], "left")
         .join(category_totals(flagged).withColumnRenamed("mean_debit", "flagged_mean"), list(_ACCOUNT_CATEGORY))
         .join(rates, list(ACCOUNT_MONTH))
-        .join(count_similar(cases, categorized), "entry_id")
+        .join(count_similar(cases, categorized), ["account_id", "debit"])
         .withColumns(verdict)
         .select("entry_id", "account_id", "case_rank", "date_operation", "category", "debit", *context, *verdict)
     )

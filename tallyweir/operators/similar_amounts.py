@@ -19,6 +19,7 @@ TOLERANCE_PCT = 15
 _BITS_PER_LEVEL = 3
 _FAN_OUT = 1 << _BITS_PER_LEVEL
 _CELL = ("account_id", "shift", "cell")
+_RANGE = ("account_id", "debit")
 
 
 def _shift_right(value: Column, bits: Column) -> Column:
@@ -54,7 +55,7 @@ def _cells_of_debits(transactions: DataFrame, tolerance_pct: int) -> DataFrame:
 
 
 def _cells_of_ranges(probes: DataFrame, tolerance_pct: int) -> DataFrame:
-    """The cells that tile each probe's range: those inside it whose parent cell is not."""
+    """The cells that tile the range around each distinct amount: those inside it whose parent cell is not."""
     size, low, end, shift = cents("debit"), F.col("low"), F.col("end"), F.col("shift")
     first, stop = _whole_cells(low, end, shift)
     first_parent, stop_parent = _whole_cells(low, end, shift + _BITS_PER_LEVEL)
@@ -65,17 +66,19 @@ def _cells_of_ranges(probes: DataFrame, tolerance_pct: int) -> DataFrame:
         "end": F.call_function("div", size * (100 + tolerance_pct), F.lit(100)) + 1,
     }
     return (
-        probes.withColumns(bounds)
+        probes.select(*_RANGE)
+        .distinct()
+        .withColumns(bounds)
         .withColumn("shift", F.explode(_shifts_up_to(end - low)))
-        .select("entry_id", "account_id", "debit", "shift", F.explode(cells).alias("cell"))
+        .select(*_RANGE, "shift", F.explode(cells).alias("cell"))
     )
 
 
 def count_similar(probes: DataFrame, transactions: DataFrame, tolerance_pct: int = TOLERANCE_PCT) -> DataFrame:
-    """Per probe, the ``similar_count`` of its account's debits within the tolerance, if there are any."""
+    """Per ``account_id`` and ``debit`` of the probes, the ``similar_count`` of debits within the tolerance, if any."""
     counts = _cells_of_debits(transactions, tolerance_pct).groupBy(*_CELL).count()
     covered = skew.attach(_cells_of_ranges(probes, tolerance_pct), counts, _CELL, "inner")
-    return covered.groupBy("entry_id").agg(F.sum("count").alias("similar_count"))
+    return covered.groupBy(*_RANGE).agg(F.sum("count").alias("similar_count"))
 
 
 def similar_history(
@@ -83,15 +86,15 @@ def similar_history(
 ) -> DataFrame:
     """Per probe, its earliest matches by date and the count of all of them.
 
-    ``probes`` needs ``entry_id``, ``account_id`` and ``debit``. Both inputs are read twice.
+    ``probes`` needs ``entry_id``, ``account_id`` and ``debit``. Both inputs should be stored tables.
     """
     earliest = ["match_date", "match_entry_id"]
     match_columns = {"entry_id": "match_entry_id", "date_operation": "match_date", "debit": "match_debit"}
     matches = _cells_of_debits(transactions, tolerance_pct).withColumnsRenamed(match_columns)
     leaders = skew.top_per_group(matches, _CELL, earliest, shown)
     candidates = skew.attach(_cells_of_ranges(probes, tolerance_pct), leaders, _CELL, "inner")
-    return (
-        skew.top_per_group(candidates, ["entry_id"], earliest, shown, "match_rank")
-        .join(count_similar(probes, transactions, tolerance_pct), "entry_id")
-        .select("entry_id", "match_rank", "account_id", "debit", "similar_count", *match_columns.values())
+    first_matches = skew.top_per_group(candidates, _RANGE, earliest, shown, "match_rank")
+    histories = first_matches.join(count_similar(probes, transactions, tolerance_pct), list(_RANGE))
+    return skew.attach(probes.select("entry_id", *_RANGE), histories, _RANGE, "inner").select(
+        "entry_id", "match_rank", *_RANGE, "similar_count", *match_columns.values()
     )

@@ -123,10 +123,11 @@ def parse_text_pages(lines: DataFrame, rules: RuleBook) -> DataFrame:
         .agg(
             line_groups(F.max(F.when(is_first, F.col("line"))), TEXT_MOVEMENT, 6).alias("fields"),
             lines_in_order("line_no", F.when(~is_first, F.col("line")), " ").alias("continuation"),
+            statement_year().alias("year"),
         )
     )
     booked, label, operated, valued, sign, money = (F.get("fields", index) for index in range(6))
-    year = statement_year()
+    year = F.col("year")
     movements = blocks.select(
         *PAGE_KEY,
         F.col("block_no").alias("line_no"),

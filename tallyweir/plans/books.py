@@ -37,14 +37,17 @@ class Books:
 
     @cached_property
     def rules(self) -> RuleBook:
+        """The keyword rules, which are configuration and so small enough to collect."""
         return RuleBook(collect_at_most(self.table("keyword_rules"), MAX_RULES, "keyword rules"))
 
     @cached_property
     def valid(self) -> DataFrame:
+        """The ledger rows that break no schema rule, as they were loaded."""
         return validation.valid_rows(self.table("bank_transactions"))
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        """The real movements, with signs and text repaired."""
         return ledger.clean(self.table("bank_transactions", spread=True))
 
     @cached_property
@@ -54,10 +57,12 @@ class Books:
 
     @cached_property
     def categorized(self) -> DataFrame:
+        """The cleaned movements with their categories."""
         return self._categorize(self.cleaned)
 
     @cached_property
     def stored_categorized(self) -> DataFrame:
+        """``categorized``, so that the rules run only once."""
         return materialize(self.categorized.drop(*self._left_out), "categorized")
 
     @cached_property
@@ -67,14 +72,17 @@ class Books:
 
     @cached_property
     def savings_months(self) -> DataFrame:
+        """The flows of each savings account per month."""
         return savings.monthly(self.table("savings_movements"))
 
     @cached_property
     def rolling_cash_flow(self) -> DataFrame:
+        """The part of ``profile`` that needs no categories."""
         return credit.with_rolling_measures(credit.cash_flow(self.cleaned_amounts, self.savings_months))
 
     @cached_property
     def profile(self) -> DataFrame:
+        """All credit measures, the score and the label of every account month."""
         return credit.full_profile(self.categorized, self.savings_months)
 
     @cached_property
@@ -84,27 +92,33 @@ class Books:
 
     @cached_property
     def forecast_examples(self) -> Examples:
+        """The account months with all candidate inputs of the spend forecast."""
         return Examples.build(self.stored_profile, self.stored_categorized)
 
     @cached_property
     def features(self) -> DataFrame:
+        """The categorised movements with the inputs of the category models."""
         rows = self.stored_categorized
         return features.transaction_features(rows, ledger.monthly_aggregates(rows))
 
     @cached_property
     def stored_features(self) -> DataFrame:
+        """``features`` for the training jobs."""
         return materialize(self.features, "features")
 
     @cached_property
     def debit_features(self) -> DataFrame:
+        """The debits with the inputs of the anomaly detectors."""
         return features.debit_features(self.features, self.stored_categorized)
 
     @cached_property
     def stored_debit_features(self) -> DataFrame:
+        """``debit_features`` for the detectors."""
         return materialize(self.debit_features, "debit-features")
 
     @cached_property
     def questions(self) -> DataFrame:
+        """The customers' questions, each once."""
         return questions.distinct_questions(self.table("advisor_messages"))
 
     def _categorize(self, cleaned: DataFrame) -> DataFrame:
