@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -76,6 +77,16 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING, None) in (None, scratch.shared_folder(spark))
 
 
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = scratch.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_scratch_scope_frees_only_its_own_tables(spark):
     outer = scratch.materialize(spark.range(2), "outer")
     with scratch.scratch_scope(spark):
