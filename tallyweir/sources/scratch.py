@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,3 +65,12 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def keep_only(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free all the scratch tables that it needed on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
