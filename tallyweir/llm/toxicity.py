@@ -2,8 +2,8 @@
 
 A sentence's probability is a logistic function of its terms, which are its words and their stems. A document's is
 the noisy-or ``1 - prod(1 - p)`` of its sentences. Training sees only document labels, yet the weights end up on the
-terms of the offending sentences, so these can be pointed out. Weights are sparse and never negative: friendly words
-around an insult do not excuse it.
+terms of the offending sentences, so these can be pointed out. Weights are never negative: friendly words around an
+insult do not excuse it.
 
 Only the fit uses a sample; scoring is one pass over whole texts without a shuffle. A text without words scores 0.
 If the labels show no toxic document, no term is learned and all scores are near 0.
@@ -34,7 +34,8 @@ _BREAKS = [ord(sign) for sign in "\n。！？"]
 _STEM_LENGTHS = (5,)
 _LEAST_TOXIC_DOCUMENTS = 2
 _LEAST_RISK_RATIO = 3.0
-_SPARSITY = 0.1
+_EVIDENCE_BY_CHANCE = 7.0
+_PENALTY = 0.1
 _LOWEST_BIAS = -14.0
 _LEARNING_RATE = 0.25
 _FINDINGS = "struct<score: double, offending: array<struct<start: int, end: int, score: double>>>"
@@ -48,6 +49,14 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
+class Candidates(NamedTuple):
+    """Hashes of terms, the log-likelihood ratio that each goes with the label, and its share of toxic documents."""
+
+    terms: np.ndarray
+    evidence: np.ndarray
+    purity: np.ndarray
+
+
 class Sentences(NamedTuple):
     """The sentences of a batch of texts, and which known terms occur in which of them."""
 
@@ -88,17 +97,22 @@ def _count_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"term": distinct.view(np.int64), "toxic": toxic, "seen": np.bincount(terms)})
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
+def _candidate_terms(sample: DataFrame, max_terms: int) -> Candidates:
     """The terms that are most clearly more frequent in the toxic documents than in the others."""
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
-        return np.zeros(0, np.uint64)
+        return Candidates(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
     counts = map_batches(sample, _count_terms, "term long, toxic long, seen long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-    risk_ratio = (F.col("toxic") / sizes[1]) / ((F.col("seen") - F.col("toxic") + 0.25) / sizes[0])
-    telling = counts.where((F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS) & (risk_ratio >= _LEAST_RISK_RATIO))
-    best = telling.orderBy(F.desc(F.col("toxic") * F.log(risk_ratio)), "term").limit(max_terms)
-    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
+    toxic, clean, share = F.col("toxic"), F.col("seen") - F.col("toxic"), sizes[1] / (sizes[0] + sizes[1])
+    enriched = (toxic >= _LEAST_TOXIC_DOCUMENTS) & (toxic / share >= _LEAST_RISK_RATIO * clean / (1 - share))
+    evidence = sum(
+        count * F.log(F.greatest(count, F.lit(1)) / (F.col("seen") * expected))
+        for count, expected in ((toxic, share), (clean, 1 - share))
+    )
+    rated = counts.where(enriched).select("term", evidence.alias("evidence"), toxic / F.col("seen"))
+    best = rated.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return Candidates(best[0].to_numpy().view(np.uint64), best[1].to_numpy(), best[2].to_numpy())
 
 
 def _bags(terms: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -109,9 +123,12 @@ def _bags(terms: np.ndarray, texts: pa.Array) -> pa.Array:
     return record(size=sizes, hits=nest(hits, offsets_of(np.bincount(hit_texts, minlength=len(texts)))))
 
 
-def fit_noisy_or(bags: pa.Table, term_count: int, steps: int) -> tuple[np.ndarray, float]:
-    """The weights and the bias under which the labels of the bags are likeliest, less a penalty on the weights.
+def fit_noisy_or(bags: pa.Table, candidates: Candidates, steps: int) -> tuple[np.ndarray, float]:
+    """The most probable weights and bias, given the labels of the bags and a normal prior on each weight.
 
+    A term whose evidence is beyond chance is expected to give its sentence even odds, and any other is held near 0.
+    Otherwise insults that come together would explain each other away, and a rare word could take the blame for
+    the two documents that it happens to be in.
     Sentences without a known term all have the bias as their log-odds, so they are only counted.
     """
     toxic, sizes = bags["label"].to_numpy() == 1, bags["size"].to_numpy()
@@ -121,14 +138,16 @@ def fit_noisy_or(bags: pa.Table, term_count: int, steps: int) -> tuple[np.ndarra
     _, firsts, sentences = np.unique(numbers, return_index=True, return_inverse=True)
     owners = hit_bags[firsts]
     plain = sizes - np.bincount(owners, minlength=len(bags))
-    weights, bias = np.zeros(term_count), np.array([-5.0])
+    trust = sigmoid(candidates.evidence - _EVIDENCE_BY_CHANCE)
+    weights, bias = np.zeros(len(trust)), np.array([-5.0])
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
         logits = bias + np.bincount(sentences, weights[terms], len(owners))
         hazards = np.bincount(owners, np.logaddexp(0, logits), len(bags)) + plain * np.logaddexp(0, bias)
         pull = np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-9, 50)), 1.0)
         per_sentence = pull[owners] * sigmoid(logits)
-        on_weights = np.bincount(terms, per_sentence[sentences], term_count) + _SPARSITY
+        expected = -bias * trust * candidates.purity**2
+        on_weights = np.bincount(terms, per_sentence[sentences], len(weights)) + _PENALTY / trust * (weights - expected)
         return on_weights, per_sentence.sum() + pull @ plain * sigmoid(bias)
 
     def constrain() -> None:
@@ -161,13 +180,14 @@ def fit(
         running_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
         bounded = fitting.withColumn("bytes", running_bytes).where(F.col("bytes") <= max_bytes // 2).drop("bytes")
         sample = materialize(bounded.repartition(docs.sparkSession.sparkContext.defaultParallelism), "sample")
-        terms = _candidate_terms(sample, max_terms)
+        candidates = _candidate_terms(sample, max_terms)
+        terms = candidates.terms
         if not len(terms):
             return ToxicityModel(terms, np.zeros(0), _LOWEST_BIAS)
         kind = "struct<size: long, hits: array<struct<sentence: long, term: long>>>"
         bags = sample.withColumn("bag", map_column("text", lambda: partial(_bags, terms), kind))
         bags = bags.select(F.xxhash64("text", "label").alias("order"), "label", "bag.*").toArrow().sort_by("order")
-    weights, bias = fit_noisy_or(bags, len(terms), steps)
+    weights, bias = fit_noisy_or(bags, candidates, steps)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
 
