@@ -7,10 +7,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs.stages import RUN_STATUS, outcome_table
+from tallyweir.operators.validation import DATE_SETTINGS
 from tallyweir.plans import (
     advice,
     anomalies,
@@ -50,9 +52,14 @@ def _list_queries(_options: argparse.Namespace) -> int:
     return 0
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    dates = zip(DATE_SETTINGS, (options.first_date, options.last_date))
+    return build_session(settings={name: day.isoformat() for name, day in dates if day})
+
+
 def _run_stages(options: argparse.Namespace) -> int:
-    spark = build_session()
-    run = runs.full_run(Books(spark, options.data), Warehouse(spark, options.output), options.quick)
+    spark = _session(options)
+    run = runs.full_run(Books(spark, options.data), Warehouse(spark, options.output), options.max_fit_rows)
     try:
         outcomes = run.resume() if options.resume else run.run(options.start, options.only)
     except ValueError as error:
@@ -62,8 +69,8 @@ def _run_stages(options: argparse.Namespace) -> int:
 
 
 def _run_query(options: argparse.Namespace) -> int:
-    spark, query = build_session(), available_queries()[options.name]
-    offered = {"output_dir": options.output, "quick": options.quick}
+    spark, query = _session(options), available_queries()[options.name]
+    offered = {"output_dir": options.output, "max_fit_rows": options.max_fit_rows}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(spark, options.data, **accepted)
     if options.output:
@@ -84,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", required=True, help="folder of the input tables")
-    inputs.add_argument("--quick", action="store_true", help="train small models instead of the full sizes")
+    inputs.add_argument("--max-fit-rows", type=int, help="most labelled rows that fit one classifier")
+    inputs.add_argument("--first-date", type=date.fromisoformat, help="first valid operation date")
+    inputs.add_argument("--last-date", type=date.fromisoformat, help="last valid operation date")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
 

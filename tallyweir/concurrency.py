@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 20
 
 
 def run_together(actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

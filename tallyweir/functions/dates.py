@@ -28,6 +28,12 @@ def utc_year(timestamp: ColumnLike) -> Column:
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int")))
 
 
+def in_utc_year(timestamp: str, year: int) -> Column:
+    """Whether an instant lies in a calendar year in UTC, as a range that reaches the file scan."""
+    start, end = (F.make_timestamp(*map(F.lit, (number, 1, 1, 0, 0, 0, "UTC"))) for number in (year, year + 1))
+    return (F.col(timestamp) >= start) & (F.col(timestamp) < end)
+
+
 def date_in_year(day_and_month: Column, year: Column) -> Column:
     """The date that ``dd/MM`` names in a year, or null if the calendar has no such day."""
     parts = F.lpad(year.cast("string"), 4, "0"), day_and_month.substr(4, 2), day_and_month.substr(1, 2)

@@ -14,10 +14,11 @@ from tallyweir.functions.dates import months_later
 from tallyweir.models import forecasting
 from tallyweir.models.classifier import importance_table
 from tallyweir.models.forecasting import Examples, Forecaster
-from tallyweir.models.learners import Boosting, Forest, Ridge, ValueLearners, training_table
+from tallyweir.models.learners import Boosting, Forest, Ridge, ValueLearners
 from tallyweir.models.metrics import regression_errors
 from tallyweir.operators.ledger import ACCOUNT_MONTH, table_fingerprint
 from tallyweir.sources.model_store import ModelStore
+from tallyweir.sources.scratch import frees_scratch
 from tallyweir.sources.tables import small_table
 from tallyweir.sources.warehouse import Warehouse
 
@@ -52,6 +53,7 @@ def _store_errors(backtest: DataFrame, models: Iterable[str], warehouse: Warehou
     return {f"{row['model']}_mae": row["mae"] for row in errors}
 
 
+@frees_scratch
 def forecast(examples: Examples, warehouse: Warehouse, learners: ValueLearners = LEARNERS) -> DataFrame:
     """Fit four regressors for all accounts, backtest them, and replace each account's forecast."""
     if examples.train.isEmpty():
@@ -60,22 +62,22 @@ def forecast(examples: Examples, warehouse: Warehouse, learners: ValueLearners =
         nothing = small_table(warehouse.spark, [], f"account_id bigint, forecast_month string, {amounts}")
         return warehouse.write(FORECASTS, nothing)
 
-    selected = forecasting.selected_positions(warehouse.write("forecast_inputs", examples.ranking()))
-    positions = {name: forecasting.input_positions(learner, examples, selected) for name, learner in learners.items()}
-    train = training_table(examples.train, ACCOUNT_MONTH)
-    fits = {name: partial(Forecaster.fit, learner, train, positions[name]) for name, learner in learners.items()}
+    warehouse.write("forecast_inputs", examples.ranking())
+    train, selected, everything = examples.train, examples.selected_inputs(), examples.all_inputs()
+    inputs = {name: selected if isinstance(learner, Ridge) else everything for name, learner in learners.items()}
+    fits = {name: partial(Forecaster.fit, learner, train, inputs[name]) for name, learner in learners.items()}
     models = run_together(
         {
             "models": partial(run_together, fits),
-            "folds": lambda: warehouse.write("forecast_folds", forecasting.walk_forward(learners, positions, train)),
+            "folds": lambda: warehouse.write("forecast_folds", forecasting.walk_forward(learners, inputs, train)),
         }
     )["models"]
 
-    importances = importance_table(warehouse.spark, {"forest": models["forest"].model}, examples.names)
+    importances = importance_table(warehouse.spark, {"forest": models["forest"].model}, everything.names(examples.names))
     tables = {"forecast_backtest": _backtest(models, examples), "forecast_importances": importances}
     backtest = warehouse.write_all(tables)["forecast_backtest"]
     artifacts = {name: model.to_artifact(examples.names) for name, model in models.items()}
-    data_hash = table_fingerprint(train.select("label", "inputs"))
+    data_hash = table_fingerprint(train.select("label", everything.values().alias("inputs")))
     ModelStore(warehouse).save("cashflow_models", artifacts, data_hash, _store_errors(backtest, models, warehouse))
 
     # An account's latest month is always a test month, so its predictions are already in the backtest.

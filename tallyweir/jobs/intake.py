@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyweir.errors import NotEnoughData
 from tallyweir.functions.columns import first_case
-from tallyweir.functions.dates import utc_year
+from tallyweir.functions.dates import in_utc_year, utc_year
 from tallyweir.functions.money import sum_euros
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import ledger, savings, statements, validation
 from tallyweir.operators.ledger import MOVEMENT_COLUMNS
 from tallyweir.operators.skew import attach, collect_at_most, with_serial_number
 from tallyweir.operators.statements import FILE_KEY, LINE_KEY, POSITION_KEY
-from tallyweir.sources.scratch import materialize
+from tallyweir.operators.validation import DateRange
+from tallyweir.sources.scratch import frees_scratch, materialize
 from tallyweir.sources.tables import small_table
-from tallyweir.sources.warehouse import Warehouse
+from tallyweir.sources.warehouse import Warehouse, partition_values
 
 TRANSACTIONS = "transactions"
 SAVINGS_MOVEMENTS = "savings_movements"
@@ -42,14 +43,15 @@ def _parse_with_arrival(lines: DataFrame, grids: DataFrame, rules: RuleBook) ->
     return materialize(attach(statements.parse_checking(lines, grids, rules), arrivals, FILE_KEY), "parsed")
 
 
-def _enough_valid_rows(parsed: DataFrame) -> DataFrame:
-    valid = validation.valid_rows(parsed)
+def _enough_valid_rows(parsed: DataFrame, dates: DateRange | None = None) -> DataFrame:
+    valid = validation.valid_rows(parsed, dates)
     found = len(valid.select("account_id").take(validation.MIN_ROWS))
     if found < validation.MIN_ROWS:
         raise NotEnoughData(f"the statements gave {found} valid rows; {validation.MIN_ROWS} are needed")
     return valid
 
 
+@frees_scratch
 def load_checking(lines: DataFrame, grids: DataFrame, rules: RuleBook, warehouse: Warehouse) -> DataFrame:
     """Parse and validate all checking statements, and replace the transactions and their summaries.
 
@@ -68,6 +70,7 @@ def load_checking(lines: DataFrame, grids: DataFrame, rules: RuleBook, warehouse
     return stored[TRANSACTIONS].select(*POSITION_KEY, *MOVEMENT_COLUMNS)
 
 
+@frees_scratch
 def load_savings(lines: DataFrame, rules: RuleBook, checking: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Parse all savings statements, and replace the movements, their months and the combined view."""
     parsed = materialize(statements.parse_savings(lines, rules), "parsed-savings")
@@ -88,29 +91,48 @@ def _file_contents(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*FILE_KEY).agg(F.count("*").alias("rows"), content.alias("content"))
 
 
-def merge_statements(
-    starting_ledger: DataFrame, lines: DataFrame, grids: DataFrame, rules: RuleBook, warehouse: Warehouse
+def open_ledger(starting_ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored ledger, which is created from ``starting_ledger`` if it is not there yet."""
+    if not warehouse.exists(MERGED_LEDGER):
+        in_periods = starting_ledger.withColumn("period", statements.statement_period())
+        warehouse.write(MERGED_LEDGER, in_periods, partition="period")
+    return warehouse.read_for_update(MERGED_LEDGER)
+
+
+def upsert_statements(
+    lines: DataFrame, grids: DataFrame, rules: RuleBook, warehouse: Warehouse, dates: DateRange | None = None
 ) -> DataFrame:
-    """Upsert parsed statements into the stored ledger, file by file, and report on every file.
+    """Upsert parsed statements into the stored ledger, file by file, and return the files that have valid rows.
 
-    The ledger is created from ``starting_ledger`` if it is not there yet. A file that is already
-    stored with the same content and arrival is left alone, so a repeated merge keeps every id.
+    Invalid rows go to ``statement_quarantine``. A file that is already stored with the same content and
+    arrival is left alone, so a repeated merge keeps every id.
     """
-    period = {"period": statements.statement_period()}
-    if not warehouse.exists(MERGED_LEDGER):
-        warehouse.write(MERGED_LEDGER, starting_ledger.withColumns(period), partition="period")
-    stored = warehouse.read_for_update(MERGED_LEDGER)
-    arrived = _enough_valid_rows(_parse_with_arrival(lines, grids, rules))
-    old_files, new_files = materialize(_file_contents(stored), "ledger-files"), _file_contents(arrived)
+    stored, period = warehouse.read_for_update(MERGED_LEDGER), {"period": statements.statement_period()}
+    parsed = _parse_with_arrival(lines, grids, rules)
+    arrived = _enough_valid_rows(parsed, dates)
+    warehouse.write("statement_quarantine", validation.invalid_rows(parsed, dates))
 
-    changed = attach(arrived, new_files.join(old_files, [*FILE_KEY, "content"], "left_anti"), FILE_KEY, "left_semi")
+    new_files = materialize(_file_contents(arrived), "delivered-files")
+    in_periods = stored.where(F.col("period").isin(partition_values(new_files.withColumns(period), "period")))
+    differing = new_files.join(_file_contents(in_periods), [*FILE_KEY, "content"], "left_anti")
     highest_id = stored.agg(F.max("entry_id")).collect()[0][0] or 0
+    changed = attach(arrived, differing, FILE_KEY, "left_semi")
     numbered = with_serial_number(changed, POSITION_KEY, "entry_id", start=highest_id + 1)
     warehouse.upsert(MERGED_LEDGER, numbered.withColumns(period).select(*stored.columns), FILE_KEY, "period")
+    return new_files.select(*FILE_KEY)
+
+
+@frees_scratch
+def merge_statements(
+    starting_ledger: DataFrame, lines: DataFrame, grids: DataFrame, rules: RuleBook, warehouse: Warehouse
+) -> DataFrame:
+    """``upsert_statements`` into a ledger that starts as ``starting_ledger``, with a stored report on every file."""
+    sizes = open_ledger(starting_ledger, warehouse).groupBy(*FILE_KEY).agg(F.count("*").alias("rows"))
+    old_files, new_files = materialize(sizes, "ledger-files"), upsert_statements(lines, grids, rules, warehouse)
 
     totals = {"rows_after": F.count("*"), "total_debit": sum_euros("debit"), "total_credit": sum_euros("credit")}
     actions = [(F.col("rows").isNull(), "inserted"), (F.col("arrived"), "replaced")]
-    return (
+    report = (
         warehouse.read(MERGED_LEDGER)
         .groupBy(*FILE_KEY)
         .agg(*[total.alias(name) for name, total in totals.items()])
@@ -123,6 +145,7 @@ def merge_statements(
             *totals,
         )
     )
+    return warehouse.write("merge_report", report)
 
 
 def append_by_load_year(rows: DataFrame, warehouse: Warehouse, if_exists: str = "replace") -> DataFrame:
@@ -136,7 +159,7 @@ def append_by_load_year(rows: DataFrame, warehouse: Warehouse, if_exists: str =
     for year, batch_rows in sorted(collect_at_most(rows.groupBy(load_year).count(), MAX_LOAD_YEARS, "load years")):
         mode = if_exists if left_over and not log else "append"
         continues = mode == "append" and warehouse.exists(BATCHED_LEDGER)
-        table = warehouse.write(BATCHED_LEDGER, rows.where(load_year == year), mode)
+        table = warehouse.write(BATCHED_LEDGER, rows.where(in_utc_year("loaded_at", year)), mode)
         state = table.agg(F.count("*"), F.count_distinct("account_id"), sum_euros("debit")).collect()[0]
         log.append((year, continues, batch_rows, *state))
     return warehouse.write("ledger_batch_log", small_table(warehouse.spark, log, _BATCH_LOG))

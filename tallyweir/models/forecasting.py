@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -16,11 +17,12 @@ from tallyweir.concurrency import run_together
 from tallyweir.functions.columns import constant_array, first_case
 from tallyweir.functions.dates import month_start
 from tallyweir.functions.money import cents, sum_euros
-from tallyweir.models.learners import Ridge, ValueLearner, ValueLearners, with_size
+from tallyweir.models.learners import Ridge, ValueLearner, ValueLearners, training_table, with_size
 from tallyweir.models.metrics import regression_errors
 from tallyweir.operators.credit import account_history, recency
 from tallyweir.operators.ledger import ACCOUNT_MONTH, is_debit
-from tallyweir.operators.spending import category_spend_vectors
+from tallyweir.operators.skew import with_serial_number
+from tallyweir.operators.spending import category_spend_maps
 from tallyweir.sources.model_store import Artifact
 from tallyweir.sources.scratch import materialize
 from tallyweir.sources.tables import small_table
@@ -30,6 +32,8 @@ TEST_MONTHS = 8
 MIN_SELECTED, MAX_SELECTED = 5, 10
 TIME_FOLDS = 5
 
+_STRONGEST_FIRST = ("weakness", "feature", "position")
+
 HISTORY_INPUTS = (
     "spend_lag1", "spend_lag2", "spend_lag3", "income_lag1", "income_lag2",
     "spend_roll3_mean", "spend_roll3_std", "spend_roll6_mean", "spend_roll6_max", "spend_trend",
@@ -78,21 +82,49 @@ def naive_errors(cleaned: DataFrame) -> DataFrame:
     return months.where("is_test").groupBy("account_id").agg(F.count("*").cast("int").alias("test_months"), *errors)
 
 
+class Inputs(NamedTuple):
+    """The candidates that a model reads: positions in ``Examples.names``, and categories of last month's spend."""
+
+    positions: Sequence[int]
+    categories: Sequence[str]
+
+    def values(self) -> Column:
+        """Their values as one array. Only here do the sparse maps become dense."""
+        spent = F.col("previous_category_spend")
+        return F.concat(
+            F.transform(constant_array(self.positions, "int"), lambda position: F.col("inputs")[position]),
+            F.transform(constant_array(self.categories, "string"), lambda category: F.zeroifnull(spent[category])),
+        )
+
+    def vector(self) -> Column:
+        """Their values as the MLlib column ``features``."""
+        return with_size(array_to_vector(self.values()), "features", len(self.positions) + len(self.categories))
+
+    def names(self, history_names: Sequence[str]) -> list[str]:
+        """Their names, in the same order."""
+        return [*(history_names[position] for position in self.positions), *(f"{name}_lag1" for name in self.categories)]
+
+
 @dataclass(frozen=True)
 class Examples:
-    """Account months with their spend as ``label`` and an array ``inputs`` of the candidates in ``names``."""
+    """Account months with their spend as ``label`` and all candidate inputs.
+
+    The array ``inputs`` holds those in ``names``. The map ``previous_category_spend`` holds last month's spend in
+    the categories that had any, so a row stays short however many ``categories`` there are.
+    """
 
     names: Sequence[str]
     rows: DataFrame
+    categories: DataFrame
 
     @classmethod
     def build(cls, profile: DataFrame, categorized: DataFrame) -> Examples:
-        """Join the history inputs with last month's spend in every category."""
-        categories, vectors = category_spend_vectors(categorized)
-        inputs = F.concat(F.array(*HISTORY_INPUTS), "previous_category_spend").alias("inputs")
-        months = with_history_inputs(profile).join(vectors, list(ACCOUNT_MONTH))
-        rows = months.select(*ACCOUNT_MONTH, "recency_rank", "is_test", F.col("spend").alias("label"), inputs)
-        return cls([*HISTORY_INPUTS, *(f"{name}_lag1" for name in categories)], materialize(rows, "forecast-examples"))
+        """Join the history inputs with last month's spend by category; ``categorized`` should be a stored table."""
+        months = with_history_inputs(profile).join(category_spend_maps(categorized), list(ACCOUNT_MONTH))
+        inputs = F.array(*HISTORY_INPUTS).alias("inputs"), "previous_category_spend"
+        rows = months.select(*ACCOUNT_MONTH, "recency_rank", "is_test", F.col("spend").alias("label"), *inputs)
+        categories = categorized.where(is_debit()).select("category").distinct()
+        return cls(HISTORY_INPUTS, materialize(rows, "forecast-examples"), categories)
 
     @property
     def train(self) -> DataFrame:
@@ -104,65 +136,79 @@ class Examples:
         """Each account's last eight months."""
         return self.rows.where("is_test")
 
+    def _f_scores(self) -> tuple[DataFrame, int]:
+        """The F statistic of each candidate that occurs in a training month, and how many candidates to select.
+
+        The months that a map leaves out count as zeros. They enter the moments as one more group of known mean.
+        """
+        value, label = F.col("value"), F.col("label")
+        months, mean, variance, varies = self.train.agg(
+            F.count("*"), F.avg(label), F.var_pop(label), F.min(label) < F.max(label)
+        ).first()
+        history = self.train.select(label, F.posexplode("inputs").alias("position", "value"))
+        spend = self.train.select(label, F.explode("previous_category_spend").alias("category", "value"))
+
+        share = F.count("*") / months
+        spread = share * (F.var_pop(value) + F.pow(F.avg(value), 2) * (1 - share))
+        shift = F.when(share < 1, F.avg(value) * (F.avg(label) - mean)).otherwise(0.0)
+        r_squared = F.try_divide(F.pow(share * (F.covar_pop(value, label) + shift), 2), spread * variance)
+        constant = (F.min(value) == F.max(value)) & ((share == 1) | (F.max(value) == 0))
+        special = [(constant | F.lit(months < 3 or not varies), 0.0), (r_squared > 1 - 1e-14, math.inf)]
+        f_score = first_case(special, F.try_divide(r_squared * (months - 2), 1 - r_squared))
+        values = history.unionByName(spend, allowMissingColumns=True)
+        scores = values.groupBy("position", "category").agg(f_score.alias("f_score"))
+        return scores, min(MAX_SELECTED, max(MIN_SELECTED, months // 2))
+
+    def _in_order(self, scores: DataFrame) -> DataFrame:
+        """All candidates with their score, their name as ``feature``, and the columns of ``_STRONGEST_FIRST``."""
+        history = small_table(self.rows.sparkSession, zip(range(len(self.names))), "position int")
+        unscored = history.unionByName(self.categories, allowMissingColumns=True).withColumn("f_score", F.lit(0.0))
+        name = F.coalesce(constant_array(self.names, "string")[F.col("position")], F.concat("category", F.lit("_lag1")))
+        every = scores.unionByName(unscored).groupBy("position", "category").agg(F.max("f_score").alias("f_score"))
+        # Ranking on ten digits lets equal scores tie although their last bits differ.
+        return every.withColumns({"feature": name, "weakness": -F.round(F.log1p("f_score"), 10)})
+
     def ranking(self) -> DataFrame:
         """Every candidate's F statistic against spend on the training months, its rank, and if it is selected."""
-        value, label, count = F.col("value"), F.col("label"), F.count("*")
-        r_squared = F.try_divide(F.pow(F.covar_pop(value, label), 2), F.var_pop(value) * F.var_pop(label))
-        undefined = (count < 3) | (F.min(value) == F.max(value)) | (F.min(label) == F.max(label))
-        special = [(undefined, 0.0), (r_squared > 1 - 1e-14, math.inf)]
-        f_score = first_case(special, F.try_divide(r_squared * (count - 2), 1 - r_squared))
-        scores = (
-            self.train.select(label, F.posexplode("inputs").alias("index", "value"))
-            .groupBy("index")
-            .agg(f_score.alias("f_score"), count.alias("months"))
-        )
-        candidates = small_table(self.rows.sparkSession, enumerate(self.names), "index int, feature string")
-        wanted = F.least(F.lit(MAX_SELECTED), F.greatest(F.lit(MIN_SELECTED), F.floor(F.col("months") / 2)))
-        # Ranking on ten digits lets equal scores tie although their last bits differ.
-        strongest_first = Window.orderBy(F.round(F.log1p("f_score"), 10).desc(), "feature")
-        return (
-            candidates.join(scores, "index", "left")
-            .fillna(0)
-            .withColumn("feature_rank", F.row_number().over(strongest_first))
-            .withColumn("selected", F.col("feature_rank") <= wanted)
-        )
+        scores, wanted = self._f_scores()
+        ranked = with_serial_number(self._in_order(scores), _STRONGEST_FIRST, "feature_rank").drop("weakness")
+        rank = F.col("feature_rank")
+        return ranked.withColumns({"feature_rank": rank.cast("int"), "selected": rank <= wanted})
 
+    def selected_inputs(self) -> Inputs:
+        """The few candidates that ``ranking`` selects."""
+        scores, wanted = self._f_scores()
+        best = self._in_order(scores).orderBy(*_STRONGEST_FIRST).limit(wanted).collect()
+        return Inputs(*(sorted({row[name] for row in best} - {None}) for name in ("position", "category")))
 
-def selected_positions(ranking: DataFrame) -> list[int]:
-    """Where the selected candidates stand in ``inputs``."""
-    return sorted(row["index"] for row in ranking.where("selected").collect())
+    def all_inputs(self) -> Inputs:
+        """Every candidate that a tree could split on, which leaves out the categories that no training month has."""
+        seen = self.train.select(F.explode(F.map_keys("previous_category_spend"))).distinct()
+        return Inputs(list(range(len(self.names))), sorted(row[0] for row in seen.collect()))
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted regressor and the positions in ``inputs`` that it reads."""
+    """A fitted regressor and the candidates that it reads."""
 
-    positions: Sequence[int]
+    inputs: Inputs
     model: Model
 
     @classmethod
-    def fit(cls, learner: ValueLearner, train: DataFrame, positions: Sequence[int]) -> Forecaster:
-        """Learn ``label`` from the chosen inputs of a non-empty table."""
-        return cls(positions, learner.regressor(train).fit(_with_vector(train, positions)))
+    def fit(cls, learner: ValueLearner, train: DataFrame, inputs: Inputs) -> Forecaster:
+        """Learn ``label`` from the chosen inputs of all rows of a non-empty table."""
+        vectors = train.select(*ACCOUNT_MONTH, "label", inputs.vector())
+        table = vectors if isinstance(learner, Ridge) else training_table(vectors, ACCOUNT_MONTH)
+        return cls(inputs, learner.regressor(train).fit(table))
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the prediction as the column ``name``."""
-        predicted = self.model.transform(_with_vector(rows, self.positions))
+        predicted = self.model.transform(rows.select("*", self.inputs.vector()))
         return predicted.drop("features").withColumnRenamed("prediction", name)
 
     def to_artifact(self, names: Sequence[str]) -> Artifact:
         """The regressor with the names of its inputs, ready for the model store."""
-        return Artifact({"inputs": [names[position] for position in self.positions]}, self.model)
-
-
-def _with_vector(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
-    chosen = F.transform(constant_array(positions, "int"), lambda position: F.col("inputs")[position])
-    return rows.select("*", with_size(array_to_vector(chosen), "features", len(positions)))
-
-
-def input_positions(learner: ValueLearner, examples: Examples, selected: Sequence[int]) -> Sequence[int]:
-    """The linear model reads the selected inputs only; trees choose for themselves."""
-    return selected if isinstance(learner, Ridge) else list(range(len(examples.names)))
+        return Artifact({"inputs": self.inputs.names(names)}, self.model)
 
 
 def ridge_backtest(examples: Examples) -> DataFrame:
@@ -170,7 +216,7 @@ def ridge_backtest(examples: Examples) -> DataFrame:
     if examples.train.isEmpty():
         predicted = examples.test.limit(0).withColumn("predicted", F.lit(0.0))
     else:
-        ridge = Forecaster.fit(Ridge(), examples.train, selected_positions(examples.ranking()))
+        ridge = Forecaster.fit(Ridge(), examples.train, examples.selected_inputs())
         predicted = ridge.predict(examples.test)
     gap = F.col("label") - F.col("predicted")
     return predicted.select(
@@ -188,13 +234,13 @@ def expanding_folds(months: Sequence[str], folds: int = TIME_FOLDS) -> list[tupl
     return [(months[start], months[start + length - 1]) for start in starts]
 
 
-def walk_forward(learners: ValueLearners, positions: Mapping[str, Sequence[int]], train: DataFrame) -> DataFrame:
+def walk_forward(learners: ValueLearners, inputs: Mapping[str, Inputs], train: DataFrame) -> DataFrame:
     """Mean and deviation of each model's MAE over periods that it predicts from all months before them."""
     month = F.col("year_month")
     periods = expanding_folds(sorted(row[0] for row in train.select(month).distinct().collect()))
 
     def trial(name: str, first: str, last: str) -> DataFrame:
-        forecaster = Forecaster.fit(learners[name], train.where(month < first), positions[name])
+        forecaster = Forecaster.fit(learners[name], train.where(month < first), inputs[name])
         predicted = forecaster.predict(train.where(month.between(first, last)))
         return predicted.select(F.lit(name), F.lit(first), F.abs(F.col("label") - F.col("predicted")))
 

@@ -1,11 +1,13 @@
 """The kinds of MLlib model that the jobs train, their sizes, and the table that they are trained from.
 
-A learner holds settings only. ``classifier`` and ``regressor`` turn them into an MLlib estimator, and
-``quick`` gives the same learner at the sizes of a quick run.
+A learner holds settings only. ``classifier`` and ``regressor`` turn them into an MLlib estimator.
+A classifier is fitted on a seeded sample of at most ``max_rows`` labelled rows, which also bounds the size of a deep
+forest. Regressors are fitted on all rows, and every model scores all rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,18 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.models.splits import SEED
-from tallyweir.operators.skew import task_count
 from tallyweir.sources.scratch import shared_folder
 
-# The sizes of a quick run, which tries a job out in a minute rather than in a quarter of an hour.
-QUICK_FOREST_TREES = 16
-QUICK_FOREST_DEPTH = 7
-QUICK_BOOSTED_TREES = 10
-QUICK_BOOSTED_RATE = 0.3
-QUICK_ITERATIONS = 30
+FIT_ROWS = 100_000
 
-_LEAST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 500_000
+_LEAST_VALUES_PER_TASK = 2_000_000
+_MOST_VALUES_PER_TASK = 20_000_000
+_BUSY_TASKS = 16
+_SPLIT_STATISTICS_MB = 64
 
 
 @dataclass(frozen=True)
@@ -37,9 +35,7 @@ class Logistic:
     iterations: int = 1000
     standardize: bool = True
     balanced: bool = True
-
-    def quick(self) -> Logistic:
-        return replace(self, iterations=min(self.iterations, QUICK_ITERATIONS))
+    max_rows: int = FIT_ROWS
 
     def classifier(self, row_count: int) -> LogisticRegression:
         return LogisticRegression(
@@ -59,9 +55,7 @@ class Forest:
     depth: int
     min_leaf: int = 1
     balanced: bool = False
-
-    def quick(self) -> Forest:
-        return replace(self, trees=min(self.trees, QUICK_FOREST_TREES), depth=min(self.depth, QUICK_FOREST_DEPTH))
+    max_rows: int = FIT_ROWS
 
     def classifier(self, row_count: int) -> RandomForestClassifier:
         return RandomForestClassifier(**self._settings(), weightCol="weight")
@@ -70,7 +64,13 @@ class Forest:
         return RandomForestRegressor(**self._settings(), featureSubsetStrategy="all")
 
     def _settings(self) -> dict:
-        return {"numTrees": self.trees, "maxDepth": self.depth, "minInstancesPerNode": self.min_leaf, "seed": SEED}
+        return {
+            "numTrees": self.trees,
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf,
+            "maxMemoryInMB": _SPLIT_STATISTICS_MB,
+            "seed": SEED,
+        }
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,7 @@ class Boosting:
     row_share: float = 0.8
     input_share: float = 1.0
     balanced: bool = False
-
-    def quick(self) -> Boosting:
-        if self.trees <= QUICK_BOOSTED_TREES:
-            return self
-        return replace(self, trees=QUICK_BOOSTED_TREES, rate=max(self.rate, QUICK_BOOSTED_RATE))
+    max_rows: int = FIT_ROWS
 
     def classifier(self, row_count: int) -> GBTClassifier:
         return GBTClassifier(**self._settings(), weightCol="weight")
@@ -112,9 +108,6 @@ class Ridge:
 
     penalty: float = 10.0
 
-    def quick(self) -> Ridge:
-        return self
-
     def regressor(self, train: DataFrame) -> LinearRegression:
         # MLlib averages the loss and divides its penalty by the label's deviation; both are undone here.
         count, deviation = train.agg(F.count("*"), F.stddev_pop("label")).collect()[0]
@@ -127,9 +120,9 @@ ClassLearners = Mapping[str, ClassLearner]
 ValueLearners = Mapping[str, ValueLearner]
 
 
-def sized(learners: ClassLearners | ValueLearners, quick: bool) -> dict:
-    """The learners as they are, or cut down for a quick run."""
-    return {name: learner.quick() if quick else learner for name, learner in learners.items()}
+def with_fit_rows(learners: ClassLearners, max_rows: int | None) -> ClassLearners:
+    """The learners with another bound on the rows that fit them, or with their own if it is ``None``."""
+    return {name: replace(learner, max_rows=max_rows or learner.max_rows) for name, learner in learners.items()}
 
 
 def with_size(vector: Column, name: str, size: int) -> Column:
@@ -143,12 +136,13 @@ def with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def training_table(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Checkpoint training rows in a layout that depends on their content only.
+    """Checkpoint rows with a sized vector ``features`` in a layout that depends on their content only.
 
-    MLlib samples by partition and position, so this makes a fit repeatable. It also keeps the many
-    passes of a fit short, and safe from the loss of an executor.
+    MLlib samples by partition and position, so this makes a fit repeatable on any cluster. It also keeps
+    the many passes of a fit short, and safe from the loss of an executor.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    tasks = task_count(spark, rows.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    shared_folder(rows.sparkSession)
+    values = rows.count() * rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    busy = min(_BUSY_TASKS, math.ceil(values / _LEAST_VALUES_PER_TASK))
+    tasks = max(1, busy, math.ceil(values / _MOST_VALUES_PER_TASK))
     return rows.repartition(tasks, *key).sortWithinPartitions(*key).checkpoint()

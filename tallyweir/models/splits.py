@@ -9,8 +9,10 @@ from tallyweir.functions.columns import first_case
 from tallyweir.operators import skew
 from tallyweir.operators.credit import recency
 from tallyweir.operators.labels import in_common_category
+from tallyweir.sources.scratch import materialize_lookup
 
 SEED = 42
+FOLDS = 5
 HOLDOUT_PCT = 15
 MAX_TEST_MONTHS = 6
 
@@ -57,10 +59,23 @@ def latest_months(months: DataFrame) -> DataFrame:
     return months.withColumn("split", first_case([(tests, "test")], "train"))
 
 
-def with_stratified_folds(rows: DataFrame, label: str, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 0, by dealing out each class in random order."""
-    ranked = skew.with_position(rows, [label], skew.at_random(seed, "entry_id"))
-    return ranked.withColumn("fold", ((F.col("position") - 1) % folds).cast("int")).drop("position", "group_size")
+def with_stratified_folds(rows: DataFrame, label: str, order: skew.Ordering, folds: int = FOLDS) -> DataFrame:
+    """Add ``fold``, from 1, by cutting the ordered rows of each class into consecutive runs.
+
+    A class's runs differ in size by at most one, and so do the whole folds: the rows left over from an even
+    division go to the folds in turn, and each class goes on where the one before it stopped.
+    """
+    sizes = rows.groupBy(label).count()
+    ends = skew.with_running_sums(sizes, [], skew.at_random(SEED, label), {"class_end": F.col("count")})
+    starts = materialize_lookup(ends.select(label, (F.col("class_end") - F.col("count")).alias("class_start")), "classes")
+    ranked = skew.attach(skew.with_position(rows, [label], order), starts, [label])
+
+    size, run_end, fold = F.col("group_size"), F.lit(0), F.lit(1)
+    for number in range(folds - 1):
+        gets_extra = F.pmod(number - F.col("class_start"), F.lit(folds)) < size % folds
+        run_end = run_end + F.floor(size / folds) + gets_extra.cast("int")
+        fold = fold + (F.col("position") > run_end).cast("int")
+    return ranked.select(*rows.columns, fold.alias("fold"))
 
 
 def sizes_and_weights(split_rows: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.errors import SizeLimitError
 from tallyweir.functions.columns import constant_array, first_case
 from tallyweir.functions.rules import RuleBook
 from tallyweir.functions.text import is_filled, trim
-from tallyweir.operators.skew import attach, collect_at_most, with_serial_number
+from tallyweir.operators.skew import attach, with_serial_number
+from tallyweir.sources.scratch import materialize_lookup
 
 FALLBACK_CATEGORY = "OTHER"
 LABEL_KEY = ("account_id", "tx_id")
-MAX_LISTED_CATEGORIES = 2_000
+MAX_INLINE_CATEGORIES = 256
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -43,18 +43,22 @@ def categorize_by_rules(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def categorize(cleaned: DataFrame, rules: RuleBook, corrections: DataFrame) -> DataFrame:
-    """``categorize_by_rules``, overridden by hand corrections; one correction covers all twins."""
-    by_rules = categorize_by_rules(cleaned, rules)
+def with_hand_corrections(by_rules: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Override categories by hand corrections and add their ``correction_no``; one correction covers all twins."""
     by_hand = F.col("hand_category").isNotNull()
     return (
         attach(by_rules, latest_corrections(corrections), LABEL_KEY)
         .withColumn("category", F.coalesce("hand_category", "category"))
         .withColumn("corrected_by", F.when(by_hand, "hand").otherwise(F.col("corrected_by")))
-        .select(*by_rules.columns)
+        .select(*by_rules.columns, "correction_no")
     )
 
 
+def categorize(cleaned: DataFrame, rules: RuleBook, corrections: DataFrame) -> DataFrame:
+    """``categorize_by_rules``, overridden by hand corrections."""
+    return with_hand_corrections(categorize_by_rules(cleaned, rules), corrections).drop("correction_no")
+
+
 def correction_impact(categorized: DataFrame) -> DataFrame:
     """How many transactions, and of how many accounts, the corrections put into each category."""
     corrected_by = F.col("corrected_by")
@@ -71,23 +75,30 @@ def correction_impact(categorized: DataFrame) -> DataFrame:
     )
 
 
-def list_categories(rows: DataFrame, limit: int = MAX_LISTED_CATEGORIES) -> list[str]:
-    """The distinct categories in code-point order; more than ``limit`` is an error."""
-    return sorted(row[0] for row in collect_at_most(rows.select("category").distinct(), limit, "categories"))
+def _numbered(present: DataFrame, code: str) -> DataFrame:
+    return with_serial_number(present.select("category").distinct(), ["category"], code, start=0)
+
+
+def with_every_category(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct ``category`` of ``present``, as a zero-filled table needs.
+
+    Customers may invent any number of categories, so rows are repeated by number and the names are joined on.
+    """
+    names = materialize_lookup(_numbered(present, "category_no"), "categories")
+    count = names.count()
+    repeated = rows.withColumn("category_no", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(count - 1, 0)))))
+    return repeated.join(names, "category_no").drop("category_no")
 
 
-def with_category_codes(categorized: DataFrame, inline_limit: int = MAX_LISTED_CATEGORIES) -> DataFrame:
+def with_category_codes(categorized: DataFrame, inline_limit: int = MAX_INLINE_CATEGORIES) -> DataFrame:
     """Add ``category_encoded``, which numbers the categories present from 0 in code-point order.
 
     A short list becomes part of the expression. Customers may invent categories, so a long one is
     numbered and joined as a table instead.
     """
-    try:
-        names = list_categories(categorized, inline_limit)
-    except SizeLimitError:
-        present = categorized.select("category").distinct()
-        codes = with_serial_number(present, ["category"], "category_encoded", start=0)
-        coded = attach(categorized, codes, ["category"])
+    names = sorted(row[0] for row in categorized.select("category").distinct().limit(inline_limit + 1).collect())
+    if len(names) > inline_limit:
+        coded = attach(categorized, _numbered(categorized, "category_encoded"), ["category"])
         return coded.select(*categorized.columns, F.col("category_encoded").cast("int"))
     position = F.array_position(constant_array(names, "string"), F.col("category"))
     return categorized.withColumn("category_encoded", (position - 1).cast("int"))

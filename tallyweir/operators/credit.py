@@ -1,7 +1,7 @@
 """The monthly credit profile: income, debt cover, spending mix, stability, score and label.
 
-One aggregation reduces the ledger to account months. Validation admits 97 calendar months, so every
-window here runs over at most 97 rows, however large an account is.
+One aggregation reduces the ledger to account months. Every window here runs over at most one row per
+month of the valid date range, 97 by default, however large an account is.
 """
 
 from __future__ import annotations

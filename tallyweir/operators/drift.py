@@ -117,7 +117,7 @@ def portfolio_drift(valid: DataFrame) -> DataFrame:
         .agg(F.percentile_approx("value", fractions, _SKETCH_ACCURACY).alias("points"), F.count("*").alias("weight"))
     )
     sketches = materialize(sketches, "month-sketches")
-    # Every valid row has an amount, so that measure lists all months; there are at most 97.
+    # Every valid row has an amount, so that measure lists all months, which the valid date range bounds.
     ahead = Window.partitionBy("measure").orderBy("year_month").rowsBetween(0, BASELINE_MONTHS)
     comparisons = (
         sketches.where(F.col("measure") == "amount")

@@ -1,7 +1,7 @@
 """Model inputs for single transactions.
 
-Whatever looks along an account's history is computed on one row per account and day, of which
-validation admits fewer than 3,000, and joined back. No window ever runs over the transactions.
+Whatever looks along an account's history is computed on one row per account and day, of which the
+valid date range admits a few thousand, and joined back. No window ever runs over the transactions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tallyweir.functions.dates import calendar_features, year_month
 from tallyweir.functions.money import cents, mean_euros, sum_cents, sum_euros
 from tallyweir.functions.statistics import stddev_euros
 from tallyweir.operators.categories import with_category_codes
-from tallyweir.operators.ledger import ACCOUNT_MONTH, is_credit, is_debit
+from tallyweir.operators.ledger import ACCOUNT_MONTH, is_credit, is_debit, monthly_aggregates
 from tallyweir.operators.skew import attach
 
 ACCOUNT_DAY = ("account_id", "date_operation")
@@ -40,7 +40,7 @@ DETECTOR_INPUTS = (
 
 
 def daily_spend(cleaned: DataFrame) -> DataFrame:
-    """The ``day_spend`` of every account and date that has transactions. Works on streams too."""
+    """The ``day_spend`` of every account and date that has transactions."""
     return cleaned.groupBy(*ACCOUNT_DAY).agg(sum_euros("debit").alias("day_spend"))
 
 
@@ -59,19 +59,27 @@ def _amount_features() -> dict[str, Column]:
     return {"abs_amount": size, "log_amount": F.log1p(size), "is_round_number": (size % 10 == 0).cast("int")}
 
 
-def transaction_features(categorized: DataFrame, months: DataFrame) -> DataFrame:
-    """Add calendar, amount and rolling features, codes, and the figures of ``monthly_aggregates``.
-
-    ``categorized`` is read three times, so it should be a stored table.
-    """
-    context = (
+def _day_context(categorized: DataFrame, months: DataFrame) -> DataFrame:
+    """Per account and day: the rolling spend, and the figures of its month."""
+    return (
         with_rolling_spend(daily_spend(categorized))
         .withColumn("year_month", year_month("date_operation"))
         .join(months, list(ACCOUNT_MONTH))
         .drop("year_month", "day_spend")
     )
-    own = {**calendar_features("date_operation"), **_amount_features(), "type_encoded": is_credit().cast("int")}
-    return attach(with_category_codes(categorized), context, ACCOUNT_DAY).withColumns(own)
+
+
+def _own_features() -> dict[str, Column]:
+    return {**calendar_features("date_operation"), **_amount_features(), "type_encoded": is_credit().cast("int")}
+
+
+def transaction_features(categorized: DataFrame, months: DataFrame) -> DataFrame:
+    """Add calendar, amount and rolling features, codes, and the figures of ``monthly_aggregates``.
+
+    ``categorized`` is read three times, so it should be a stored table.
+    """
+    context = _day_context(categorized, months)
+    return attach(with_category_codes(categorized), context, ACCOUNT_DAY).withColumns(_own_features())
 
 
 def _debit_days(debits: DataFrame) -> DataFrame:
@@ -88,16 +96,20 @@ def _debit_days(debits: DataFrame) -> DataFrame:
     )
 
 
-def debit_features(features: DataFrame, categorized: DataFrame) -> DataFrame:
-    """Describe every debit by ``DETECTOR_INPUTS``: how it compares with the account's usual spending.
+def debit_features(categorized: DataFrame) -> DataFrame:
+    """Describe every debit of a stored table by ``DETECTOR_INPUTS``: how it compares with the account's usual spending.
 
-    What is usual is taken from ``categorized``, a stored table of the same transactions.
+    All that is known per day is put together first, so the debits are shuffled by day only once. A ``description``
+    is passed on if the table has one.
     """
+    described = [name for name in categorized.columns if name == "description"]
+    categorized = categorized.select(*DEBIT_COLUMNS, *described, "year_month", "tx_type", "credit", "amount")
     debits = categorized.where(is_debit())
     categories = debits.groupBy("account_id", "category").agg(
         mean_euros("debit").alias("category_mean"), stddev_euros("debit").alias("category_deviation")
     )
-    placed = attach(features.where(is_debit()), _debit_days(debits), ACCOUNT_DAY)
+    days = _debit_days(debits).join(_day_context(categorized, monthly_aggregates(categorized)), list(ACCOUNT_DAY))
+    placed = attach(with_category_codes(categorized).where(is_debit()), days, ACCOUNT_DAY)
     placed = attach(placed, categories, ["account_id", "category"])
     debit, opens_day = F.col("debit"), F.col("entry_id") == F.col("first_entry")
     comparisons = {
@@ -106,4 +118,4 @@ def debit_features(features: DataFrame, categorized: DataFrame) -> DataFrame:
         "amount_z_in_cat": ratio(debit - F.col("category_mean"), "category_deviation"),
         "days_since_last": F.when(opens_day, F.least("gap", F.lit(MAX_DAYS_SINCE_LAST))).otherwise(0),
     }
-    return placed.withColumns(comparisons).select(*DEBIT_COLUMNS, *DETECTOR_INPUTS)
+    return placed.withColumns(_own_features() | comparisons).select(*DEBIT_COLUMNS, *DETECTOR_INPUTS, *described)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.text import is_filled, trim
 from tallyweir.operators.skew import attach
+from tallyweir.sources.scratch import materialize_lookup
 
 MIN_CATEGORY_ROWS = 5
 
@@ -65,7 +66,7 @@ def coverage(
 def in_common_category(rows: DataFrame, categorized: DataFrame) -> DataFrame:
     """The ``rows`` whose category has enough transactions, over all accounts, to learn from."""
     common = categorized.groupBy("category").count().where(F.col("count") >= MIN_CATEGORY_ROWS)
-    return attach(rows, common, ["category"], "left_semi")
+    return attach(rows, materialize_lookup(common, "common-categories"), ["category"], "left_semi")
 
 
 def hand_label_pairs(manual_labels: DataFrame, categorized: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyweir.functions.columns import ColumnLike, as_column, clip, first_case,
 from tallyweir.functions.dates import year_month
 from tallyweir.functions.money import sum_cents, sum_euros
 from tallyweir.functions.text import join_wrapped_lines
-from tallyweir.operators.validation import CLEAN_TYPES, valid_rows
+from tallyweir.operators.validation import CLEAN_TYPES, DateRange, valid_rows
 
 ACCOUNT_MONTH = ("account_id", "year_month")
 MOVEMENT_DATES = ("date_compta", "date_operation", "date_valeur")
@@ -45,11 +45,11 @@ def transaction_id(date: ColumnLike, description: ColumnLike, amount: ColumnLike
     return F.md5(identity).substr(1, 12)
 
 
-def clean(ledger: DataFrame) -> DataFrame:
-    """The valid movements, with signs and text repaired and a ``tx_id``. Works on streams too."""
+def clean(ledger: DataFrame, dates: DateRange | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """The valid movements, with signs and text repaired, the ``carried`` columns and a ``tx_id``."""
     debit, credit = F.coalesce("debit", F.lit(0.0)), F.coalesce("credit", F.lit(0.0))
     return (
-        valid_rows(ledger)
+        valid_rows(ledger, dates)
         .where(is_movement())
         .select(
             "entry_id",
@@ -61,14 +61,15 @@ def clean(ledger: DataFrame) -> DataFrame:
             debit.alias("debit"),
             credit.alias("credit"),
             F.when(is_credit(), credit).otherwise(0.0 - debit).alias("amount"),
+            *carried,
         )
         .withColumn("tx_id", transaction_id("date_operation", "description", "amount"))
     )
 
 
-def monthly_aggregates(cleaned: DataFrame) -> DataFrame:
-    """Income, spend, savings rate and a quick risk score per account and month. Works on streams too."""
-    months = cleaned.groupBy(*ACCOUNT_MONTH).agg(
+def month_totals(cleaned: DataFrame) -> DataFrame:
+    """The sums in cents, the count and the largest size per account and month."""
+    return cleaned.groupBy(*ACCOUNT_MONTH).agg(
         sum_cents("credit").alias("income"),
         sum_cents("debit").alias("spend"),
         sum_cents("amount").alias("net"),
@@ -76,6 +77,21 @@ def monthly_aggregates(cleaned: DataFrame) -> DataFrame:
         F.count("*").alias("tx_count"),
         F.max(F.abs("amount")).alias("max_tx_amount"),
     )
+
+
+def add_month_totals(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``month_totals`` of two sets of transactions together."""
+    sums = [F.sum(name).alias(name) for name in ("income", "spend", "net", "turnover", "tx_count")]
+    return one.unionByName(other).groupBy(*ACCOUNT_MONTH).agg(*sums, F.max("max_tx_amount").alias("max_tx_amount"))
+
+
+def monthly_aggregates(cleaned: DataFrame) -> DataFrame:
+    """Income, spend, savings rate and a quick risk score per account and month."""
+    return rate_months(month_totals(cleaned))
+
+
+def rate_months(months: DataFrame) -> DataFrame:
+    """Turn ``month_totals`` into ``monthly_aggregates``."""
     income, spend, net = F.col("income"), F.col("spend"), F.col("net")
     # Points added to a score of 50. The shares are cross-multiplied so that they compare exactly.
     adjustments = [

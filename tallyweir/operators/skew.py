@@ -25,7 +25,6 @@ _RANDOM_BLOCK_BITS = 16
 _ROW_IN_PARTITION_BITS = 33
 _BRACKET_ERROR = 0.001
 _BRACKET_BLOCKS = 4096
-_MOST_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,7 @@ class Ordering:
     """An ascending sort order, cut into blocks that each fit a task.
 
     ``blocks`` must be a coarser form of ``columns``: sorting by the one never contradicts the other.
+    Several of them are levels, from the coarsest.
     """
 
     columns: Sequence[ColumnLike]
@@ -86,19 +86,29 @@ def with_running_sums(
     """Add each value's running sum within its group as ``name``, and the group's sum as ``name_total``.
 
     Rows are summed within their block, and each block starts from the sum of the blocks before it.
-    Only one row per block passes through the window over the whole group.
+    Those sums are found the same way, level by level, so that only one row per block of the coarsest
+    level passes through the window over the whole group.
     """
-    blocks = {f"_block{number}": block for number, block in enumerate(order.blocks)}
+    if not order.blocks:
+        group = Window.partitionBy(*keys)
+        up_to_row = group.orderBy(*order.columns).rowsBetween(Window.unboundedPreceding, 0)
+        frames = {"": up_to_row, "_total": group}
+        return rows.withColumns(
+            {name + suffix: F.sum(value).over(frame) for suffix, frame in frames.items() for name, value in values.items()}
+        )
+
+    level = len(order.blocks)
+    blocks = {f"_block{level}_{number}": block for number, block in enumerate(order.blocks)}
     block_keys = [*keys, *blocks]
     blocked = rows.withColumns(blocks)
 
-    group = Window.partitionBy(*keys)
-    up_to_block = group.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, 0)
-    block_sums = blocked.groupBy(*block_keys).agg(*[F.sum(v).alias(name) for name, v in values.items()])
-    starts = block_sums.select(
+    own = {name: F.col(f"_own{level}_{name}") for name in values}
+    block_sums = blocked.groupBy(*block_keys).agg(*[F.sum(v).alias(f"_own{level}_{name}") for name, v in values.items()])
+    coarser = Ordering(list(blocks), [F.col(name) for name in list(blocks)[:-1]])
+    starts = with_running_sums(block_sums, keys, coarser, own).select(
         *block_keys,
-        *[(F.sum(name).over(up_to_block) - F.col(name)).alias(f"_before_{name}") for name in values],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in values],
+        *[(F.col(name) - own[name]).alias(f"_before_{name}") for name in values],
+        *[f"{name}_total" for name in values],
     )
 
     block = Window.partitionBy(*block_keys).orderBy(*order.columns)
@@ -217,8 +227,7 @@ def spread_by(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Shuffle by ``keys`` for a step that makes much work of few bytes, whose tasks Spark would otherwise merge."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(configured, _MOST_TASKS_PER_CORE * cores)), *keys)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import constant_array
 from tallyweir.functions.money import cents, mean_euros, sum_cents, sum_euros
 from tallyweir.functions.statistics import stddev_euros
 from tallyweir.operators import skew
-from tallyweir.operators.categories import list_categories
+from tallyweir.operators.categories import with_every_category
+from tallyweir.operators.histograms import equal_width_bins
 from tallyweir.operators.ledger import ACCOUNT_MONTH, is_debit
 from tallyweir.sources.scratch import materialize
 
@@ -111,21 +111,8 @@ def explore(categorized: DataFrame, selection: TransactionFilter) -> DataFrame:
 def amount_histogram(cleaned: DataFrame, bins: int = 40) -> DataFrame:
     """Each account's transaction sizes in equal-width bins; a size on an edge goes to the upper bin."""
     sizes = cleaned.select("account_id", cents(F.abs("amount")).alias("size"))
-    ranges = sizes.groupBy("account_id").agg(F.min("size").alias("low"), (F.max("size") - F.min("size")).alias("span"))
-    low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
-    bins_below = F.call_function("div", bins * (F.col("size") - low), F.greatest(span, F.lit(1)))
-    return (
-        skew.attach(sizes, ranges, ["account_id"])
-        .groupBy("account_id", low, span, F.least(bins_below + 1, F.lit(bins)).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("tx_count"))
-        .select(
-            "account_id",
-            bin_no,
-            ((low * bins + (bin_no - 1) * span) / (100 * bins)).alias("bin_low"),
-            ((low * bins + bin_no * span) / (100 * bins)).alias("bin_high"),
-            "tx_count",
-        )
-    )
+    binned = equal_width_bins(sizes, ["account_id"], "size", F.lit(bins), units=100)
+    return binned.select("account_id", "bin_no", "bin_low", "bin_high", F.col("count").alias("tx_count"))
 
 
 def _positive_debits(categorized: DataFrame) -> DataFrame:
@@ -173,30 +160,28 @@ def portfolio_quantiles(categorized: DataFrame) -> DataFrame:
     )
 
 
-def category_spend_vectors(categorized: DataFrame) -> tuple[list[str], DataFrame]:
-    """The categories with debits, and per account and month one array of their spend.
+def category_spend_maps(categorized: DataFrame) -> DataFrame:
+    """Per account and month, a map of the spend in each category that it has debits in.
 
-    ``category_spend`` is zero-filled; ``previous_category_spend`` is that of the account's month before.
+    ``category_spend`` is the month's own map, and ``previous_category_spend`` that of the account's month before.
     """
     totals = categorized.groupBy(*ACCOUNT_MONTH, "category").agg(
         sum_euros("debit", is_debit()).alias("spend"), F.bool_or(is_debit()).alias("has_debits")
     )
-    totals = materialize(totals, "category-months")
-    names = list_categories(totals.where("has_debits"))
     entries = F.collect_list(F.when(F.col("has_debits"), F.struct("category", "spend")))
-    months = totals.groupBy(*ACCOUNT_MONTH).agg(F.map_from_entries(entries).alias("spent"))
-    spend = F.transform(constant_array(names, "string"), lambda name: F.coalesce(F.col("spent")[name], F.lit(0.0)))
-    history = Window.partitionBy("account_id").orderBy("year_month")
-    vectors = months.select(*ACCOUNT_MONTH, spend.alias("category_spend"))
-    return names, vectors.withColumn("previous_category_spend", F.lag("category_spend").over(history))
+    months = totals.groupBy(*ACCOUNT_MONTH).agg(F.map_from_entries(F.sort_array(entries)).alias("category_spend"))
+    previous = F.lag("category_spend").over(Window.partitionBy("account_id").orderBy("year_month"))
+    return months.withColumn("previous_category_spend", previous)
 
 
 def category_month_spend(categorized: DataFrame) -> DataFrame:
     """Spend per account, month and category, zero-filled, beside that of the month before."""
-    names, vectors = category_spend_vectors(categorized)
-    return vectors.select("*", F.posexplode(constant_array(names, "string")).alias("index", "category")).select(
+    months = materialize(category_spend_maps(categorized), "category-months")
+    present = months.select(F.explode(F.map_keys("category_spend")).alias("category"))
+    spent, previous, category = F.col("category_spend"), F.col("previous_category_spend"), F.col("category")
+    return with_every_category(months, present).select(
         *ACCOUNT_MONTH,
-        "category",
-        F.get("category_spend", "index").alias("spend"),
-        F.get("previous_category_spend", "index").alias("previous_spend"),
+        category,
+        F.zeroifnull(spent[category]).alias("spend"),
+        F.when(previous.isNotNull(), F.zeroifnull(previous[category])).alias("previous_spend"),
     )

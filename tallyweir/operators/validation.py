@@ -9,21 +9,33 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.errors import SchemaError
 from tallyweir.functions.columns import names_where
 from tallyweir.functions.text import is_filled
 
-FIRST_VALID_DATE = date(2020, 1, 1)
-LAST_VALID_DATE = date(2028, 1, 1)
+# The session settings for the first and last valid operation date, with their defaults.
+DATE_SETTINGS = {"spark.tallyweir.firstValidDate": "2020-01-01", "spark.tallyweir.lastValidDate": "2028-01-01"}
 RAW_TYPES = ("DEBIT", "CREDIT", "BOTH", "UNKNOWN")
 CLEAN_TYPES = ("DEBIT", "CREDIT")
 MIN_ROWS = 10
 REQUIRED_COLUMNS = ("entry_id", "account_id", "date_operation", "description", "amount", "tx_type")
 
 
+class DateRange(NamedTuple):
+    """The first and the last operation date that a row may have."""
+
+    first: date
+    last: date
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> DateRange:
+        """The range that the session sets. It holds wherever a job is not given another."""
+        return cls(*(date.fromisoformat(spark.conf.get(name, default)) for name, default in DATE_SETTINGS.items()))
+
+
 class RowRule(NamedTuple):
     """A rule's name, the column it looks at, and the condition that a good row meets."""
 
@@ -32,9 +44,9 @@ class RowRule(NamedTuple):
     passes: Column
 
 
-def row_rules() -> list[RowRule]:
+def row_rules(dates: DateRange | None = None) -> list[RowRule]:
     """The four rules for a single ledger row, by name."""
-    in_range = F.col("date_operation").between(FIRST_VALID_DATE, LAST_VALID_DATE)
+    in_range = F.col("date_operation").between(*(dates or DateRange.of(SparkSession.active())))
     return [
         RowRule("amount_finite", "amount", F.abs("amount") < math.inf),
         RowRule("date_in_range", "date_operation", in_range),
@@ -47,19 +59,19 @@ def _fails(passes: Column) -> Column:
     return ~passes.eqNullSafe(True)
 
 
-def valid_rows(ledger: DataFrame) -> DataFrame:
+def valid_rows(ledger: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """The rows that break no rule; the date and type conditions reach the file scan."""
-    return ledger.where(reduce(and_, (rule.passes for rule in row_rules())))
+    return ledger.where(reduce(and_, (rule.passes for rule in row_rules(dates))))
 
 
-def broken_rules() -> Column:
+def broken_rules(dates: DateRange | None = None) -> Column:
     """The names of the rules that a row breaks, in alphabetical order."""
-    return names_where({rule.name: _fails(rule.passes) for rule in row_rules()})
+    return names_where({rule.name: _fails(rule.passes) for rule in row_rules(dates)})
 
 
-def invalid_rows(ledger: DataFrame) -> DataFrame:
+def invalid_rows(ledger: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """The rows for the quarantine, with their ``broken_rules``."""
-    return ledger.withColumn("broken_rules", broken_rules()).where(F.size("broken_rules") > 0)
+    return ledger.withColumn("broken_rules", broken_rules(dates)).where(F.size("broken_rules") > 0)
 
 
 def failing_values(ledger: DataFrame) -> DataFrame:

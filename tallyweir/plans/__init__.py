@@ -1,7 +1,6 @@
 """Ready-made queries: each takes a session and the folder of input tables and returns a DataFrame.
 
 Those that store tables also take ``output_dir``; without it they write to scratch space. Those that
-train large models take ``quick``, which is on unless stated otherwise and fits small ensembles; pass
-``quick=False`` for the full sizes. The folder ``sql`` states the exact queries a second time in
-plain SQL, which the tests compare them with.
+train classifiers take ``max_fit_rows``, the most labelled rows that fit one model. The folder ``sql``
+states the exact queries a second time in plain SQL, which the tests compare them with.
 """

@@ -52,11 +52,14 @@ def search_index_status(spark: SparkSession, data_dir: str, output_dir: str | No
 def embed_documents_neural(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Store a dense vector per sentence, from the ONNX model in ``model_dir`` or, lacking one, from term weights."""
+    """Store a dense vector per sentence, from a pretrained ONNX model or, lacking one, from term weights.
+
+    The model is taken from the folder ``model_dir`` if that is given, and else from the table ``sentence_model``.
+    """
     collections = _documents(Books(spark, data_dir, keep=WIDE_COLUMNS))
     sentences = documents.combined(collections)
-    make_encoder = partial(encoders.OnnxSentenceEncoder, model_dir)
-    if model_dir and encoders.can_load(make_encoder):
+    make_encoder = partial(encoders.OnnxSentenceEncoder, encoders.model_files(spark, data_dir, model_dir))
+    if encoders.can_load(make_encoder):
         embedded = encoders.embed_with_model(sentences, make_encoder)
     else:
         embedded = encoders.embed_with_terms(sentences, index.fit_vocabulary(collections), index.DIMENSIONS)
@@ -90,7 +93,7 @@ def search_context_blocks(
 
 def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find about the eight nearest neighbours of every dense embedding."""
-    return dense.nearest_neighbours(dense.unit_vectors(read_table(spark, data_dir, "embeddings")))
+    return dense.nearest_neighbours(dense.usable_vectors(read_table(spark, data_dir, "embeddings")))
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweir.detectors import local_outliers, vote
 from tallyweir.detectors.boundary import Boundary
 from tallyweir.detectors.isolation import IsolationForest
+from tallyweir.detectors.local_outliers import EXACT_LIMIT
 from tallyweir.jobs import anomalies
 from tallyweir.operators import review, similar_amounts
-from tallyweir.plans.books import Books
-from tallyweir.sources.scratch import materialize
+from tallyweir.plans.books import Books, job_inputs
+from tallyweir.sources.scratch import keep_only, materialize
 from tallyweir.sources.warehouse import Warehouse
 
 
@@ -38,22 +39,53 @@ def one_class_boundary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop(Boundary.measure)
 
 
-def local_outlier_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the 5% of debits whose surroundings, among their account's debits, are sparsest."""
-    return local_outliers.score(_points(spark, data_dir))
+def local_outlier_factors(spark: SparkSession, data_dir: str, exact_limit: int = EXACT_LIMIT) -> DataFrame:
+    """Flag the 5% of debits whose surroundings, among their account's debits, are sparsest.
 
+    In an account of more than ``exact_limit`` debits, the neighbours are found approximately.
+    """
+    return local_outliers.score(_points(spark, data_dir), exact_limit=exact_limit)
 
-def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def _detect_and_store(spark: SparkSession, data_dir: str, output_dir: str | None, exact_limit: int) -> DataFrame:
+    with job_inputs(spark, data_dir, output_dir, keep=["description"]) as (books, warehouse):
+        return anomalies.detect(books.stored_debit_features, warehouse, exact_limit)
+
+
+def _votes(spark: SparkSession, data_dir: str, exact_limit: int) -> DataFrame:
+    books = Books(spark, data_dir)
+    return keep_only(spark, "votes", lambda: vote.detect(books.stored_debit_features, exact_limit).scored)
+
+
+def detect_anomalies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exact_limit: int = EXACT_LIMIT
+) -> DataFrame:
     """Score every debit with three detectors, flag it when two agree, and store results and summaries."""
-    return anomalies.detect(Books(spark, data_dir).stored_debit_features, Warehouse(spark, output_dir))
+    return _detect_and_store(spark, data_dir, output_dir, exact_limit).drop("description")
 
 
 def top_anomalies(
-    spark: SparkSession, data_dir: str, min_score: float = 0, min_votes: int = vote.MAJORITY
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = 0,
+    min_votes: int = vote.MAJORITY,
+    count: int = 10,
+    exact_limit: int = EXACT_LIMIT,
 ) -> DataFrame:
     """List each account's ten most suspicious detected debits, with its headline anomaly figures."""
-    scored = materialize(vote.detect(Books(spark, data_dir).stored_debit_features).scored, "votes")
-    return vote.top_alerts(scored, min_score, min_votes)
+    return vote.top_alerts(_votes(spark, data_dir, exact_limit), min_score, min_votes, count)
+
+
+def anomaly_review_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_score: float = 50, min_votes: int = 1
+) -> DataFrame:
+    """List all detected anomalies by score with their descriptions, and total those that reach both minimums."""
+    return vote.review_list(_detect_and_store(spark, data_dir, output_dir, EXACT_LIMIT), min_score, min_votes)
+
+
+def anomaly_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each account's debits by anomaly score, in 30 bins for all of them and 20 for the flagged ones."""
+    return vote.score_histogram(_votes(spark, data_dir, EXACT_LIMIT))
 
 
 def flagged_debits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +122,16 @@ def sample_safe_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_supervised_anomaly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from reviewed debits what a real anomaly looks like, and score every debit."""
-    books = Books(spark, data_dir, keep=["tx_id"])
-    rows, sheet = books.stored_categorized, books.table("anomaly_labels")
-    examples = review.flagged_debits(rows, sheet), review.safe_negatives(rows, sheet)
-    return anomalies.train_supervised(books.stored_debit_features, *examples, Warehouse(spark, output_dir))
+    with job_inputs(spark, data_dir, output_dir, keep=["tx_id"]) as (books, warehouse):
+        rows, sheet = books.stored_categorized, books.table("anomaly_labels")
+        examples = review.flagged_debits(rows, sheet), review.safe_negatives(rows, sheet)
+        return anomalies.train_supervised(books.stored_debit_features, *examples, warehouse)
 
 
 def investigate_flagged_debits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each account's ten largest flagged debits their context and a verdict, and store a report per account."""
-    books = Books(spark, data_dir, keep=["tx_id"])
-    return anomalies.investigate(books.stored_categorized, books.table("anomaly_labels"), Warehouse(spark, output_dir))
+    with job_inputs(spark, data_dir, output_dir, keep=["tx_id"]) as (books, warehouse):
+        return anomalies.investigate(books.stored_categorized, books.table("anomaly_labels"), warehouse)
 
 
 def investigation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from tallyweir.operators import categories, credit, features, ledger, questions,
 from tallyweir.operators.skew import collect_at_most
 from tallyweir.sources import files
 from tallyweir.sources.label_sheets import SHEETS, read_sheet
-from tallyweir.sources.scratch import materialize
+from tallyweir.sources.scratch import materialize, scratch_scope
 from tallyweir.sources.tables import read_table, table_path
+from tallyweir.sources.warehouse import Warehouse
 
 MAX_RULES = 20_000
 WIDE_COLUMNS = ("description", "tx_id")
@@ -109,7 +111,7 @@ class Books:
     @cached_property
     def debit_features(self) -> DataFrame:
         """The debits with the inputs of the anomaly detectors."""
-        return features.debit_features(self.features, self.stored_categorized)
+        return features.debit_features(self.stored_categorized)
 
     @cached_property
     def stored_debit_features(self) -> DataFrame:
@@ -123,3 +125,13 @@ class Books:
 
     def _categorize(self, cleaned: DataFrame) -> DataFrame:
         return categories.categorize(cleaned, self.rules, self.table("category_corrections"))
+
+
+@contextmanager
+def job_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None, keep: Collection[str] = ()
+) -> Iterator[tuple[Books, Warehouse]]:
+    """The books and the warehouse of a job whose result is a stored table. The stored views go away afterwards."""
+    warehouse = Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        yield Books(spark, data_dir, keep), warehouse

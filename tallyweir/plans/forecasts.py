@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import forecast
 from tallyweir.models import forecasting
-from tallyweir.models.learners import sized
 from tallyweir.operators.ledger import ACCOUNT_MONTH
-from tallyweir.plans.books import Books
-from tallyweir.sources.warehouse import Warehouse
+from tallyweir.plans.books import Books, job_inputs
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +31,7 @@ def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.naive_errors(Books(spark, data_dir).cleaned_amounts)
 
 
-def forecast_cashflow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
-) -> DataFrame:
+def forecast_cashflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and backtest four regressors, and forecast each account's spend for its next month."""
-    examples = Books(spark, data_dir).forecast_examples
-    return forecast.forecast(examples, Warehouse(spark, output_dir), sized(forecast.LEARNERS, quick))
+    with job_inputs(spark, data_dir, output_dir) as (books, warehouse):
+        return forecast.forecast(books.forecast_examples, warehouse)

@@ -62,7 +62,7 @@ def append_ledger_batches(spark: SparkSession, data_dir: str, output_dir: str |
 
 def import_label_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the three label sheets out as CSV, read them back, and keep the rows with a key and a label."""
-    folder = Warehouse(spark, output_dir).path("label_sheets")
+    folder = Warehouse(spark, output_dir).folder("label_sheets")
     run_together({sheet: partial(write_sheet, read_table(spark, data_dir, sheet), folder, sheet) for sheet in SHEETS})
     return labels.usable_sheet_rows(*(read_sheet(spark, folder, sheet) for sheet in SHEETS))
 

@@ -1,15 +1,19 @@
-"""Credit profiles, risk models and loans."""
+"""Credit profiles, risk models and loans.
+
+``max_fit_rows`` bounds the labelled months that fit each classifier; by default each learner's own bound holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.jobs import credit_models
-from tallyweir.models.learners import sized
+from tallyweir.jobs import credit_models, refresh
+from tallyweir.models.learners import with_fit_rows
 from tallyweir.operators import augmentation, credit, ledger, loan_reports, loans, standing
 from tallyweir.operators.ledger import ACCOUNT_MONTH
-from tallyweir.plans.books import Books
-from tallyweir.sources.scratch import materialize
+from tallyweir.operators.validation import DateRange
+from tallyweir.plans.books import Books, job_inputs
+from tallyweir.sources.scratch import frees_scratch, materialize
 from tallyweir.sources.tables import read_table
 from tallyweir.sources.warehouse import Warehouse
 
@@ -39,6 +43,16 @@ def monthly_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Books(spark, data_dir).profile.select(*ACCOUNT_MONTH, "credit_score", "low_cut", "high_cut", "credit_label")
 
 
+def refresh_credit_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: DateRange | None = None
+) -> DataFrame:
+    """Merge new statements into the stored ledger, update categories and credit profiles, and show what changed."""
+    with job_inputs(spark, data_dir, output_dir) as (books, warehouse):
+        inputs = map(books.table, ("bank_transactions", "statement_lines", "statement_grids"))
+        corrections = books.table("category_corrections")
+        return refresh.refresh_profiles(*inputs, books.rules, corrections, books.savings_months, warehouse, dates)
+
+
 def credit_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account one health verdict, with its score change and long-run means."""
     return standing.health_summary(Books(spark, data_dir).profile)
@@ -73,31 +87,34 @@ def augment_monthly_profiles(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def train_credit_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fit_rows: int | None = None
 ) -> DataFrame:
     """Store the credit profiles, and train and test three risk classifiers and their weighted vote."""
-    learners = sized(credit_models.LEARNERS, quick)
+    learners = with_fit_rows(credit_models.LEARNERS, max_fit_rows)
     return credit_models.train(Books(spark, data_dir).profile, Warehouse(spark, output_dir), learners)
 
 
-def _decisions(spark: SparkSession, data_dir: str, warehouse: Warehouse, quick: bool) -> DataFrame:
+@frees_scratch
+def _decisions(spark: SparkSession, data_dir: str, warehouse: Warehouse, max_fit_rows: int | None) -> DataFrame:
     profile = materialize(Books(spark, data_dir).profile, "profile")
-    return credit_models.decide_loans(profile, warehouse, sized(credit_models.LEARNERS, quick))
+    return credit_models.decide_loans(profile, warehouse, with_fit_rows(credit_models.LEARNERS, max_fit_rows))
 
 
 def prepare_loan_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fit_rows: int | None = None
 ) -> DataFrame:
     """Rate each account's latest month, with probabilities, main inputs and the outcomes a report may propose."""
-    return _decisions(spark, data_dir, Warehouse(spark, output_dir), quick).select(*credit_models.DECISION_COLUMNS)
+    decisions = _decisions(spark, data_dir, Warehouse(spark, output_dir), max_fit_rows)
+    return decisions.select(*credit_models.DECISION_COLUMNS)
 
 
 def write_loan_narratives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, quick: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fit_rows: int | None = None
 ) -> DataFrame:
     """Write and store a five-section loan report for every account from its decision and signals."""
     warehouse = Warehouse(spark, output_dir)
-    return warehouse.write("loan_narratives", loan_reports.write_reports(_decisions(spark, data_dir, warehouse, quick)))
+    decisions = _decisions(spark, data_dir, warehouse, max_fit_rows)
+    return warehouse.write("loan_narratives", loan_reports.write_reports(decisions))
 
 
 def loan_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

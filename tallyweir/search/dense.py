@@ -1,62 +1,60 @@
 """Approximate cosine neighbours among dense vectors, with every vector as a query.
 
-The vectors are filed under their nearest centroid, and each query visits only its closest cells (an
-inverted-file index). How many cells that takes is measured on a sample against exact search, so
-clustered embeddings are searched cheaply and unstructured ones still reach the wanted recall.
+The vectors are filed in a k-means tree. Its cells have a bounded number of children and its leaves a set size, so it
+gets deeper as the corpus grows, and every level is a table. A query goes down the tree and keeps a *beam* of the closest
+cells at each level. How wide that beam has to be is measured on a sample against exact search, so clustered
+embeddings cost the same per query at any size, and unstructured ones still reach the wanted recall.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import random_fraction
-from tallyweir.models.learners import training_table
 from tallyweir.models.scaling import as_lists, as_matrix
 from tallyweir.models.splits import SEED
-from tallyweir.operators.skew import Side, in_tiles, random_rows, top_per_group
-from tallyweir.sources.scratch import materialize
-from tallyweir.sources.tables import small_table
+from tallyweir.operators.skew import Side, attach, in_tiles, random_rows, top_per_group
+from tallyweir.sources.scratch import materialize, materialize_lookup
 
 DIMENSIONS = 64
-MAX_CELLS = 16_384
+LEAF_ROWS = 256
+FAN_OUT = 256
 TILE_ROWS = 2_048
 
 _TINY_LENGTH = 1e-10
-_TRAINING_ROWS_PER_CELL = 64
+_TRAINING_ROWS_PER_CELL = 32
+_KMEANS_STEPS = 8
 _CALIBRATION_QUERIES = 256
-_ROWS_PER_STEP = 512
-_PAIR_SCHEMA = "query_id bigint, match_id bigint, score double, cell int"
+_PAIR_SCHEMA = "query_id bigint, match_id bigint, score double, cell bigint"
 
 
-def unit_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The complete, finite embeddings as ``point``, divided by their length; a zero vector stays zero."""
+def usable_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The complete, finite embeddings as ``point``. They travel as they are and are normalised inside the tasks."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    values = F.col("embedding").cast("array<double>")
-    unit = F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda total, value: total + value * value,
-        lambda total: F.transform(values, lambda value: value / (F.sqrt(total) + _TINY_LENGTH)),
-    )
-    return embeddings.where((F.size("embedding") == dimensions) & finite).select("vec_id", unit.alias("point"))
-
-
-def _best_pairs(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """Each query's best candidates other than itself, ties by lower id; neither side may be empty."""
+    complete = embeddings.where((F.size("embedding") == dimensions) & finite)
+    return complete.select("vec_id", F.col("embedding").alias("point"))
+
+
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    return matrix / (np.linalg.norm(matrix, axis=1, keepdims=True) + _TINY_LENGTH)
+
+
+def _best_pairs(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count: int, others_only: bool) -> pa.Table:
+    """Each query's best candidates, ties by lower id; neither side may be empty."""
     candidates = candidates.sort_by("vec_id")
     query_ids, match_ids = np.asarray(queries["vec_id"]), np.asarray(candidates["vec_id"])
-    scores = (as_matrix(queries["point"]) @ as_matrix(candidates["point"]).T).round(12)
-    scores[query_ids[:, None] == match_ids] = -np.inf
+    scores = (_unit(as_matrix(queries["point"])) @ _unit(as_matrix(candidates["point"])).T).round(12)
+    if others_only:
+        scores[query_ids[:, None] == match_ids] = -np.inf
     rows, found = np.arange(len(query_ids)), []
-    for _ in range(count):
+    for _ in range(min(count, len(match_ids))):
         best = scores.argmax(axis=1)
         pairs = {"query_id": query_ids, "match_id": match_ids[best], "score": scores[rows, best]}
         found.append(pa.table({**pairs, "cell": candidates["cell"].take(best)}).filter(np.isfinite(pairs["score"])))
@@ -64,69 +62,102 @@ def _best_pairs(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count:
     return pa.concat_tables(found)
 
 
-def _centroids(corpus: DataFrame, size: int, seed: int) -> np.ndarray:
-    """About the square root of ``size`` unit centroids, from k-means on a sample."""
-    cells = max(2, min(MAX_CELLS, math.isqrt(size)))
-    sample = corpus.where(random_fraction(seed, "vec_id") <= cells * _TRAINING_ROWS_PER_CELL / size)
-    sample = training_table(sample.withColumn("features", array_to_vector(F.col("point"))), ["vec_id"])
-    centres = np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=seed).fit(sample).clusterCenters())
-    return centres / (np.linalg.norm(centres, axis=1, keepdims=True) + _TINY_LENGTH)
-
-
-def _closest_cells(centroids: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def closest(batch: pa.Array) -> pa.Array:
-        steps = np.array_split(as_matrix(batch), math.ceil(len(batch) / _ROWS_PER_STEP))
-        ordered = (np.argpartition(-(step @ centroids.T), count - 1, axis=1) for step in steps)
-        return as_lists(np.vstack([cells[:, :count].astype(np.int32) for cells in ordered]))
-
-    return closest("point")
-
-
-def _cells_to_visit(filed: DataFrame, centroids: np.ndarray, count: int, recall: float, seed: int) -> int:
-    """The number of closest cells that hold the share ``recall`` of the true neighbours of sampled queries."""
-    sample = random_rows(filed, "vec_id", _CALIBRATION_QUERIES, seed + 1).toArrow()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_pairs(sample, batch, count).to_batches()
-
-    truth = _ranked(filed.mapInArrow(scan, _PAIR_SCHEMA), count).collect()
-    closeness = dict(zip(sample["vec_id"].to_pylist(), as_matrix(sample["point"]) @ centroids.T))
-    needed = [(closeness[row["query_id"]] >= closeness[row["query_id"]][row["cell"]]).sum() for row in truth]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _cells_to_fill(filed: DataFrame, cells: int, count: int) -> int:
-    """The number of cells in which a query finds ``count`` other vectors even if it meets the emptiest ones."""
-    sizes = dict(filed.groupBy("cell").count().collect())
-    return int(np.searchsorted(np.cumsum(sorted(sizes.get(cell, 0) for cell in range(cells))), count + 1)) + 1
-
-
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["query_id"], [F.desc("score"), "match_id"], count, "hit_rank")
 
 
-def _candidate_pairs(vectors: DataFrame, count: int, recall: float, seed: int) -> DataFrame:
-    # Ties go to the lower id, so of many copies of a vector only the first few can ever be a match.
-    corpus = materialize(top_per_group(vectors, ["point"], ["vec_id"], count + 1).drop("rank"), "corpus")
-    size = corpus.count()
-    if size < 2:
-        return small_table(vectors.sparkSession, [], _PAIR_SCHEMA)
-    centroids = _centroids(corpus, size, seed)
-    filed = materialize(corpus.withColumn("cell", _closest_cells(centroids, 1)[0]), "cells")
-    visits = max(_cells_to_fill(filed, len(centroids), count), _cells_to_visit(filed, centroids, count, recall, seed))
-    routed = materialize(vectors.withColumn("cells", _closest_cells(centroids, min(visits, len(centroids)))), "visits")
-    visiting = routed.select("vec_id", "point", F.explode("cells").alias("cell"))
+def _closest(visits: DataFrame, members: DataFrame, count: int, others_only: bool = False) -> DataFrame:
+    """Each query's ``count`` closest members, be they centroids or vectors, of all the cells that it visits."""
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_pairs(queries, candidates, count) if len(queries) and len(candidates) else pa.table({})
-
-    tiles = in_tiles(Side(visiting, "vec_id", TILE_ROWS), Side(filed, "vec_id", TILE_ROWS), key="cell")
-    return tiles.applyInArrow(search, _PAIR_SCHEMA)
+        return _best_pairs(queries, candidates, count, others_only) if len(queries) and len(candidates) else pa.table({})
+
+    tiles = in_tiles(Side(visits, "vec_id", TILE_ROWS), Side(members, "vec_id", TILE_ROWS), key="cell")
+    return _ranked(tiles.applyInArrow(search, _PAIR_SCHEMA), count)
+
+
+def _at_root(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("cell", F.lit(0).cast("long"))
+
+
+def _step_down(vectors: DataFrame, visits: DataFrame, centroids: DataFrame, beam: int) -> DataFrame:
+    """The vectors, once for each of their ``beam`` closest children of the cells that they visit."""
+    chosen = _closest(visits, centroids, beam).select("query_id", "match_id").toDF("vec_id", "cell")
+    return vectors.join(materialize(chosen, "visits"), "vec_id")
+
+
+def _child_centroids(filed: DataFrame, rows_per_child: float, seed: int) -> DataFrame:
+    """Split every cell by spherical k-means on a bounded sample of it. A centroid's ``vec_id`` names its cell."""
+
+    def cluster(sample: pa.Table) -> pa.Table:
+        points = _unit(as_matrix(sample.sort_by("draw")["point"]))
+        centres = points[: sample["children"][0].as_py()]
+        for _ in range(_KMEANS_STEPS):
+            sums = np.zeros_like(centres)
+            np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+            centres = _unit(sums)
+        cells = np.full(len(centres), sample["cell"][0].as_py())
+        children = cells * fan_out + np.arange(len(cells))
+        return pa.table({"cell": cells, "vec_id": children, "point": as_lists(centres.astype(np.float32))})
+
+    fan_out, draw = FAN_OUT, random_fraction(seed, "vec_id")
+    sizes = filed.groupBy("cell").count()
+    sizes = sizes.withColumn("children", F.least(F.lit(fan_out), F.ceil(F.col("count") / rows_per_child)))
+    sized = attach(filed, materialize_lookup(sizes, "cell-sizes"), ["cell"]).withColumn("draw", draw)
+    sample = sized.where(draw * F.col("count") <= F.col("children") * _TRAINING_ROWS_PER_CELL)
+    return sample.groupBy("cell").applyInArrow(cluster, "cell bigint, vec_id bigint, point array<float>")
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The centroids of each level's occupied cells, from the top, and the vectors with the ``cell`` of their leaf."""
+
+    levels: Sequence[DataFrame]
+    filed: DataFrame
+
+    @classmethod
+    def build(cls, corpus: DataFrame, seed: int = SEED) -> CellTree:
+        """File every vector of a stored table, in as few levels as leave about ``LEAF_ROWS`` to a leaf."""
+        leaves = max(corpus.count() / LEAF_ROWS, 1)
+        depth = max(math.ceil(math.log(leaves, FAN_OUT / 2)), 1)
+        filed, levels = _at_root(corpus), []
+        for levels_below in reversed(range(depth)):
+            rows_per_child = LEAF_ROWS * leaves ** (levels_below / depth)
+            centroids = materialize(_child_centroids(filed, rows_per_child, seed), "centroids")
+            filed = materialize(_step_down(corpus, filed, centroids, 1), "cells")
+            levels.append(centroids.join(filed.select(F.col("cell").alias("vec_id")).distinct(), "vec_id"))
+        return cls([materialize(level, "level") for level in levels], filed)
+
+    def visits(self, queries: DataFrame, beam: int) -> DataFrame:
+        """Each query, once for every leaf that a beam of this width leads it to."""
+        visits = _at_root(queries)
+        for centroids in self.levels:
+            visits = _step_down(queries, visits, centroids, beam)
+        return visits
+
+    def beam_for(self, count: int, recall: float, seed: int = SEED) -> int:
+        """A beam that always finds ``count`` other vectors, and the share ``recall`` of a sample's true neighbours."""
+        sample = materialize(random_rows(self.filed.drop("cell"), "vec_id", _CALIBRATION_QUERIES, seed + 1), "sample")
+        queries = sample.toArrow()
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _best_pairs(queries, batch, count, others_only=True).to_batches()
+
+        truth = _ranked(self.filed.mapInArrow(scan, _PAIR_SCHEMA), count).select("query_id", "cell")
+        truth = materialize(truth.toDF("vec_id", "cell"), "true-neighbours")
+        emptiest = self.filed.groupBy("cell").count().orderBy("count").limit(count + 1).collect()
+        beam = int(np.searchsorted(np.cumsum([row["count"] for row in emptiest]), count + 1)) + 1
+        allowed_misses = (1 - recall) * truth.count()
+        while truth.join(self.visits(sample, beam), truth.columns, "left_anti").count() > allowed_misses:
+            beam *= 2
+        return beam
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = 8, recall: float = 0.96, seed: int = SEED) -> DataFrame:
-    """For each of ``unit_vectors``, its ``count`` most similar other vectors with their true similarity."""
-    pairs = _candidate_pairs(vectors, count, recall, seed)
-    return _ranked(pairs, count).select("query_id", "hit_rank", "match_id", "score")
+    """For each of ``usable_vectors``, its ``count`` most similar other vectors with their true similarity."""
+    # Ties go to the lower id, so of many copies of a vector only the first few can ever be a match.
+    corpus = materialize(top_per_group(vectors, ["point"], ["vec_id"], count + 1).drop("rank"), "corpus")
+    tree = CellTree.build(corpus, seed)
+    visits = tree.visits(vectors, tree.beam_for(count, recall, seed))
+    return _closest(visits, tree.filed, count, others_only=True).select("query_id", "hit_rank", "match_id", "score")

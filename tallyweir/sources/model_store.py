@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from tallyweir.concurrency import run_together
 from tallyweir.errors import UnknownModel
 from tallyweir.sources import files
+from tallyweir.sources.slots import Slots
 from tallyweir.sources.tables import small_table
 from tallyweir.sources.warehouse import Warehouse, checked_name
 
-_LISTING = "name string, saved_at string, data_hash string, metrics map<string, double>, items array<string>"
+_METADATA_FILE = "metadata.json"
+_LISTING = (
+    "name string, saved_at string, data_hash string, metrics map<string, double>, items array<string>, generation int"
+)
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,10 @@ class ModelStore:
     def save(
         self, name: str, items: Mapping[str, Artifact], data_hash: str, metrics: Mapping[str, float | None]
     ) -> None:
-        """Store a bundle, replacing one of the same name."""
-        files.write_json(self._spark, self._path(name, "metadata.json"), {})
-        run_together({key: partial(self._save_item, name, key, item) for key, item in items.items()})
+        """Store a bundle. One of the same name stays in use until the new one is complete."""
+        slots = self._slots(name)
+        files.write_json(self._spark, f"{slots.spare}/{_METADATA_FILE}", {})
+        run_together({key: partial(self._save_item, slots.spare, key, item) for key, item in items.items()})
         metadata = {
             "name": name,
             "saved_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
@@ -49,30 +54,33 @@ class ModelStore:
             "metrics": {key: None if value is None else float(value) for key, value in metrics.items()},
             "items": list(items),
         }
-        files.write_json(self._spark, self._path(name, "metadata.json"), metadata)
+        slots.switch(self._spark, _METADATA_FILE, metadata)
 
     def metadata(self, name: str) -> dict:
-        """Name, time, data hash, metrics and item names of a bundle."""
-        metadata = files.read_json(self._spark, self._path(name, "metadata.json"))
-        if not metadata:
-            raise UnknownModel(f"no saved model {name!r} in {self._root}; run the job that trains it first")
-        return metadata
+        """Name, time, data hash, metrics, item names and generation of a bundle."""
+        return self._saved(name).marker
 
     def load(self, name: str) -> dict[str, Artifact]:
         """All items of a bundle."""
-        return {key: self._load_item(name, key) for key in self.metadata(name)["items"]}
+        folder, metadata, _ = self._saved(name)
+        return {key: self._load_item(folder, key) for key in metadata["items"]}
 
     def listing(self) -> DataFrame:
         """The metadata of all saved bundles, by name."""
-        names = files.subfolders(self._spark, self._root)
-        found = [files.read_json(self._spark, self._path(name, "metadata.json")) for name in names]
+        found = [self._slots(name).marker for name in files.subfolders(self._spark, self._root)]
         return small_table(self._spark, [list(metadata.values()) for metadata in found if metadata], _LISTING)
 
-    def _path(self, name: str, entry: str) -> str:
-        return f"{self._root}/{checked_name(name)}/{entry}"
+    def _slots(self, name: str) -> Slots:
+        return Slots.of(self._spark, f"{self._root}/{checked_name(name)}", _METADATA_FILE)
+
+    def _saved(self, name: str) -> Slots:
+        slots = self._slots(name)
+        if not slots.marker:
+            raise UnknownModel(f"no saved model {name!r} in {self._root}; run the job that trains it first")
+        return slots
 
-    def _save_item(self, name: str, key: str, item: Artifact) -> None:
-        path = self._path(name, checked_name(key))
+    def _save_item(self, folder: str, key: str, item: Artifact) -> None:
+        path = f"{folder}/{checked_name(key)}"
         entry = {"settings": dict(item.settings), "model_class": None, "has_table": item.table is not None}
         if item.model is not None:
             item.model.write().overwrite().save(f"{path}/model")
@@ -81,8 +89,8 @@ class ModelStore:
             item.table.write.mode("overwrite").parquet(f"{path}/table")
         files.write_json(self._spark, f"{path}/item.json", entry)
 
-    def _load_item(self, name: str, key: str) -> Artifact:
-        path = self._path(name, checked_name(key))
+    def _load_item(self, folder: str, key: str) -> Artifact:
+        path = f"{folder}/{checked_name(key)}"
         entry = files.read_json(self._spark, f"{path}/item.json")
         model = None
         if entry["model_class"]:

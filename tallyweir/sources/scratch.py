@@ -6,17 +6,26 @@ that they need.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 4 << 20
+
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -30,6 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallyweir-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -59,6 +69,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def frees_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a job in a ``scratch_scope``; what it returns must be stored elsewhere."""
+
+    @wraps(job)
+    def scoped(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        with scratch_scope(SparkSession.active()):
+            return job(*arguments, **options)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the written result, in the session ``reader`` if given."""
     spark = reader or rows.sparkSession
@@ -67,6 +88,15 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for the lookup side of a join, which is broadcast if its files turn out to be small."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return F.broadcast(stored) if files.size_in_bytes(spark, path) <= BROADCAST_BYTES else stored
+
+
 def keep_only(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and free all the scratch tables that it needed on the way."""
     path = scratch_path(spark, purpose)

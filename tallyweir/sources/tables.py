@@ -51,6 +51,7 @@ SCHEMAS = {
     "verdict_replies": (
         "reply_id bigint, account_id bigint, tx_id string, amount_eur double, reply_text string"
     ),
+    "sentence_model": "file_no bigint, file_name string, file_bytes binary",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 

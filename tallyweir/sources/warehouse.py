@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,9 +15,10 @@ from tallyweir.errors import SchemaError
 from tallyweir.operators.skew import attach, collect_at_most
 from tallyweir.sources import files
 from tallyweir.sources.scratch import materialize, scratch_path
+from tallyweir.sources.slots import Slots
 
 MAX_PARTITIONS = 100_000
-_SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+_SAVE_MODES = ("append", "fail", "replace")
 _LAYOUT_FILE = "_table.json"
 _UPSERT_FILE = "_upsert.json"
 
@@ -35,10 +36,11 @@ def partition_values(rows: DataFrame, partition: str) -> list:
 
 
 class Warehouse:
-    """Each table is a folder of Parquet (or JSON) files, which any Spark job can read directly.
+    """Each table is a folder of Parquet (or JSON) files, which any Spark job can read directly at ``path``.
 
     A small file beside the data holds the schema. It is written last, so it also marks the table as
-    complete, and it lets an empty partitioned table be read.
+    complete, and it lets an empty partitioned table be read. A table is replaced by filling the spare
+    one of its two slots, so the old rows stay readable until all the new ones are there.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -46,26 +48,29 @@ class Warehouse:
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
 
-    def path(self, name: str) -> str:
-        """The folder of a table."""
+    def folder(self, name: str) -> str:
+        """The folder for everything that belongs to a name."""
         return f"{self.root}/{checked_name(name)}"
 
+    def path(self, name: str) -> str:
+        """The folder of a table's current files."""
+        return self._slots(name).in_use
+
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely."""
-        return bool(self._layout(name))
+        return bool(self._slots(name).marker)
 
     def tables(self) -> list[str]:
         """The names of all tables, sorted."""
         folders = files.subfolders(self.spark, self.root)
-        return [name for name in folders if files.exists(self.spark, f"{self.root}/{name}/{_LAYOUT_FILE}")]
+        return [name for name in folders if Slots.of(self.spark, f"{self.root}/{name}", _LAYOUT_FILE).marker]
 
     def read(self, name: str) -> DataFrame:
         """A table, with the types and column order that it was written with."""
-        layout = self._layout(name)
+        path, layout, _ = self._slots(name)
         if not layout:
             raise FileNotFoundError(f"no table {name!r} in {self.root}")
-        schema = StructType.fromJson(layout["schema"])
-        return self.spark.read.load(self.path(name), layout["format"], schema).select(*schema.names)
+        return self._scan(path, layout)
 
     def write(
         self,
@@ -74,18 +79,27 @@ class Warehouse:
         if_exists: str = "replace",
         partition: str | None = None,
         file_format: str = "parquet",
+        check: Callable[[DataFrame], object] | None = None,
     ) -> DataFrame:
-        """Store ``rows`` and return the stored table; ``if_exists`` is replace, append or fail."""
+        """Store ``rows`` and return the stored table; ``if_exists`` is replace, append or fail.
+
+        ``check`` sees a new table after it is written and before it is in use; if it raises, the old one stays.
+        """
         if if_exists not in _SAVE_MODES:
-            raise ValueError(f"if_exists must be one of {sorted(_SAVE_MODES)}, not {if_exists!r}")
-        stored = {} if if_exists == "replace" else self._layout(name)
-        if stored and if_exists == "fail":
+            raise ValueError(f"if_exists must be one of {list(_SAVE_MODES)}, not {if_exists!r}")
+        slots = self._slots(name)
+        if slots.marker and if_exists == "fail":
             raise FileExistsError(f"table {name!r} already exists in {self.root}")
-        layout = stored or {"schema": rows.schema.jsonValue(), "partition": partition, "format": file_format}
-        _writer(rows, layout).mode(_SAVE_MODES[if_exists]).save(self.path(name), partitionOverwriteMode="static")
-        if not stored:
-            files.write_json(self.spark, f"{self.path(name)}/{_LAYOUT_FILE}", layout)
-        return self.read(name)
+        if slots.marker and if_exists == "append":
+            _writer(rows, slots.marker).mode("append").save(slots.in_use)
+            return self._scan(slots.in_use, slots.marker)
+        layout = {"schema": rows.schema.jsonValue(), "partition": partition, "format": file_format}
+        _writer(rows, layout).mode("overwrite").save(slots.spare, partitionOverwriteMode="static")
+        written = self._scan(slots.spare, layout)
+        if check:
+            check(written)
+        slots.switch(self.spark, _LAYOUT_FILE, layout)
+        return written
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time."""
@@ -93,14 +107,16 @@ class Warehouse:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition: str) -> None:
         """Replace the partitions that ``rows`` has values for and leave the others; safe to repeat."""
-        layout = self._layout(name)
+        path, layout, _ = self._slots(name)
         if layout:
-            _writer(rows, layout).mode("overwrite").save(self.path(name), partitionOverwriteMode="dynamic")
+            _writer(rows, layout).mode("overwrite").save(path, partitionOverwriteMode="dynamic")
         else:
             self.write(name, rows, partition=partition)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition: str) -> None:
-        """Replace all stored rows that share their ``keys`` with one of ``rows``, and add the rest.
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition: str, replaced: DataFrame | None = None
+    ) -> None:
+        """Drop the stored rows whose ``keys`` are in ``replaced``, by default in ``rows``, and add ``rows``.
 
         The keys must determine the partition; only partitions with changes are rewritten. Their new
         content is staged first, so an upsert that stops halfway is completed by the next writer.
@@ -109,13 +125,18 @@ class Warehouse:
             self.write(name, rows, partition=partition)
             return
         stored = self.read_for_update(name)
-        changes = materialize(rows, f"{name}-changes")
-        touched = partition_values(changes, partition)
+        changes = materialize(rows, f"{name}-changes") if replaced is None else rows
+        outgoing = changes if replaced is None else replaced
+        touched = partition_values(outgoing, partition)
         if not touched:
             return
-        affected = stored.where(F.col(partition).isin(touched))
-        kept = attach(affected, changes.select(*keys).distinct(), keys, "left_anti")
-        self._staging.write(name, kept.unionByName(changes))
+        is_touched = F.col(partition).isin(touched)
+        kept = attach(stored.where(is_touched), outgoing.select(*keys).distinct(), keys, "left_anti")
+        staged = self._staging.write(name, kept.unionByName(changes))
+        if replaced is not None and len(partition_values(staged, partition)) < len(touched):
+            # Spark can overwrite a partition only with rows, so emptying one takes a new table.
+            self.write(name, stored.where(~is_touched).unionByName(staged), partition=partition)
+            return
         self._set_pending(name, True)
         self._finish_upsert(name)
 
@@ -126,25 +147,29 @@ class Warehouse:
 
     def read_document(self, name: str) -> dict:
         """A small JSON document such as the run status; empty if there is none."""
-        return files.read_json(self.spark, f"{self.path(name)}.json")
+        return files.read_json(self.spark, f"{self.folder(name)}.json")
 
     def update_document(self, name: str, entries: dict) -> None:
         """Set some top-level entries of a document and keep the others."""
-        files.write_json(self.spark, f"{self.path(name)}.json", {**self.read_document(name), **entries})
+        files.write_json(self.spark, f"{self.folder(name)}.json", {**self.read_document(name), **entries})
 
     @property
     def _staging(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.root}/_staging")
 
-    def _layout(self, name: str) -> dict:
-        return files.read_json(self.spark, f"{self.path(name)}/{_LAYOUT_FILE}")
+    def _slots(self, name: str) -> Slots:
+        return Slots.of(self.spark, self.folder(name), _LAYOUT_FILE)
+
+    def _scan(self, path: str, layout: dict) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
+        return self.spark.read.load(path, layout["format"], schema).select(*schema.names)
 
     def _set_pending(self, name: str, pending: bool) -> None:
         files.write_json(self.spark, f"{self.path(name)}/{_UPSERT_FILE}", {"pending": pending})
 
     def _finish_upsert(self, name: str) -> None:
         if files.read_json(self.spark, f"{self.path(name)}/{_UPSERT_FILE}").get("pending"):
-            self.replace_partitions(name, self._staging.read(name), self._layout(name)["partition"])
+            self.replace_partitions(name, self._staging.read(name), self._slots(name).marker["partition"])
             self._set_pending(name, False)
 
 

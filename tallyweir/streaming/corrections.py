@@ -1,54 +1,48 @@
-"""Hand corrections applied to the stored categorised ledger as they arrive."""
+"""Hand corrections applied to the stored categorised ledger as they arrive.
+
+Corrections name transactions all over the ledger, so writing them into it would rewrite all of it for every batch.
+They are kept in a table of their own instead and take effect when the ledger is read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import categories
-from tallyweir.operators.categories import LABEL_KEY
-from tallyweir.operators.skew import attach, task_count
-from tallyweir.sources.warehouse import Warehouse, partition_values
+from tallyweir.sources.tables import SCHEMAS, small_table
+from tallyweir.sources.warehouse import Warehouse
 from tallyweir.streaming import feeds
 from tallyweir.streaming.feeds import Feed
 
 CATEGORIZED = "live_categorized"
-
-_LEAST_BUCKET_ROWS = 10_000
-_MOST_BUCKET_ROWS = 20_000_000
+CORRECTIONS = "live_corrections"
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*LABEL_KEY), F.lit(buckets)).cast("int")
+def _winners(corrections: DataFrame, number: int) -> DataFrame:
+    latest = categories.latest_corrections(corrections).withColumnRenamed("hand_category", "correct_category")
+    return latest.withColumn("batch_no", F.lit(number).cast("long"))
 
 
 def store_starting_table(cleaned: DataFrame, rules: RuleBook, warehouse: Warehouse) -> None:
-    """Store the ledger as the rules categorise it, unless it is already there.
-
-    It is partitioned by a hash of what a correction names, so a batch reads and rewrites few partitions.
-    """
-    if warehouse.exists(CATEGORIZED):
-        return
-    buckets = task_count(warehouse.spark, cleaned.count(), _LEAST_BUCKET_ROWS, _MOST_BUCKET_ROWS)
-    warehouse.update_document(CATEGORIZED, {"buckets": buckets})
-    uncorrected = {"correction_no": F.lit(None).cast("long"), "bucket": _bucket(buckets)}
-    rows = categories.categorize_by_rules(cleaned, rules).withColumns(uncorrected)
-    warehouse.write(CATEGORIZED, rows, partition="bucket")
+    """Store the ledger as the rules categorise it, unless it is already there."""
+    if not warehouse.exists(CATEGORIZED):
+        nothing = small_table(warehouse.spark, [], SCHEMAS["category_corrections"])
+        warehouse.write(CORRECTIONS, _winners(nothing, 0), partition="batch_no")
+        warehouse.write(CATEGORIZED, categories.categorize_by_rules(cleaned, rules))
 
 
 def start_upserts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Apply each correction to the transactions that it names, unless one with a higher number already is."""
-    buckets = warehouse.read_document(CATEGORIZED)["buckets"]
-
-    def apply_batch(arrived: DataFrame, _number: int) -> None:
-        latest = categories.latest_corrections(arrived).withColumnRenamed("correction_no", "new_no")
-        touched = partition_values(latest.select(_bucket(buckets).alias("bucket")), "bucket")
-        stored = warehouse.read_for_update(CATEGORIZED).where(F.col("bucket").isin(touched))
-        wins = F.col("correction_no").isNull() | (F.col("new_no") > F.col("correction_no"))
-        changes = {"category": F.col("hand_category"), "corrected_by": F.lit("hand"), "correction_no": F.col("new_no")}
-        corrected = attach(stored, latest, LABEL_KEY, "inner").where(wins).withColumns(changes)
-        warehouse.upsert(CATEGORIZED, corrected.select(*stored.columns), ["entry_id"], "bucket")
+    """Store each batch's winning corrections as a partition of their own, which a repeat of the batch replaces."""
+
+    def apply_batch(arrived: DataFrame, number: int) -> None:
+        warehouse.replace_partitions(CORRECTIONS, _winners(arrived, number), "batch_no")
 
     return feeds.start(CATEGORIZED, feed.read(warehouse.spark), feed, warehouse, apply_batch)
+
+
+def read_corrected(warehouse: Warehouse) -> DataFrame:
+    """The ledger with the corrections so far; of several for a transaction, the highest ``correction_no`` counts."""
+    return categories.with_hand_corrections(warehouse.read(CATEGORIZED), warehouse.read(CORRECTIONS))

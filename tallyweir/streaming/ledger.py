@@ -1,41 +1,67 @@
 """Ledger rows as they arrive: intake, monthly totals and rolling spend.
 
-Each file is counted exactly once, also across restarts. For a feed that may hold one ``entry_id`` in
-several files, ``drop_redelivered`` remembers every id, at the price of state that grows with the ledger.
+A row counts once, however often its ``entry_id`` is delivered. The ids seen so far and all totals are kept in
+tables, of which a batch reads only the partitions that it touches, so no job has streaming state that grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.columns import first_case
 from tallyweir.functions.dates import year_month
+from tallyweir.functions.money import sum_euros
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import categories, features, ledger, validation
 from tallyweir.operators.features import ACCOUNT_DAY, ROLLING_DAYS
 from tallyweir.operators.ledger import ACCOUNT_MONTH
-from tallyweir.sources.warehouse import Warehouse
+from tallyweir.sources.scratch import materialize
+from tallyweir.sources.warehouse import Warehouse, partition_values
 from tallyweir.streaming import feeds
 from tallyweir.streaming.feeds import Feed
+from tallyweir.streaming.live_table import LiveTable
 
 ACCEPTED = "live_transactions"
 QUARANTINE = "live_quarantine"
-MONTHS = "live_monthly_aggregates"
-DAYS = "live_rolling_spend"
+MONTHS = LiveTable("live_month_totals", ACCOUNT_MONTH, "year_month")
+DAYS = LiveTable("live_rolling_spend", ACCOUNT_DAY, "year_month")
 
 _REACH_DAYS = max(ROLLING_DAYS) - 1
+_ID_BLOCK_BITS = 26
+_ID_BLOCKS = 1 << 14
+
+
+def _first_deliveries(rows: DataFrame, number: int, warehouse: Warehouse, seen_table: str) -> DataFrame:
+    """The rows of a batch whose id no earlier batch had, each once. Their ids are added to ``seen_table``.
+
+    That table is partitioned by runs of ids. Ids mostly rise, so a batch touches few runs, and within these the
+    range of its ids skips most files.
+    """
+    block = F.pmod(F.shiftright("entry_id", _ID_BLOCK_BITS), F.lit(_ID_BLOCKS)).alias("id_block")
+    fresh = rows.dropDuplicates(["entry_id"])
+    if warehouse.exists(seen_table):
+        blocks, lowest, highest = rows.agg(F.collect_set(block), F.min("entry_id"), F.max("entry_id")).first()
+        nearby = F.col("id_block").isin(blocks) & F.col("entry_id").between(lowest, highest)
+        earlier = warehouse.read(seen_table).where(nearby & (F.col("batch_no") < number))
+        fresh = fresh.join(earlier, "entry_id", "left_anti")
+    fresh = materialize(fresh, "first-deliveries")
+    ids = fresh.select("entry_id", F.lit(number).cast("long").alias("batch_no"), block)
+    warehouse.write(seen_table, ids, "append", partition="id_block")
+    return fresh
+
 
+def _start(name: str, feed: Feed, warehouse: Warehouse, apply_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def apply_first_deliveries(rows: DataFrame, number: int) -> None:
+        apply_batch(_first_deliveries(rows, number, warehouse, f"{name}_seen_ids"), number)
 
-def _arriving_rows(feed: Feed, warehouse: Warehouse, drop_redelivered: bool) -> DataFrame:
-    rows = feed.read(warehouse.spark)
-    return rows.dropDuplicates(["entry_id"]) if drop_redelivered else rows
+    return feeds.start(name, feed.read(warehouse.spark), feed, warehouse, apply_first_deliveries)
 
 
-def start_intake(
-    feed: Feed, rules: RuleBook, corrections: DataFrame, warehouse: Warehouse, drop_redelivered: bool = False
-) -> StreamingQuery:
+def start_intake(feed: Feed, rules: RuleBook, corrections: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Append cleaned and categorised rows to one table, and invalid rows and artefacts to a quarantine.
 
     Every batch is a partition of its own in both tables, so repeating a batch replaces it.
@@ -52,7 +78,7 @@ def start_intake(
         for table, part in ((ACCEPTED, accepted), (QUARANTINE, refused)):
             warehouse.replace_partitions(table, part.withColumn("batch_no", F.lit(number).cast("long")), "batch_no")
 
-    return feeds.start(ACCEPTED, _arriving_rows(feed, warehouse, drop_redelivered), feed, warehouse, apply_batch)
+    return _start(ACCEPTED, feed, warehouse, apply_batch)
 
 
 def intake_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -70,40 +96,59 @@ def intake_outcomes(warehouse: Warehouse) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
-def start_monthly_aggregates(feed: Feed, warehouse: Warehouse, drop_redelivered: bool = False) -> StreamingQuery:
-    """Keep the totals of every account month as streaming state, and upsert those that a batch changes."""
-    months = ledger.monthly_aggregates(ledger.clean(_arriving_rows(feed, warehouse, drop_redelivered)))
+def start_monthly_aggregates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Add each batch to the totals of the account months that it touches, and upsert only those."""
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        MONTHS.fold_if_due(warehouse, number)
+        totals = ledger.month_totals(ledger.clean(rows))
+        if MONTHS.exists(warehouse):
+            touched = F.col("year_month").isin(partition_values(totals, "year_month"))
+            earlier = MONTHS.read(warehouse, before=number).where(touched)
+            totals = ledger.add_month_totals(totals, earlier.join(totals, list(ACCOUNT_MONTH), "left_semi"))
+        MONTHS.upsert(warehouse, totals, number)
+
+    return _start(MONTHS.name, feed, warehouse, apply_batch)
 
-    def apply_batch(changed: DataFrame, _number: int) -> None:
-        warehouse.upsert(MONTHS, changed, ACCOUNT_MONTH, "year_month")
 
-    return feeds.start(MONTHS, months, feed, warehouse, apply_batch, "update")
+def monthly_aggregates(warehouse: Warehouse) -> DataFrame:
+    """The months that ``start_monthly_aggregates`` keeps, with their rates and scores."""
+    return ledger.rate_months(MONTHS.read(warehouse))
 
 
-def _revised_days(changed: DataFrame, stored: DataFrame) -> DataFrame:
-    """New rolling sums for the changed days of each account and the stored days that they reach."""
+def _revised_days(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """New sums for the days of each account that have ``added`` spend, and for the stored days that these reach."""
     day = F.col("date_operation")
-    reach = [F.date_sub(F.min(day), _REACH_DAYS).alias("first_read"), F.date_add(F.max(day), _REACH_DAYS).alias("last")]
-    spans = changed.groupBy("account_id").agg(F.min(day).alias("first_changed"), *reach)
-    first_month, last_month = spans.agg(year_month(F.min("first_read")), year_month(F.max("last"))).collect()[0]
-    unchanged = stored.where(F.col("year_month").between(first_month, last_month)).join(
-        changed, list(ACCOUNT_DAY), "left_anti"
+    reach = [F.date_sub(F.min(day), _REACH_DAYS).alias("first"), F.date_add(F.max(day), _REACH_DAYS).alias("last")]
+    spans = added.groupBy("account_id").agg(*reach)
+    first_month, last_month = spans.agg(year_month(F.min("first")), year_month(F.max("last"))).collect()[0]
+    nearby = stored.where(F.col("year_month").between(first_month, last_month)).join(spans, "account_id")
+    nearby = nearby.where(day.between(F.col("first"), F.col("last"))).select(*added.columns)
+    days = (
+        nearby.unionByName(added.withColumn("changed_on", day), allowMissingColumns=True)
+        .groupBy(*ACCOUNT_DAY)
+        .agg(sum_euros("day_spend").alias("day_spend"), F.max("changed_on").alias("changed_on"))
     )
-    days = unchanged.select(*changed.columns).union(changed).join(spans, "account_id")
-    revised = features.with_rolling_spend(days.where(day.between(F.col("first_read"), F.col("last"))))
-    return revised.where(day >= F.col("first_changed")).drop("first_changed", "first_read", "last")
+    last_change = F.max("changed_on").over(Window.partitionBy("account_id").orderBy(day))
+    revised = features.with_rolling_spend(days).withColumn("changed_on", last_change)
+    return revised.where(F.datediff(day, "changed_on") <= _REACH_DAYS).drop("changed_on")
 
 
-def start_rolling_spend(feed: Feed, warehouse: Warehouse, drop_redelivered: bool = False) -> StreamingQuery:
-    """Keep the spend of every account day as streaming state, and revise the rolling sums that a batch affects."""
-    days = features.daily_spend(ledger.clean(_arriving_rows(feed, warehouse, drop_redelivered)))
+def start_rolling_spend(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Add each batch to the spend of its account days, and upsert the days whose rolling sums it affects."""
 
-    def apply_batch(changed: DataFrame, _number: int) -> None:
-        if warehouse.exists(DAYS):
-            revised = _revised_days(changed, warehouse.read_for_update(DAYS))
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        DAYS.fold_if_due(warehouse, number)
+        added = features.daily_spend(ledger.clean(rows))
+        if DAYS.exists(warehouse):
+            revised = _revised_days(added, DAYS.read(warehouse, before=number))
         else:
-            revised = features.with_rolling_spend(changed)
-        revised = revised.withColumn("year_month", year_month("date_operation"))
-        warehouse.upsert(DAYS, revised, ACCOUNT_DAY, "year_month")
+            revised = features.with_rolling_spend(added)
+        DAYS.upsert(warehouse, revised.withColumn("year_month", year_month("date_operation")), number)
+
+    return _start(DAYS.name, feed, warehouse, apply_batch)
+
 
-    return feeds.start(DAYS, days, feed, warehouse, apply_batch, "update")
+def rolling_spend(warehouse: Warehouse) -> DataFrame:
+    """The days that ``start_rolling_spend`` keeps."""
+    return DAYS.read(warehouse).drop("year_month")

@@ -1,0 +1,64 @@
+"""A keyed table that a stream upserts into at the cost of the rows it changes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.operators.skew import attach, top_per_group
+from tallyweir.sources.warehouse import Warehouse
+
+BATCHES_PER_FOLD = 32
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """Each batch writes only its changed rows, to ``<name>_changes``, and a read lays them over the table ``name``.
+
+    Now and then the changes are folded into that table, so reads stay cheap and its partitions are seldom rewritten.
+    The keys must determine the partition.
+    """
+
+    name: str
+    keys: Sequence[str]
+    partition: str
+
+    @property
+    def changes(self) -> str:
+        """The name of the table of changes, which has one partition per batch."""
+        return f"{self.name}_changes"
+
+    def exists(self, warehouse: Warehouse) -> bool:
+        """Whether any batch has been written."""
+        return warehouse.exists(self.changes)
+
+    def read(self, warehouse: Warehouse, before: int | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before`` started from, which is what a repeat of it needs."""
+        latest = self._latest(warehouse, before)
+        if not warehouse.exists(self.name):
+            return latest
+        return latest.unionByName(attach(warehouse.read(self.name), latest, self._placed_keys, "left_anti"))
+
+    def upsert(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
+        """Store the new versions of some rows as the batch ``number``; a repeat of the batch replaces them."""
+        warehouse.replace_partitions(self.changes, rows.withColumn("batch_no", F.lit(number).cast("long")), "batch_no")
+
+    def fold_if_due(self, warehouse: Warehouse, number: int) -> None:
+        """To be called at the start of a batch. A fold that stops halfway is finished when the batch is repeated."""
+        if number % BATCHES_PER_FOLD == 0 and self.exists(warehouse):
+            warehouse.upsert(self.name, self._latest(warehouse, number), self.keys, self.partition)
+            warehouse.write(self.changes, warehouse.read(self.changes).limit(0), partition="batch_no")
+
+    @property
+    def _placed_keys(self) -> list[str]:
+        """With the partition among the keys, a filter on it reaches both scans."""
+        return list(dict.fromkeys([*self.keys, self.partition]))
+
+    def _latest(self, warehouse: Warehouse, before: int | None) -> DataFrame:
+        changes = warehouse.read(self.changes)
+        if before is not None:
+            changes = changes.where(F.col("batch_no") < before)
+        return top_per_group(changes, self._placed_keys, [F.desc("batch_no")], 1).drop("rank", "batch_no")

@@ -20,6 +20,11 @@ SETTINGS = {
 }
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", SETTINGS)

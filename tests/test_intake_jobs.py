@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tallyweir.errors import NotEnoughData, SchemaError
+from tallyweir.functions.dates import in_utc_year
 from tallyweir.functions.rules import RuleBook
-from tallyweir.jobs import intake, quality
-from tallyweir.operators import drift, ledger, spending, statements
+from tallyweir.jobs import feature_tables, intake, quality
+from tallyweir.operators import drift, features, ledger, spending, statements
 from tests.builders import entry, page, table
 from tests.comparing import assert_same_rows
 
@@ -54,6 +55,23 @@ def test_appended_batches_add_up_to_the_ledger_in_every_run(spark, warehouse):
     assert_same_rows(warehouse.read("ledger_batches"), rows)
 
 
+def test_a_year_of_loads_is_filtered_in_the_scan(books):
+    batch = books.table("bank_transactions").where(in_utc_year("loaded_at", 2024))
+    pushed = batch._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(loaded_at" in pushed and "LessThan(loaded_at" in pushed
+
+
+def test_feature_tables_are_stored_and_features_that_fail_their_checks_replace_nothing(spark, warehouse):
+    good, no_corrections = entry(1, "2025-01-04", "A", -20.0), table(spark, "category_corrections")
+    feature_tables.build(table(spark, "bank_transactions", [good, entry(2, None, " ", -1.0)]), NO_RULES, no_corrections, warehouse)
+    with pytest.raises(SchemaError, match="no_nulls"):
+        feature_tables.build(table(spark, "bank_transactions", [good | {"entry_id": None}]), NO_RULES, no_corrections, warehouse)
+    (row,), (refused,) = warehouse.read("feature_matrix").collect(), warehouse.read("ledger_quarantine").collect()
+    assert set(features.CATEGORY_INPUTS) < set(row.asDict()) and warehouse.read("features_full").first()["entry_id"] == 1
+    assert (row["is_weekend"], row["is_round_number"], row["monthly_net"]) == (1, 1, -20)
+    assert (refused["entry_id"], refused["broken_rules"]) == (2, ["date_in_range", "description_filled"])
+
+
 def test_strict_validation_fails_after_reporting_everything(spark, warehouse):
     rows = table(spark, "bank_transactions", [entry(1, "2019-12-31", "A", -1.0, tx_type="OTHER")])
     with pytest.raises(SchemaError, match=r"date_in_range \(1\), enough_rows \(1\), type_known \(1\)"):

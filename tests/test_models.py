@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.errors import NotEnoughData
-from tallyweir.models import forecasting, metrics
-from tallyweir.models.classifier import Classifier
+from tallyweir.models import forecasting, metrics, splits
+from tallyweir.models.classifier import Classifier, fit_sample
 from tallyweir.models.forecasting import Examples
 from tallyweir.models.learners import Boosting, Forest, Logistic, training_table, with_features
 from tallyweir.models.terms import Vocabulary
+from tallyweir.operators import skew
 from tallyweir.sources.model_store import ModelStore
 from tallyweir.sources.tables import small_table
 from tests.comparing import assert_same_rows
@@ -28,7 +29,7 @@ def bands(spark, classes):
 )
 def test_classifiers_learn_and_predict_the_same_after_loading(spark, warehouse, learner, classes):
     rows = bands(spark, classes)
-    classifier = Classifier.fit(learner, rows.where("id < 200"), "band")
+    classifier = Classifier.fit(learner, rows.where("id < 200"), "band", ["id"])
     predicted = classifier.predict(rows.where("id >= 200"), ["id", "band"]).toArrow()
     assert np.mean([row["band"] == row["predicted"] for row in predicted.to_pylist()]) > 0.9
     assert np.allclose([sum(dict(chances).values()) for chances in predicted["probabilities"].to_pylist()], 1)
@@ -40,7 +41,7 @@ def test_classifiers_learn_and_predict_the_same_after_loading(spark, warehouse,
 
 def test_nothing_to_learn_from_is_a_clear_error(spark):
     with pytest.raises(NotEnoughData):
-        Classifier.fit(Logistic(), bands(spark, 2).limit(0), "band")
+        Classifier.fit(Logistic(), bands(spark, 2).limit(0), "band", ["id"])
 
 
 def test_roc_area_equals_the_share_of_ordered_pairs(spark):
@@ -53,9 +54,11 @@ def test_roc_area_equals_the_share_of_ordered_pairs(spark):
 
 def test_ridge_backtest_equals_the_closed_form(books):
     examples = books.forecast_examples
-    selected = forecasting.selected_positions(examples.ranking())
-    months = examples.rows.toPandas().sort_values(["account_id", "year_month"])
-    inputs, spend, test = np.vstack(months["inputs"])[:, selected], months["label"].to_numpy(), months["is_test"]
+    selected = [row["feature"] for row in examples.ranking().where("selected").collect()]
+    chosen = examples.selected_inputs()
+    assert sorted(chosen.names(examples.names)) == sorted(selected)
+    months = examples.rows.withColumn("inputs", chosen.values()).toPandas().sort_values(["account_id", "year_month"])
+    inputs, spend, test = np.vstack(months["inputs"]), months["label"].to_numpy(), months["is_test"]
     scaled = (inputs - inputs[~test].mean(axis=0)) / inputs[~test].std(axis=0)
     train = scaled[~test]
     weights = np.linalg.solve(train.T @ train + 10 * np.eye(len(selected)), train.T @ spend[~test])
@@ -64,11 +67,13 @@ def test_ridge_backtest_equals_the_closed_form(books):
 
 
 def test_constant_and_perfect_inputs_get_the_extreme_scores(spark):
-    rows = [(False, float(n), [7.0, 0.3 * n + 1, float(n % 2)]) for n in range(5)]
-    months = small_table(spark, rows, "is_test boolean, label double, inputs array<double>")
-    examples = Examples(["flat", "line", "zigzag"], months)
-    scores = {row["feature"]: row["f_score"] for row in examples.ranking().collect()}
-    assert scores == pytest.approx({"flat": 0, "line": np.inf, "zigzag": 0})
+    spent = [{"zero": 0.0, "same": 2.0}, {"same": 2.0}, {"same": 2.0}, {"same": 2.0}, {"same": 2.0, "once": 9.0}]
+    rows = [(False, float(n), [7.0, 0.3 * n + 1, float(n % 2)], spent[n]) for n in range(5)]
+    schema = "is_test boolean, label double, inputs array<double>, previous_category_spend map<string, double>"
+    categories = small_table(spark, zip(["zero", "same", "once", "never"]), "category string")
+    examples = Examples(["flat", "line", "zigzag"], small_table(spark, rows, schema), categories)
+    scores = {row["feature"].removesuffix("_lag1"): row["f_score"] for row in examples.ranking().collect()}
+    assert scores == pytest.approx({"flat": 0, "line": np.inf, "zigzag": 0, "zero": 0, "same": 0, "once": 3, "never": 0})
 
 
 def test_time_folds_expand_and_end_with_the_last_month():
@@ -82,3 +87,39 @@ def test_texts_without_terms_give_an_empty_vocabulary_and_zero_vectors(spark):
     vocabulary = Vocabulary.fit(texts, "text", 10)
     assert (vocabulary.terms, vocabulary.corpus_size) == ([], 3)
     assert [row["weights"] for row in vocabulary.embed(texts, "text").collect()] == [[], [], []]
+
+
+def test_dense_weights_put_every_term_in_its_place(spark):
+    rows = small_table(spark, [([], []), ([0, 1, 4], [0.1, 0.2, 0.3]), ([2], [1.0])], "dimensions array<int>, weights array<double>")
+    dense = [row[0] for row in rows.select(Vocabulary([], [], 0).dense_weights(5)).collect()]
+    assert dense == [[0] * 5, [0.1, 0.2, 0, 0, 0.3], [0, 0, 1, 0, 0]]
+
+
+@pytest.mark.parametrize(("balanced", "expected"), [(True, [10, 145, 145]), (False, [1, 60, 239])])
+def test_the_fit_sample_is_bounded_repeatable_and_drawn_by_class(spark, balanced, expected):
+    rows = spark.range(5000).selectExpr("id", "if(id < 10, 'a', if(id < 1000, 'b', 'c')) as band", "id as features")
+    drawn, again = (fit_sample(part, "band", ["id"], 300, balanced) for part in (rows, rows.repartition(3)))
+    assert_same_rows(drawn, again)
+    sizes = drawn.toPandas()["band"].value_counts().reindex(list("abc"), fill_value=0)
+    assert sizes.sum() == 300 and list(sizes) == pytest.approx(expected, rel=0.25, abs=2)
+
+
+def test_many_class_boosting_scores_without_a_shuffle_across_batch_ends(spark):
+    rows = bands(spark, 5)
+    predicted = Classifier.fit(Boosting(4, 5, 0.3), rows, "band", ["id"]).predict(rows, ["id", "band"])
+    whole = predicted.toArrow()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert_same_rows(predicted.select("*"), whole)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Exchange" not in predicted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stratified_folds_are_consecutive_and_even_per_class_and_overall(spark):
+    rows = [(100 * size + number, f"class{size}") for size in (1, 2, 3, 7, 11, 14, 26) for number in range(size)]
+    folded = splits.with_stratified_folds(small_table(spark, rows, "id long, label string"), "label", skew.by_id("id"))
+    folded = folded.toPandas().sort_values("id")
+    sizes = folded.groupby(["label", "fold"]).size().unstack(fill_value=0)
+    assert list(sizes.columns) == [1, 2, 3, 4, 5] and folded.groupby("label")["fold"].is_monotonic_increasing.all()
+    assert np.ptp(sizes.to_numpy(), axis=1).max() == np.ptp(sizes.sum()) == 1

@@ -1,5 +1,6 @@
 """Exact and approximate searches against brute force, and the life cycle of the index."""
 
+import os
 from functools import partial
 
 import numpy as np
@@ -56,7 +57,7 @@ def test_a_filled_collection_is_only_rebuilt_by_force(books, warehouse):
 
 def neighbours_of(spark, embeddings):
     rows = table(spark, "embeddings", [{"vec_id": n, "embedding": values} for n, values in enumerate(embeddings)])
-    return dense.nearest_neighbours(dense.unit_vectors(rows)).toPandas().sort_values(["query_id", "hit_rank"])
+    return dense.nearest_neighbours(dense.usable_vectors(rows)).toPandas().sort_values(["query_id", "hit_rank"])
 
 
 def test_dense_search_reaches_its_recall_with_copies_zeros_and_broken_vectors(spark, monkeypatch):
@@ -73,7 +74,22 @@ def test_dense_search_reaches_its_recall_with_copies_zeros_and_broken_vectors(sp
     assert (found["score"] >= np.sort(scores)[found["query_id"], -8] - 1e-9).mean() >= 0.9
 
 
-@pytest.mark.parametrize("count", [1, 3])
+def test_the_work_per_query_stays_flat_as_clustered_vectors_grow(spark, monkeypatch):
+    monkeypatch.setattr(dense, "LEAF_ROWS", 40)
+    monkeypatch.setattr(dense, "FAN_OUT", 32)
+    chance, compared = np.random.default_rng(3), []
+    for clusters in (50, 200):
+        matrix = np.repeat(chance.normal(size=(clusters, 64)), 20, axis=0) + chance.normal(0, 0.2, (20 * clusters, 64))
+        vectors = small_table(spark, enumerate(matrix.tolist()), "vec_id long, point array<float>")
+        tree = dense.CellTree.build(vectors)
+        pairs = tree.visits(vectors, tree.beam_for(8, 0.96)).join(tree.filed.selectExpr("cell", "vec_id as other"), "cell")
+        total, of_own_cluster = pairs.selectExpr("count(*)", "count_if(vec_id div 20 = other div 20)").first()
+        assert len(tree.levels) == 2 and of_own_cluster >= 0.9 * 20 * len(matrix)
+        compared.append(total / len(matrix))
+    assert compared[1] <= 1.5 * compared[0] <= 400
+
+
+@pytest.mark.parametrize("count", [0, 1, 3])
 def test_dense_search_with_few_vectors_returns_all_others(spark, count):
     assert len(neighbours_of(spark, np.eye(64)[:count].tolist())) == count * (count - 1)
 
@@ -81,10 +97,18 @@ def test_dense_search_with_few_vectors_returns_all_others(spark, count):
 def test_a_sentence_model_reads_texts_longer_than_its_window(spark, tmp_path):
     write_tiny_model(tmp_path, ["rent", "salary"])
     texts = small_table(spark, [("rent",), ("rent " * 300 + "salary " * 400,), ("",)], "doc_text string")
-    embedded = encoders.embed_with_model(texts, partial(encoders.OnnxSentenceEncoder, str(tmp_path)))
+    contents = encoders.model_files(spark, "", str(tmp_path))
+    embedded = encoders.embed_with_model(texts, partial(encoders.OnnxSentenceEncoder, contents))
     assert np.allclose([row["embedding"] for row in embedded.collect()], [[1, 0], [0.6, 0.8], [0, 0]])
 
 
+def test_the_sentence_model_is_read_from_its_table(spark):
+    rows = embed_documents_neural(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").toPandas()
+    vectors = np.vstack(rows["embedding"])
+    assert set(rows["backend"]) == {"sentence_model"} and vectors.shape[1] == 64
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5) and len(np.unique(vectors, axis=0)) > len(rows) / 2
+
+
 def test_a_missing_sentence_model_falls_back_to_term_weights(spark, data_dir, tmp_path, caplog):
     rows = embed_documents_neural(spark, data_dir, model_dir=str(tmp_path)).toPandas()
     lengths = np.linalg.norm(np.vstack(rows["embedding"]), axis=1)

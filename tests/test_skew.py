@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.errors import SizeLimitError
 from tallyweir.operators import skew
 from tallyweir.operators.categories import with_category_codes
+from tallyweir.operators.labels import in_common_category
 from tests.comparing import assert_same_rows
 
 
@@ -91,6 +92,14 @@ def test_many_categories_get_the_same_codes_by_a_join(books):
     assert_same_rows(with_category_codes(rows, inline_limit=3), with_category_codes(rows))
 
 
+def test_the_common_category_filter_shuffles_no_ledger_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(9).selectExpr("if(id < 5, 'common', 'rare') as category")
+    common = in_common_category(rows, rows)
+    assert "Exchange hashpartitioning" not in final_plan(common) and common.count() == 5
+
+
 def test_filters_and_column_choice_reach_the_scan(books):
     scan = books.cleaned_amounts._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
     assert "GreaterThanOrEqual(date_operation,2020-01-01)" in scan.apply("PushedFilters")

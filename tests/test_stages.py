@@ -6,7 +6,9 @@ from tallyweir import cli
 from tallyweir.jobs.stages import Stage, StagedRun
 from tallyweir.plans import runs, sql
 from tallyweir.sources.model_store import ModelStore
+from tallyweir.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, open_tables
+from tests.small_learners import small
 
 
 @pytest.fixture
@@ -79,8 +81,11 @@ def test_scores_from_statements_survive_a_stop(spark, books, data_dir, warehouse
     assert_same_rows(scores, database.sql(f"SELECT {', '.join(scores.columns)} FROM {both}").to_arrow_table())
 
 
-def test_the_command_line_runs_all_ten_stages(spark, data_dir, warehouse):
-    assert cli.main(["run", "--data", data_dir, "--output", warehouse.root, "--quick"]) == 0
+def test_the_command_line_runs_all_ten_stages(spark, data_dir, warehouse, monkeypatch):
+    for learners in (runs.NUMERIC_LEARNERS, runs.TEXT_LEARNERS, runs.credit_models.LEARNERS, runs.forecast.LEARNERS):
+        for name, learner in small(learners).items():
+            monkeypatch.setitem(learners, name, learner)
+    assert cli.main(["run", "--data", data_dir, "--output", warehouse.root, "--max-fit-rows", "300"]) == 0
     status = warehouse.read_document("run_status")
     assert [(entry["status"], entry["attempts"]) for entry in status["stages"]] == [("success", 1)] * 10
     assert status["overall"] == "success" and "drift" in status
@@ -100,4 +105,4 @@ def test_the_command_line_lists_runs_and_stores_queries(spark, data_dir, warehou
     assert cli.main(["query", "savings_monthly", "--data", data_dir, "--output", warehouse.root]) == 0
     assert cli.main(["status", "--output", warehouse.root]) == 0
     assert "net_savings" in capsys.readouterr().out
-    assert spark.read.parquet(f"{warehouse.root}/results/savings_monthly").count() > 0
+    assert spark.read.parquet(Warehouse(spark, f"{warehouse.root}/results").path("savings_monthly")).count() > 0

@@ -43,6 +43,25 @@ def test_refused_writes_leave_the_table_alone(spark, warehouse):
     assert stored(warehouse) == [("a", 1, "x")]
 
 
+def test_a_failed_replace_leaves_the_old_table_and_the_old_model(spark, warehouse):
+    failing, store = spark.range(0, 4, 1, 4).selectExpr("if(id = 2, raise_error('broken'), id) as id"), ModelStore(warehouse)
+    for version in range(3):
+        warehouse.write("things", rows_of(spark, ("a", version, "x")))
+        store.save("m", {"item": Artifact({"version": version}, table=spark.range(version))}, "0" * 16, {})
+    with pytest.raises(Exception, match="broken"):
+        warehouse.write("things", failing)
+    with pytest.raises(Exception, match="broken"):
+        store.save("m", {"item": Artifact(table=failing)}, "f" * 16, {})
+    item = store.load("m")["item"]
+    assert stored(warehouse) == [("a", 2, "x")] and (item.settings, item.table.count()) == ({"version": 2}, 2)
+
+
+def test_a_table_can_be_replaced_by_rows_made_from_it(spark, warehouse):
+    warehouse.write("things", rows_of(spark, ("a", 1, "x"), ("a", 2, "y")))
+    warehouse.write("things", warehouse.read("things").where("key = 2"))
+    assert stored(warehouse) == [("a", 2, "y")]
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_staging"])
 def test_names_cannot_leave_the_warehouse(warehouse, name):
     with pytest.raises(ValueError):

@@ -1,23 +1,22 @@
 """The training jobs beat their baselines on held-out rows, and store what they promise."""
 
 import os
-from functools import partial
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyweir.errors import NotEnoughData
-from tallyweir.jobs import anomalies, category_models, credit_models, forecast
+from tallyweir.jobs import anomalies, category_models, credit_models, cross_validation, forecast
 from tallyweir.models.forecasting import Examples
-from tallyweir.models.learners import sized
 from tallyweir.operators import guardrails, loan_reports, review
 from tallyweir.plans.books import Books
 from tallyweir.plans.classification import score_with_saved_model
+from tallyweir.plans.lending import write_loan_narratives
 from tallyweir.sources.model_store import ModelStore
 from tallyweir.sources.tables import small_table
-
-quick = partial(sized, quick=True)
+from tests.small_learners import small
 
 
 def weighted_f1(truth: pd.Series, predicted: pd.Series | str) -> float:
@@ -33,7 +32,7 @@ def majority_f1(truth: pd.Series) -> float:
 
 
 def test_numeric_category_models(books, warehouse):
-    learners = quick(category_models.NUMERIC_LEARNERS)
+    learners = small(category_models.NUMERIC_LEARNERS)
     rows = category_models.train_numeric(books.stored_features, books.table("manual_labels"), warehouse, learners)
     tested = rows.toPandas().query("split == 'test'")
     scores = {name: weighted_f1(group["category"], group["predicted"]) for name, group in tested.groupby("model")}
@@ -48,7 +47,7 @@ def test_numeric_category_models(books, warehouse):
 
 
 def test_text_category_models(books, warehouse):
-    learners = quick(category_models.TEXT_LEARNERS)
+    learners = small(category_models.TEXT_LEARNERS)
     rows = category_models.train_with_text(books.stored_features, warehouse, learners).toPandas()
     best = rows[rows["is_best"]]
     assert len(rows) == 4 * len(best) and weighted_f1(best["category"], best["predicted"]) >= 0.5
@@ -57,7 +56,7 @@ def test_text_category_models(books, warehouse):
 
 
 def test_retraining_on_corrections(books, warehouse):
-    learners = quick(category_models.RETRAIN_LEARNERS)
+    learners = small(category_models.RETRAIN_LEARNERS)
     rows = category_models.retrain_on_corrections(books.stored_features, warehouse, learners).toPandas()
     sizes = books.stored_features.groupBy("account_id").count().toPandas()["count"]
     summary = warehouse.read("retrain_summary").first()
@@ -68,8 +67,10 @@ def test_retraining_on_corrections(books, warehouse):
         assert summary[f"{name}_accuracy"] == pytest.approx((truth == predicted).mean())
 
 
-def test_a_saved_model_scores_like_the_original(spark, data_dir, books):
-    rows = score_with_saved_model(spark, data_dir).toPandas()
+def test_a_saved_model_scores_like_the_original(spark, data_dir, books, warehouse):
+    rows = score_with_saved_model(spark, data_dir, warehouse.root).toPandas()
+    saved = ModelStore(warehouse).load(category_models.SAVED_CLASSIFIER)["forest"].model
+    assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMinInstancesPerNode()) == (200, 15, 2)
     assert len(rows) == books.stored_features.count()
     assert (rows["predicted"] == rows["predicted_before"]).all()
     assert (rows["confidence"] == rows["confidence_before"]).all()
@@ -78,7 +79,7 @@ def test_a_saved_model_scores_like_the_original(spark, data_dir, books):
 
 
 def test_credit_vote_is_the_weighted_mean_and_beats_the_majority(books, warehouse):
-    rows = credit_models.train(books.stored_profile, warehouse, quick(credit_models.LEARNERS)).toPandas()
+    rows = credit_models.train(books.stored_profile, warehouse, small(credit_models.LEARNERS)).toPandas()
     rows = rows.set_index(["model", "account_id", "year_month"]).sort_index()
     chances, voted = rows[["p_low", "p_medium", "p_high"]], rows.loc["ensemble"]
     assert np.allclose(chances.sum(axis=1), 1)
@@ -90,7 +91,7 @@ def test_credit_vote_is_the_weighted_mean_and_beats_the_majority(books, warehous
 
 
 def test_loan_reports_follow_their_decision_and_pass_the_audit(books, warehouse):
-    decisions = credit_models.decide_loans(books.stored_profile, warehouse, quick(credit_models.LEARNERS))
+    decisions = credit_models.decide_loans(books.stored_profile, warehouse, small(credit_models.LEARNERS))
     for row in decisions.collect():
         shares = [row[f"{level}_risk_pct"] for level in credit_models.RISK_LABELS]
         assert sum(shares) == pytest.approx(100, abs=0.2) and row["confidence"] == max(shares)
@@ -101,6 +102,43 @@ def test_loan_reports_follow_their_decision_and_pass_the_audit(books, warehouse)
     assert [row["audited_text"] for row in audited.collect() if not row["passed"]] == []
 
 
+def test_loan_decisions_use_the_full_ensemble_and_reports_state_their_figures(spark, data_dir, warehouse):
+    reports = write_loan_narratives(spark, data_dir, warehouse.root).select("account_id", "report_text")
+    decisions = warehouse.read("loan_decisions").join(reports, "account_id").collect()
+    assert np.mean([row["ensemble_label"] == row["stored_label"] for row in decisions]) >= 0.5
+    stated = {
+        "dscr": (r"obligations (\S+) times", 1, 0.01),
+        "savings_rate": (r"(\S+)% of income is left", 100, 0.1),
+        "expense_volatility": (r"varies by EUR(\d+)", 1, 1),
+        "avg_3m_income": (r"average income is EUR(\d+)", 1, 1),
+        "avg_3m_spend": (r"average spend is EUR(\d+)", 1, 1),
+        "credit_score": (r"credit score is (\d+)", 1, 1),
+    }
+    for row in decisions:
+        for name, (pattern, factor, step) in stated.items():
+            assert float(re.search(pattern, row["report_text"])[1]) == pytest.approx(factor * row[name], abs=0.501 * step)
+
+    saved = ModelStore(warehouse).load("loan_models")
+    boosted, forest = saved["boosted"].model, saved["forest"].model
+    assert (boosted.getNumTrees, boosted.getMaxDepth(), boosted.getStepSize()) == (300, 4, 0.05)
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (300, 10)
+
+
+def test_cross_validation_predicts_every_training_row_from_the_other_folds(books, warehouse):
+    learners = [small({"forest": task["forest"]}) for task in (category_models.NUMERIC_LEARNERS, credit_models.LEARNERS)]
+    rows = cross_validation.cross_validate(books.stored_features, books.stored_profile, warehouse, *learners).toPandas()
+    train = category_models.split_by_time(books.stored_features).where("split = 'train'").toPandas()
+    assert sorted(rows.query("task == 'category'")["row_key"]) == sorted(train["entry_id"].astype(str))
+    months = rows.query("task == 'credit'").sort_values(["row_key", "account_id"])
+    assert months.groupby("label")["fold"].is_monotonic_increasing.all()
+    for _, task in rows.groupby("task"):
+        scores = [weighted_f1(fold["label"], fold["predicted"]) for _, fold in task.groupby("fold")]
+        assert np.allclose(task["fold_f1"], np.array(scores)[task["fold"] - 1]) and len(scores) == 5
+        assert np.allclose(task[["cv_mean", "cv_std"]], [np.mean(scores), np.std(scores)])
+        assert np.mean(scores) > majority_f1(task["label"])
+    assert warehouse.read("cross_validation_summary").count() == 2
+
+
 def test_only_low_risk_may_be_approved_and_the_score_sets_the_tone(spark):
     cases = [("HIGH_RISK", 39), ("MEDIUM_RISK", 40), ("LOW_RISK", 69), ("LOW_RISK", 70)]
     rows = small_table(spark, cases, "ensemble_label string, credit_score int")
@@ -112,7 +150,7 @@ def test_only_low_risk_may_be_approved_and_the_score_sets_the_tone(spark):
 def test_forecasts_follow_each_accounts_level(spark, warehouse):
     # The smallest data set has too few accounts with a long history to learn from.
     examples = Books(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").forecast_examples
-    rows = forecast.forecast(examples, warehouse, quick(forecast.LEARNERS)).toPandas()
+    rows = forecast.forecast(examples, warehouse, small(forecast.LEARNERS)).toPandas()
     rows = rows.merge(examples.rows.where("recency_rank = 1").toPandas(), on="account_id", how="outer")
     level = rows["inputs"].str[examples.names.index("spend_roll6_mean")]
     assert rows["ensemble"].rank().corr(level.rank()) >= 0.6
@@ -120,7 +158,7 @@ def test_forecasts_follow_each_accounts_level(spark, warehouse):
     assert list(rows["forecast_month"]) == list((pd.PeriodIndex(rows["year_month"], freq="M") + 1).astype(str))
     assert warehouse.read("forecast_comparison").toPandas()["is_best"].tolist().count(True) == 1
     assert warehouse.read("forecast_folds").count() == 4
-    assert forecast.forecast(Examples(examples.names, examples.test), warehouse).toPandas().empty
+    assert forecast.forecast(Examples(examples.names, examples.test, examples.categories), warehouse).toPandas().empty
 
 
 def test_supervised_anomalies_rank_reviewed_debits_well(books, warehouse):
@@ -129,7 +167,7 @@ def test_supervised_anomalies_rank_reviewed_debits_well(books, warehouse):
         anomalies.train_supervised(books.stored_debit_features, books.flagged.limit(9), negatives, warehouse)
     assert warehouse.tables() == []
 
-    learner = anomalies.SUPERVISED_LEARNER.quick()
+    learner = small({"boosted": anomalies.SUPERVISED_LEARNER})["boosted"]
     rows = anomalies.train_supervised(books.stored_debit_features, books.flagged, negatives, warehouse, learner)
     scores = rows.toPandas().groupby("label")["supervised_score"]
     assert rows.count() == books.stored_debit_features.count()
