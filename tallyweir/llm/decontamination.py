@@ -37,6 +37,7 @@ _PAIRS_PER_STEP = 256
 _FILTER_CELLS_PER_VALUE = 16
 _MOST_FILTER_CELLS = 1 << 22
 _MATCH, _PENALTY = 2, 1
+_ALIGNMENT = "aligned_words double, part_words long, start long, end long"
 
 
 class Matching(NamedTuple):
@@ -97,7 +98,8 @@ def _cut_items(matching: Matching, batches: Batches) -> Batches:
                     parts.append(words.hashes[start : min(start + PART_WORDS, end)])
         grams = [gram_hashes(part, matching.gram_words) for part in parts]
         lists = [pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64())) for rows in (parts, grams)]
-        yield pa.record_batch([batch["item_id"].take(np.array(owners, np.int64)), *lists], ["item_id", "words", "grams"])
+        ids = batch["item_id"].take(np.array(owners, np.int64))
+        yield pa.record_batch([ids, *lists], ["item_id", "words", "grams"])
 
 
 def _item_parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -131,7 +133,8 @@ def choose_seeds(parts: DataFrame, shares: DataFrame, matching: Matching) -> Dat
     words = words.select("part", "place", F.col("at.words").alias("word"), F.col("at.grams").alias("seed"))
     in_gram = Window.partitionBy("part").orderBy("place").rowsBetween(0, matching.gram_words - 1)
     grams = attach(words, shares, ["word"]).withColumn("chance", F.product(F.zeroifnull("share")).over(in_gram))
-    grams = materialize(grams.where("seed is not null and chance > 0").select("seed", "part", "chance").distinct(), "grams")
+    possible = grams.where("seed is not null and chance > 0").select("seed", "part", "chance")
+    grams = materialize(possible.distinct(), "grams")
 
     templates = grams.groupBy("seed").agg((F.count("*") > matching.max_seed_parts).alias("template"))
     in_part = Window.partitionBy("part")
@@ -158,6 +161,7 @@ def _cut_passages(seeds: BloomFilter, matching: Matching, batches: Batches) -> B
 
         kept = np.flatnonzero(hit_counts >= matching.min_seeds)
         passages, places = places_in_runs(hit_counts[kept])
+        found = grams[hits[first_hits[kept][passages] + places]]
         begins, stops = words.starts[firsts[kept]], words.ends[ends[kept] - 1]
         texts = [words.points[begin:stop].tobytes().decode("utf-32-le") for begin, stop in zip(begins, stops)]
         yield pa.record_batch(
@@ -165,7 +169,7 @@ def _cut_passages(seeds: BloomFilter, matching: Matching, batches: Batches) -> B
                 "locator": batch["locator"].take(owners[kept]),
                 "offset": begins - words.text_starts[owners[kept]],
                 "passage": pa.array(texts, pa.string()),
-                "seeds": nest(grams[hits[first_hits[kept][passages] + places]].view(np.int64), offsets_of(hit_counts[kept])),
+                "seeds": nest(found.view(np.int64), offsets_of(hit_counts[kept])),
             }
         )
 
@@ -199,7 +203,8 @@ def smith_waterman(parts: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray,
 
 
 def _align(batches: Batches) -> Batches:
-    for batch in (whole[at : at + _PAIRS_PER_STEP] for whole in batches for at in range(0, len(whole), _PAIRS_PER_STEP)):
+    steps = (batch.slice(at, _PAIRS_PER_STEP) for batch in batches for at in range(0, len(batch), _PAIRS_PER_STEP))
+    for batch in steps:
         words, (part_words, part_offsets) = split_words(batch["passage"]), flatten(batch["words"])
         parts = _padded(part_words.to_numpy().view(np.uint64), part_offsets, 0)
         worth, starts, ends = smith_waterman(parts, _padded(words.hashes, words.first, 1))
@@ -226,14 +231,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, key: str,
     passages = materialize(passages.withColumn("number", F.monotonically_increasing_id()), "passages")
     shared = attach(passages.select("number", F.explode("seeds").alias("seed")), seeds, ["seed"], "inner")
     pairs = shared.groupBy("number", "part").count().where(F.col("count") >= matching.min_seeds)
-    pairs = attach(pairs, parts, ["part"]).join(passages, "number").select("locator", "item_id", "words", "offset", "passage")
+    pairs = attach(pairs, parts, ["part"]).join(passages, "number")
+    pairs = pairs.select("locator", "item_id", "words", "offset", "passage")
 
-    aligned = map_batches(pairs, _align, "aligned_words double, part_words long, start long, end long", "locator", "item_id")
+    aligned = map_batches(pairs, _align, _ALIGNMENT, "locator", "item_id")
     needed = F.greatest(F.lit(matching.min_words), matching.min_share * F.col("part_words"))
     similarity = (F.col("aligned_words") / F.col("part_words")).alias("similarity")
     best = F.max_by(F.struct("aligned_words", similarity, "start", "end"), _strength(similarity))
     leaks = aligned.where(F.col("aligned_words") >= F.least(needed, F.lit(matching.enough_words)))
-    return leaks.groupBy("locator", "item_id").agg(best.alias("best")).select("locator.doc_id", "item_id", "best.*", "locator")
+    per_item = leaks.groupBy("locator", "item_id").agg(best.alias("best"))
+    return per_item.select("locator.doc_id", "item_id", "best.*", "locator")
 
 
 def _strength(similarity: Column) -> Column:
@@ -244,7 +251,7 @@ def _strength(similarity: Column) -> Column:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds; repeats of a row count once.
+    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds; a repeated row counts once.
 
     The columns are ``doc_id``, ``item_id``, the best alignment's ``aligned_words``, its ``similarity`` from 0 to 1, its
     code points in the document from ``start`` up to ``end``, and the document's ``locator``.

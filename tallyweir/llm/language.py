@@ -139,7 +139,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 def language_spans(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``spans``: the runs of code points with the same label, from ``start`` up to ``end``; none for ``und``."""
     kind = "array<struct<start: int, end: int, lang: string>>"
-    return unpack(pack(docs, spans=map_column(whole_text(text), lambda: partial(_spans, model), kind)), {"spans": "spans"})
+    spans = map_column(whole_text(text), lambda: partial(_spans, model), kind)
+    return unpack(pack(docs, spans=spans), {"spans": "spans"})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:

@@ -53,7 +53,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; null without an id, so such rows teach nothing."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; null without an id, so that teaches nothing."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 

@@ -83,7 +83,8 @@ def _buckets(count: int, radius: int) -> Column:
     fields = radius + 1
     wanted = math.ceil(math.log2(max(count, 1) / _FINGERPRINTS_PER_BUCKET))
     width = min(64 // fields, max(_LEAST_FIELD_BITS, wanted))
-    values = [F.shiftrightunsigned("fingerprint", field * width).bitwiseAND((1 << width) - 1) for field in range(fields)]
+    mask = (1 << width) - 1
+    values = [F.shiftrightunsigned("fingerprint", field * width).bitwiseAND(mask) for field in range(fields)]
     return F.array(*[value * fields + field for field, value in enumerate(values)])
 
 
@@ -130,7 +131,7 @@ def near_duplicate_groups(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``fingerprint``, the smallest reachable id as ``component_id``, and that row's ``leader``."""
+    """Per row: ``doc_id``, ``fingerprint``, the smallest reachable ``component_id``, and its locator as ``leader``."""
     prints = docs.select(locator(key, text).alias("locator"), fingerprint(text, shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("locator").alias("first")), "distinct-fingerprints")

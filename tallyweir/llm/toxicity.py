@@ -218,4 +218,5 @@ def score(
     """Add ``score``, ``predicted``, and the ``offending`` sentences as code points from ``start`` up to ``end``."""
     found = map_column(whole_text(text), lambda: partial(score_batch, model, min_sentence_score), _FINDINGS)
     predicted = (F.col("found.score") >= threshold).cast("int")
-    return unpack(pack(docs, found=found), {"score": "found.score", "predicted": predicted, "offending": "found.offending"})
+    added = {"score": "found.score", "predicted": predicted, "offending": "found.offending"}
+    return unpack(pack(docs, found=found), added)

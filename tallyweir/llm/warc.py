@@ -39,7 +39,9 @@ INDEX_SUFFIX = ".index.jsonl.gz"
 _CATALOGUE = "archive string, record_id string, page_id long, payload_bytes long, payload_digest string"
 _REPORT = "source string, archive string, records long, bytes long, error string"
 _INDEX = "archive string, offset long, length long, record_id string, record_type string, url string"
-_RECORDS = "record_id string, record_type string, page_id long, url string, date string, refers_to string, payload binary"
+_RECORDS = (
+    "record_id string, record_type string, page_id long, url string, date string, refers_to string, payload binary"
+)
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAME = 31
 _STREAM_LEVEL = 1
@@ -174,7 +176,8 @@ def normalise(archives: DataFrame, folder: str, revisits: DataFrame | None = Non
     folder = _new_folder(spark, folder)
     jobs = archives.select("archive").dropna().distinct()
     if revisits is not None:
-        per_archive = revisits.groupBy("archive").agg(F.collect_list(F.array("record_id", "refers_to")).alias("revisits"))
+        references = F.collect_list(F.array("record_id", "refers_to"))
+        per_archive = revisits.groupBy("archive").agg(references.alias("revisits"))
         jobs = jobs.join(per_archive, "archive", "left")
     jobs = materialize(jobs, "warc-jobs")
     archive_count = jobs.count()
@@ -189,7 +192,7 @@ def normalise(archives: DataFrame, folder: str, revisits: DataFrame | None = Non
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record of a normalised folder: ``archive``, ``offset``, ``length``, ``record_id``, ``record_type``, ``url``."""
+    """Per record of a normalised folder: its ``archive``, ``offset`` and ``length``, and its id, type and URL."""
     return spark.read.schema(_INDEX).option("pathGlobFilter", f"*{INDEX_SUFFIX}").json(folder)
 
 
@@ -206,12 +209,13 @@ def read_records(spark: SparkSession, folder: str, entries: DataFrame | None = N
                 archive = io.BufferedReader(raw, 1 << 16)
                 for member in members:
                     archive.seek(member["offset"])
-                    record = next(parse_records(io.BytesIO(zlib.decompress(archive.read(member["length"]), _GZIP_FRAME))))
-                    page_id = record.field("Page-ID")
+                    content = zlib.decompress(archive.read(member["length"]), _GZIP_FRAME)
+                    record = next(parse_records(io.BytesIO(content)))
+                    page_id = record.field("Page-ID") or ""
                     yield {
                         "record_id": record.field("WARC-Record-ID"),
                         "record_type": record.field("WARC-Type"),
-                        "page_id": int(page_id) if page_id else None,
+                        "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
                         "url": _readable(record.field("WARC-Target-URI")),
                         "date": record.field("WARC-Date"),
                         "refers_to": record.field("WARC-Refers-To"),

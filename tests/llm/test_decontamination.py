@@ -47,7 +47,8 @@ def test_alignments_equal_the_textbook_and_lie_where_they_say():
     parts, passages = chance.integers(2, 7, (60, 12), np.uint64), chance.integers(2, 7, (60, 30), np.uint64)
     for part, passage, worth, start, end in zip(parts, passages, *decontamination.smith_waterman(parts, passages)):
         assert worth == textbook_alignment(part, passage) == textbook_alignment(part, passage[start:end])
-        assert worth > max(textbook_alignment(part, passage[start : end - 1]), textbook_alignment(part, passage[start + 1 : end]))
+        narrower = passage[start : end - 1], passage[start + 1 : end]
+        assert all(textbook_alignment(part, stretch) < worth for stretch in narrower)
 
 
 def test_edited_items_are_found_wherever_they_stand_and_clean_documents_are_not(spark):
@@ -64,7 +65,7 @@ def test_edited_items_are_found_wherever_they_stand_and_clean_documents_are_not(
     for number in range(200):
         copy = " ".join(edits[number // 40](at, word) for at, word in enumerate(items[number % 40].split()))
         planted[1000 + number] = f"{prose(chance, 3 * number)} {copy} {prose(chance, number % 3 * 90)}"
-    clean = [(2000 + number, f"{prose(chance, 300)} {' '.join(item.split()[:5])} end") for number, item in enumerate(items)]
+    clean = [(2000 + at, f"{prose(chance, 300)} {' '.join(item.split()[:5])} end") for at, item in enumerate(items)]
     docs = documents(spark, [*planted.items(), *clean, *odd_rows()])
 
     leaks = decontamination.find_leaks(docs, items_of(spark, [*items, None, "", "said twice over"])).collect()

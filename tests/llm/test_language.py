@@ -35,7 +35,7 @@ def test_backpropagation_through_time_equals_finite_differences():
 
     for place, gradient in enumerate(gru.gradients(network, symbols, classes)):
         nudge = 1e-6 * chance.normal(size=gradient.shape) * (place > 0 or network.inputs != 0)
-        up, down = ([weights + sign * nudge if at == place else weights for at, weights in enumerate(network)] for sign in (1, -1))
+        up, down = ([*network[:place], network[place] + sign * nudge, *network[place + 1 :]] for sign in (1, -1))
         assert (loss(up) - loss(down)) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 
 
@@ -87,7 +87,8 @@ def test_little_or_nothing_to_learn_from(spark, rows, expected):
 
 
 def test_the_sample_is_bounded_balanced_and_the_same_for_any_partitioning(spark):
-    rows = spark.range(9000).selectExpr("if(id < 5, 'rare', if(id < 900, 'some', 'most')) as label", "least(id, 6000) as x")
+    label = "if(id < 5, 'rare', if(id < 900, 'some', 'most')) as label"
+    rows = spark.range(9000).selectExpr(label, "least(id, 6000) as x")
     first, second = (bag(balanced_sample(part, ["x"], 90, 0).rows, "*") for part in (rows, rows.repartition(3)))
     assert first == second and set(first.values()) == {1}
     assert pd.Series(label for label, _ in first).value_counts().to_dict() == {"most": 30, "some": 30, "rare": 5}

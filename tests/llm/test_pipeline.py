@@ -39,5 +39,6 @@ def test_each_stage_removes_its_planted_documents(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [checked(*stage) for stage in corpus_pipeline.STAGES])
     encoded = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
     library = sentencepiece.SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
-    assert [(row.doc_id, row.ids) for row in encoded] == [(key, library.encode(text, add_eos=True)) for key, text, _ in clean]
+    expected = [(key, library.encode(text, add_eos=True)) for key, text, _ in clean]
+    assert [(row.doc_id, row.ids) for row in encoded] == expected
     assert not planted

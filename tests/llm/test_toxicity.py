@@ -44,7 +44,8 @@ def test_the_offending_sentences_are_pointed_out_even_at_the_end_of_a_long_text(
 def test_a_document_is_the_noisy_or_of_its_sentences(spark, model):
     unsure = model._replace(weights=model.weights * 0.7)
     texts = ["er blorp", "an fumwit re", "he on", "er blorp. an fumwit re! he on"]
-    *parts, whole = (row.score for row in toxicity.score(documents(spark, enumerate(texts)), unsure).sort("doc_id").collect())
+    scored = toxicity.score(documents(spark, enumerate(texts)), unsure)
+    *parts, whole = (row.score for row in scored.sort("doc_id").collect())
     assert whole == pytest.approx(1 - np.prod(1 - np.array(parts))) and max(parts) < whole < 1
 
 

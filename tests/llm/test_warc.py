@@ -93,7 +93,8 @@ def test_foreign_archives_are_kept_byte_for_byte_and_damage_is_reported(spark, t
         (source / name).write_bytes(content)
     report = warc.normalise(warc.list_archives(spark, str(source)), str(tmp_path / "out")).collect()
     outcomes = {Path(row.source).name.split(".")[0]: (row.records, bool(row.error)) for row in report}
-    sound, broken = dict.fromkeys(("stream", "members", "plain"), (2, False)), dict.fromkeys(("cut", "unfinished"), (1, True))
+    sound = dict.fromkeys(("stream", "members", "plain"), (2, False))
+    broken = dict.fromkeys(("cut", "unfinished"), (1, True))
     assert outcomes == sound | broken | {"garbage": (0, True)}
     for row in report:
         assert list(members((tmp_path / "out" / Path(row.archive).name).read_bytes())) == FOREIGN[: row.records]
