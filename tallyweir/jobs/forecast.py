@@ -73,7 +73,8 @@ def forecast(examples: Examples, warehouse: Warehouse, learners: ValueLearners =
         }
     )["models"]
 
-    importances = importance_table(warehouse.spark, {"forest": models["forest"].model}, everything.names(examples.names))
+    input_names = everything.names(examples.names)
+    importances = importance_table(warehouse.spark, {"forest": models["forest"].model}, input_names)
     tables = {"forecast_backtest": _backtest(models, examples), "forecast_importances": importances}
     backtest = warehouse.write_all(tables)["forecast_backtest"]
     artifacts = {name: model.to_artifact(examples.names) for name, model in models.items()}

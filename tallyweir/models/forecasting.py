@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.concurrency import run_together
@@ -102,7 +102,7 @@ class Inputs(NamedTuple):
 
     def names(self, history_names: Sequence[str]) -> list[str]:
         """Their names, in the same order."""
-        return [*(history_names[position] for position in self.positions), *(f"{name}_lag1" for name in self.categories)]
+        return [history_names[position] for position in self.positions] + [f"{name}_lag1" for name in self.categories]
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,8 @@ def with_stratified_folds(rows: DataFrame, label: str, order: skew.Ordering, fol
     """
     sizes = rows.groupBy(label).count()
     ends = skew.with_running_sums(sizes, [], skew.at_random(SEED, label), {"class_end": F.col("count")})
-    starts = materialize_lookup(ends.select(label, (F.col("class_end") - F.col("count")).alias("class_start")), "classes")
+    start = (F.col("class_end") - F.col("count")).alias("class_start")
+    starts = materialize_lookup(ends.select(label, start), "class-starts")
     ranked = skew.attach(skew.with_position(rows, [label], order), starts, [label])
 
     size, run_end, fold = F.col("group_size"), F.lit(0), F.lit(1)

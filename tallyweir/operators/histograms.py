@@ -11,7 +11,7 @@ from tallyweir.operators.skew import attach
 
 
 def equal_width_bins(rows: DataFrame, keys: Sequence[str], value: str, bins: Column, units: int) -> DataFrame:
-    """Per group and occupied bin: ``bin_no`` from 1, its edges, its ``count``, and the group's ``lowest`` and ``highest``.
+    """Per group and occupied bin: ``bin_no`` from 1, edges, ``count``, and the group's ``lowest`` and ``highest``.
 
     ``value`` is a whole number of which ``units`` make one, so a value on an edge goes exactly to the upper bin.
     ``bins`` may depend on the keys.

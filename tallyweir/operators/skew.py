@@ -94,7 +94,7 @@ def with_running_sums(
         up_to_row = group.orderBy(*order.columns).rowsBetween(Window.unboundedPreceding, 0)
         frames = {"": up_to_row, "_total": group}
         return rows.withColumns(
-            {name + suffix: F.sum(value).over(frame) for suffix, frame in frames.items() for name, value in values.items()}
+            {name + suffix: F.sum(values[name]).over(frame) for suffix, frame in frames.items() for name in values}
         )
 
     level = len(order.blocks)
@@ -103,7 +103,9 @@ def with_running_sums(
     blocked = rows.withColumns(blocks)
 
     own = {name: F.col(f"_own{level}_{name}") for name in values}
-    block_sums = blocked.groupBy(*block_keys).agg(*[F.sum(v).alias(f"_own{level}_{name}") for name, v in values.items()])
+    block_sums = blocked.groupBy(*block_keys).agg(
+        *[F.sum(value).alias(f"_own{level}_{name}") for name, value in values.items()]
+    )
     coarser = Ordering(list(blocks), [F.col(name) for name in list(blocks)[:-1]])
     starts = with_running_sums(block_sums, keys, coarser, own).select(
         *block_keys,

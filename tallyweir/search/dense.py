@@ -1,7 +1,7 @@
 """Approximate cosine neighbours among dense vectors, with every vector as a query.
 
 The vectors are filed in a k-means tree. Its cells have a bounded number of children and its leaves a set size, so it
-gets deeper as the corpus grows, and every level is a table. A query goes down the tree and keeps a *beam* of the closest
+gets deeper as the corpus grows, and every level is a table. A query goes down it and keeps a *beam* of the closest
 cells at each level. How wide that beam has to be is measured on a sample against exact search, so clustered
 embeddings cost the same per query at any size, and unstructured ones still reach the wanted recall.
 """
@@ -70,7 +70,9 @@ def _closest(visits: DataFrame, members: DataFrame, count: int, others_only: boo
     """Each query's ``count`` closest members, be they centroids or vectors, of all the cells that it visits."""
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_pairs(queries, candidates, count, others_only) if len(queries) and len(candidates) else pa.table({})
+        if not len(queries) or not len(candidates):
+            return pa.table({})
+        return _best_pairs(queries, candidates, count, others_only)
 
     tiles = in_tiles(Side(visits, "vec_id", TILE_ROWS), Side(members, "vec_id", TILE_ROWS), key="cell")
     return _ranked(tiles.applyInArrow(search, _PAIR_SCHEMA), count)
@@ -136,7 +138,7 @@ class CellTree:
         return visits
 
     def beam_for(self, count: int, recall: float, seed: int = SEED) -> int:
-        """A beam that always finds ``count`` other vectors, and the share ``recall`` of a sample's true neighbours."""
+        """A beam that finds the share ``recall`` of the ``count`` true neighbours of sampled queries."""
         sample = materialize(random_rows(self.filed.drop("cell"), "vec_id", _CALIBRATION_QUERIES, seed + 1), "sample")
         queries = sample.toArrow()
 
@@ -146,9 +148,7 @@ class CellTree:
 
         truth = _ranked(self.filed.mapInArrow(scan, _PAIR_SCHEMA), count).select("query_id", "cell")
         truth = materialize(truth.toDF("vec_id", "cell"), "true-neighbours")
-        emptiest = self.filed.groupBy("cell").count().orderBy("count").limit(count + 1).collect()
-        beam = int(np.searchsorted(np.cumsum([row["count"] for row in emptiest]), count + 1)) + 1
-        allowed_misses = (1 - recall) * truth.count()
+        beam, allowed_misses = 1, (1 - recall) * truth.count()
         while truth.join(self.visits(sample, beam), truth.columns, "left_anti").count() > allowed_misses:
             beam *= 2
         return beam
@@ -159,5 +159,12 @@ def nearest_neighbours(vectors: DataFrame, count: int = 8, recall: float = 0.96,
     # Ties go to the lower id, so of many copies of a vector only the first few can ever be a match.
     corpus = materialize(top_per_group(vectors, ["point"], ["vec_id"], count + 1).drop("rank"), "corpus")
     tree = CellTree.build(corpus, seed)
-    visits = tree.visits(vectors, tree.beam_for(count, recall, seed))
-    return _closest(visits, tree.filed, count, others_only=True).select("query_id", "hit_rank", "match_id", "score")
+    beam = tree.beam_for(count, recall, seed)
+    hits = materialize(_closest(tree.visits(vectors, beam), tree.filed, count, others_only=True), "hits")
+    served = hits.where(F.col("hit_rank") == count).select("query_id")
+    short = materialize(vectors.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short-of-hits")
+    if beam <= count and not short.isEmpty():
+        # These queries met only tiny leaves. No leaf is empty, so one more leaf than hits is always enough.
+        again = _closest(tree.visits(short, count + 1), tree.filed, count, others_only=True)
+        hits = hits.join(served, "query_id", "left_semi").unionByName(again)
+    return hits.select("query_id", "hit_rank", "match_id", "score")

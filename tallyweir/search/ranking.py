@@ -1,15 +1,14 @@
 """Exact top-k cosine search over sparse vectors, within each account.
 
 Equal questions of an account are searched once. The account's documents are dealt into shards of
-bounded size, and each shard is indexed by term inside its task, so a question only touches the
-documents that share a term with it. Only a shard's k best hits per question leave the task, never
-the pairs, and a large account is spread over as many tasks as it has shards.
+bounded size. A task keeps only the terms that its questions use, drops the documents that then equal
+k earlier ones, and scores the rest block by block as a matrix product. A question skips every block
+whose highest term weights cannot beat its k-th hit. Only a shard's k best hits per question leave
+the task, never the pairs, and a large account is spread over as many tasks as it has shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,40 +22,46 @@ SCORE_DECIMALS = 6
 DOCUMENTS_PER_TILE = 50_000
 QUERIES_PER_TILE = 10_000
 
+_DOCUMENTS_PER_BLOCK = 256
+
+
+def _entries(rows: pa.Table, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place in the sorted ``terms`` and the weight of each entry of sparse vectors that is among them."""
+    found, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("dimensions", "weights"))
+    owners, used = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["dimensions"])), np.isin(found, terms)
+    return owners[used], np.searchsorted(terms, found[used]), weights[used]
+
+
+def _dense(rows: pa.Table, terms: np.ndarray) -> np.ndarray:
+    owners, places, weights = _entries(rows, terms)
+    matrix = np.zeros((len(rows), len(terms)))
+    matrix[owners, places] = weights
+    return matrix
 
-def _postings(documents: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per dimension, the positions of the documents that have it and their weights."""
-    vectors = documents["dimensions"].combine_chunks()
-    dimensions = vectors.flatten().to_numpy()
-    order = np.argsort(dimensions, kind="stable")
-    owners = vectors.value_parent_indices().to_numpy()[order]
-    weights = documents["weights"].combine_chunks().flatten().to_numpy()[order]
-    present, starts, lengths = np.unique(dimensions[order], return_index=True, return_counts=True)
-    spans = map(slice, starts.tolist(), (starts + lengths).tolist())
-    return {dimension: (owners[span], weights[span]) for dimension, span in zip(present.tolist(), spans)}
-
-
-def _hits(queries: list[dict], documents: pa.Table, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query, the positions and rounded scores of the best documents, ties to the earlier one."""
-    postings, scores = _postings(documents), np.zeros(len(documents))
-    stand_ins = np.arange(min(count, len(documents)))
-    for query in queries:
-        shared = [term for term in query["terms"] if term["dimensions"] in postings]
-        lists = [stand_ins]
-        for term in shared:
-            owners, weights = postings[term["dimensions"]]
-            scores[owners] += term["weights"] * weights
-            lists.append(owners)
-        touched = np.concatenate(lists)
-        found = scores[touched]
-        # A document is listed at most once per list, so this many entries hold enough distinct ones.
-        enough = min(count * len(lists), len(touched))
-        bar = np.partition(found, -enough)[-enough] - 2 * 10.0**-SCORE_DECIMALS
-        contenders = np.unique(touched[found >= bar])
-        rounded = scores[contenders].round(SCORE_DECIMALS)
-        best = np.lexsort((contenders, -rounded))[:count]
-        yield contenders[best], rounded[best]
-        scores[touched] = 0
+
+def _contenders(documents: pa.Table, terms: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the first ``count`` of each group of documents that have the same weights in these terms."""
+    owners, places, weights = _entries(documents, terms)
+    signatures = np.bincount(owners, weights * np.random.default_rng(0).normal(size=len(terms))[places], len(documents))
+    order = np.argsort(signatures, kind="stable")
+    return np.sort(order[np.arange(len(order)) - np.searchsorted(signatures[order], signatures[order]) < count])
+
+
+def _hits(queries: pa.Table, documents: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the positions and rounded scores of the best documents, ties to the earlier one.
+
+    A hit is one integer, its score in millionths and then its distance from the end, so the largest are the best.
+    """
+    terms, size, unit = np.unique(pc.list_flatten(queries["dimensions"])), len(documents), 10**SCORE_DECIMALS
+    asked, contenders = _dense(queries, terms) * unit, _contenders(documents, terms, count)
+    best = np.full((len(queries), min(count, size)), -1)
+    for begin in range(0, len(contenders), _DOCUMENTS_PER_BLOCK):
+        positions = contenders[begin : begin + _DOCUMENTS_PER_BLOCK]
+        block = _dense(documents.select(["dimensions", "weights"]).take(positions), terms)
+        hopeful = np.flatnonzero(asked @ block.max(axis=0) > best.min(axis=1) // size + 0.25)
+        offered = np.rint(asked[hopeful] @ block.T).astype(np.int64) * size + (size - 1 - positions)
+        best[hopeful] = np.partition(np.hstack([best[hopeful], offered]), len(positions))[:, len(positions) :]
+    return (size - 1 - best % size).ravel(), (best // size / unit).ravel()
 
 
 def best_matches(questions: DataFrame, documents: DataFrame, count: int) -> DataFrame:
@@ -69,18 +74,17 @@ def best_matches(questions: DataFrame, documents: DataFrame, count: int) -> Data
     def search_tile(queries: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(queries) or not len(shard):
             return pa.table({})
-        asked, found = queries.select(["terms"]).to_pylist(), []
+        found = []
         for collection in shard["collection"].unique():
             shelf = shard.filter(pc.equal(shard["collection"], collection)).sort_by("doc_key")
-            positions, scores = map(np.concatenate, zip(*_hits(asked, shelf, count)))
+            positions, scores = _hits(queries, shelf, count)
             query_ids = np.repeat(queries["query_id"].to_numpy(), min(count, len(shelf)))
             hits = shelf.select(shown).take(positions)
             found.append(hits.append_column("query_id", pa.array(query_ids)).append_column("score", pa.array(scores)))
         return pa.concat_tables(found)
 
-    same_query, shown = ["account_id", "terms"], ["collection", "doc_key", "doc_text"]
-    terms = F.arrays_zip("dimensions", "weights").alias("terms")
-    vectors = materialize(questions.select("message_id", "account_id", terms), "questions")
+    same_query, shown = ["account_id", "dimensions", "weights"], ["collection", "doc_key", "doc_text"]
+    vectors = materialize(questions.select("message_id", *same_query), "questions")
     distinct = vectors.groupBy(*same_query).agg(F.min("message_id").alias("query_id"))
     tiles = in_tiles(
         Side(distinct, "query_id", QUERIES_PER_TILE),
@@ -89,4 +93,5 @@ def best_matches(questions: DataFrame, documents: DataFrame, count: int) -> Data
     )
     offered = tiles.applyInArrow(search_tile, f"{documents.select(*shown).schema.toDDL()}, query_id long, score double")
     best = top_per_group(offered, ["query_id", "collection"], [F.desc("score"), "doc_key"], count, "hit_rank")
-    return attach(attach(vectors, distinct, same_query), best, ["query_id"], "inner").drop("terms", "query_id")
+    asked = attach(vectors, distinct, same_query).drop("dimensions", "weights")
+    return attach(asked, best, ["query_id"], "inner").drop("query_id")

@@ -54,7 +54,9 @@ def _first_deliveries(rows: DataFrame, number: int, warehouse: Warehouse, seen_t
     return fresh
 
 
-def _start(name: str, feed: Feed, warehouse: Warehouse, apply_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def _start(
+    name: str, feed: Feed, warehouse: Warehouse, apply_batch: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
     def apply_first_deliveries(rows: DataFrame, number: int) -> None:
         apply_batch(_first_deliveries(rows, number, warehouse, f"{name}_seen_ids"), number)
 

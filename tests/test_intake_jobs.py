@@ -63,11 +63,16 @@ def test_a_year_of_loads_is_filtered_in_the_scan(books):
 
 def test_feature_tables_are_stored_and_features_that_fail_their_checks_replace_nothing(spark, warehouse):
     good, no_corrections = entry(1, "2025-01-04", "A", -20.0), table(spark, "category_corrections")
-    feature_tables.build(table(spark, "bank_transactions", [good, entry(2, None, " ", -1.0)]), NO_RULES, no_corrections, warehouse)
+
+    def build(*rows):
+        feature_tables.build(table(spark, "bank_transactions", rows), NO_RULES, no_corrections, warehouse)
+
+    build(good, entry(2, None, " ", -1.0))
     with pytest.raises(SchemaError, match="no_nulls"):
-        feature_tables.build(table(spark, "bank_transactions", [good | {"entry_id": None}]), NO_RULES, no_corrections, warehouse)
+        build(good | {"entry_id": None})
     (row,), (refused,) = warehouse.read("feature_matrix").collect(), warehouse.read("ledger_quarantine").collect()
-    assert set(features.CATEGORY_INPUTS) < set(row.asDict()) and warehouse.read("features_full").first()["entry_id"] == 1
+    assert set(features.CATEGORY_INPUTS) < set(row.asDict())
+    assert warehouse.read("features_full").first()["entry_id"] == 1
     assert (row["is_weekend"], row["is_round_number"], row["monthly_net"]) == (1, 1, -20)
     assert (refused["entry_id"], refused["broken_rules"]) == (2, ["date_in_range", "description_filled"])
 

@@ -55,4 +55,5 @@ def test_the_advisor_still_quotes_forecasts(spark, inventive):
 def test_the_confusion_matrix_is_a_full_square(spark):
     pairs = spark.range(CATEGORIES).selectExpr("string(id) as truth", "'0' as guess")
     matrix = metrics.confusion_matrix(metrics.confusion_counts(pairs, "truth", "guess"))
-    assert tuple(matrix.selectExpr("count(*)", "sum(pair_count)", "sum(row_share)").first()) == (CATEGORIES**2, 3000, 3000)
+    totals = matrix.selectExpr("count(*)", "sum(pair_count)", "sum(row_share)").first()
+    assert tuple(totals) == (CATEGORIES**2, CATEGORIES, CATEGORIES)

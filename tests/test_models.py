@@ -73,7 +73,8 @@ def test_constant_and_perfect_inputs_get_the_extreme_scores(spark):
     categories = small_table(spark, zip(["zero", "same", "once", "never"]), "category string")
     examples = Examples(["flat", "line", "zigzag"], small_table(spark, rows, schema), categories)
     scores = {row["feature"].removesuffix("_lag1"): row["f_score"] for row in examples.ranking().collect()}
-    assert scores == pytest.approx({"flat": 0, "line": np.inf, "zigzag": 0, "zero": 0, "same": 0, "once": 3, "never": 0})
+    unrelated = dict.fromkeys(("flat", "zigzag", "zero", "same", "never"), 0)
+    assert scores == pytest.approx({"line": np.inf, "once": 3, **unrelated})
 
 
 def test_time_folds_expand_and_end_with_the_last_month():
@@ -90,7 +91,8 @@ def test_texts_without_terms_give_an_empty_vocabulary_and_zero_vectors(spark):
 
 
 def test_dense_weights_put_every_term_in_its_place(spark):
-    rows = small_table(spark, [([], []), ([0, 1, 4], [0.1, 0.2, 0.3]), ([2], [1.0])], "dimensions array<int>, weights array<double>")
+    vectors = [([], []), ([0, 1, 4], [0.1, 0.2, 0.3]), ([2], [1.0])]
+    rows = small_table(spark, vectors, "dimensions array<int>, weights array<double>")
     dense = [row[0] for row in rows.select(Vocabulary([], [], 0).dense_weights(5)).collect()]
     assert dense == [[0] * 5, [0.1, 0.2, 0, 0, 0.3], [0, 0, 1, 0, 0]]
 

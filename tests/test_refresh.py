@@ -16,7 +16,8 @@ from tests.comparing import assert_same_rows
 
 def test_the_stored_tables_equal_a_fresh_run(spark, books, data_dir, warehouse):
     report = refresh_credit_profiles(spark, data_dir, warehouse.root)
-    fresh = categories.categorize(ledger.clean(warehouse.read("ledger")), books.rules, books.table("category_corrections"))
+    merged = ledger.clean(warehouse.read("ledger"))
+    fresh = categories.categorize(merged, books.rules, books.table("category_corrections"))
     assert_same_rows(warehouse.read(refresh.CATEGORIZED_LEDGER).select(*fresh.columns), fresh)
     assert_same_rows(warehouse.read("monthly_credit"), credit.full_profile(fresh, books.savings_months))
     assert_same_rows(report, refresh.profile_changes(books.stored_profile, warehouse.read("monthly_credit")))
@@ -33,7 +34,8 @@ def test_a_stopped_refresh_is_rerun_and_a_repeated_one_changes_nothing(spark, wa
         for movements in [[f"01/0{month} {text} 01/0{month} 01/0{month} - 1,00" for text in texts]]
         for line in page(f"releve_20250{month}28-1.pdf", 1, ["DETAIL DES OPERATIONS", *movements])
     ]
-    inputs = table(spark, "bank_transactions", old), table(spark, "statement_lines", lines), table(spark, "statement_grids")
+    given = {"bank_transactions": old, "statement_lines": lines, "statement_grids": []}
+    inputs = [table(spark, name, rows) for name, rows in given.items()]
     lookups = RuleBook([]), table(spark, "category_corrections"), savings.monthly(table(spark, "savings_movements"))
 
     def run():

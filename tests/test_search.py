@@ -82,7 +82,8 @@ def test_the_work_per_query_stays_flat_as_clustered_vectors_grow(spark, monkeypa
         matrix = np.repeat(chance.normal(size=(clusters, 64)), 20, axis=0) + chance.normal(0, 0.2, (20 * clusters, 64))
         vectors = small_table(spark, enumerate(matrix.tolist()), "vec_id long, point array<float>")
         tree = dense.CellTree.build(vectors)
-        pairs = tree.visits(vectors, tree.beam_for(8, 0.96)).join(tree.filed.selectExpr("cell", "vec_id as other"), "cell")
+        members = tree.filed.selectExpr("cell", "vec_id as other")
+        pairs = tree.visits(vectors, tree.beam_for(8, 0.96)).join(members, "cell")
         total, of_own_cluster = pairs.selectExpr("count(*)", "count_if(vec_id div 20 = other div 20)").first()
         assert len(tree.levels) == 2 and of_own_cluster >= 0.9 * 20 * len(matrix)
         compared.append(total / len(matrix))
@@ -106,7 +107,8 @@ def test_the_sentence_model_is_read_from_its_table(spark):
     rows = embed_documents_neural(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").toPandas()
     vectors = np.vstack(rows["embedding"])
     assert set(rows["backend"]) == {"sentence_model"} and vectors.shape[1] == 64
-    assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5) and len(np.unique(vectors, axis=0)) > len(rows) / 2
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5)
+    assert len(np.unique(vectors, axis=0)) > len(rows) / 2
 
 
 def test_a_missing_sentence_model_falls_back_to_term_weights(spark, data_dir, tmp_path, caplog):

@@ -44,7 +44,8 @@ def test_refused_writes_leave_the_table_alone(spark, warehouse):
 
 
 def test_a_failed_replace_leaves_the_old_table_and_the_old_model(spark, warehouse):
-    failing, store = spark.range(0, 4, 1, 4).selectExpr("if(id = 2, raise_error('broken'), id) as id"), ModelStore(warehouse)
+    failing = spark.range(0, 4, 1, 4).selectExpr("if(id = 2, raise_error('broken'), id) as id")
+    store = ModelStore(warehouse)
     for version in range(3):
         warehouse.write("things", rows_of(spark, ("a", version, "x")))
         store.save("m", {"item": Artifact({"version": version}, table=spark.range(version))}, "0" * 16, {})

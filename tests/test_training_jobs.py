@@ -116,7 +116,8 @@ def test_loan_decisions_use_the_full_ensemble_and_reports_state_their_figures(sp
     }
     for row in decisions:
         for name, (pattern, factor, step) in stated.items():
-            assert float(re.search(pattern, row["report_text"])[1]) == pytest.approx(factor * row[name], abs=0.501 * step)
+            figure = float(re.search(pattern, row["report_text"])[1])
+            assert figure == pytest.approx(factor * row[name], abs=0.501 * step)
 
     saved = ModelStore(warehouse).load("loan_models")
     boosted, forest = saved["boosted"].model, saved["forest"].model
@@ -125,7 +126,8 @@ def test_loan_decisions_use_the_full_ensemble_and_reports_state_their_figures(sp
 
 
 def test_cross_validation_predicts_every_training_row_from_the_other_folds(books, warehouse):
-    learners = [small({"forest": task["forest"]}) for task in (category_models.NUMERIC_LEARNERS, credit_models.LEARNERS)]
+    tasks = category_models.NUMERIC_LEARNERS, credit_models.LEARNERS
+    learners = [small({"forest": task["forest"]}) for task in tasks]
     rows = cross_validation.cross_validate(books.stored_features, books.stored_profile, warehouse, *learners).toPandas()
     train = category_models.split_by_time(books.stored_features).where("split = 'train'").toPandas()
     assert sorted(rows.query("task == 'category'")["row_key"]) == sorted(train["entry_id"].astype(str))

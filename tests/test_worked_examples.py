@@ -130,7 +130,7 @@ def test_the_valid_dates_are_a_setting_and_an_argument(spark):
 
 
 def test_monthly_aggregates_and_their_quick_score(household):
-    shown = ("year_month", "monthly_net", "tx_count", "avg_tx_amount", "savings_rate", "credit_score", "credit_risk_label")
+    shown = "year_month monthly_net tx_count avg_tx_amount savings_rate credit_score credit_risk_label".split()
     assert values(ledger.monthly_aggregates(household), *shown) == [
         ("2025-01", 1000, 5, 600, 0.5, 80, "LOW_RISK"),
         ("2025-02", -300, 2, 650, -0.6, 15, "HIGH_RISK"),
@@ -138,10 +138,15 @@ def test_monthly_aggregates_and_their_quick_score(household):
 
 
 def test_transaction_and_debit_features(household):
-    full = features.transaction_features(household, ledger.monthly_aggregates(household)).where("entry_id in (3, 4, 6, 7)")
+    full = features.transaction_features(household, ledger.monthly_aggregates(household))
     shown = ("entry_id", "rolling_7d_spend", "rolling_30d_spend", "day_of_week", "is_weekend", "category_encoded")
-    assert values(full, *shown) == [(3, 860, 860, 3, 0, 0), (4, 200, 1000, 4, 0, 0), (6, 0, 1000, 5, 1, 2), (7, 800, 1000, 6, 1, 1)]
-    shown = ("entry_id", "amount_vs_monthly_avg", "amount_vs_cat_avg", "amount_z_in_cat", "days_since_last", "tx_same_day")
+    assert values(full.where("entry_id in (3, 4, 6, 7)"), *shown) == [
+        (3, 860, 860, 3, 0, 0),
+        (4, 200, 1000, 4, 0, 0),
+        (6, 0, 1000, 5, 1, 2),
+        (7, 800, 1000, 6, 1, 1),
+    ]
+    shown = "entry_id amount_vs_monthly_avg amount_vs_cat_avg amount_z_in_cat days_since_last tx_same_day".split()
     assert values(features.debit_features(household), *shown) == [
         (2, 3.2, 1, 0, 0, 1),
         (3, 0.24, 1.5, 0.7071, 6, 1),
@@ -152,7 +157,8 @@ def test_transaction_and_debit_features(household):
 
 
 def test_every_feature_rule_counts_its_own_bad_rows(spark):
-    rows = [("DEBIT", 0.0, 1, 0), ("CREDIT", 1.0, 12, 6), ("BOTH", -1.0, 0, 7), ("DEBIT", None, 13, -1), ("DEBIT", 1.0, 13, 0)]
+    rows = [("DEBIT", 0.0, 1, 0), ("CREDIT", 1.0, 12, 6)]
+    rows += [("BOTH", -1.0, 0, 7), ("DEBIT", None, 13, -1), ("DEBIT", 1.0, 13, 0)]
     rows = small_table(spark, rows, "tx_type string, abs_amount double, month int, day_of_week int")
     assert dict(values(validation.feature_failures(rows), "rule", "failures")) == {
         "no_nulls": 1,
@@ -185,12 +191,14 @@ def test_payers_and_salaries(spark):
         ("Acme", 2500, 1),
         ("Autre", 50, None),
     ]
-    assert values(payers.salary_payments(rows, RULES), "recency_rank", "credit", "salary_mean") == [(1, 500, 1250), (2, 2000, 1250)]
+    salaries = values(payers.salary_payments(rows, RULES), "recency_rank", "credit", "salary_mean")
+    assert salaries == [(1, 500, 1250), (2, 2000, 1250)]
 
 
 def test_true_income_counts_pay_that_passes_through_savings_once(spark):
-    pay = [entry(n, f"{month}-05", "PAY", 300.0) for n, month in enumerate(["2024-08", "2024-09", "2024-10", "2024-11"])]
-    saved = movements(spark, ("2024-10-01", 1000.0), ("2024-10-02", -200.0), ("2024-11-01", 2000.0), ("2024-11-02", -900.0))
+    pay = [entry(month, f"2024-{month:02}-05", "PAY", 300.0) for month in range(8, 12)]
+    flows = {"2024-10-01": 1000.0, "2024-10-02": -200.0, "2024-11-01": 2000.0, "2024-11-02": -900.0}
+    saved = movements(spark, *flows.items())
     months = credit.true_income(ledger.clean(table(spark, "bank_transactions", pay)), savings.monthly(saved))
     assert values(months, "year_month", "income", "income_basis") == [
         ("2024-08", 300, "checking"),
@@ -204,7 +212,7 @@ def test_true_income_counts_pay_that_passes_through_savings_once(spark):
 
 def test_the_credit_profile(spark, household):
     profile = credit.full_profile(household, savings.monthly(movements(spark)))
-    shown = ("dscr", "savings_rate", "essential_ratio", "expense_volatility", "spend_trend", "credit_score", "credit_label")
+    shown = "dscr savings_rate essential_ratio expense_volatility spend_trend credit_score credit_label".split()
     assert values(profile, "year_month", *shown) == [
         ("2025-01", 16.6667, 0.5, 1, 0, 0, 100, "LOW_RISK"),
         ("2025-02", 10, -0.6, 1, 141.4214, -200, 53, "HIGH_RISK"),
@@ -247,19 +255,23 @@ def test_loan_prices_criteria_and_schedules(spark):
     ]
     requests = table(spark, "loan_requests", [form | {"request_id": number} for number, form in enumerate(forms)])
     assessed = loans.assess(requests).orderBy("request_id").collect()
-    assert [(row.tests_passed, row.verdict) for row in assessed] == [(4, "SOLID"), (4, "SOLID"), (1, "RISKY"), (3, "AVERAGE"), (2, "AVERAGE")]
+    verdicts = [(row.tests_passed, row.verdict) for row in assessed]
+    assert verdicts == [(4, "SOLID"), (4, "SOLID"), (1, "RISKY"), (3, "AVERAGE"), (2, "AVERAGE")]
     prices = [assessed[0][name] for name in ("loan_payment", "monthly_payment", "total_interest", "max_loan")]
     assert prices == pytest.approx([1043.93, 1088.93, 70_542.60, 241_396.08], abs=0.01)
     balances = loans.amortization_schedule(requests).where("request_id < 2 and month_no in (1, 240)")
-    assert values(balances, "request_id", "month_no", "remaining_balance") == [(0, 1, 179_481.0725), (0, 240, 0), (1, 1, 35_700)]
+    expected = [(0, 1, 179_481.0725), (0, 240, 0), (1, 1, 35_700)]
+    assert values(balances, "request_id", "month_no", "remaining_balance") == expected
 
 
 def test_text_lines_and_packed_cells_are_unpacked(spark):
-    texts = ["DETAIL DES OPERATIONS", "03/01 VIREMENT 02/01 03/01 1 200,50", "ACME", "04/01 CAFE 04/01 04/01 2,00", "SOLDE 9"]
+    texts = ["DETAIL DES OPERATIONS", "03/01 VIREMENT 02/01 03/01 1 200,50", "ACME"]
+    texts += ["04/01 CAFE 04/01 04/01 2,00", "SOLDE 9"]
     cells = ["05/01\n06/01\n07/01", "A\nTOTAL 1\nB\nC\nD", "04/01", None, "1 000,00\n0,00\n2,00", "0,00\n0,00\n5,50"]
     lines = table(spark, "statement_lines", page("releve_20250131-1.pdf", 1, texts))
     grids = table(spark, "statement_grids", grid_page("releve_20230131-1.pdf", 1, [cells]))
-    assert values(statements.parse_checking(lines, grids, RULES), "date_operation", "description", "amount", "tx_type") == [
+    parsed = statements.parse_checking(lines, grids, RULES)
+    assert values(parsed, "date_operation", "description", "amount", "tx_type") == [
         (date(2023, 1, 4), "A", -1000, "DEBIT"),
         (date(2023, 1, 6), "B", 0, "UNKNOWN"),
         (date(2023, 1, 7), "C | D", 3.5, "BOTH"),
@@ -284,7 +296,8 @@ def test_verdict_replies(spark):
         " medium, please flag ",
         None,
     ]
-    replies = table(spark, "verdict_replies", [{"reply_id": n, "amount_eur": 12.5, "reply_text": t} for n, t in enumerate(texts)])
+    rows = [{"reply_id": number, "amount_eur": 12.5, "reply_text": text} for number, text in enumerate(texts)]
+    replies = table(spark, "verdict_replies", rows)
     shown = ("reply_id", "parsed_as", "suspicion", "action", "reason", "is_valid")
     assert values(guardrails.parse_verdict_replies(replies), *shown) == [
         (0, "json", "HIGH", "MONITOR", "3 times the mean", True),
@@ -298,7 +311,7 @@ def test_verdict_replies(spark):
 def test_a_figure_is_misquoted_beyond_fifteen_percent(spark):
     quotes = ["115", "115.01", "85", "84.99", "3 months, 100", "unknown"]
     given = {"given_figures": {"avg_3m_income": 100.0}}
-    rows = [given | {"report_id": number, "report_text": f"Average income: {quote}"} for number, quote in enumerate(quotes)]
+    rows = [given | {"report_id": at, "report_text": f"Average income: {quote}"} for at, quote in enumerate(quotes)]
     checked = guardrails.check_report_numbers(table(spark, "loan_reports", rows))
     assert values(checked, "report_id", "misquoted") == list(enumerate([False, True, False, True, False]))
 
@@ -306,7 +319,8 @@ def test_a_figure_is_misquoted_beyond_fifteen_percent(spark):
 def test_questions_get_their_intents_and_language(spark):
     asked = [message(1, "user", "Combien je dépense ?"), message(2, "user", "Hello"), message(3, "assistant", "spend")]
     routed = questions.route(questions.distinct_questions(table(spark, "advisor_messages", asked * 2)), RULES)
-    assert values(routed, "message_id", "intents", "language") == [(1, ["spending"], "français"), (2, ["general"], "English")]
+    expected = [(1, ["spending"], "français"), (2, ["general"], "English")]
+    assert values(routed, "message_id", "intents", "language") == expected
 
 
 def test_flag_rate_bands_on_both_sides(spark):
@@ -330,7 +344,7 @@ def scored(spark):
 
 
 def test_top_alerts_are_graded_filtered_and_carry_the_headline(scored):
-    shown = ("entry_id", "alert_rank", "suspicion", "action", "debit_count", "flagged_count", "flagged_pct", "mean_flagged_score")
+    shown = "entry_id alert_rank suspicion action debit_count flagged_count flagged_pct mean_flagged_score".split()
     assert values(vote.top_alerts(scored, count=2), *shown) == [
         (1, 1, "HIGH", "FLAG_FOR_AUDIT", 5, 4, 80, 57.5),
         (2, 2, "MEDIUM", "REVIEW", 5, 4, 80, 57.5),
@@ -338,7 +352,8 @@ def test_top_alerts_are_graded_filtered_and_carry_the_headline(scored):
     ]
     assert values(vote.top_alerts(scored, min_score=50), "entry_id") == [(2,), (3,), (4,)]
     assert values(vote.top_alerts(scored, min_votes=3), "entry_id") == [(1,)]
-    assert dict(values(vote.flag_rates(scored), "detector", "rate_pct")) == {"iso": 50, "ocsvm": 50, "lof": 50, "vote": 62.5}
+    rates = dict(values(vote.flag_rates(scored), "detector", "rate_pct"))
+    assert rates == {"iso": 50, "ocsvm": 50, "lof": 50, "vote": 62.5}
 
 
 def test_the_review_list_ranks_all_flagged_debits_and_totals_the_selected(scored):
