@@ -5,6 +5,9 @@ their own, they come out as those two tokens. So every prefix of a text has one
 piece that ends there and is compatible with the last token of the prefix before it. One pass of an Aho-Corasick
 automaton fills that table, and the ids are read off backwards. The time is linear in the text.
 
+No token spans two bytes that are neighbours in no piece. Texts are cut there into words. A task encodes each distinct
+word once, and words that begin alike share that part of the table.
+
 The sentencepiece library only reads the model file. Null and empty texts encode to the end id alone.
 """
 
@@ -17,7 +20,6 @@ from functools import cache, lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,12 +29,14 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Kernel, flatten, map_column, nest, record
 from tallyweir.llm.rows import pack, unpack, whole_text
-from tallyweir.llm.word_cache import WordCache
+from tallyweir.llm.word_cache import WordCache, cut_into_words
 
 SPACE_MARK = "▁"
 
 _NO_PIECE = -1
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 19
+_REMEMBERED_MOVES = 1 << 17
+_LONGEST_SHARED_PREFIX = 24
 _PROBE = "  The ﬁrst  unbelievably\tlong-winded \U0001f9ec probe, 2024 "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -46,11 +50,12 @@ class Growth(NamedTuple):
 
 
 class PieceModel(NamedTuple):
-    """What tasks need of a model. Its size is fixed by the vocabulary."""
+    """What tasks need of a model. Its size is fixed by the vocabulary, and its pieces have spaces for marks."""
 
     scores: dict[str, float]
     growths: dict[int, Growth]
     """By id, for the pieces that merging can reach."""
+    may_cut: np.ndarray
     byte_ids: list[int]
     surfaces: list[bytes]
     starts_word: np.ndarray
@@ -90,53 +95,73 @@ def compatible(model: PieceModel, left_id: int, right_id: int) -> bool:
             return True
 
 
+def _shared_lengths(words: list[str]) -> list[int]:
+    """How many of its first characters each word has in common with the one before it."""
+    heads = np.array(words, f"U{_LONGEST_SHARED_PREFIX}").view(np.uint32).reshape(len(words), -1)
+    alike = (heads[1:] == heads[:-1]) & (heads[1:] != 0)
+    return [0, *alike.cumprod(axis=1).sum(axis=1).tolist()]
+
+
 class PieceEncoder:
-    """Turns a batch of texts into lists of ids."""
+    """Turns words into ids. The automaton's moves and the verdicts on pairs are worked out when first needed."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._byte_ids = model.byte_ids
-        self._lengths = {token: len(growth.last_parts[-1]) for token, growth in model.growths.items()}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(compatible, model))
-        self._automaton = ahocorasick.Automaton()
-        for token, growth in model.growths.items():
-            self._automaton.add_word(growth.last_parts[-1], (token, self._lengths[token]))
-        self._automaton.make_automaton()
-
-    def last_tokens(self, text: str) -> list[int]:
-        """The last token of the prefix that ends at each character; a final entry stands for the empty prefix."""
-        last, fits = [_NO_PIECE] * (len(text) + 1), self._compatible
-        settled = -1
-        for end, (token, length) in self._automaton.iter(text):
-            if end != settled:
-                before = last[end - length]
-                if before == _NO_PIECE or fits(before, token):
-                    last[end], settled = token, end
+        self._model = model
+        ids = {growth.last_parts[-1]: token for token, growth in model.growths.items()}
+        states = {piece[:length] for piece in ids for length in range(len(piece) + 1)}
+
+        @lru_cache(_REMEMBERED_MOVES)
+        def move(read: str) -> tuple[str, list[tuple[int, int]]]:
+            """From a state and one more character: the next state, and the pieces that end there with their lengths."""
+            suffixes = [read[start:] for start in range(len(read) + 1) if read[start:] in states]
+            return suffixes[0], [(ids[suffix], len(suffix)) for suffix in suffixes if suffix in ids]
+
+        self._move = move
+        self._lengths = {token: len(piece) for piece, token in ids.items()}
+        self._verdicts: dict[int, bool] = {}
+        self._states, self._last = [""], [_NO_PIECE]
+
+    def last_tokens(self, word: str, shared: int = 0) -> list[int]:
+        """The last token of every prefix, by length. Entries up to ``shared`` are kept from the word before."""
+        states, last, move, verdicts = self._states, self._last, self._move, self._verdicts
+        del states[shared + 1 :], last[shared + 1 :]
+        state = states[-1]
+        for character in word[shared:]:
+            state, matches = move(state + character)
+            token = _NO_PIECE
+            for token, length in matches:
+                before = last[-length]
+                fits = verdicts.get(pair := before << 32 | token)
+                if fits is None:
+                    fits = verdicts[pair] = before == _NO_PIECE or compatible(self._model, before, token)
+                if fits:
+                    break
+            states.append(state)
+            last.append(token)
         return last
 
-    def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of words whose spaces are already marks. A character without a piece falls back to its bytes."""
-        text = "".join(f" {word}" for word in words.to_pylist())
-        last, lengths = self.last_tokens(text), self._lengths
-        ids, word_ends, end = [], [0], len(text) - 1
-        while end >= 0:
-            token = last[end]
-            if token != _NO_PIECE:
-                ids.append(token)
-                end -= lengths[token]
-                continue
-            if text[end] == " ":
-                word_ends.append(len(ids))
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(text[end].encode()))
-            end -= 1
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. A character that has no piece falls back to its bytes."""
+        if len(self._verdicts) > _REMEMBERED_PAIRS:
+            self._verdicts.clear()
+        words, ids, word_ends, lengths = words[::-1], [], [0], self._lengths
+        for word, shared in zip(words, _shared_lengths(words)):
+            last, end = self.last_tokens(word, shared), len(word)
+            while end:
+                if (token := last[end]) == _NO_PIECE:
+                    end -= 1
+                    ids.extend(self._model.byte_ids[byte] for byte in reversed(word[end].encode()))
+                else:
+                    end -= lengths[token]
+                    ids.append(token)
+            word_ends.append(len(ids))
         return nest(np.array(ids[::-1], np.int32), len(ids) - np.array(word_ends[::-1]))
 
 
-def _marked_words(texts: pa.Array) -> pa.ListArray:
-    """Put a space before each text, turn spaces into marks, and cut before every run of marks."""
-    marked = pa.array([text and f" {text}".replace(SPACE_MARK, " ") for text in texts.to_pylist()], pa.string())
-    marked = pc.replace_substring(marked, " ", f" {SPACE_MARK}")
-    return pc.split_pattern(pc.replace_substring(marked, f"{SPACE_MARK} ", SPACE_MARK), " ")
+def _words(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    """Put a space before each text and read marks as spaces, as the library does, and cut it into words."""
+    contents = [f" {text}".replace(SPACE_MARK, " ").encode() if text else b"" for text in texts.to_pylist()]
+    return cut_into_words(contents, model.may_cut)
 
 
 def piece_encoder(model: PieceModel) -> Callable[[], Kernel]:
@@ -144,7 +169,7 @@ def piece_encoder(model: PieceModel) -> Callable[[], Kernel]:
 
     def new_kernel() -> Kernel:
         words = WordCache(PieceEncoder(model).encode_words)
-        return lambda texts: words.encode(_marked_words(texts))
+        return lambda texts: words.encode(_words(model, texts))
 
     return new_kernel
 
@@ -174,30 +199,33 @@ def decode_batch(model: PieceModel, id_lists: pa.Array) -> pa.Array:
 def load_model(model_file: str) -> PieceModel:
     """Read a BPE model with byte fallback that leaves text as it is; any other kind raises ``ValueError``."""
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    pieces = library.id_to_piece(list(range(len(library))))
+    pieces = [piece.replace(SPACE_MARK, " ") for piece in library.id_to_piece(list(range(len(library))))]
     bytes_by_id = {token: int(piece[1:-1], 16) for token, piece in enumerate(pieces) if library.is_byte(token)}
     special = {token for token in range(len(pieces)) if library.is_control(token) or library.is_unknown(token)}
     plain = {token: piece for token, piece in enumerate(pieces) if token not in bytes_by_id and token not in special}
     scores = {piece: library.get_score(token) for token, piece in plain.items()}
 
-    surfaces = {token: piece.replace(SPACE_MARK, " ").encode() for token, piece in plain.items()}
+    surfaces = {token: piece.encode() for token, piece in plain.items()}
+    may_cut = np.ones((256, 256), bool)
+    may_cut[tuple(zip(*{pair for surface in surfaces.values() for pair in pairwise(surface)}))] = False
     surfaces |= {token: bytes([byte]) for token, byte in bytes_by_id.items()}
     surfaces |= {token: library.decode([token]).encode() for token in special}
     model = PieceModel(
         scores=scores,
         growths={token: growth for token, piece in plain.items() if (growth := _growth(piece, scores))},
+        may_cut=may_cut,
         byte_ids=sorted(bytes_by_id, key=bytes_by_id.get),
         surfaces=[surfaces[token] for token in range(len(pieces))],
-        starts_word=np.array([plain.get(token, "").startswith(SPACE_MARK) for token in range(len(pieces))]),
+        starts_word=np.array([plain.get(token, "").startswith(" ") for token in range(len(pieces))]),
         end_id=library.eos_id(),
     )
     supported = (
         len(bytes_by_id) == 256
-        and all(SPACE_MARK not in piece.lstrip(SPACE_MARK) and scores.keys() >= set(piece) for piece in scores)
+        and all(scores.keys() >= set(piece) for piece in scores)
         and piece_encoder(model)()(pa.array([_PROBE]))[0].as_py() == library.encode(_PROBE)
     )
     if not supported:
-        raise ValueError(f"{model_file} is not a word-splitting BPE model with byte fallback and no normalisation")
+        raise ValueError(f"{model_file} is not a BPE model with byte fallback and no normalisation")
     return model
 
 

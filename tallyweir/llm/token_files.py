@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Literal
@@ -32,7 +33,6 @@ from tallyweir.operators.skew import task_count
 from tallyweir.sources import files
 
 _ID_LISTS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 256
 _DIVIDER = "`"
 _SPACING_PROBE = " Two  words,\tthen\n\nmore "
 _LEAST_TEXT_PER_FILE = 1 << 20
@@ -97,12 +97,7 @@ def tokenizer_encoder(tokenizer_file: str) -> Callable[[], Kernel]:
         tokenizer = Tokenizer.from_str(definition)
         if not by_word:
             return lambda texts: _encode_each(tokenizer, texts.to_pylist())
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            calls = [words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL)]
-            return pa.chunked_array([_encode_together(tokenizer, call) for call in calls], _ID_LISTS).combine_chunks()
-
-        cache = WordCache(encode_words)
+        cache = WordCache(partial(_encode_together, tokenizer))
         return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))
 
     return new_kernel

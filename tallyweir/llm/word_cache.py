@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyweir.llm.batches import Kernel, flatten, nest
+from tallyweir.llm.batches import flatten, nest, offsets_of
+
+CACHE_BYTES = 32 << 20
+
+_WORDS_PER_CALL = 512
 
-CACHE_BYTES = 48 << 20
+
+def cut_into_words(contents: list[bytes], may_cut: np.ndarray) -> pa.ListArray:
+    """Cut UTF-8 texts between every two bytes for which ``may_cut[first, second]`` holds, but never in a character."""
+    joined = b"".join(contents)
+    data, text_starts = np.frombuffer(joined, np.uint8), offsets_of(list(map(len, contents)))
+    allowed = (may_cut & (np.arange(256) >> 6 != 0b10)).ravel()
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = allowed[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return nest(words, np.searchsorted(cuts, text_starts))
 
 
 class WordCache:
-    """Remembers the ids of words until it is full. Frequent words come early, so they are always among them."""
+    """Remembers the ids of words until it is full. Frequent words come early, so they are always among them.
+
+    ``encode_words`` gets the new words some hundreds at a time, in sorted order.
+    """
 
-    def __init__(self, encode_words: Kernel, capacity: int = CACHE_BYTES) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = CACHE_BYTES) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.string())
@@ -30,10 +50,13 @@ class WordCache:
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(distinct.take(missing))]
         places[missing] = len(self._words) + np.arange(len(missing))
 
         new_words = distinct.take(missing)
-        known_ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        calls = (new_words.slice(begin, _WORDS_PER_CALL) for begin in range(0, len(new_words), _WORDS_PER_CALL))
+        new_ids = [self._encode_words(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
+        known_ids = pa.concat_arrays([self._ids, *new_ids])
         if self._words.nbytes + self._ids.nbytes < self._capacity:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), known_ids
 

@@ -49,8 +49,8 @@ def test_glued_pieces_and_runs_with_tied_scores_encode_as_in_the_library(model,
 
 def test_the_table_holds_the_last_token_of_every_prefix(model, library):
     text = "unbelievably   tokenised"
-    table = pieces.PieceEncoder(model).last_tokens(f" {text}".replace(" ", pieces.SPACE_MARK))
-    assert table[1:-1] == [library.encode(text[:end])[-1] for end in range(1, len(text) + 1)]
+    table = pieces.PieceEncoder(model).last_tokens(f" {text}")
+    assert table[2:] == [library.encode(text[:end])[-1] for end in range(1, len(text) + 1)]
 
 
 def test_any_ids_decode_as_in_the_library(model, library):
@@ -62,7 +62,7 @@ def test_any_ids_decode_as_in_the_library(model, library):
 
 
 def test_a_full_cache_still_encodes_new_words():
-    cache = WordCache(lambda words: pa.array([[len(word)] for word in words.to_pylist()], pa.list_(pa.int32())), 10)
+    cache = WordCache(lambda words: pa.array([[len(word)] for word in words], pa.list_(pa.int32())), 10)
     for _ in range(2):
         assert cache.encode(pa.array([["a", "bb", "a"], []])).to_pylist() == [[1, 2, 1], []]
         assert cache.encode(pa.array([["cccc", "bb"]])).to_pylist() == [[4, 2]]
