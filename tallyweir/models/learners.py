@@ -49,11 +49,12 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest; ``balanced`` gives every class the same total weight."""
+    """A random forest; ``balanced`` gives every class the same total weight, and an input is cut into ``bins``."""
 
     trees: int
     depth: int
     min_leaf: int = 1
+    bins: int = 32
     balanced: bool = False
     max_rows: int = FIT_ROWS
 
@@ -68,6 +69,7 @@ class Forest:
             "numTrees": self.trees,
             "maxDepth": self.depth,
             "minInstancesPerNode": self.min_leaf,
+            "maxBins": self.bins,
             "maxMemoryInMB": _SPLIT_STATISTICS_MB,
             "seed": SEED,
         }

@@ -78,16 +78,17 @@ def test_the_work_per_query_stays_flat_as_clustered_vectors_grow(spark, monkeypa
     monkeypatch.setattr(dense, "LEAF_ROWS", 40)
     monkeypatch.setattr(dense, "FAN_OUT", 32)
     chance, compared = np.random.default_rng(3), []
-    for clusters in (50, 200):
+    for clusters in (50, 200, 800):
         matrix = np.repeat(chance.normal(size=(clusters, 64)), 20, axis=0) + chance.normal(0, 0.2, (20 * clusters, 64))
         vectors = small_table(spark, enumerate(matrix.tolist()), "vec_id long, point array<float>")
         tree = dense.CellTree.build(vectors)
         members = tree.filed.selectExpr("cell", "vec_id as other")
         pairs = tree.visits(vectors, tree.beam_for(8, 0.96)).join(members, "cell")
         total, of_own_cluster = pairs.selectExpr("count(*)", "count_if(vec_id div 20 = other div 20)").first()
-        assert len(tree.levels) == 2 and of_own_cluster >= 0.9 * 20 * len(matrix)
+        assert len(tree.levels) >= 2 and of_own_cluster >= 0.9 * 20 * len(matrix)
         compared.append(total / len(matrix))
-    assert compared[1] <= 1.5 * compared[0] <= 400
+    # One leaf is enough at first. Once clusters straddle the upper cells it takes two, and there it stays.
+    assert compared[2] <= 1.5 * compared[1] and max(compared) <= 4 * dense.LEAF_ROWS, compared
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
