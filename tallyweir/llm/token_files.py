@@ -10,6 +10,8 @@ Null ids come last. Rows with equal ids are all written, ordered by a hash of th
 
 from __future__ import annotations
 
+import os
+import string
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -20,7 +22,6 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,13 +29,14 @@ from tokenizers import Tokenizer
 
 from tallyweir.llm.batches import Batches, Kernel, flatten, map_batches, nest
 from tallyweir.llm.rows import whole_text
-from tallyweir.llm.word_cache import WordCache
+from tallyweir.llm.word_cache import WordCache, cut_into_words
 from tallyweir.operators.skew import task_count
 from tallyweir.sources import files
 
 _ID_LISTS = pa.list_(pa.int32())
 _DIVIDER = "`"
-_SPACING_PROBE = " Two  words,\tthen\n\nmore "
+_PROBE = " Two  words,\tthen\n\nmore. Like a.b,c or ETC..., and A,. "
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _LEAST_TEXT_PER_FILE = 1 << 20
 _BROADCAST_MANIFEST_BYTES = 64 << 20
 
@@ -67,38 +69,54 @@ class Layout:
         }
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], _ID_LISTS)
+    return pa.array([_ids(tokenizer, text) for text in texts], _ID_LISTS)
 
 
 def _encode_together(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """One call for many words with a divider after each; one call per word if one of them looks like the divider."""
-    ids = np.array(tokenizer.encode(f" {_DIVIDER} ".join([*words, ""]), add_special_tokens=False).ids, np.int32)
+    ids = np.array(_ids(tokenizer, f" {_DIVIDER} ".join([*words, ""])), np.int32)
     dividers = np.flatnonzero(ids == ids[-1])
     if len(dividers) != len(words):
         return _encode_each(tokenizer, words)
     return nest(np.delete(ids, dividers), np.concatenate([[0], dividers - np.arange(len(words))]))
 
 
+def _word_kernel(tokenizer: Tokenizer) -> Kernel:
+    """Encodes each distinct word once. A word ends at white space, and at a full stop or comma after a letter."""
+    may_cut, cache = np.zeros((256, 256), bool), WordCache(partial(_encode_together, tokenizer))
+    may_cut[:, ord(" ")] = may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+
+    def encode(texts: pa.Array) -> pa.Array:
+        contents = [content.translate(_TO_SPACES) for content in texts.cast(pa.binary()).to_pylist()]
+        return cache.encode(cut_into_words(contents, may_cut))
+
+    return encode
+
+
 def tokenizer_encoder(tokenizer_file: str) -> Callable[[], Kernel]:
     """What makes a task's kernel from texts to ids, for a JSON file of the tokenizers library.
 
-    No special tokens are added, and nothing is truncated or padded. A tokenizer that drops white space sees
-    each distinct word once per task, which is several times faster; any other sees the whole texts.
+    No special tokens are added, and nothing is truncated or padded. A tokenizer that drops white space and splits off
+    punctuation sees each distinct word once per task, which is several times faster; any other sees the whole texts.
     """
     loaded = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     loaded.no_truncation()
     loaded.no_padding()
-    whole, divider, *parts = _encode_each(loaded, [_SPACING_PROBE, _DIVIDER, *_SPACING_PROBE.split()]).to_pylist()
-    by_word = len(divider) == 1 and whole == [token for part in parts for token in part]
+    probes = [_PROBE, *(token.content for token in loaded.get_added_tokens_decoder().values())]
+    can_divide = len(_ids(loaded, _DIVIDER)) == 1
+    by_word = can_divide and _word_kernel(loaded)(pa.array(probes)) == _encode_each(loaded, probes)
     definition = loaded.to_str()
 
     def new_kernel() -> Kernel:
+        # A task has one core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
-        if not by_word:
-            return lambda texts: _encode_each(tokenizer, texts.to_pylist())
-        cache = WordCache(partial(_encode_together, tokenizer))
-        return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))
+        return _word_kernel(tokenizer) if by_word else lambda texts: _encode_each(tokenizer, texts.to_pylist())
 
     return new_kernel
 

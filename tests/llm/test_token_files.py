@@ -41,7 +41,7 @@ def kernel(encoder):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text() | st.text(" \t\n`'sΣa1́\xa0\x1f"), min_size=1, max_size=8))
+@given(texts=st.lists(st.text() | st.text(" \t\n`'.,!sΣaZ1́\xa0\x1f"), min_size=1, max_size=8))
 def test_encoding_word_by_word_changes_nothing(kernel, plain, texts):
     assert kernel(pa.array(texts)).to_pylist() == list(map(plain, texts))
 
