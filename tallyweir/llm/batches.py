@@ -1,6 +1,6 @@
 """Running NumPy and Arrow kernels over a column, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,27 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def _freeing_memory(results: Iterable) -> Iterator:
+    """Arrow's pool keeps what it once used, and workers outlive their tasks, so memory is handed back at once."""
+    for result in results:
+        yield result
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+
+
 def map_column(column: ColumnLike, new_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """One result per value, from a kernel that every task makes once. The other columns stay in the JVM."""
     _bound_batches(SparkSession.active())
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
             kernel = kernel or new_kernel()
             yield kernel(batch)
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _freeing_memory(results(batches))
+
     # Without this mark the optimiser would copy the kernel into every filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(column)
 
@@ -41,7 +52,7 @@ def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], made: str
     """``mapInArrow`` whose result has the ``carried`` columns of ``rows``, then those that the DDL ``made`` names."""
     _bound_batches(rows.sparkSession)
     fields = [*(rows.schema[name] for name in carried), *StructType.fromDDL(made)]
-    return rows.mapInArrow(kernel, StructType(fields))
+    return rows.mapInArrow(lambda batches: _freeing_memory(kernel(batches)), StructType(fields))
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
