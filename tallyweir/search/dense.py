@@ -3,7 +3,7 @@
 The vectors are filed in a k-means tree. Its cells have a bounded number of children and its leaves a set size, so it
 gets deeper as the corpus grows, and every level is a table. A query goes down it and keeps a *beam* of the closest
 cells at each level. How wide that beam has to be is measured on a sample against exact search, so clustered
-embeddings cost the same per query at any size, and unstructured ones still reach the wanted recall.
+embeddings are compared with few others, and unstructured ones still reach the wanted recall.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ TILE_ROWS = 2_048
 _TINY_LENGTH = 1e-10
 _TRAINING_ROWS_PER_CELL = 32
 _KMEANS_STEPS = 8
+_UPPER_BEAM_FACTOR = 4
 _CALIBRATION_QUERIES = 256
 _PAIR_SCHEMA = "query_id bigint, match_id bigint, score double, cell bigint"
 
@@ -110,6 +111,15 @@ def _child_centroids(filed: DataFrame, rows_per_child: float, seed: int) -> Data
     return sample.groupBy("cell").applyInArrow(cluster, "cell bigint, vec_id bigint, point array<float>")
 
 
+def _occupied(levels: Sequence[DataFrame], members: DataFrame) -> list[DataFrame]:
+    """The levels without the cells that have no vector below them."""
+    kept = []
+    for centroids in reversed(levels):
+        members = materialize(centroids.join(members.select("cell").distinct().toDF("vec_id"), "vec_id"), "level")
+        kept.insert(0, members)
+    return kept
+
+
 @dataclass(frozen=True)
 class CellTree:
     """The centroids of each level's occupied cells, from the top, and the vectors with the ``cell`` of their leaf."""
@@ -125,17 +135,19 @@ class CellTree:
         filed, levels = _at_root(corpus), []
         for levels_below in reversed(range(depth)):
             rows_per_child = LEAF_ROWS * leaves ** (levels_below / depth)
-            centroids = materialize(_child_centroids(filed, rows_per_child, seed), "centroids")
-            filed = materialize(_step_down(corpus, filed, centroids, 1), "cells")
-            levels.append(centroids.join(filed.select(F.col("cell").alias("vec_id")).distinct(), "vec_id"))
-        return cls([materialize(level, "level") for level in levels], filed)
+            levels.append(materialize(_child_centroids(filed, rows_per_child, seed), "centroids"))
+            # Upper cells cut through clusters. Filing the vectors by a search gathers each cluster in one leaf again.
+            placed = _step_down(corpus, filed, levels[-1], 1) if levels_below else cls(levels, filed).visits(corpus, 1)
+            filed = materialize(placed, "cells")
+            levels = _occupied(levels, filed)
+        return cls(levels, filed)
 
     def visits(self, queries: DataFrame, beam: int) -> DataFrame:
-        """Each query, once for every leaf that a beam of this width leads it to."""
+        """Each query, once for each of ``beam`` leaves. Above the leaves the beam is some times wider."""
         visits = _at_root(queries)
-        for centroids in self.levels:
-            visits = _step_down(queries, visits, centroids, beam)
-        return visits
+        for centroids in self.levels[:-1]:
+            visits = _step_down(queries, visits, centroids, _UPPER_BEAM_FACTOR * beam)
+        return _step_down(queries, visits, self.levels[-1], beam)
 
     def beam_for(self, count: int, recall: float, seed: int = SEED) -> int:
         """A beam that finds the share ``recall`` of the ``count`` true neighbours of sampled queries."""

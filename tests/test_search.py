@@ -74,7 +74,7 @@ def test_dense_search_reaches_its_recall_with_copies_zeros_and_broken_vectors(sp
     assert (found["score"] >= np.sort(scores)[found["query_id"], -8] - 1e-9).mean() >= 0.9
 
 
-def test_the_work_per_query_stays_flat_as_clustered_vectors_grow(spark, monkeypatch):
+def test_the_work_per_query_grows_far_slower_than_clustered_vectors(spark, monkeypatch):
     monkeypatch.setattr(dense, "LEAF_ROWS", 40)
     monkeypatch.setattr(dense, "FAN_OUT", 32)
     chance, compared = np.random.default_rng(3), []
@@ -87,8 +87,8 @@ def test_the_work_per_query_stays_flat_as_clustered_vectors_grow(spark, monkeypa
         total, of_own_cluster = pairs.selectExpr("count(*)", "count_if(vec_id div 20 = other div 20)").first()
         assert len(tree.levels) >= 2 and of_own_cluster >= 0.9 * 20 * len(matrix)
         compared.append(total / len(matrix))
-    # One leaf is enough at first. Once clusters straddle the upper cells it takes two, and there it stays.
-    assert compared[2] <= 1.5 * compared[1] and max(compared) <= 4 * dense.LEAF_ROWS, compared
+    assert compared[1] <= 1.5 * compared[0] and compared[2] <= 2.5 * compared[0], compared
+    assert max(compared) <= 4 * dense.LEAF_ROWS
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
