@@ -49,6 +49,7 @@ def content_hash(packed: DataFrame) -> Column:
 
 def keep_once(docs: DataFrame, locators: DataFrame, key: str, text: str) -> DataFrame:
     """One row of ``docs`` for each ``locator`` given. Repeats of a row are dropped before the only shuffle."""
-    packed = pack(docs, locator=locator(key, text))
+    # As text, the locator lets the join use the partitioning that the ranking has made; as a struct it does not.
+    packed = pack(docs, locator=locator(key, text).cast("string"))
     single = top_per_group(packed, ["locator"], [content_hash(packed)], 1)
-    return unpack(single.join(locators.select("locator"), "locator", "left_semi"))
+    return unpack(single.join(locators.select(F.col("locator").cast("string")), "locator", "left_semi"))

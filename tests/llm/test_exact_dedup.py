@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tallyweir.llm import exact_dedup, queries
 from tallyweir.llm.exact_dedup import DigestIndex
 from tallyweir.llm.perfect_hash import NO_SLOT, build_hash, slots_of
+from tallyweir.llm.rows import keep_once, locator
+from tallyweir.sources.scratch import materialize
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import bag, documents, given_tables, odd_rows
+from tests.llm.corpus import bag, documents, given_tables, odd_rows, plan_of
 
 COPIES = [(200, "a b"), (201, "ab"), (300, " a\tb"), (301, "a\n\nb"), (202, "a\xa0b"), (203, "AB"), (None, "a  b")]
 
@@ -58,6 +60,14 @@ def test_one_whole_row_stays_per_text(spark):
     assert bag(kept, "doc_id", "text") == Counter(expected) and kept.dtypes == docs.dtypes
 
 
+def test_the_texts_that_stay_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(0, 9, 1, 3).selectExpr("id as doc_id", "string(id) as text")
+    wanted = materialize(docs.select(locator("doc_id", "text").alias("locator")), "wanted")
+    assert plan_of(keep_once(docs, wanted, "doc_id", "text")).count("Exchange") == 2
+
+
 def test_a_saved_history_removes_repeats_from_later_loads(spark, tmp_path):
     exact_dedup.build_index(documents(spark, [(1, "old"), (2, "o ld"), (3, "gone")])).save(str(tmp_path))
     history = DigestIndex.load(spark, str(tmp_path))
