@@ -27,7 +27,8 @@ def pytest_configure():
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SETTINGS)
+    """A session that, like a cluster, gives a failed task another attempt."""
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
