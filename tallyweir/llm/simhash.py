@@ -3,7 +3,8 @@
 A tile holds a bounded number of distinct fingerprints with the same population count. Two tiles are compared by
 exclusive-or and a bit count, unless their population counts differ by more than the radius, since then so do all
 their fingerprints. That test alone would leave half of all pairs. But fingerprints within a radius of r also agree
-on one of any r + 1 separate bit fields, so tiles are formed per field value, and the fields widen as the corpus grows.
+on k of any r + k separate bit fields (Manku et al. 2007), so tiles are formed per choice of k fields and their value.
+As the corpus grows, first the fields widen and then k rises, which keeps the mean bucket below a fixed size.
 Neither step loses a link.
 
 Copies share a fingerprint and are compared once. A pair of tiles gives up one link per fingerprint at most.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,13 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 TILE_SIZE = 1 << 13
+BUCKET_SIZE = 1 << 14
 
 _SHINGLES_PER_STEP = (1 << 16) - 1
 _COMPARISONS_PER_STEP = 1 << 16
-_FINGERPRINTS_PER_BUCKET = 1 << 14
-_LEAST_FIELD_BITS = 4
+_HITS_PER_FOLD = 1 << 18
+_LEAST_BUCKET_BITS = 4
+_MOST_BUCKETS_PER_FINGERPRINT = 128
 _CELL = ["bucket", "ones"]
 _TILE = [*_CELL, "slice"]
 
@@ -67,25 +70,43 @@ def fingerprint(text: ColumnLike, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the same fingerprints as all the pairs within ``radius`` do."""
+    """Links that connect the same fingerprints as all the pairs within ``radius`` do.
+
+    Hits are folded into the links as they pile up, so memory stays bounded even if every pair is one.
+    """
     rows = max(1, _COMPARISONS_PER_STEP // len(right))
-    hits = [
-        begin * len(right) + np.flatnonzero(np.bitwise_count(differences.view(np.uint64)) <= radius)
-        for begin in range(0, len(left), rows)
-        for differences in [left[begin : begin + rows, None] ^ right]
-    ]
-    in_left, in_right = np.divmod(np.concatenate(hits), len(right))
-    return spanning_stars(left[in_left], right[in_right])
+    nodes, roots, hits, waiting = left[:0], right[:0], [], 0
+    for begin in range(0, len(left), rows):
+        differences = (left[begin : begin + rows, None] ^ right).view(np.uint64)
+        hits.append(begin * len(right) + np.flatnonzero(np.bitwise_count(differences) <= radius))
+        waiting += len(hits[-1])
+        if waiting >= _HITS_PER_FOLD or begin + rows >= len(left):
+            in_left, in_right = np.divmod(np.concatenate(hits), len(right))
+            nodes, roots = spanning_stars(np.append(nodes, left[in_left]), np.append(roots, right[in_right]))
+            hits, waiting = [], 0
+    return nodes, roots
+
+
+def bucket_masks(count: int, radius: int, bucket_size: float = BUCKET_SIZE) -> list[int]:
+    """Sets of bits such that any two fingerprints within ``radius`` agree on all the bits of one of them.
+
+    A set has enough bits to cut ``count`` fingerprints into buckets of ``bucket_size``. At radius 3, four sets do
+    that for 10^9 fingerprints, ten for 10^11 and twenty for 10^13. A wide radius that would need hundreds of sets
+    gets larger buckets instead.
+    """
+    wanted = max(_LEAST_BUCKET_BITS, math.ceil(math.log2(max(count, 1) / bucket_size)))
+    affordable = [1, *(k for k in range(2, 64) if math.comb(radius + k, k) <= _MOST_BUCKETS_PER_FINGERPRINT)]
+    agreeing = max(affordable, key=lambda k: min(wanted, k * (64 // (radius + k))))
+    width = min(64 // (radius + agreeing), math.ceil(wanted / agreeing))
+    fields = [((1 << width) - 1) << (field * width) for field in range(radius + agreeing)]
+    return [sum(chosen) for chosen in combinations(fields, agreeing)]
 
 
-def _buckets(count: int, radius: int) -> Column:
-    """The ``radius + 1`` buckets of a fingerprint: the number of a bit field together with its value."""
-    fields = radius + 1
-    wanted = math.ceil(math.log2(max(count, 1) / _FINGERPRINTS_PER_BUCKET))
-    width = min(64 // fields, max(_LEAST_FIELD_BITS, wanted))
-    mask = (1 << width) - 1
-    values = [F.shiftrightunsigned("fingerprint", field * width).bitwiseAND(mask) for field in range(fields)]
-    return F.array(*[value * fields + field for field, value in enumerate(values)])
+def _buckets(masks: list[int]) -> Column:
+    """A fingerprint's bucket under each mask. Buckets whose hashes collide only cost some more comparisons."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    bits = [F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in signed]
+    return F.array(*[F.xxhash64(F.lit(number), value) for number, value in enumerate(bits)])
 
 
 def tile_pairs(cells: DataFrame, radius: int) -> DataFrame:
@@ -101,12 +122,14 @@ def tile_pairs(cells: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def near_links(distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
+def near_links(
+    distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE, bucket_size: float = BUCKET_SIZE
+) -> DataFrame:
     """Links that connect every two values of the distinct column ``fingerprint`` that are within ``radius`` bits."""
     if radius < 0:
         raise ValueError("the radius must not be negative")
-    bucket, ones = F.explode(_buckets(distinct.count(), radius)), F.bit_count("fingerprint")
-    placed = distinct.select("fingerprint", bucket.alias("bucket"), ones.alias("ones"))
+    bucket = F.explode(_buckets(bucket_masks(distinct.count(), radius, bucket_size)))
+    placed = distinct.select("fingerprint", bucket.alias("bucket"), F.bit_count("fingerprint").alias("ones"))
     cells = materialize(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_size).alias("slices")), "cells")
     sliced = attach(placed, cells, _CELL).withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
     tiles = materialize(sliced.groupBy(*_TILE).agg(F.collect_list("fingerprint").alias("tile")), "tiles")

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -44,17 +45,37 @@ def plain_groups(rows):
     return Counter((key, value, leaders[roots.get(value, value)]) for (key, _), value in zip(rows, prints))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6])
-def test_small_tiles_lose_no_link(spark, radius):
+@pytest.mark.parametrize(("count", "tables"), [(0, 4), (10**6, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_buckets_stay_small_at_any_size_and_no_three_bits_spoil_every_mask(count, tables):
+    masks = simhash.bucket_masks(count, 3)
+    assert len(masks) == tables and max(masks) < 2**64
+    assert all(count / 2 ** mask.bit_count() <= simhash.BUCKET_SIZE for mask in masks)
+    for flipped in combinations([1 << bit for bit in range(64)], 3):
+        assert any(mask & sum(flipped) == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("radius", "bucket_size"), [*((radius, simhash.BUCKET_SIZE) for radius in (0, 3, 6)), (3, 0.01), (3, 1e-6)]
+)
+def test_small_tiles_lose_no_link(spark, radius, bucket_size):
     chance = random.Random(radius)
     values = [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(20))]
     for _ in range(500):
         values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 7))))
     signed = np.array(sorted(set(values)), np.uint64).view(np.int64).tolist()
-    links = simhash.near_links(small_table(spark, zip(signed), "fingerprint long"), radius, tile_size=4)
+    links = simhash.near_links(small_table(spark, zip(signed), "fingerprint long"), radius, 4, bucket_size)
     assert plain_roots(links.collect()) == plain_roots(plain_links(signed, radius))
 
 
+def test_a_tile_in_which_every_pair_links_needs_little_memory():
+    tile = np.arange(2048)
+    tracemalloc.start()
+    nodes, roots = simhash.compare_tiles(tile, tile, 11)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert nodes.tolist() == tile[1:].tolist() and not roots.any() and peak < 64 << 20
+
+
 def test_tiles_whose_population_counts_are_too_far_apart_are_not_paired(spark):
     cells = small_table(spark, [(0, 10, 2), (0, 13, 1), (0, 17, 1), (1, 11, 1)], "bucket long, ones int, slices long")
     pairs = bag(simhash.tile_pairs(cells, 3), "ones", "other_ones")
