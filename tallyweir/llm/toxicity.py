@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Batches, flatten, map_batches, map_column, nest, offsets_of, record
 from tallyweir.llm.rows import pack, unpack, whole_text
-from tallyweir.llm.training import labelled_texts, minimise, sigmoid
+from tallyweir.llm.training import labelled_texts, minimise, sigmoid, without_near_copies
 from tallyweir.llm.words import SPACE, Words, split_words
 from tallyweir.sources.scratch import materialize, scratch_scope
 
@@ -173,6 +173,7 @@ def fit(
     """Learn from a sample of the documents that ``labels`` marks 0 or 1.
 
     The sample has at most ``max_documents`` whole texts and ``max_bytes`` of text, half of either for each label.
+    Near copies in it count once, or else the harmless words of a much-copied toxic text would be learned as insults.
     """
     with scratch_scope(docs.sparkSession):
         sample = labelled_texts(docs, labels, label, max_documents, seed, key, text).rows
@@ -180,6 +181,7 @@ def fit(
         running_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
         bounded = fitting.withColumn("bytes", running_bytes).where(F.col("bytes") <= max_bytes // 2).drop("bytes")
         sample = materialize(bounded.repartition(docs.sparkSession.sparkContext.defaultParallelism), "sample")
+        sample = materialize(without_near_copies(sample), "distinct-sample")
         candidates = _candidate_terms(sample, max_terms)
         terms = candidates.terms
         if not len(terms):

@@ -7,14 +7,19 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import random_fraction
 from tallyweir.llm.rows import whole_text
+from tallyweir.llm.simhash import compare_tiles, fingerprint
 from tallyweir.operators.skew import collect_at_most, top_per_group
 from tallyweir.sources.scratch import materialize
 
+# Unrelated texts have fingerprints this close about once in a million pairs.
+_NEAR_COPY_BITS = 13
+
 
 class Sample(NamedTuple):
     """Sampled rows, and how many rows each label had before sampling."""
@@ -62,6 +67,24 @@ def labelled_texts(
     return Sample(top_per_group(pairs, ["label"], [F.xxhash64("text")], quota).drop("rank"), counts)
 
 
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text of each group of near copies that have the same label, from a stored sample of bounded size.
+
+    Edited copies of one text are one observation. Counted singly, they make all its words look typical of its label.
+    """
+
+    def representatives(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("text_hash")
+        prints, firsts = np.unique(texts["fingerprint"].to_numpy(), return_index=True)
+        followers, _ = compare_tiles(prints, prints, _NEAR_COPY_BITS)
+        return texts.drop_columns("fingerprint").take(firsts[~np.isin(prints, followers)])
+
+    hashed = sample.withColumn("text_hash", F.xxhash64("text"))
+    prints = hashed.select("label", "text_hash", fingerprint("text").alias("fingerprint"))
+    kept = prints.groupBy("label").applyInArrow(representatives, prints.drop("fingerprint").schema)
+    return hashed.join(F.broadcast(kept), ["label", "text_hash"], "left_semi").drop("text_hash")
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))

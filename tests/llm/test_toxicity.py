@@ -55,6 +55,17 @@ def test_odd_texts_are_harmless_and_those_without_words_score_zero(spark, model)
     assert all((row.score == 0) == (not (row.text or "").strip()) for row in rows)
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    chance = random.Random(3)
+    harmless = prose(chance, 300, "de")
+    copies = [(f"{harmless} {prose(chance, 4)} blorp", 1) for _ in range(60)]
+    rows = copies + [(insulting(chance), 1) for _ in range(60)] + [(prose(chance, 80), 0) for _ in range(300)]
+    texts, marks = zip(*rows)
+    fitted = toxicity.fit(documents(spark, enumerate(texts)), small_table(spark, enumerate(marks), LABELS))
+    scored = toxicity.score(documents(spark, [(0, harmless), (1, copies[0][0])]), fitted)
+    assert bag(scored, "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_contradicting_and_unusable_labels_teach_nothing(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "d"), (None, "e")])
     labels = small_table(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, 2), (4, None), (None, 1), (5, 0)], LABELS)
