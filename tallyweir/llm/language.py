@@ -143,7 +143,10 @@ def language_spans(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     return unpack(pack(docs, spans=spans), {"spans": "spans"})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The documents in which one learned language has at least ``min_score`` of the probability."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text: str = "text") -> DataFrame:
+    """The documents in which one learned language has at least ``min_score`` of the probability.
+
+    The default lies between a half and a third: a text evenly in two languages stays, and one evenly in three goes.
+    """
     accepted = (F.col("verdict.lang") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
     return unpack(pack(docs, verdict=_verdict(model, text)).where(accepted))

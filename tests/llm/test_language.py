@@ -79,6 +79,13 @@ def test_the_filter_drops_letterless_and_evenly_mixed_texts_in_one_pass(spark, m
     assert [row.doc_id for row in kept.collect()] == [1] and kept.dtypes == docs.dtypes
 
 
+def test_the_filter_keeps_a_bilingual_text_with_a_foreign_quotation(spark, model):
+    chance = random.Random(3)
+    text = " ".join(prose(chance, 900, lang)[:length] for lang, length in (("en", 3000), ("de", 3000), ("ru", 350)))
+    (row,) = language.identify(language.keep_identified(documents(spark, [(1, text)]), model), model).collect()
+    assert row.lang_pred in ("en", "de") and row.score < 0.5
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([("de", "ja")], ("de", 1.0))])
 def test_little_or_nothing_to_learn_from(spark, rows, expected):
     fitted = language.fit(small_table(spark, rows, LABELLED))
