@@ -18,7 +18,7 @@ from tallyweir.sources.tables import read_as_stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no learned language has half of the probability."""
+    """Drop the documents without letters, and those in which no learned language has 40% of the probability."""
     return language.keep_identified(docs, language.fit(docs.where(~in_fold(4, 2))))
 
 
