@@ -54,9 +54,15 @@ def kolmogorov_smirnov(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def account_drift(valid: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
-    """Test each account's latest month against its up to six earlier months that have rows."""
+    """Test each account's latest month against its up to six earlier months that have rows.
+
+    The ledger is read once, into counts by account, month and value, and only these counts are joined.
+    """
     rows = valid.select("account_id", F.trunc("date_operation", "month").alias("month"), *MEASURES)
-    months = rows.groupBy("account_id", "month").count()
+    values = _measure_values(rows, ["account_id", "month"])
+    counts = materialize(values.groupBy(*values.columns).agg(F.count("*").alias("weight")), "value-counts")
+    amounts = counts.where(F.col("measure") == "amount")
+    months = amounts.groupBy("account_id", "month").agg(F.sum("weight").alias("count"))
     periods = (
         skew.top_per_group(months, ["account_id"], [F.desc("month")], 1 + BASELINE_MONTHS)
         .groupBy("account_id")
@@ -67,12 +73,11 @@ def account_drift(valid: DataFrame, significance: float = SIGNIFICANCE) -> DataF
         )
     )
     account = ["account_id", "last_month", "unreliable"]
-    compared = (
-        skew.attach(rows, periods, ["account_id"])
+    samples = (
+        skew.attach(counts, periods, ["account_id"])
         .where(F.col("month") >= F.col("first_month"))
-        .withColumns({"is_current": F.col("month") == F.col("last_month"), "weight": F.lit(1)})
+        .withColumn("is_current", F.col("month") == F.col("last_month"))
     )
-    samples = _measure_values(compared, [*account, "is_current", "weight"])
     effective_size = 1 / (1 / F.col("n_baseline") + 1 / F.col("n_current"))
     drifted = F.col("p_value") < significance
     drifted_share = F.avg(drifted.cast("int")).over(Window.partitionBy("account_id"))
