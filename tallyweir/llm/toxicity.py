@@ -17,12 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Batches, flatten, map_batches, map_column, nest, offsets_of, record
 from tallyweir.llm.rows import pack, unpack, whole_text
-from tallyweir.llm.training import labelled_texts, minimise, sigmoid, without_near_copies
+from tallyweir.llm.training import labelled_texts, minimise, sigmoid, within_bytes, without_near_copies
 from tallyweir.llm.words import SPACE, Words, split_words
 from tallyweir.sources.scratch import materialize, scratch_scope
 
@@ -177,10 +177,7 @@ def fit(
     """
     with scratch_scope(docs.sparkSession):
         sample = labelled_texts(docs, labels, label, max_documents, seed, key, text).rows
-        fitting = sample.where(F.octet_length("text") <= max_bytes // 8)
-        running_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
-        bounded = fitting.withColumn("bytes", running_bytes).where(F.col("bytes") <= max_bytes // 2).drop("bytes")
-        sample = materialize(bounded.repartition(docs.sparkSession.sparkContext.defaultParallelism), "sample")
+        sample = materialize(within_bytes(sample, max_bytes), "sample")
         sample = materialize(without_near_copies(sample), "distinct-sample")
         candidates = _candidate_terms(sample, max_terms)
         terms = candidates.terms

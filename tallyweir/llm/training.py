@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import random_fraction
@@ -44,13 +44,24 @@ def balanced_sample(rows: DataFrame, identity: Sequence[str], max_rows: int, see
     return Sample(top_per_group(drawn, ["label"], [draw, *identity], quota).drop("rank"), counts)
 
 
+def _listing(sample: DataFrame, *details: Column) -> DataFrame:
+    """A few bytes per text to decide by. Only these are grouped by label, since one label may hold most texts."""
+    return sample.select("label", F.xxhash64("text").alias("text_hash"), *details)
+
+
+def _listed_in(sample: DataFrame, listing: DataFrame) -> DataFrame:
+    """The texts that a listing still names, left where they lie. The sample's row bound also bounds the listing."""
+    identity, hashed = ["label", "text_hash"], sample.withColumn("text_hash", F.xxhash64("text"))
+    return hashed.join(F.broadcast(listing.select(*identity)), identity, "left_semi").drop("text_hash")
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int, key: str, text: str
 ) -> Sample:
     """At most ``max_rows`` distinct pairs of ``label`` and ``text``, up to half of them for each of 0 and 1.
 
     Other label values, null ids and ids with contradicting labels are left out. The sample is drawn among
-    the ids and then broadcast, so the texts of the other documents are not shuffled.
+    the ids and then broadcast. Only the drawn texts are shuffled, once, to drop their exact copies.
     """
     marks = labels.select(F.col(key).alias("id"), F.col(label).cast("double").alias("mark"))
     agreed = (
@@ -63,8 +74,15 @@ def labelled_texts(
     usable = materialize(agreed.join(texts.select("id").distinct(), "id").select("id", "label"), "labels")
     ids, counts = balanced_sample(usable, ["id"], max_rows, seed)
     pairs = texts.join(F.broadcast(ids), "id").select("label", whole_text("text").alias("text")).distinct()
-    quota = max_rows // max(len(counts), 1)
-    return Sample(top_per_group(pairs, ["label"], [F.xxhash64("text")], quota).drop("rank"), counts)
+    pairs, quota = materialize(pairs, "drawn-texts"), max_rows // max(len(counts), 1)
+    return Sample(_listed_in(pairs, top_per_group(_listing(pairs), ["label"], ["text_hash"], quota)), counts)
+
+
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Whole texts, drawn by their hash, up to half of ``max_bytes`` per label. None takes over an eighth alone."""
+    sizes = _listing(sample, F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes // 8)
+    sizes = sizes.withColumn("so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy("text_hash")))
+    return _listed_in(sample, sizes.where(F.col("so_far") <= max_bytes // 2))
 
 
 def without_near_copies(sample: DataFrame) -> DataFrame:
@@ -79,10 +97,9 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
         followers, _ = compare_tiles(prints, prints, _NEAR_COPY_BITS)
         return texts.drop_columns("fingerprint").take(firsts[~np.isin(prints, followers)])
 
-    hashed = sample.withColumn("text_hash", F.xxhash64("text"))
-    prints = hashed.select("label", "text_hash", fingerprint("text").alias("fingerprint"))
+    prints = _listing(sample, fingerprint("text").alias("fingerprint"))
     kept = prints.groupBy("label").applyInArrow(representatives, prints.drop("fingerprint").schema)
-    return hashed.join(F.broadcast(kept), ["label", "text_hash"], "left_semi").drop("text_hash")
+    return _listed_in(sample, kept)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
