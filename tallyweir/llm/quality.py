@@ -103,8 +103,7 @@ def fit(
     with scratch_scope(spark):
         sample, counts = labelled_texts(docs, labels, label, max_documents, seed, key, text)
         pooled = map_column("text", lambda: partial(_pooled_lists, vectors), "array<double>")
-        spread_out = sample.repartition(spark.sparkContext.defaultParallelism)
-        table = spread_out.select("label", F.xxhash64("text").alias("order"), pooled.alias("pooled")).toArrow()
+        table = sample.select("label", F.xxhash64("text").alias("order"), pooled.alias("pooled")).toArrow()
     table = table.sort_by([("label", "ascending"), ("order", "ascending")])
 
     width = pool(vectors, pa.array([""])).shape[1]

@@ -8,17 +8,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import random_fraction
 from tallyweir.llm.rows import whole_text
 from tallyweir.llm.simhash import compare_tiles, fingerprint
-from tallyweir.operators.skew import collect_at_most, top_per_group
+from tallyweir.operators.skew import Ordering, collect_at_most, top_per_group, with_running_sums
 from tallyweir.sources.scratch import materialize
 
 # Unrelated texts have fingerprints this close about once in a million pairs.
 _NEAR_COPY_BITS = 13
+_HASH_RANGE_BITS = 8
 
 
 class Sample(NamedTuple):
@@ -55,6 +56,12 @@ def _listed_in(sample: DataFrame, listing: DataFrame) -> DataFrame:
     return hashed.join(F.broadcast(listing.select(*identity)), identity, "left_semi").drop("text_hash")
 
 
+def _up_to(listing: DataFrame, size: Column, limit: int) -> DataFrame:
+    """Each label's first entries by hash whose sizes fit ``limit``. A label is summed in 256 ranges of the hash."""
+    by_hash = Ordering(["text_hash"], [F.shiftright("text_hash", 64 - _HASH_RANGE_BITS)])
+    return with_running_sums(listing, ["label"], by_hash, {"so_far": size}).where(F.col("so_far") <= limit)
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int, key: str, text: str
 ) -> Sample:
@@ -75,14 +82,13 @@ def labelled_texts(
     ids, counts = balanced_sample(usable, ["id"], max_rows, seed)
     pairs = texts.join(F.broadcast(ids), "id").select("label", whole_text("text").alias("text")).distinct()
     pairs, quota = materialize(pairs, "drawn-texts"), max_rows // max(len(counts), 1)
-    return Sample(_listed_in(pairs, top_per_group(_listing(pairs), ["label"], ["text_hash"], quota)), counts)
+    return Sample(_listed_in(pairs, _up_to(_listing(pairs), F.lit(1), quota)), counts)
 
 
 def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     """Whole texts, drawn by their hash, up to half of ``max_bytes`` per label. None takes over an eighth alone."""
     sizes = _listing(sample, F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes // 8)
-    sizes = sizes.withColumn("so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy("text_hash")))
-    return _listed_in(sample, sizes.where(F.col("so_far") <= max_bytes // 2))
+    return _listed_in(sample, _up_to(sizes, F.col("bytes"), max_bytes // 2))
 
 
 def without_near_copies(sample: DataFrame) -> DataFrame:
