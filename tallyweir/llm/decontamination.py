@@ -2,10 +2,11 @@
 
 1. Items are cut into overlapping parts of bounded length, and equal parts are merged.
 2. A part's *seeds* are its rare word n-grams. Rarity is judged by how often the n-gram's words occur in all documents,
-   not the n-gram itself, so an item does not lose its seeds by being leaked a million times. N-grams that many parts
-   share, such as a question's template, are used only by parts that have nothing else.
+   not the n-gram itself, so an item does not lose its seeds by being leaked a million times. Nor does it lose them by
+   sharing them with other items, as the many questions on one passage do.
 3. Documents are cut into overlapping passages. A Bloom filter of bounded size drops those without seeds in the scan,
-   and an equi-join on the seeds pairs the others with parts. The benchmark need not fit in memory.
+   and an equi-join on the seeds pairs the others with parts. The benchmark need not fit in memory. Seeds that the same
+   parts share are joined and counted once, as one *stretch*, and only the count is handed on to each of these parts.
 4. Smith-Waterman alignment of the words scores each pair: 1 for a match, and -1/2 for a changed, added or missing word.
 
 Case and punctuation are ignored. Null or empty texts match nothing, nor do items below ``min_words`` words. Items with
@@ -46,7 +47,8 @@ class Matching(NamedTuple):
     gram_words: int = 3
     max_seed_chance: float = 1e-7
     """An n-gram is rare if its words would meet this seldom by chance. The rarer half of a part's always are."""
-    max_seed_parts: int = 16
+    template_parts: int = 16
+    """N-grams that more parts share are seeds like any other, but never take the places of a part's own."""
     min_seeds: int = 2
     """A passage and a part are aligned if they share so many seeds."""
     min_share: float = 0.4
@@ -136,13 +138,28 @@ def choose_seeds(parts: DataFrame, shares: DataFrame, matching: Matching) -> Dat
     possible = grams.where("seed is not null and chance > 0").select("seed", "part", "chance")
     grams = materialize(possible.distinct(), "grams")
 
-    templates = grams.groupBy("seed").agg((F.count("*") > matching.max_seed_parts).alias("template"))
+    templates = grams.groupBy("seed").agg((F.count("*") > matching.template_parts).alias("template"))
     in_part = Window.partitionBy("part")
+    by_rarity = F.row_number().over(in_part.orderBy("chance", "seed"))
+    own_first = F.row_number().over(in_part.orderBy("template", "chance", "seed"))
     ranked = attach(grams, templates, ["seed"]).withColumns(
-        {"rank": F.row_number().over(in_part.orderBy("template", "chance", "seed")), "of": F.count("*").over(in_part)}
+        {"rank": F.least(by_rarity, own_first), "of": F.count("*").over(in_part)}
     )
     rare = (F.col("chance") <= matching.max_seed_chance) | (2 * F.col("rank") <= F.col("of") + 1)
-    return ranked.where(rare & ~F.col("template") | (F.col("rank") <= _LEAST_SEEDS_PER_PART)).select("seed", "part")
+    return ranked.where(rare | (F.col("rank") <= _LEAST_SEEDS_PER_PART)).select("seed", "part")
+
+
+def _seeded_pairs(passages: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Each passage's ``number`` with every ``part`` that it shares enough seeds with.
+
+    A seed belongs to one stretch, whose key is a hash of its set of parts, so the join on seeds never multiplies rows.
+    """
+    stretches = materialize(seeds.groupBy("seed").agg(F.bit_xor("part").alias("stretch")), "stretches")
+    holders = attach(seeds, stretches, ["seed"]).select("stretch", "part").distinct()
+    hits = attach(passages.select("number", F.explode("seeds").alias("seed")), stretches, ["seed"], "inner")
+    shared = attach(hits.groupBy("number", "stretch").count(), holders, ["stretch"], "inner")
+    pairs = shared.groupBy("number", "part").agg(F.sum("count").alias("count"))
+    return pairs.where(F.col("count") >= matching.min_seeds).select("number", "part")
 
 
 def _cut_passages(seeds: BloomFilter, matching: Matching, batches: Batches) -> Batches:
@@ -229,9 +246,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, key: str,
     cut = partial(_cut_passages, _bloom_filter(seeds.select("seed")), matching)
     passages = map_batches(texts, cut, "offset long, passage string, seeds array<long>", "locator")
     passages = materialize(passages.withColumn("number", F.monotonically_increasing_id()), "passages")
-    shared = attach(passages.select("number", F.explode("seeds").alias("seed")), seeds, ["seed"], "inner")
-    pairs = shared.groupBy("number", "part").count().where(F.col("count") >= matching.min_seeds)
-    pairs = attach(pairs, parts, ["part"]).join(passages, "number")
+    pairs = attach(_seeded_pairs(passages, seeds, matching), parts, ["part"]).join(passages, "number")
     pairs = pairs.select("locator", "item_id", "words", "offset", "passage")
 
     aligned = map_batches(pairs, _align, _ALIGNMENT, "locator", "item_id")

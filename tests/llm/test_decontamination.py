@@ -89,6 +89,32 @@ def test_common_leaks_long_items_templates_and_odd_ids(spark):
     assert bag(flagged, "doc_id", "contaminated", "item_id") == Counter(expected)
 
 
+@pytest.mark.parametrize("sharing", [17, 1000])
+def test_a_passage_is_found_for_every_item_that_shares_it(spark, sharing):
+    chance = random.Random(4)
+    passage, endings = prose(chance, 40), [prose(chance, 10) for _ in range(sharing)]
+    items = [f"{passage} {ending}" for ending in endings]
+    edited = " ".join("changed" if at % 5 == 4 else word for at, word in enumerate(passage.split()))
+    copies = [passage, f"{prose(chance, 30)} {passage} {prose(chance, 10)}", edited, items[3]]
+    # Every word of the endings is in some document, so each item has seeds of its own.
+    clean = [" ".join(passage.split()[:6]), *(" ".join(reversed(ending.split())) for ending in endings)]
+    docs = documents(spark, enumerate(copies + clean))
+
+    leaks = sorted(decontamination.find_leaks(docs, items_of(spark, items)).collect())
+    assert [leak[:2] for leak in leaks] == [(key, item) for key in range(len(copies)) for item in range(sharing)]
+    for leak in (leak for leak in leaks if leak.item_id < 17):
+        assert leak.aligned_words == textbook_alignment(words_of(items[leak.item_id]), words_of(copies[leak.doc_id]))
+
+
+def test_a_rare_shared_passage_does_not_crowd_out_an_ending_of_common_words(spark):
+    chance, common = random.Random(5), [f"common{number}" for number in range(60)]
+    passage = " ".join(f"rare{number}" for number in range(40))
+    endings = [" ".join(chance.sample(common, 20)) for _ in range(17)]
+    docs = documents(spark, enumerate([passage, endings[5], " ".join(common * 20)]))
+    leaks = decontamination.find_leaks(docs, items_of(spark, [f"{passage} {ending}" for ending in endings]))
+    assert bag(leaks, "doc_id", "item_id") == Counter([(1, 5), *((0, item) for item in range(17))])
+
+
 def test_an_empty_benchmark_drops_nothing_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, odd_rows(10))
     kept = decontamination.drop_contaminated(docs, items_of(spark, []))
