@@ -2,7 +2,8 @@
 
 Every word has a sparse *index vector* of a few +1 and -1 that follows from its hash. A word's *context vector* is
 the sum of the index vectors of its neighbours, over all documents. Case is kept and punctuation counts as words,
-since both say much about a text's quality. Words outside the vocabulary share one context vector.
+since both say much about a text's quality. The most frequent words, with equal texts counted once, have a context
+vector each. Every other word has that of its hash bucket, so the model's size does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Batches, map_batches
 from tallyweir.llm.rows import whole_text
-from tallyweir.llm.words import split_words
+from tallyweir.llm.words import mix, split_words
+from tallyweir.sources.scratch import materialize_lookup, scratch_scope
 
 _NON_ZEROS = 4
 _WORDS_PER_SUM = 1 << 14
@@ -26,7 +28,7 @@ _COUNTS_PER_FLUSH = 1 << 21
 
 
 class WordVectors(NamedTuple):
-    """The hashes of the vocabulary, and a unit vector for each of them followed by one for all other words."""
+    """The hashes of the vocabulary, and a unit vector for each of them followed by one per bucket of other words."""
 
     words: np.ndarray
     vectors: np.ndarray
@@ -38,6 +40,22 @@ def index_entries(hashes: np.ndarray, dimensions: int) -> list[tuple[np.ndarray,
     return [((part >> 1) % dimensions, (part & 1) * 2.0 - 1) for part in parts]
 
 
+def _rows_of(hashes: np.ndarray, vocabulary: pd.Index, buckets: int) -> np.ndarray:
+    """Each word's place in the vocabulary, or else that of its bucket behind the vocabulary."""
+    rows = vocabulary.get_indexer(hashes)
+    others = np.flatnonzero(rows < 0)
+    rows[others] = len(vocabulary) + mix(hashes[others]) % np.uint64(buckets)
+    return rows
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each text once. Copies are found by hash, so while they are few, the other texts need no shuffle."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    copied = materialize_lookup(hashed.groupBy("hash").count().where("count > 1").select("hash"), "copied-texts")
+    once = hashed.join(copied, "hash", "left_semi").select("text").distinct()
+    return hashed.join(copied, "hash", "left_anti").select("text").union(once)
+
+
 def _count_words(batches: Batches) -> Batches:
     def merged(parts: list[pd.Series]) -> pa.RecordBatch:
         counts = pd.concat(parts).groupby(level=0, sort=False).sum()
@@ -54,15 +72,15 @@ def _count_words(batches: Batches) -> Batches:
         yield merged(waiting)
 
 
-def context_sums(texts: DataFrame, vocabulary: np.ndarray, dimensions: int, reach: int) -> np.ndarray:
-    """The context vectors of the vocabulary and of the rest. Each task adds up its own, so few rows are shuffled."""
-    shape = (len(vocabulary) + 1, dimensions)
+def context_sums(texts: DataFrame, vocabulary: np.ndarray, dimensions: int, reach: int, buckets: int = 1) -> np.ndarray:
+    """The context vectors of the vocabulary and the buckets. Each task adds up its own, so few rows are shuffled."""
+    shape = (len(vocabulary) + buckets, dimensions)
 
     def add_up(batches: Batches) -> Batches:
         known, sums = pd.Index(vocabulary), np.zeros(shape)
         for batch in batches:
             words = split_words(batch["text"], verbatim=True)
-            rows, owners = known.get_indexer(words.hashes) % len(sums) * dimensions, words.text_of_words()
+            rows, owners = _rows_of(words.hashes, known, buckets) * dimensions, words.text_of_words()
             entries = index_entries(words.hashes, dimensions)
             for distance in range(1, reach + 1):
                 earlier, later = slice(None, -distance), slice(distance, None)
@@ -86,14 +104,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_vectors(
-    docs: DataFrame, text: str = "text", vocabulary_size: int = 1 << 14, dimensions: int = 64, reach: int = 2
+    docs: DataFrame,
+    text: str = "text",
+    vocabulary_size: int = 1 << 14,
+    dimensions: int = 64,
+    reach: int = 2,
+    buckets: int = 1 << 15,
 ) -> WordVectors:
-    """Vectors for the most frequent words, from the ``reach`` neighbours on either side in all documents."""
+    """Vectors for frequent words and ``buckets`` of the rest, from ``reach`` neighbours a side in all documents."""
     texts = docs.select(whole_text(text).alias("text"))
-    counts = map_batches(texts, _count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).toArrow()
+    with scratch_scope(docs.sparkSession):
+        counts = map_batches(_distinct_texts(texts), _count_words, "word long, count long")
+        counts = counts.groupBy("word").agg(F.sum("count").alias("n"))
+        frequent = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).toArrow()
     vocabulary = frequent["word"].to_numpy().view(np.uint64)
-    sums = context_sums(texts, vocabulary, dimensions, reach)
+    sums = context_sums(texts, vocabulary, dimensions, reach, buckets)
     # Every context is mostly the corpus's commonest words; what tells words apart is the difference from that.
     return WordVectors(vocabulary, _unit(_unit(sums) - _unit(sums.sum(axis=0))).astype(np.float32))
 
@@ -106,7 +131,7 @@ def pool(model: WordVectors, texts: pa.Array) -> np.ndarray:
     """
     words, dimensions = split_words(texts, verbatim=True), model.vectors.shape[1]
     owners, sizes = words.text_of_words(), np.maximum(np.diff(words.first), 1)
-    rows = pd.Index(model.words).get_indexer(words.hashes)
+    rows = _rows_of(words.hashes, pd.Index(model.words), len(model.vectors) - len(model.words))
 
     sums = np.zeros((len(texts), dimensions))
     for number, (first, end) in enumerate(pairwise(words.first.tolist())):

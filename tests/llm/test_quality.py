@@ -40,6 +40,20 @@ def test_words_in_like_contexts_get_like_vectors(spark):
     assert cat @ dog == pytest.approx(1) and cat @ tax < 0.5
 
 
+def test_words_outside_the_vocabulary_are_told_apart_by_their_contexts(spark):
+    texts = [f"my old {pet} sleeps here" for pet in ("cat", "dog")] + ["we pay tax every year"]
+    model = random_indexing.learn_vectors(documents(spark, enumerate(texts)), vocabulary_size=4)
+    assert set(model.words) == set(hashes_of("my old sleeps here"))
+    cat, dog, tax = random_indexing.pool(model, pa.array(["cat", "dog", "tax"]))[:, : model.vectors.shape[1]]
+    assert cat @ dog == pytest.approx(1) and cat @ tax < 0.5
+
+
+def test_copies_of_a_text_do_not_push_other_words_out_of_the_vocabulary(spark):
+    texts = ["sun and rain", "rain or sun", "rain or sun"] + ["one much copied text"] * 50
+    model = random_indexing.learn_vectors(documents(spark, enumerate(texts)), vocabulary_size=2)
+    assert set(model.words) == set(hashes_of("sun rain"))
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     network = quality.Network(*(chance.normal(size=shape) for shape in ((3, 5), 5, 5, 1)))
