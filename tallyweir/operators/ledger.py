@@ -79,12 +79,6 @@ def month_totals(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def add_month_totals(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The ``month_totals`` of two sets of transactions together."""
-    sums = [F.sum(name).alias(name) for name in ("income", "spend", "net", "turnover", "tx_count")]
-    return one.unionByName(other).groupBy(*ACCOUNT_MONTH).agg(*sums, F.max("max_tx_amount").alias("max_tx_amount"))
-
-
 def monthly_aggregates(cleaned: DataFrame) -> DataFrame:
     """Income, spend, savings rate and a quick risk score per account and month."""
     return rate_months(month_totals(cleaned))

@@ -1,36 +1,42 @@
 """Ledger rows as they arrive: intake, monthly totals and rolling spend.
 
-A row counts once, however often its ``entry_id`` is delivered. The ids seen so far and all totals are kept in
-tables, of which a batch reads only the partitions that it touches, so no job has streaming state that grows.
+A row counts once, however often its ``entry_id`` is delivered. The intake keeps the ids seen so far in a table.
+The jobs that add up keep ids and totals in Spark's RocksDB state store. Nothing expires, since a row may come years
+late, so that state grows with the ledger, on disk rather than on the heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.columns import first_case
-from tallyweir.functions.dates import year_month
-from tallyweir.functions.money import sum_euros
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import categories, features, ledger, validation
-from tallyweir.operators.features import ACCOUNT_DAY, ROLLING_DAYS
+from tallyweir.operators.features import ACCOUNT_DAY
 from tallyweir.operators.ledger import ACCOUNT_MONTH
+from tallyweir.operators.skew import top_per_group
 from tallyweir.sources.scratch import materialize
-from tallyweir.sources.warehouse import Warehouse, partition_values
+from tallyweir.sources.warehouse import Warehouse
 from tallyweir.streaming import feeds
 from tallyweir.streaming.feeds import Feed
-from tallyweir.streaming.live_table import LiveTable
 
 ACCEPTED = "live_transactions"
 QUARANTINE = "live_quarantine"
-MONTHS = LiveTable("live_month_totals", ACCOUNT_MONTH, "year_month")
-DAYS = LiveTable("live_rolling_spend", ACCOUNT_DAY, "year_month")
-
-_REACH_DAYS = max(ROLLING_DAYS) - 1
+MONTHS = "live_month_updates"
+DAYS = "live_day_updates"
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _ID_BLOCK_BITS = 26
 _ID_BLOCKS = 1 << 14
 
@@ -98,59 +104,54 @@ def intake_outcomes(warehouse: Warehouse) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
-def start_monthly_aggregates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Add each batch to the totals of the account months that it touches, and upsert only those."""
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
+    earlier = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    try:
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _start_totals(
+    name: str, feed: Feed, warehouse: Warehouse, add_up: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Write the totals that a batch changes as its own partition of the table ``name``; a repeat replaces it."""
 
-    def apply_batch(rows: DataFrame, number: int) -> None:
-        MONTHS.fold_if_due(warehouse, number)
-        totals = ledger.month_totals(ledger.clean(rows))
-        if MONTHS.exists(warehouse):
-            touched = F.col("year_month").isin(partition_values(totals, "year_month"))
-            earlier = MONTHS.read(warehouse, before=number).where(touched)
-            totals = ledger.add_month_totals(totals, earlier.join(totals, list(ACCOUNT_MONTH), "left_semi"))
-        MONTHS.upsert(warehouse, totals, number)
+    def store(changed: DataFrame, number: int) -> None:
+        warehouse.replace_partitions(name, changed.withColumn("batch_no", F.lit(number).cast("long")), "batch_no")
 
-    return _start(MONTHS.name, feed, warehouse, apply_batch)
+    totals = add_up(ledger.clean(feed.read(warehouse.spark).dropDuplicates(["entry_id"])))
+    with _rocksdb_state(warehouse.spark):
+        return feeds.start(name, totals, feed, warehouse, store, "update")
+
+
+def _current_totals(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+    return top_per_group(warehouse.read(name), keys, [F.desc("batch_no")], 1).drop("rank", "batch_no")
+
+
+def start_monthly_aggregates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Add each batch to the totals of the account months that it touches, and write only those."""
+    return _start_totals(MONTHS, feed, warehouse, ledger.month_totals)
 
 
 def monthly_aggregates(warehouse: Warehouse) -> DataFrame:
     """The months that ``start_monthly_aggregates`` keeps, with their rates and scores."""
-    return ledger.rate_months(MONTHS.read(warehouse))
-
-
-def _revised_days(added: DataFrame, stored: DataFrame) -> DataFrame:
-    """New sums for the days of each account that have ``added`` spend, and for the stored days that these reach."""
-    day = F.col("date_operation")
-    reach = [F.date_sub(F.min(day), _REACH_DAYS).alias("first"), F.date_add(F.max(day), _REACH_DAYS).alias("last")]
-    spans = added.groupBy("account_id").agg(*reach)
-    first_month, last_month = spans.agg(year_month(F.min("first")), year_month(F.max("last"))).collect()[0]
-    nearby = stored.where(F.col("year_month").between(first_month, last_month)).join(spans, "account_id")
-    nearby = nearby.where(day.between(F.col("first"), F.col("last"))).select(*added.columns)
-    days = (
-        nearby.unionByName(added.withColumn("changed_on", day), allowMissingColumns=True)
-        .groupBy(*ACCOUNT_DAY)
-        .agg(sum_euros("day_spend").alias("day_spend"), F.max("changed_on").alias("changed_on"))
-    )
-    last_change = F.max("changed_on").over(Window.partitionBy("account_id").orderBy(day))
-    revised = features.with_rolling_spend(days).withColumn("changed_on", last_change)
-    return revised.where(F.datediff(day, "changed_on") <= _REACH_DAYS).drop("changed_on")
+    return ledger.rate_months(_current_totals(warehouse, MONTHS, ACCOUNT_MONTH))
 
 
 def start_rolling_spend(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Add each batch to the spend of its account days, and upsert the days whose rolling sums it affects."""
-
-    def apply_batch(rows: DataFrame, number: int) -> None:
-        DAYS.fold_if_due(warehouse, number)
-        added = features.daily_spend(ledger.clean(rows))
-        if DAYS.exists(warehouse):
-            revised = _revised_days(added, DAYS.read(warehouse, before=number))
-        else:
-            revised = features.with_rolling_spend(added)
-        DAYS.upsert(warehouse, revised.withColumn("year_month", year_month("date_operation")), number)
-
-    return _start(DAYS.name, feed, warehouse, apply_batch)
+    """Add each batch to the spend of the account days that it touches, and write only those."""
+    return _start_totals(DAYS, feed, warehouse, features.daily_spend)
 
 
 def rolling_spend(warehouse: Warehouse) -> DataFrame:
-    """The days that ``start_rolling_spend`` keeps."""
-    return DAYS.read(warehouse).drop("year_month")
+    """The days that ``start_rolling_spend`` keeps, with rolling sums in which late rows count too."""
+    return features.with_rolling_spend(_current_totals(warehouse, DAYS, ACCOUNT_DAY))
