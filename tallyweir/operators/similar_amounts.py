@@ -55,7 +55,10 @@ def _cells_of_debits(transactions: DataFrame, tolerance_pct: int) -> DataFrame:
 
 
 def _cells_of_ranges(probes: DataFrame, tolerance_pct: int) -> DataFrame:
-    """The cells that tile the range around each distinct amount: those inside it whose parent cell is not."""
+    """The cells that tile the range around each distinct amount: those inside it whose parent cell is not.
+
+    Spark would judge their size by that of the probes, which are dozens of times fewer, and broadcast them.
+    """
     size, low, end, shift = cents("debit"), F.col("low"), F.col("end"), F.col("shift")
     first, stop = _whole_cells(low, end, shift)
     first_parent, stop_parent = _whole_cells(low, end, shift + _BITS_PER_LEVEL)
@@ -71,6 +74,7 @@ def _cells_of_ranges(probes: DataFrame, tolerance_pct: int) -> DataFrame:
         .withColumns(bounds)
         .withColumn("shift", F.explode(_shifts_up_to(end - low)))
         .select(*_RANGE, "shift", F.explode(cells).alias("cell"))
+        .hint("merge")
     )
 
 
