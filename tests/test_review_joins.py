@@ -1,6 +1,9 @@
 """Nothing that grows with the ledger is broadcast when flagged debits are looked into."""
 
-from tallyweir.operators import similar_amounts
+import pytest
+
+from tallyweir.operators import review, similar_amounts
+from tallyweir.plans import anomalies
 from tallyweir.sources.scratch import materialize
 from tests.costs import plan_of
 
@@ -9,3 +12,20 @@ def test_the_cells_of_similar_amounts_are_not_broadcast(spark):
     columns = "id as entry_id", "1 as account_id", "date'2025-01-01' as date_operation", "double(id) as debit"
     debits = materialize(spark.range(50).selectExpr(*columns, "'DEBIT' as tx_type"), "debits")
     assert "Broadcast" not in plan_of(similar_amounts.count_similar(debits, debits))
+
+
+def plan_of_sheet_join(query, spark, data_dir, monkeypatch) -> str:
+    """How a query would find the flagged debits; it is stopped there."""
+
+    def stop(transactions, sheet, *_):
+        raise InterruptedError(plan_of(review.flagged_debits(transactions, sheet)))
+
+    monkeypatch.setattr(review, "investigate", stop)
+    monkeypatch.setattr(review, "safe_negatives", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        query(spark, data_dir)
+    return str(stopped.value)
+
+
+def test_the_report_does_not_broadcast_the_review_sheet(spark, data_dir, monkeypatch):
+    assert "Broadcast" not in plan_of_sheet_join(anomalies.investigation_report, spark, data_dir, monkeypatch)
