@@ -29,3 +29,7 @@ def plan_of_sheet_join(query, spark, data_dir, monkeypatch) -> str:
 
 def test_the_report_does_not_broadcast_the_review_sheet(spark, data_dir, monkeypatch):
     assert "Broadcast" not in plan_of_sheet_join(anomalies.investigation_report, spark, data_dir, monkeypatch)
+
+
+def test_supervised_training_does_not_broadcast_the_review_sheet(spark, data_dir, monkeypatch):
+    assert "Broadcast" not in plan_of_sheet_join(anomalies.train_supervised_anomaly, spark, data_dir, monkeypatch)
