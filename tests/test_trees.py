@@ -2,7 +2,9 @@
 
 import numpy as np
 
+from tallyweir.models import learners
 from tallyweir.models.classifier import Classifier
+from tallyweir.models.forecasting import Forecaster, Inputs
 from tallyweir.models.learners import Boosting, Forest, with_features
 from tests.costs import cost_of
 
@@ -32,3 +34,18 @@ def test_the_jobs_of_a_forest_do_not_grow_with_its_depth(spark):
             classifier = Classifier.fit(Forest(20, depth), rows, "noise", ["id"])
         jobs.append(cost.jobs)
     assert jobs[0] == jobs[1] and accuracy(classifier, rows, "noise") > 0.95
+
+
+def test_a_boosted_forecast_learns_from_all_partitions_in_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(learners, "_LEAST_VALUES_PER_TASK", 1500)
+    rows = squares(spark).selectExpr(
+        "id as account_id",
+        "'2025-01' as year_month",
+        "double(500 + 100 * (x div 10) * (y div 10)) as label",
+        "array(double(x)) as inputs",
+        "map('RENT', double(y)) as previous_category_spend",
+    )
+    with cost_of(spark) as cost:
+        forecaster = Forecaster.fit(Boosting(30, 4, 0.3), rows, Inputs([0], ["RENT"]))
+    assert cost.jobs < 60
+    assert all(abs(row["predicted"] - row["label"]) < 1 for row in forecaster.predict(rows).collect())
