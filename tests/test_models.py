@@ -14,6 +14,7 @@ from tallyweir.operators import skew
 from tallyweir.sources.model_store import ModelStore
 from tallyweir.sources.tables import small_table
 from tests.comparing import assert_same_rows
+from tests.costs import cost_of
 
 
 def bands(spark, classes):
@@ -52,6 +53,20 @@ def test_roc_area_equals_the_share_of_ordered_pairs(spark):
     assert area == pytest.approx(np.mean((np.sign(scores[truth][:, None] - scores[~truth]) + 1) / 2))
 
 
+def test_the_weighted_roc_area_is_exact_without_a_shuffled_row_per_score(spark):
+    chance, classes = np.random.default_rng(2), ["a", "b", "c", "never"]
+    scores = chance.dirichlet(np.ones(4), 3000)
+    scores[:300], scores[300:600] = scores[0], [1, 0, 0, 0]
+    truth = np.array(["a", "b", "c", "unseen"])[(scores + chance.random(scores.shape)).argmax(axis=1)]
+    rows = [("m", str(name), dict(zip(classes, row))) for name, row in zip(truth, scores.tolist())]
+    predictions = small_table(spark, rows, "model string, truth string, probabilities map<string, double>")
+    with cost_of(spark) as cost:
+        area = metrics.weighted_auc(predictions, "truth", ["model"]).first()["auc_weighted"]
+    gaps = [column[truth == name, None] - column[truth != name] for name, column in zip(classes, scores.T)]
+    assert area == pytest.approx(sum((np.sign(gap) + 1).mean(axis=1).sum() / 2 for gap in gaps) / 3000, rel=1e-12)
+    assert cost.shuffled_rows < 3000
+
+
 def test_ridge_backtest_equals_the_closed_form(books):
     examples = books.forecast_examples
     selected = [row["feature"] for row in examples.ranking().where("selected").collect()]
