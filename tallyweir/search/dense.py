@@ -3,7 +3,8 @@
 The vectors are filed in a k-means tree. Its cells have a bounded number of children and its leaves a set size, so it
 gets deeper as the corpus grows, and every level is a table. A query goes down it and keeps a *beam* of the closest
 cells at each level. How wide that beam has to be is measured on a sample against exact search, so clustered
-embeddings are compared with few others, and unstructured ones still reach the wanted recall.
+embeddings are compared with few others. Unstructured ones would need a share of all leaves, and a copy of the query for
+each. They are compared with all vectors instead, in a few large tiles.
 """
 
 from __future__ import annotations
@@ -27,12 +28,18 @@ DIMENSIONS = 64
 LEAF_ROWS = 256
 FAN_OUT = 256
 TILE_ROWS = 2_048
+WIDE_TILE_ROWS = 200_000
 
 _TINY_LENGTH = 1e-10
 _TRAINING_ROWS_PER_CELL = 32
 _KMEANS_STEPS = 8
 _UPPER_BEAM_FACTOR = 4
 _CALIBRATION_QUERIES = 256
+_NARROW_BEAM = 16
+_COMPARISONS_PER_VISIT = 32_768
+_LEAST_SLICES = 5
+_QUERIES_PER_STEP = 512
+_CANDIDATES_PER_STEP = 2_048
 _PAIR_SCHEMA = "query_id bigint, match_id bigint, score double, cell bigint"
 
 
@@ -63,6 +70,31 @@ def _best_pairs(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count:
     return pa.concat_tables(found)
 
 
+def _running_best(
+    asked: np.ndarray, query_ids: np.ndarray, offered: np.ndarray, match_ids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query id, candidate position and score of each query's best other vectors, ties to the earlier one.
+
+    Candidates come in growing steps, and only those that beat a query's last hit so far are ranked.
+    """
+    rows, places, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    bars, start = np.full(len(asked), -np.inf), 0
+    while start < len(offered):
+        stop = start + min(max(start, count), _CANDIDATES_PER_STEP)
+        products = asked @ offered[start:stop].T
+        row, column = np.divmod(np.flatnonzero(products > bars[:, None]), products.shape[1])
+        other = query_ids[row] != match_ids[start + column]
+        row, column = row[other], column[other]
+        rows, places = np.append(rows, row), np.append(places, start + column)
+        scores = np.append(scores, products[row, column].round(12))
+        order = np.lexsort((-scores, rows))
+        ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        last, kept = order[ranks == count - 1], order[ranks < count]
+        bars[rows[last]] = scores[last]
+        rows, places, scores, start = rows[kept], places[kept], scores[kept], stop
+    return query_ids[rows], places, scores
+
+
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["query_id"], [F.desc("score"), "match_id"], count, "hit_rank")
 
@@ -83,6 +115,29 @@ def _at_root(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("cell", F.lit(0).cast("long"))
 
 
+def _closest_of_all(vectors: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Each vector's ``count`` closest other members. It is shuffled once per slice of the other side."""
+
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        if not len(queries) or not len(candidates):
+            return pa.table({})
+        candidates, found = candidates.sort_by("vec_id"), []
+        offered, match_ids = _unit(as_matrix(candidates["point"])), np.asarray(candidates["vec_id"])
+        for start in range(0, len(queries), _QUERIES_PER_STEP):
+            step = queries.slice(start, _QUERIES_PER_STEP)
+            asked = _unit(as_matrix(step["point"]))
+            query_ids, places, scores = _running_best(asked, np.asarray(step["vec_id"]), offered, match_ids, count)
+            found.append(pa.table({"query_id": query_ids, "match_id": match_ids[places], "score": scores}))
+        return pa.concat_tables(found)
+
+    sides = [
+        Side(_at_root(rows), "vec_id", min(WIDE_TILE_ROWS, math.ceil(rows.count() / _LEAST_SLICES)))
+        for rows in (vectors, members)
+    ]
+    pairs = in_tiles(*sides, key="cell").applyInArrow(search, "query_id bigint, match_id bigint, score double")
+    return _ranked(pairs, count)
+
+
 def _step_down(vectors: DataFrame, visits: DataFrame, centroids: DataFrame, beam: int) -> DataFrame:
     """The vectors, once for each of their ``beam`` closest children of the cells that they visit."""
     chosen = _closest(visits, centroids, beam).select("query_id", "match_id").toDF("vec_id", "cell")
@@ -149,8 +204,11 @@ class CellTree:
             visits = _step_down(queries, visits, centroids, _UPPER_BEAM_FACTOR * beam)
         return _step_down(queries, visits, self.levels[-1], beam)
 
-    def beam_for(self, count: int, recall: float, seed: int = SEED) -> int:
-        """A beam that finds the share ``recall`` of the ``count`` true neighbours of sampled queries."""
+    def beam_for(self, count: int, recall: float, seed: int = SEED, widest: float = math.inf) -> int | None:
+        """A beam that finds the share ``recall`` of the ``count`` true neighbours of sampled queries.
+
+        There is none if it would have to be wider than ``widest``.
+        """
         sample = materialize(random_rows(self.filed.drop("cell"), "vec_id", _CALIBRATION_QUERIES, seed + 1), "sample")
         queries = sample.toArrow()
 
@@ -163,6 +221,8 @@ class CellTree:
         beam, allowed_misses = 1, (1 - recall) * truth.count()
         while truth.join(self.visits(sample, beam), truth.columns, "left_anti").count() > allowed_misses:
             beam *= 2
+            if beam > widest:
+                return None
         return beam
 
 
@@ -171,7 +231,9 @@ def nearest_neighbours(vectors: DataFrame, count: int = 8, recall: float = 0.96,
     # Ties go to the lower id, so of many copies of a vector only the first few can ever be a match.
     corpus = materialize(top_per_group(vectors, ["point"], ["vec_id"], count + 1).drop("rank"), "corpus")
     tree = CellTree.build(corpus, seed)
-    beam = tree.beam_for(count, recall, seed)
+    beam = tree.beam_for(count, recall, seed, widest=max(_NARROW_BEAM, corpus.count() / _COMPARISONS_PER_VISIT))
+    if beam is None:
+        return _closest_of_all(vectors, tree.filed, count).select("query_id", "hit_rank", "match_id", "score")
     hits = materialize(_closest(tree.visits(vectors, beam), tree.filed, count, others_only=True), "hits")
     served = hits.where(F.col("hit_rank") == count).select("query_id")
     short = materialize(vectors.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short-of-hits")

@@ -13,6 +13,7 @@ from tallyweir.search import dense, documents, encoders, ranking
 from tallyweir.search.index import SearchIndex
 from tallyweir.sources.tables import small_table
 from tests.builders import entry, table
+from tests.costs import cost_of
 from tests.tiny_model import write_tiny_model
 
 
@@ -74,6 +75,19 @@ def test_dense_search_reaches_its_recall_with_copies_zeros_and_broken_vectors(sp
     assert (found["score"] >= np.sort(scores)[found["query_id"], -8] - 1e-9).mean() >= 0.9
 
 
+def test_unstructured_vectors_are_not_shuffled_once_per_leaf(spark, monkeypatch):
+    monkeypatch.setattr(dense, "LEAF_ROWS", 16)
+    matrix = np.random.default_rng(4).normal(size=(2000, 64)).astype(np.float32)
+    matrix[:20], matrix[20] = matrix[0], 0
+    with cost_of(spark) as cost:
+        found = neighbours_of(spark, matrix.tolist())
+    unit = matrix / (np.linalg.norm(matrix.astype(float), axis=1, keepdims=True) + 1e-10)
+    scores = (unit @ unit.T).round(12)
+    np.fill_diagonal(scores, -np.inf)
+    assert found["match_id"].tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :8].ravel().tolist()
+    assert cost.shuffled_rows < 100 * len(matrix)
+
+
 def test_the_work_per_query_grows_far_slower_than_clustered_vectors(spark, monkeypatch):
     monkeypatch.setattr(dense, "LEAF_ROWS", 40)
     monkeypatch.setattr(dense, "FAN_OUT", 32)
