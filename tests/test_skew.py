@@ -10,6 +10,7 @@ from tallyweir.operators import skew
 from tallyweir.operators.categories import with_category_codes
 from tallyweir.operators.labels import in_common_category
 from tests.comparing import assert_same_rows
+from tests.costs import cost_of
 
 
 def lopsided(spark, count=6_000):
@@ -81,6 +82,16 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in final_plan(top).splitlines())
 
 
+def test_rows_are_shuffled_once_on_their_way_into_tiles(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sides = [skew.Side(lopsided(session, count), "entry_id", 1000) for count in (300, 6_000)]
+    with cost_of(spark) as cost:
+        tiles = skew.in_tiles(*sides, key="account_id")
+        met = tiles.applyInArrow(lambda _, right: right.select(["entry_id"]), "entry_id long").collect()
+    assert len(set(met)) == len(met) == 6_000 and cost.shuffled_rows < 10_000
+
+
 def test_an_oversized_lookup_is_refused(spark):
     assert len(skew.collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(SizeLimitError, match="more than 2 things"):
