@@ -14,6 +14,7 @@ from tallyweir.sources.tables import small_table
 from tallyweir.sources.warehouse import Warehouse
 from tests.builders import table
 from tests.comparing import assert_same_rows
+from tests.costs import cost_of
 
 
 def rows_of(spark, *rows):
@@ -78,6 +79,17 @@ def test_upsert_rewrites_touched_partitions_only(spark, warehouse):
     assert set(Path(warehouse.path("things"), "part=b").iterdir()) == untouched
 
 
+@pytest.mark.parametrize("untouched", [100, 70_000])
+def test_a_large_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, untouched):
+    columns = "if(id < 60000, string(pmod(id, 2)), 'other') as part", "id as key"
+    warehouse.write("things", spark.range(60_000 + untouched).selectExpr(*columns, "'old' as value"), partition="part")
+    with cost_of(spark) as cost:
+        warehouse.upsert("things", spark.range(-5, 50).selectExpr(*columns, "'new' as value"), ["key"], "part")
+    keys = range(-5, 60_000 + untouched)
+    expected = [(str(key % 2) if key < 60_000 else "other", key, "new" if key < 50 else "old") for key in keys]
+    assert stored(warehouse) == sorted(expected) and cost.shuffled_rows < 1000
+
+
 def test_an_upsert_that_stops_halfway_loses_nothing(spark, warehouse, monkeypatch):
     def lose_a_row_and_stop(self, name, rows, partition):
         monkeypatch.undo()
