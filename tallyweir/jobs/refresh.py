@@ -12,10 +12,10 @@ from tallyweir.jobs.credit_models import MONTHLY_CREDIT
 from tallyweir.jobs.intake import MERGED_LEDGER
 from tallyweir.operators import categories, credit, ledger
 from tallyweir.operators.ledger import ACCOUNT_MONTH
-from tallyweir.operators.skew import attach
+from tallyweir.operators.skew import attach, with_maybe_among
 from tallyweir.operators.statements import FILE_KEY, statement_period
 from tallyweir.operators.validation import DateRange
-from tallyweir.sources.scratch import frees_scratch, materialize
+from tallyweir.sources.scratch import frees_scratch, materialize_lookup
 from tallyweir.sources.warehouse import Warehouse, partition_values
 
 CATEGORIZED_LEDGER = "ledger_categorized"
@@ -59,16 +59,17 @@ def refresh_profiles(
 
     stored = intake.open_ledger(starting_ledger, warehouse)
     if not (warehouse.exists(CATEGORIZED_LEDGER) and warehouse.exists(MONTHLY_CREDIT)):
-        start = warehouse.write(CATEGORIZED_LEDGER, categorized(stored), partition="period")
+        start = warehouse.write(CATEGORIZED_LEDGER, categorized(stored), partition="period", rebalance=False)
         warehouse.write(MONTHLY_CREDIT, credit.full_profile(start, savings_months))
     before = warehouse.read(MONTHLY_CREDIT)
 
     delivered = intake.upsert_statements(lines, grids, rules, warehouse, dates).withColumn("period", statement_period())
     in_periods = warehouse.read(MERGED_LEDGER).where(F.col("period").isin(partition_values(delivered, "period")))
-    renewed = categorized(attach(in_periods, delivered, FILE_KEY, "left_semi"))
+    candidates = with_maybe_among(in_periods, delivered, FILE_KEY, "candidate").where("candidate")
+    renewed = categorized(attach(candidates, delivered, FILE_KEY, "left_semi"))
     warehouse.upsert(CATEGORIZED_LEDGER, renewed, FILE_KEY, "period", replaced=delivered)
 
-    accounts = materialize(delivered.select("account_id").distinct(), "accounts")
+    accounts = materialize_lookup(delivered.select("account_id").distinct(), "accounts")
     histories = attach(warehouse.read(CATEGORIZED_LEDGER), accounts, ["account_id"], "left_semi")
     untouched = before.join(accounts, "account_id", "left_anti")
     after = untouched.unionByName(credit.full_profile(histories, savings_months))

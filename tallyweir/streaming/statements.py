@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import statements
-from tallyweir.operators.skew import attach
+from tallyweir.operators.skew import attach, with_maybe_among
 from tallyweir.operators.statements import FILE_KEY, PAGE_KEY, statement_period, text_layout_files
 from tallyweir.sources.warehouse import Warehouse, partition_values
 from tallyweir.streaming import feeds
@@ -23,15 +23,17 @@ def start_intake(feed: Feed, rules: RuleBook, warehouse: Warehouse) -> Streaming
 
     A late line can extend a description or reveal a file's layout, so the lines are kept in a table.
     Each batch parses again the pages that it adds to, and the files whose layout marker it brings.
-    The parser ignores repeated lines, so appending a batch twice does no harm.
+    The parser ignores repeated lines, so appending a batch twice does no harm; nor does parsing a few more pages.
     """
 
     def apply_batch(arrived: DataFrame, _number: int) -> None:
         known = warehouse.write(LINES, arrived, "append", partition="period")
         known = known.where(F.col("period").isin(partition_values(arrived, "period")))
-        extended_pages = attach(known, arrived.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
-        revealed_files = attach(known, text_layout_files(arrived), FILE_KEY, "left_semi")
-        parsed = statements.parse_text_pages(extended_pages.unionByName(revealed_files), rules)
+        marked = with_maybe_among(known, arrived, PAGE_KEY, "extended")
+        marked = with_maybe_among(marked, text_layout_files(arrived), FILE_KEY, "revealed")
+        # Every step of the parser groups within a page, so this is its only shuffle.
+        pages = marked.where(F.col("extended") | F.col("revealed")).repartition(*PAGE_KEY)
+        parsed = statements.parse_text_pages(pages, rules)
         movements = attach(parsed, text_layout_files(known), FILE_KEY, "left_semi")
         warehouse.upsert(MOVEMENTS, movements.withColumn("period", statement_period()), PAGE_KEY, "period")
 

@@ -15,6 +15,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, group: str) -> int:
+    """The rows that the finished jobs of a job group have shuffled."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def cost_of(spark: SparkSession) -> Iterator[SimpleNamespace]:
     """After the block, the number of its ``jobs`` and of its ``shuffled_rows``."""
@@ -24,9 +33,5 @@ def cost_of(spark: SparkSession) -> Iterator[SimpleNamespace]:
         yield cost
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(group)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    cost.jobs = len(jobs)
-    cost.shuffled_rows = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    cost.shuffled_rows = shuffled_rows(spark, group)
+    cost.jobs = len(context.statusTracker().getJobIdsForGroup(group))

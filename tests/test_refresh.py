@@ -12,6 +12,7 @@ from tallyweir.plans.lending import refresh_credit_profiles
 from tallyweir.sources.warehouse import Warehouse
 from tests.builders import entry, page, table
 from tests.comparing import assert_same_rows
+from tests.costs import cost_of
 
 
 def test_the_stored_tables_equal_a_fresh_run(spark, books, data_dir, warehouse):
@@ -53,3 +54,13 @@ def test_a_stopped_refresh_is_rerun_and_a_repeated_one_changes_nothing(spark, wa
     assert run() == [("removed", 7, None), ("changed", 7, 10), ("unchanged", 7, 7), ("added", None, 1)]
     assert run() == [("unchanged", 10, 10), ("unchanged", 7, 7), ("unchanged", 1, 1)]
     assert warehouse.read("statement_quarantine").first()["broken_rules"] == ["date_in_range"]
+
+
+def test_a_refresh_does_not_shuffle_the_stored_ledger(spark, warehouse):
+    old = table(spark, "bank_transactions", [entry(n, "2025-01-05", "OLD", -1.0) for n in range(5000)])
+    lines = page("releve_20250228-1.pdf", 1, ["DETAIL DES OPERATIONS", *["01/02 NEW 01/02 01/02 - 1,00"] * 10])
+    inputs = old, table(spark, "statement_lines", lines), table(spark, "statement_grids")
+    lookups = RuleBook([]), table(spark, "category_corrections"), savings.monthly(table(spark, "savings_movements"))
+    with cost_of(spark) as cost:
+        report = sorted(refresh.refresh_profiles(*inputs, *lookups, warehouse).collect())
+    assert [row["spend"] for row in report] == [5000, 10] and cost.shuffled_rows < 5000

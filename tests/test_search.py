@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -118,6 +119,14 @@ def test_a_sentence_model_reads_texts_longer_than_its_window(spark, tmp_path):
     assert np.allclose([row["embedding"] for row in embedded.collect()], [[1, 0], [0.6, 0.8], [0, 0]])
 
 
+def test_short_texts_are_not_padded_to_the_length_of_long_ones(spark, tmp_path):
+    write_tiny_model(tmp_path, ["rent", "salary"])
+    encoder = encoders.OnnxSentenceEncoder(encoders.model_files(spark, "", str(tmp_path)))
+    encoder._session = Mock(wraps=encoder._session)
+    assert np.array_equal(encoder(["salary " * 50, "rent"] * 64), [[0, 1], [1, 0]] * 64)
+    assert sum(call.args[1]["input_ids"].size for call in encoder._session.run.call_args_list) == 51 * 64
+
+
 def test_the_sentence_model_is_read_from_its_table(spark):
     rows = embed_documents_neural(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").toPandas()
     vectors = np.vstack(rows["embedding"])

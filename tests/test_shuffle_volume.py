@@ -2,10 +2,13 @@
 
 import pytest
 
+from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import features, ledger
 from tallyweir.sources.scratch import materialize
-from tests.builders import entry, table
-from tests.costs import cost_of
+from tallyweir.streaming import statements
+from tallyweir.streaming.feeds import Feed
+from tests.builders import entry, page, table
+from tests.costs import cost_of, shuffled_rows
 
 DAYS = [f"2025-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, 29)]
 
@@ -24,3 +27,13 @@ def test_a_months_figures_are_not_shuffled_once_per_day(spark):
         found = features.transaction_features(rows, ledger.monthly_aggregates(rows)).toPandas().sort_values("entry_id")
     assert list(found["rolling_7d_spend"][:8]) == [1, 2, 3, 4, 5, 6, 7, 7] and set(found["monthly_spend"]) == {28}
     assert cost.shuffled_rows < 4 * len(DAYS)
+
+
+def test_arriving_lines_are_shuffled_once_to_be_stored_and_once_to_be_parsed(spark, warehouse, tmp_path):
+    texts = ["DETAIL DES OPERATIONS", *["HEADING"] * 1000, "01/02 NEW 01/02 01/02 - 1,00"]
+    feed = Feed("statement_lines", str(tmp_path / "lines"))
+    table(spark, feed.table, page("releve_20250228-1.pdf", 1, texts)).write.parquet(feed.folder)
+    query = statements.start_intake(feed, RuleBook([]), warehouse)
+    query.awaitTermination()
+    assert [row["description"] for row in warehouse.read(statements.MOVEMENTS).collect()] == ["NEW"]
+    assert len(texts) <= shuffled_rows(spark, str(query.runId)) < 3 * len(texts)
