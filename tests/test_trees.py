@@ -5,6 +5,7 @@ import numpy as np
 from tallyweir.models import learners
 from tallyweir.models.classifier import Classifier
 from tallyweir.models.forecasting import Forecaster, Inputs
+from tallyweir.models.forest import ClassForest
 from tallyweir.models.learners import Boosting, Forest, with_features
 from tests.costs import cost_of
 
@@ -49,3 +50,25 @@ def test_a_boosted_forecast_learns_from_all_partitions_in_few_jobs(spark, monkey
         forecaster = Forecaster.fit(Boosting(30, 4, 0.3), rows, Inputs([0], ["RENT"]))
     assert cost.jobs < 60
     assert all(abs(row["predicted"] - row["label"]) < 1 for row in forecaster.predict(rows).collect())
+
+
+def test_rows_in_a_leaf_do_not_follow_the_others_down_a_deep_tree():
+    class Counted(np.ndarray):
+        lookups = 0
+
+        def take(self, places):
+            Counted.lookups += len(places)
+            return np.asarray(self).take(places)
+
+    nodes = np.arange(61)
+    splits = (nodes % 2 == 0) & (nodes < 60)
+    chain = {
+        "inputs": np.zeros(61, int),
+        "cuts": np.where(splits, nodes // 2, np.inf),
+        "children": nodes + splits,
+        "shares": np.eye(31).ravel(),
+        "level_sizes": np.array([1, *[2] * 30]),
+    }
+    values = np.append(np.zeros(1000), np.arange(31))
+    chances = ClassForest([chain], {}, []).evaluate(values[:, None].view(Counted))
+    assert np.array_equal(chances.argmax(axis=1), values) and Counted.lookups < 10 * len(values)
