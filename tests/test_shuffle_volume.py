@@ -29,6 +29,15 @@ def test_a_months_figures_are_not_shuffled_once_per_day(spark):
     assert cost.shuffled_rows < 4 * len(DAYS)
 
 
+def test_the_days_of_the_debits_are_summed_and_shuffled_once(spark):
+    rows = table(spark, "bank_transactions", [entry(n, day, "SHOP", -1.0) for n, day in enumerate(DAYS)])
+    rows = materialize(ledger.clean(rows).selectExpr("*", "'FOOD' AS category"), "categorized")
+    with cost_of(spark) as cost:
+        found = features.debit_features(rows).toPandas().sort_values("entry_id")
+    assert list(found["days_since_last"].iloc[[0, 1, 28]]) == [0, 1, 4] and set(found["tx_count"]) == {28}
+    assert cost.shuffled_rows < 5 * len(DAYS)
+
+
 def test_arriving_lines_are_shuffled_once_to_be_stored_and_once_to_be_parsed(spark, warehouse, tmp_path):
     texts = ["DETAIL DES OPERATIONS", *["HEADING"] * 1000, "01/02 NEW 01/02 01/02 - 1,00"]
     feed = Feed("statement_lines", str(tmp_path / "lines"))
