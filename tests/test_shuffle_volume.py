@@ -38,6 +38,10 @@ def test_the_days_of_the_debits_are_summed_and_shuffled_once(spark):
     assert cost.shuffled_rows < 5 * len(DAYS)
 
 
+def test_scratch_tables_are_compressed_with_zstd(spark):
+    assert {path.split(".")[-2] for path in materialize(spark.range(10), "numbers").inputFiles()} == {"zstd"}
+
+
 def test_arriving_lines_are_shuffled_once_to_be_stored_and_once_to_be_parsed(spark, warehouse, tmp_path):
     texts = ["DETAIL DES OPERATIONS", *["HEADING"] * 1000, "01/02 NEW 01/02 01/02 - 1,00"]
     feed = Feed("statement_lines", str(tmp_path / "lines"))
