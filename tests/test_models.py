@@ -63,7 +63,8 @@ def test_the_weighted_roc_area_is_exact_without_a_shuffled_row_per_score(spark):
     with cost_of(spark) as cost:
         area = metrics.weighted_auc(predictions, "truth", ["model"]).first()["auc_weighted"]
     gaps = [column[truth == name, None] - column[truth != name] for name, column in zip(classes, scores.T)]
-    assert area == pytest.approx(sum((np.sign(gap) + 1).mean(axis=1).sum() / 2 for gap in gaps) / 3000, rel=1e-12)
+    support = np.isin(truth, classes).sum()
+    assert area == pytest.approx(sum((np.sign(gap) + 1).mean(axis=1).sum() / 2 for gap in gaps) / support, rel=1e-12)
     assert cost.shuffled_rows < 3000
 
 
