@@ -38,7 +38,7 @@ def start_upserts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Store each batch's winning corrections as a partition of their own, which a repeat of the batch replaces."""
 
     def apply_batch(arrived: DataFrame, number: int) -> None:
-        warehouse.replace_partitions(CORRECTIONS, _winners(arrived, number), "batch_no")
+        warehouse.replace_partitions(CORRECTIONS, _winners(arrived, number).hint("rebalance", "batch_no"), "batch_no")
 
     return feeds.start(CATEGORIZED, feed.read(warehouse.spark), feed, warehouse, apply_batch)
 
