@@ -1,13 +1,17 @@
 """Forests and boosted trees learn at their full size in few Spark jobs."""
 
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 
+from tallyweir.jobs.category_models import score_with_saved
 from tallyweir.models import learners
 from tallyweir.models.classifier import Classifier
 from tallyweir.models.forecasting import Forecaster, Inputs
 from tallyweir.models.forest import ClassForest
 from tallyweir.models.learners import Boosting, Forest, with_features
-from tests.costs import cost_of
+from tallyweir.sources.model_store import ModelStore
+from tests.costs import cost_of, plan_of
 
 
 def squares(spark):
@@ -72,3 +76,15 @@ def test_rows_in_a_leaf_do_not_follow_the_others_down_a_deep_tree():
     values = np.append(np.zeros(1000), np.arange(31))
     chances = ClassForest([chain], {}, []).evaluate(values[:, None].view(Counted))
     assert np.array_equal(chances.argmax(axis=1), values) and Counted.lookups < 10 * len(values)
+
+
+@pytest.mark.parametrize("learner", [Forest(5, 6), Boosting(5, 3, 0.3)])
+def test_a_saved_tree_model_scores_plain_columns_without_vectors(spark, warehouse, learner):
+    rows = squares(spark)
+    classifier, plain = Classifier.fit(learner, rows, "square", ["id"]), rows.drop("features")
+    ModelStore(warehouse).save("squares", {"trees": classifier.to_artifact(["x", "y"])}, "0" * 16, {})
+    scored = score_with_saved(plain, warehouse, "squares", "trees").drop("model_name", "data_hash")
+    assert "UDF(" not in plan_of(scored)
+    assert scored.collect() == classifier.predict(rows, plain.columns).collect()
+    with pytest.raises(PythonException, match="null or NaN"):
+        score_with_saved(plain.selectExpr("x", "nullif(y, 3) as y"), warehouse, "squares", "trees").collect()
