@@ -55,7 +55,8 @@ def refresh_profiles(
     """
 
     def categorized(rows: DataFrame) -> DataFrame:
-        return categories.categorize(ledger.clean(rows, dates, carried=("source_file", "period")), rules, corrections)
+        cleaned = ledger.clean(rows, dates, carried=("source_file", "period"))
+        return categories.categorize_in_place(cleaned, rules, corrections, "period")
 
     stored = intake.open_ledger(starting_ledger, warehouse)
     if not (warehouse.exists(CATEGORIZED_LEDGER) and warehouse.exists(MONTHLY_CREDIT)):

@@ -64,3 +64,20 @@ def test_a_refresh_does_not_shuffle_the_stored_ledger(spark, warehouse):
     with cost_of(spark) as cost:
         report = sorted(refresh.refresh_profiles(*inputs, *lookups, warehouse).collect())
     assert [row["spend"] for row in report] == [5000, 10] and cost.shuffled_rows < 5000
+
+
+def test_corrections_too_many_to_broadcast_do_not_shuffle_the_ledger(spark, warehouse):
+    old = table(spark, "bank_transactions", [entry(n, "2025-01-05", f"OLD {n // 2}", -1.0) for n in range(5000)])
+    lines = page("releve_20250228-1.pdf", 1, ["DETAIL DES OPERATIONS", *["01/02 NEW 01/02 01/02 - 1,00"] * 10])
+    inputs = old, table(spark, "statement_lines", lines), table(spark, "statement_grids")
+    fix = {"correction_no": 1, "account_id": 1, "tx_id": ledger.clean(old).first()["tx_id"], "correct_category": "RENT"}
+    months = savings.monthly(table(spark, "savings_movements"))
+    lookups = RuleBook([]), table(spark, "category_corrections", [fix]), months
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with cost_of(spark) as cost:
+            refresh.refresh_profiles(*inputs, *lookups, warehouse)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    counts = warehouse.read(refresh.CATEGORIZED_LEDGER).groupBy("category").count()
+    assert dict(counts.collect()) == {"RENT": 2, "OTHER": 5008} and cost.shuffled_rows < 1000
