@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.rules import RuleBook
 from tallyweir.operators import statements
-from tallyweir.operators.skew import attach, with_maybe_among
+from tallyweir.operators.skew import mostly_among, with_maybe_among
 from tallyweir.operators.statements import FILE_KEY, PAGE_KEY, statement_period, text_layout_files
 from tallyweir.sources.warehouse import Warehouse, partition_values
 from tallyweir.streaming import feeds
@@ -31,10 +31,9 @@ def start_intake(feed: Feed, rules: RuleBook, warehouse: Warehouse) -> Streaming
         known = known.where(F.col("period").isin(partition_values(arrived, "period")))
         marked = with_maybe_among(known, arrived, PAGE_KEY, "extended")
         marked = with_maybe_among(marked, text_layout_files(arrived), FILE_KEY, "revealed")
+        pages = mostly_among(marked.where(F.col("extended") | F.col("revealed")), text_layout_files(known), FILE_KEY)
         # Every step of the parser groups within a page, so this is its only shuffle.
-        pages = marked.where(F.col("extended") | F.col("revealed")).repartition(*PAGE_KEY)
-        parsed = statements.parse_text_pages(pages, rules)
-        movements = attach(parsed, text_layout_files(known), FILE_KEY, "left_semi")
+        movements = statements.parse_text_pages(pages.repartition(*PAGE_KEY), rules)
         warehouse.upsert(MOVEMENTS, movements.withColumn("period", statement_period()), PAGE_KEY, "period")
 
     lines = feed.read(warehouse.spark).where(statements.is_checking()).withColumn("period", statement_period())

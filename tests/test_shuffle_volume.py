@@ -50,3 +50,14 @@ def test_arriving_lines_are_shuffled_once_to_be_stored_and_once_to_be_parsed(spa
     query.awaitTermination()
     assert [row["description"] for row in warehouse.read(statements.MOVEMENTS).collect()] == ["NEW"]
     assert len(texts) <= shuffled_rows(spark, str(query.runId)) < 3 * len(texts)
+
+
+def test_parsed_movements_are_not_shuffled_to_learn_their_files_layout(spark, warehouse, tmp_path):
+    texts = ["DETAIL DES OPERATIONS", *["01/02 NEW 01/02 01/02 - 1,00"] * 1000]
+    lines = page("releve_20250228-1.pdf", 1, texts) + page("releve_20250228-2.pdf", 1, texts[1:5])
+    feed = Feed("statement_lines", str(tmp_path / "lines"))
+    table(spark, feed.table, lines).write.parquet(feed.folder)
+    query = statements.start_intake(feed, RuleBook([]), warehouse)
+    query.awaitTermination()
+    assert warehouse.read(statements.MOVEMENTS).count() == 1000
+    assert shuffled_rows(spark, str(query.runId)) < 3.5 * len(lines)
