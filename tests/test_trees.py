@@ -5,12 +5,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyweir.jobs.category_models import score_with_saved
-from tallyweir.models import learners
+from tallyweir.models import boosting, learners
 from tallyweir.models.classifier import Classifier
 from tallyweir.models.forecasting import Forecaster, Inputs
 from tallyweir.models.forest import ClassForest
 from tallyweir.models.learners import Boosting, Forest, with_features
 from tallyweir.sources.model_store import ModelStore
+from tallyweir.models.trees import binned_blocks
 from tests.costs import cost_of, plan_of
 
 
@@ -88,3 +89,14 @@ def test_a_saved_tree_model_scores_plain_columns_without_vectors(spark, warehous
     assert scored.collect() == classifier.predict(rows, plain.columns).collect()
     with pytest.raises(PythonException, match="null or NaN"):
         score_with_saved(plain.selectExpr("x", "nullif(y, 3) as y"), warehouse, "squares", "trees").collect()
+
+
+def test_boosting_within_one_partition_takes_no_job_per_tree_and_grows_the_same_trees(spark, monkeypatch):
+    rows, learner = squares(spark), Boosting(30, 3, 0.3, input_share=0.5)
+    with cost_of(spark) as cost:
+        at_once = Classifier.fit(learner, rows, "square", ["id"]).model
+    nothing = spark.sparkContext.parallelize([], 1)
+    monkeypatch.setattr(boosting, "binned_blocks", lambda *arguments: binned_blocks(*arguments).union(nothing))
+    pass_by_pass = Classifier.fit(learner, rows, "square", ["id"]).model
+    np.testing.assert_equal(at_once.trees, pass_by_pass.trees)
+    assert cost.jobs < learner.trees == at_once.getNumTrees
